@@ -6,7 +6,7 @@ Each job publishes a saved pipeline that takes ``vars`` rows as they are, and it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -21,9 +21,8 @@ from kinsift.functions.predicates import has_type
 from kinsift.functions.vocabulary import SMALL_TYPES
 from kinsift.operators.dedupe import first_per_key
 from kinsift.schema import SCORES
-from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
-from kinsift.sources.store import Store, read_tables
+from kinsift.sources.store import Store, Update, read_tables
 
 HELD_OUT_CHROMOSOMES = ("chr1", "chr2", "chr3")
 
@@ -59,19 +58,17 @@ def pathogenicity_model(spark: SparkSession, data_dir: str, out_dir: str | None
         training = alleles.rows.where("label IS NOT NULL AND NOT held_out")
         model = _pipeline(categories, numbers, learner).fit(training)
         probability = vector_to_array("chances")[1]
-    scored = model.transform(alleles.rows).select(
-        "var_uniqueid", "label", "held_out", probability.alias("probability")
-    )
 
-    def quality() -> DataFrame:
+    with Store(spark, out_dir).update() as update:
+        scored = _published(update, "pathogenicity_model", model).transform(alleles.rows)
+        scored = scored.select("var_uniqueid", "label", "held_out", probability.alias("probability"))
         tested = scored.where("label IS NOT NULL AND held_out")
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
         area = evaluator.evaluate(tested) if alleles.figures["testable"] else None
-        return tested.selectExpr("count(*) AS n_held_out").withColumn(
-            "area_under_roc", F.lit(area).cast("double")
+        quality = tested.agg(
+            F.count("*").alias("n_held_out"), F.lit(area).cast("double").alias("area_under_roc")
         )
-
-    _publish(Store(spark, out_dir), "pathogenicity", model, quality)
+        update.replace("pathogenicity_quality", quality)
     return scored
 
 
@@ -94,23 +91,17 @@ def impute_missing_cadd(spark: SparkSession, data_dir: str, out_dir: str | None
         learner = LinearRegression(labelCol="observed", regParam=0.01, solver="normal")
         pipeline = _pipeline(["consequence"], _SCORES_BESIDE_CADD, learner)
         model, predicted = pipeline.fit(alleles.rows.where(is_training)), F.col("prediction")
-    filled = model.transform(alleles.rows).select(
-        "var_uniqueid",
-        "observed",
-        "held_out",
-        predicted.alias("predicted"),
-        F.coalesce("observed", predicted).alias("filled_score"),
-    )
 
-    def quality() -> DataFrame:
-        return filled.where("observed IS NOT NULL AND held_out").selectExpr(
+    with Store(spark, out_dir).update() as update:
+        filled = _published(update, "cadd_model", model).transform(alleles.rows)
+        filled = filled.select("var_uniqueid", "observed", "held_out", predicted.alias("predicted"))
+        quality = filled.where("observed IS NOT NULL AND held_out").selectExpr(
             "count(*) AS n_held_out",
             "sqrt(avg(pow(predicted - observed, 2))) AS rmse",
             f"sqrt(avg(pow({mean or 0.0} - observed, 2))) AS rmse_of_mean",
         )
-
-    _publish(Store(spark, out_dir), "cadd", model, quality)
-    return filled
+        update.replace("cadd_quality", quality)
+    return filled.withColumn("filled_score", F.coalesce("observed", "predicted"))
 
 
 def _alleles(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,14 +132,14 @@ def _finite(number: str) -> str:
     return f"if(abs({number}) < 1e100, {number}, NULL)"
 
 
-def _publish(
-    store: Store, name: str, model: PipelineModel, quality: Callable[[], DataFrame]
-) -> None:
-    with store.update() as update:
-        side_by_side(
-            store.spark,
-            [
-                lambda: update.export(f"{name}_model", model.save),
-                lambda: update.replace(f"{name}_quality", quality()),
-            ],
-        )
+def _published(update: Update, name: str, model: PipelineModel) -> PipelineModel:
+    """Save a model as an export and return it as loaded from there.
+
+    A freshly fitted model holds on to its session, which can't always be sent to executors.
+    """
+
+    def save_and_load(folder: str) -> PipelineModel:
+        model.save(folder)
+        return PipelineModel.load(folder)
+
+    return update.export(name, save_and_load)

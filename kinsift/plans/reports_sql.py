@@ -51,7 +51,7 @@ def _pairs(hit: str, partner: str) -> str:
     )
     SELECT comphet.*, a.coding OR b.coding AS with_coding, a.hit AND b.hit AS both_hits
     FROM comphet JOIN member a ON a.id = v1 JOIN member b ON b.id = v2
-    WHERE a.hit OR b.hit"""
+    WHERE num_aff = tot_aff AND (a.hit OR b.hit)"""
 
 
 def _members(pairs: str, flag: str, columns: str, with_family: bool = True) -> str:
