@@ -1,4 +1,4 @@
-"""Typing the text cells of delivered lines.
+"""Cutting delivered lines into cells, and typing them.
 
 These return SQL text instead of Columns: a variant line has 64 cells, and one ``selectExpr`` call
 builds their projection far faster than several hundred calls into the JVM.
@@ -17,11 +17,14 @@ NUMBER_PATTERNS = {
 
 
 def typed(cell: str, data_type: str) -> str:
-    """The text expression ``cell`` as ``data_type``; what is no such number becomes null."""
-    if data_type == "string":
-        return cell
-    is_number = f"{cell} != '{MISSING}' AND {cell} RLIKE r'{NUMBER_PATTERNS[data_type]}'"
-    return f"CASE WHEN {is_number} THEN try_cast({cell} AS {data_type}) END"
+    """The text expression ``cell`` as a bigint or double; what is no such number becomes null.
+
+    Most cells are NA, 0 or 1, and are settled without the regular expression.
+    """
+    return f"""CASE
+        WHEN {cell} = '{MISSING}' THEN NULL WHEN {cell} = '0' THEN 0 WHEN {cell} = '1' THEN 1
+        WHEN {cell} RLIKE r'{NUMBER_PATTERNS[data_type]}' THEN try_cast({cell} AS {data_type})
+    END"""
 
 
 def split_cells(line: str) -> str:
@@ -29,9 +32,20 @@ def split_cells(line: str) -> str:
     return f"split({line}, '\\t', -1)"
 
 
-def count_cells(line: str) -> str:
-    """The number of cells of a line, without the cost of splitting it."""
-    return f"octet_length({line}) - octet_length(replace({line}, '\\t', '')) + 1"
+def first_cells(line: str, n: str | int) -> str:
+    """The text of a line's first ``n`` cells."""
+    return f"substring_index({line}, '\\t', {n})"
+
+
+def has_cells(line: str, n: str | int) -> str:
+    """Whether a line has at least ``n`` cells, two or more, without the cost of splitting it."""
+    return f"(octet_length({first_cells(line, f'{n} - 1')}) < octet_length({line}))"
+
+
+def cut_runs(line: str, runs: str) -> str:
+    """The line reduced to ``runs`` of neighbouring cells, each ``n`` long and ending at ``last``."""
+    run = f"substring_index({first_cells(line, 'run.last')}, '\\t', -run.n)"
+    return f"concat_ws('\\t', transform({runs}, run -> {run}))"
 
 
 def family_scoped_id(local_id: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from kinsift.sources.filesystem import read_parquet
 from kinsift.sources.scratch import save
 
 
@@ -34,4 +35,4 @@ def sparse_vectors(entries: DataFrame, row: str, size: int) -> DataFrame:
         " AS features",
     )
     schema = StructType([stored.schema[row], StructField("features", VectorUDT())])
-    return entries.sparkSession.read.schema(schema).parquet(save(stored).folder.path)
+    return read_parquet(entries.sparkSession, schema, save(stored).folder.path)

@@ -56,7 +56,7 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = manifest.join(first_entries.select("entry_no"), "entry_no", "left_anti")
     people = parsed.good(PEDIGREE_FILE, "sample_id").groupBy("entry_no")
     miscounted = (
-        parsed.files.where(f"kind = '{PEDIGREE_FILE.name}' AND n_lines > 0 AND n_all >= 0")
+        parsed.files.where(f"{PEDIGREE_FILE.selector} AND n_lines > 0 AND n_all >= 0")
         .join(people.agg(F.count_distinct("sample_id").alias("n_people")), "entry_no", "left")
         .where("coalesce(n_people, 0) != n_all")
     )

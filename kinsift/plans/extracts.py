@@ -17,6 +17,7 @@ from kinsift.plans.genetics import FAMILY_ALLELE, PERSON, affection
 from kinsift.schema import GENOS, VARS, Table
 from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
+from kinsift.sources.sinks import write_text_files
 from kinsift.sources.store import Store, Update, read_tables
 
 FAMILY_FILES = "family_variant_files"
@@ -93,13 +94,10 @@ def family_file_lines(records: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def write_family_files(lines: DataFrame, folder: str) -> None:
-    """Write each family's lines in order, to ``family=<family_file_name>/piece=0/`` in ``folder``."""
-    target = {
-        "family": family_file_name(F.col("pid")),
-        "piece": F.expr(f"(line_no - 1) div {LINES_PER_FAMILY_FILE}"),
-    }
-    ordered = lines.withColumns(target).repartition(*target).sortWithinPartitions(*target, "line_no")
-    ordered.select(*target, "line_text").write.partitionBy(*target).text(folder)
+    """Write each family's lines in order, to ``<family_file_name>.tsv`` in ``folder``."""
+    sequel = F.expr(f"'part' || nullif((line_no - 1) div {LINES_PER_FAMILY_FILE} + 1, 1)")
+    name = F.concat_ws(".", family_file_name(F.col("pid")), sequel, F.lit("tsv"))
+    write_text_files(lines.withColumn("file_path", name), folder)
 
 
 def clustered_carrier_lookup(

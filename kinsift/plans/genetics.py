@@ -164,6 +164,34 @@ def sample_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sample_sex_check(
+    spark: SparkSession, data_dir: str, min_sites: int = 3, max_male_het_rate: float = 0.2
+) -> DataFrame:
+    """Compare each person's stated sex with their genotypes on chrX, to catch sample swaps.
+
+    With one X, males show every allele there as two copies. People who carry fewer than
+    ``min_sites`` such alleles get no ``inferred_sex``.
+    """
+    calls, people = read_tables(spark, data_dir, "genos", "samples")
+    on_x = (
+        calls.where(F.col("var_uniqueid").startswith("chrX_") & G.is_carrier())
+        .groupBy("pid", F.col("sampleid").alias("sample_id"))
+        .agg(F.count("*").alias("n_sites"), F.expr("avg(int(gt = 1))").alias("het_rate"))
+    )
+    inferred = F.when(F.col("het_rate") <= max_male_het_rate, G.MALE).otherwise(G.FEMALE)
+    return (
+        people.join(on_x, ["pid", "sample_id"], "left")
+        .withColumn("inferred_sex", F.when(F.col("n_sites") >= min_sites, inferred).cast("bigint"))
+        .selectExpr(
+            *"pid sample_id sex".split(),
+            "coalesce(n_sites, 0) AS n_sites",
+            "het_rate",
+            "inferred_sex",
+            f"(sex IN ({G.MALE}, {G.FEMALE}) AND sex != inferred_sex) IS TRUE AS disagrees",
+        )
+    )
+
+
 def gene_burden_test(
     spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from kinsift.functions.predicates import is_rare, is_recessive
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
 from kinsift.operators.skew import KeySummary
 from kinsift.plans import layouts
+from kinsift.schema import ALLELES, SPLIT_SCORES
 from kinsift.sources.delivery import VARIANT_FILE, Delivery
 from kinsift.sources.scratch import save
 
@@ -52,14 +53,15 @@ def recessive_alleles(
 def split_layout_rare_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a delivery's rare calls by way of the split layout's score table."""
     delivery = Delivery.from_tables(spark, data_dir).parse(VARIANT_FILE)
-    return rare_calls(layouts.split_calls(delivery), layouts.split_scores(delivery))
+    needed = SPLIT_SCORES.only("var_uniqueid", "max_pop_af", "cohort_af", "cadd_phredscore")
+    return rare_calls(layouts.split_calls(delivery), layouts.split_scores(delivery, needed))
 
 
 def normalized_layout_recessive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a delivery's rare recessive candidates by way of the normalized layout."""
     delivery = Delivery.from_tables(spark, data_dir).parse(VARIANT_FILE)
     return recessive_alleles(
-        layouts.alleles(delivery),
+        layouts.alleles(delivery, ALLELES.only("var_dbid", "max_pop_af", "cohort_af")),
         layouts.consequences(delivery),
         layouts.segregation(delivery),
         layouts.families(delivery.manifest),

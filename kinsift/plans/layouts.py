@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift import schema
-from kinsift.functions.cells import MISSING, family_scoped_id, typed
+from kinsift.functions.cells import MISSING, NUMBER_PATTERNS, family_scoped_id, typed
 from kinsift.operators.dedupe import first_per_key
 from kinsift.operators.pairs import SIDES
-from kinsift.operators.skew import KeySummary
 from kinsift.schema import Table
 from kinsift.sources.delivery import (
     GENE_FILE,
@@ -26,7 +25,6 @@ from kinsift.sources.delivery import (
     Kind,
     ParsedDelivery,
     set_aside,
-    with_cells,
 )
 from kinsift.sources.scratch import save
 
@@ -62,12 +60,11 @@ def rank_percentiles(delivery: ParsedDelivery) -> DataFrame:
     worked out in integers, so that an exact half always goes up.
     """
     lines = delivery.good(RANK_FILE, "gene", "gene_rank")
-    ranks = lines.groupBy("entry_no", "pid", "gene").agg(
+    ranks = lines.groupBy("entry_no", "pid", "gene", "n_ranked").agg(
         F.max_by(F.expr(typed("gene_rank", "bigint")), "line_no").alias("gene_rank")
     )
-    sizes = KeySummary.of(lines.groupBy("entry_no").agg(F.count("*").alias("n_ranked")), "n_ranked")
     thousandths = "(2000 * (n_ranked - gene_rank % n_ranked) + n_ranked) div (2 * n_ranked)"
-    return sizes.attach(ranks, ["entry_no"], spread_by=["gene"]).selectExpr(
+    return ranks.selectExpr(
         *"entry_no pid gene gene_rank n_ranked".split(),
         f"({thousandths} - 1000d * (gene_rank div n_ranked)) / 1000 AS gado_perc",
     )
@@ -118,15 +115,14 @@ def split_calls(delivery: ParsedDelivery) -> DataFrame:
     return _typed_rows(winners, VARIANT_FILE, schema.SPLIT_CALLS)
 
 
-def split_scores(delivery: ParsedDelivery) -> DataFrame:
+def split_scores(delivery: ParsedDelivery, table: Table = schema.SPLIT_SCORES) -> DataFrame:
     """The allele's side of every variant line. It has no key: repeats all stay."""
-    return _typed_rows(delivery.good(VARIANT_FILE), VARIANT_FILE, schema.SPLIT_SCORES)
+    return _typed_rows(delivery.good(VARIANT_FILE), VARIANT_FILE, table)
 
 
-def alleles(delivery: ParsedDelivery) -> DataFrame:
+def alleles(delivery: ParsedDelivery, table: Table = schema.ALLELES) -> DataFrame:
     """Each allele once, with the frequencies and scores of the first family that has it."""
-    winners = _winners(_allele_lines(delivery), schema.ALLELES)
-    return _typed_rows(winners, VARIANT_FILE, schema.ALLELES)
+    return _typed_rows(_winners(_allele_lines(delivery), table), VARIANT_FILE, table)
 
 
 def consequences(delivery: ParsedDelivery) -> DataFrame:
@@ -164,19 +160,15 @@ def unresolved_pairs(resolved: DataFrame, *details: Column) -> DataFrame:
 
 def segregation(delivery: ParsedDelivery, resolved: DataFrame | None = None) -> DataFrame:
     """How each allele, and each pair if they are given ``resolved``, segregates in each family."""
-    counts = schema.SEGREGATION_CELLS
-    offered = ("pid", "var_dbid", *LOAD_ORDER)
-    offers = with_cells(_allele_lines(delivery)).selectExpr(
-        *offered,
-        "false AS is_pair",
-        *[f"{typed(VARIANT_FILE.cell(name), 'bigint')} AS {name}" for name in counts],
-        "0L AS comphet_aff",
-    )
+    offer = schema.SEGREGATION.plus(entry_no="bigint", is_pair="boolean", line_no="bigint")
+    lines = _allele_lines(delivery)
+    offers = _typed_rows(lines, VARIANT_FILE, offer, is_pair="false", comphet_aff="0L")
     if resolved is not None:
         pair_offers = resolved.where("var_dbid IS NOT NULL").selectExpr(
-            *offered,
+            *schema.SEGREGATION.key,
+            *LOAD_ORDER,
             "true AS is_pair",
-            *[f"0L AS {name}" for name in counts],
+            *[f"0L AS {name}" for name in schema.SEGREGATION_CELLS],
             f"{typed('num_aff', 'bigint')} AS comphet_aff",
         )
         offers = offers.unionByName(pair_offers)
@@ -193,11 +185,21 @@ def _winners(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def _typed_rows(lines: DataFrame, kind: Kind, table: Table, **expressions: str) -> DataFrame:
-    """The columns of ``table``: given expressions, else cells, else the lines' own columns."""
-    cells = {
-        name: typed(kind.cell(name), data_type)
-        for name, data_type in table.columns.items()
-        if name in kind.cells
-    }
-    sources = cells | expressions
-    return with_cells(lines).selectExpr(*[f"{sources.get(c, c)} AS {c}" for c in table.columns])
+    """The columns of ``table``: given expressions, else cells, else the lines' own columns.
+
+    All numbers of one type are read in one loop. Spelled out cell by cell, the generated code grows
+    too long for the JVM to compile, and runs at a third of the speed.
+    """
+    names = [name for name in table.columns if name in kind.cells]
+    sources, arrays = {name: kind.cell(name) for name in names}, []
+    for data_type in NUMBER_PATTERNS:
+        if numbers := [name for name in names if table.columns[name] == data_type]:
+            cells = ", ".join(map(kind.cell, numbers))
+            arrays.append(f"transform(array({cells}), c -> {typed('c', data_type)}) AS {data_type}s")
+            sources |= {name: f"get({data_type}s, {at})" for at, name in enumerate(numbers)}
+    sources |= expressions
+    return (
+        lines.selectExpr("*", f"{kind.split('text', names)} AS cells")
+        .selectExpr("*", *arrays)
+        .selectExpr(*[f"{sources.get(name, name)} AS {name}" for name in table.columns])
+    )

@@ -18,7 +18,7 @@ from kinsift.session import side_by_side
 from kinsift.sources.delivery import Delivery, ParsedDelivery
 from kinsift.sources.files import open_delivery
 from kinsift.sources.scratch import save
-from kinsift.sources.store import Store, Update
+from kinsift.sources.store import Store, Update, Written
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +45,11 @@ def load_files(
     out_dir: str,
     layout: str = "wide",
     genotypes: bool = False,
+    base_dir: str | None = None,
 ) -> Store:
     """Load the families of an index file into the store at ``out_dir``, creating it if need be."""
     store = Store(spark, out_dir)
-    with open_delivery(spark, index_path) as delivery:
+    with open_delivery(spark, index_path, base_dir) as delivery:
         load_delivery(delivery, store, layout, genotypes)
     return store
 
@@ -82,11 +83,11 @@ def load_delivery(
     return LoadResult(n_added, report)
 
 
-def add_unknown_rows(update: Update, table: Table, rows: DataFrame) -> int:
-    """Append the rows whose key isn't stored, creating the table if need be; return how many."""
+def add_unknown_rows(update: Update, table: Table, rows: DataFrame) -> Written:
+    """Append the rows whose key isn't stored, creating the table if need be."""
     if table.key and update.has(table.name):
         rows = with_unknown_keys(rows, update.table(table.name), table.key)
-    return update.append(table.name, rows.select(*table.columns), table.lookup).n_rows
+    return update.append(table.name, rows.select(*table.columns), table.lookup)
 
 
 def family_row_counts(store: Store) -> DataFrame:
@@ -148,26 +149,28 @@ def _write_tables(
 ) -> dict[str, int]:
     """Write the tables side by side. Those without a key take each delivery only once."""
     loaded = update.notes.setdefault("deliveries", [])
-    if delivery.fingerprint in loaded:
-        builders = [(table, build) for table, build in builders if table.key]
-    else:
-        loaded.append(delivery.fingerprint)
-        bad_lines = delivery.bad_lines()
-        builders = [
-            *builders,
-            (schema.BAD_LINES, lambda: _tagged(bad_lines, delivery)),
-            (schema.FILE_REPORT, lambda: _tagged(delivery.line_counts(bad_lines), delivery)),
-        ]
+    is_new = delivery.fingerprint not in loaded
+    builders = [(table, build) for table, build in builders if table.key or is_new]
+    n_added: dict[str, int] = {}
+
+    def write(table: Table, build: Callable[[], DataFrame]) -> None:
+        n_added[table.name] = add_unknown_rows(update, table, build()).n_rows
 
-    def write(table: Table, build: Callable[[], DataFrame]) -> tuple[str, int]:
-        return table.name, add_unknown_rows(update, table, build())
+    def account_for_lines() -> None:
+        bad = add_unknown_rows(update, schema.BAD_LINES, _tagged(delivery.bad_lines(), delivery))
+        add_unknown_rows(update, schema.FILE_REPORT, _tagged(delivery.line_counts(bad.rows), delivery))
 
     if max_tables is not None:
         to_do = [(table, build) for table, build in builders if not update.has_finished(table.name)]
         if len(to_do) > max_tables:
             side_by_side(update.spark, [partial(write, *each) for each in to_do[:max_tables]])
             raise LoadStopped(f"{len(to_do) - max_tables} tables are still to be written")
-    return dict(side_by_side(update.spark, [partial(write, *each) for each in builders]))
+    writes = [partial(write, *each) for each in builders]
+    if is_new:
+        loaded.append(delivery.fingerprint)
+        writes.append(account_for_lines)
+    side_by_side(update.spark, writes)
+    return n_added
 
 
 def _tagged(rows: DataFrame, delivery: ParsedDelivery) -> DataFrame:

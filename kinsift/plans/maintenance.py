@@ -46,13 +46,13 @@ BLANKABLE = {
 
 # Per table, how many rows a line of the file report stands for.
 _OFFERED = {
-    "vars": f"if(kind = '{VARIANT_FILE.name}', n_good, 0)",
-    "comphet": f"if(kind = '{PAIR_FILE.name}', n_good, 0)",
-    "genos": f"if(kind = '{VARIANT_FILE.name}', n_good * n_genotype_columns, 0)",
-    "families": f"if(kind = '{PEDIGREE_FILE.name}', 1, 0)",
-    "samples": f"if(kind = '{PEDIGREE_FILE.name}', n_good, 0)",
-    "genes_hpo": f"if(kind = '{GENE_FILE.name}', n_good, 0)",
-    "genes": f"if(kind = '{GENE_FILE.name}', n_good, 0)",
+    "vars": f"if({VARIANT_FILE.selector}, n_good, 0)",
+    "comphet": f"if({PAIR_FILE.selector}, n_good, 0)",
+    "genos": f"if({VARIANT_FILE.selector}, n_good * n_genotype_columns, 0)",
+    "families": f"if({PEDIGREE_FILE.selector}, 1, 0)",
+    "samples": f"if({PEDIGREE_FILE.selector}, n_good, 0)",
+    "genes_hpo": f"if({GENE_FILE.selector}, n_good, 0)",
+    "genes": f"if({GENE_FILE.selector}, n_good, 0)",
 }
 
 _LOGGED_COLUMNS = ("var_uniqueid", "max_pop_af", "cadd_phredscore")
@@ -165,6 +165,23 @@ def null_blank_cells(
     )
 
 
+def compact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the wide tables into evenly sized, sorted files; return the size of each table.
+
+    Worth running after many small deliveries or replacements, each of which leaves its own files.
+    """
+    store = working_copy(spark, data_dir, out_dir)
+    tables = [table for table in schema.WIDE_TABLES if store.has(table.name)]
+
+    def rewrite(table: schema.Table) -> None:
+        rows = update.table(table.name).hint("rebalance", *table.key)
+        update.replace(table.name, rows, table.lookup)
+
+    with store.update() as update:
+        side_by_side(spark, [partial(rewrite, table) for table in tables])
+    return row_counts({table.name: store.table(table.name) for table in tables})
+
+
 def delivery_to_recessive_candidates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def run_report_script(
     The script sees the tables of both ``data_dir`` and ``out_dir``, so it can build on an earlier
     one, and changes only ``out_dir``. ``sqlite`` is for scripts that were written for SQLite.
     """
-    script = Folder(spark, ".").read_text(script_path) if script_path else EXAMPLE_SCRIPT.read_text()
+    script = Folder(spark, script_path).read_text(".") if script_path else EXAMPLE_SCRIPT.read_text()
     session = _private_session(spark)
     source = Store(session, data_dir)
     with Store(session, out_dir).update() as update:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -28,6 +28,12 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, _TYPES[t]) for name, t in self.columns.items()])
 
+    def only(self, *names: str) -> Table:
+        return replace(self, columns={name: self.columns[name] for name in names})
+
+    def plus(self, **columns: str) -> Table:
+        return replace(self, columns=self.columns | columns)
+
 
 def _columns(ddl: str) -> dict[str, str]:
     return dict(column.split() for column in ddl.split(","))

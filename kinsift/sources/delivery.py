@@ -9,7 +9,7 @@ header. The headers are joined to the lines, and one Spark job parses the files
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.functions.cells import count_cells, split_cells, typed
+from kinsift.functions.cells import cut_runs, first_cells, has_cells, split_cells, typed
 from kinsift.operators.skew import KeySummary
 from kinsift.schema import ALLELE_ID_CELLS, GENES, SAMPLES, VARIANT_CELLS
 from kinsift.sources.scratch import save
@@ -38,6 +38,15 @@ class Kind:
     name: str
     cells: tuple[str | None, ...]
 
+    @property
+    def selector(self) -> str:
+        """The SQL condition for the files and lines of this kind."""
+        return f"(kind = '{self.name}')"
+
+    def split(self, line: str, needed: Iterable[str]) -> str:
+        """The SQL expression for a line's cells, as far as the last of the ``needed`` ones."""
+        return split_cells(first_cells(line, max(map(self.cells.index, needed)) + 1))
+
     def cell(self, name: str) -> str:
         """The SQL expression for the cell ``name`` of a line that is split into ``cells``."""
         return f"get(cells, {self.cells.index(name)})"
@@ -71,7 +80,7 @@ class Delivery(NamedTuple):
         files = KeySummary.of(
             _describe_files(self, kinds),
             weight="n_lines",
-            fingerprint=F.expr("bit_xor(xxhash64(entry_no, pid, n_all, tot_aff, kind, checksum))"),
+            fingerprint=F.expr("bit_xor(xxhash64(entry_no, n_all, pid, tot_aff, kind, checksum))"),
             n_absent=F.expr("count_if(n_lines = 0)"),
         )
         if n_absent := files.saved.figures["n_absent"]:
@@ -80,7 +89,8 @@ class Delivery(NamedTuple):
         readings = files.attach(lines, ["file_path"], spread_by=["line_no"])
         data_lines = readings.where("line_no IS DISTINCT FROM header_no")
         fingerprint = f"{(files.saved.figures['fingerprint'] or 0) % 2**64:016x}"
-        return ParsedDelivery(self.manifest, files.saved.rows, _classify(data_lines), fingerprint)
+        parsed = _separate_calls(_judge(data_lines))
+        return ParsedDelivery(self.manifest, files.saved.rows, parsed, fingerprint)
 
 
 @dataclass(frozen=True)
@@ -101,11 +111,12 @@ class ParsedDelivery:
 
     def good(self, kind: Kind, *cells: str) -> DataFrame:
         """The good lines of one kind, with the named ``cells`` as further text columns."""
-        lines = self.lines.where(f"kind = '{kind.name}' AND problem IS NULL")
+        lines = self.lines.where(f"{kind.selector} AND problem IS NULL")
         if not cells:
             return lines
         named = {name: F.expr(kind.cell(name)) for name in cells}
-        return with_cells(lines).withColumns(named).drop("cells")
+        split = lines.withColumn("cells", F.expr(kind.split("text", cells)))
+        return split.withColumns(named).drop("cells")
 
     def bad_lines(self) -> DataFrame:
         return set_aside(self.lines.where("problem IS NOT NULL"), F.col("problem"))
@@ -172,64 +183,95 @@ def listed_files(manifest: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFram
 
 
 def _describe_files(delivery: Delivery, kinds: Sequence[Kind]) -> DataFrame:
-    """``listed_files`` with line counts and, for a variant file, what its header says."""
+    """``listed_files`` with what one pass over the lines tells about each file."""
+
+    def could_rank(line: str) -> str:
+        return has_cells(line, len(RANK_FILE.cells))
+
     contents = delivery.lines.groupBy("file_path").agg(
         F.count("*").alias("n_lines"),
         F.count_if(is_comment()).alias("n_comments"),
+        F.count_if(~is_comment() & F.expr(could_rank("line_text"))).alias("n_could_rank"),
         F.expr("bit_xor(xxhash64(line_no, line_text))").alias("checksum"),
         first_line().alias("first"),
     )
     files = listed_files(delivery.manifest, kinds).join(contents, "file_path", "left")
-    files = files.fillna(0, ["n_lines", "n_comments"]).selectExpr(
-        "* EXCEPT (first)",
-        f"if(kind = '{PEDIGREE_FILE.name}', NULL, first.line_no) AS header_no",
-        f"if(kind = '{VARIANT_FILE.name}', {split_cells('first.line_text')}, NULL) AS header",
+    n_ranked = f"n_could_rank - int({could_rank('first.line_text')})"
+    return _with_column_layout(
+        files.fillna(0, ["n_lines", "n_comments"]).selectExpr(
+            "* EXCEPT (first, n_could_rank)",
+            f"if({RANK_FILE.selector}, {n_ranked}, NULL) AS n_ranked",
+            f"if({PEDIGREE_FILE.selector}, NULL, first.line_no) AS header_no",
+            f"if({VARIANT_FILE.selector}, {split_cells('first.line_text')}, NULL) AS header",
+        )
     )
+
+
+def _with_column_layout(files: DataFrame) -> DataFrame:
+    """Work out from each variant ``header`` where its fixed and its per-sample cells stand.
+
+    Both come as runs of neighbouring columns, usually one or two, that can be cut out of a line
+    without splitting all of it. ``samples`` places each genotype among the per-sample cells.
+    """
     is_genotype = f"startswith(name, '{GENOTYPE_PREFIX}')"
-    is_fixed = f"NOT ({is_genotype} OR startswith(name, '{QUALITY_PREFIX}'))"
+    is_per_sample = f"({is_genotype} OR startswith(name, '{QUALITY_PREFIX}'))"
     sample = f"substr(name, {len(GENOTYPE_PREFIX) + 1})"
-    return files.selectExpr(
+    laid_out = files.selectExpr(
         "*",
+        f"filter(header, name -> {is_per_sample}) AS names",
+        f"transform(header, name -> NOT {is_per_sample}) AS is_fixed",
+        """array_compact(transform(
+            is_fixed, (fixed, at) -> if(fixed <=> get(is_fixed, at + 1), NULL, at + 1)
+        )) AS ends""",
+        """transform(ends, (last, nth) -> named_struct(
+            'last', last, 'n', last - coalesce(get(ends, nth - 1), 0), 'fixed', is_fixed[last - 1]
+        )) AS runs""",
+    )
+    return laid_out.selectExpr(
+        *files.columns,
         "array_size(header) AS n_columns",
-        f"array_size(filter(header, name -> {is_fixed})) AS n_fixed",
-        f"transform(header, name -> {is_fixed}) AS is_fixed",
-        f"""transform(
-            filter(header, name -> {is_genotype}),
-            name -> struct(
-                {sample} AS sampleid,
-                int(array_position(header, name)) - 1 AS gt_at,
-                int(array_position(header, '{QUALITY_PREFIX}' || {sample})) - 1 AS gq_at
-            )
-        ) AS samples""",
+        "array_size(header) - array_size(names) AS n_fixed",
+        "filter(runs, run -> run.fixed) AS fixed_runs",
+        "filter(runs, run -> NOT run.fixed) AS sample_runs",
+        f"""transform(filter(names, name -> {is_genotype}), name -> named_struct(
+            'sampleid', {sample},
+            'gt_at', int(array_position(names, name)) - 1,
+            'gq_at', int(array_position(names, '{QUALITY_PREFIX}' || {sample})) - 1
+        )) AS samples""",
     )
 
 
-def _classify(data_lines: DataFrame) -> DataFrame:
-    """Judge each line by its kind's rule, and take the per-sample cells out of variant lines."""
-    n_cells = count_cells("line_text")
+def _judge(data_lines: DataFrame) -> DataFrame:
+    """Give each line that breaks its kind's rule a ``problem``."""
     n_needed = " ".join(f"WHEN '{kind.name}' THEN {len(kind.cells)}" for kind in KINDS)
-    judged = data_lines.selectExpr(
+    return data_lines.selectExpr(
         "*",
         f"""CASE
+            WHEN NOT {VARIANT_FILE.selector}
+                THEN if({has_cells("line_text", f"CASE kind {n_needed} END")}, NULL, 'too_few_cells')
             WHEN n_fixed != {len(VARIANT_CELLS)} THEN 'unusable_header'
-            WHEN kind = '{VARIANT_FILE.name}'
-                THEN if({n_cells} = n_columns, NULL, 'cells_differ_from_header')
-            WHEN {n_cells} < CASE kind {n_needed} END THEN 'too_few_cells'
+            WHEN NOT {has_cells("line_text", "n_columns")} THEN 'too_few_cells'
+            WHEN {has_cells("line_text", "n_columns + 1")} THEN 'too_many_cells'
         END AS problem""",
-        f"if(kind = '{VARIANT_FILE.name}', {split_cells('line_text')}, NULL) AS all_cells",
     )
-    separated = judged.selectExpr(
+
+
+def _separate_calls(judged: DataFrame) -> DataFrame:
+    """Take the per-sample cells out of good variant lines, and read their record and allele ids."""
+    cut = judged.selectExpr(
         "*",
-        "filter(all_cells, (cell, at) -> get(is_fixed, at)) AS cells",
-        """transform(samples, sample -> struct(
-            sample.sampleid AS sampleid,
-            get(all_cells, sample.gt_at) AS gt,
-            get(all_cells, sample.gq_at) AS gq
-        )) AS calls""",
+        f"{cut_runs('line_text', 'fixed_runs')} AS fixed_text",
+        f"{split_cells(cut_runs('line_text', 'sample_runs'))} AS sample_cells",
     )
-    return separated.selectExpr(
-        *"entry_no pid tot_aff kind file_path line_no problem calls".split(),
-        "if(cells IS NULL OR problem IS NOT NULL, line_text, concat_ws('\\t', cells)) AS text",
-        f"{VARIANT_FILE.cell('rec_id')} AS rec_id",
-        " || '_' || ".join(map(VARIANT_FILE.cell, ALLELE_ID_CELLS)) + " AS var_uniqueid",
+    ids = VARIANT_FILE.split("fixed_text", ALLELE_ID_CELLS)
+    return cut.selectExpr("*", f"{ids} AS cells").selectExpr(
+        *"entry_no pid tot_aff kind file_path line_no problem n_ranked".split(),
+        f"if({VARIANT_FILE.selector} AND problem IS NULL, fixed_text, line_text) AS text",
+        f"{first_cells('fixed_text', 1)} AS rec_id",
+        f"concat_ws('_', {', '.join(map(VARIANT_FILE.cell, ALLELE_ID_CELLS))}) AS var_uniqueid",
+        """transform(samples, sample -> named_struct(
+            'sampleid', sample.sampleid,
+            'gt', get(sample_cells, sample.gt_at),
+            'gq', get(sample_cells, sample.gq_at)
+        )) AS calls""",
     )

@@ -1,14 +1,20 @@
-"""Reading a delivery from an index file and the gzip or plain text files that it names."""
+"""Reading a delivery from an index file and the gzip or plain text files that it names.
+
+As everywhere in Spark, compression is told by the name's ending, and files whose name starts with
+a dot or an underscore are hidden, so that they count as absent.
+"""
 
 from __future__ import annotations
 
 import itertools
+import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.cells import split_cells
@@ -23,93 +29,93 @@ INDEX_COLUMNS = tuple(name for name in MANIFEST.columns if name != "entry_no")
 # Spark plans a scan from a list of paths, so a large index is read in scans of this many files.
 FILES_PER_SCAN = 50_000
 
+# The scanned file's URI without percent-encoding, spelled as ``_locate`` spells it.
+_LOCATION = "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/')"
+
 
 class InvalidIndexError(ValueError):
     """The index file can't be used as it is."""
 
 
 @contextmanager
-def open_delivery(spark: SparkSession, index_path: str) -> Iterator[Delivery]:
-    """The delivery that an index describes; relative paths in it start from the index's folder.
+def open_delivery(
+    spark: SparkSession, index_path: str, base_dir: str | None = None
+) -> Iterator[Delivery]:
+    """The delivery that an index describes. Relative paths start at ``base_dir``, or at the index.
 
     Each file is decompressed once, into a scratch table that lasts as long as the block. Unlike a
     gzip file, that table can be split among tasks, and its line numbers survive a retried task.
     """
-    folder, _, index_name = Folder(spark, index_path).path.rpartition("/")
-    base = Folder(spark, folder + "/")
+    index = Folder(spark, ".").resolve(str(index_path))
+    base = Folder(spark, base_dir).path if base_dir else posixpath.dirname(index)
     with ExitStack() as scratch:
-        manifest = _read_index(spark, base, index_name, scratch)
+        manifest = _read_index(spark, index, scratch)
         paths = listed_files(manifest).select("file_path").where("file_path != ''").distinct()
-        yield Delivery(manifest, _read_lines(paths, base, scratch))
+        in_order = (row.file_path for row in paths.orderBy("file_path").toLocalIterator())
+        scans = []
+        while (batch := list(itertools.islice(in_order, FILES_PER_SCAN))) or not scans:
+            scans.append(_read_files(spark, {path: _locate(base, path) for path in batch}, scratch))
+        yield Delivery(manifest, reduce(DataFrame.union, scans))
 
 
-def _read_index(spark: SparkSession, base: Folder, name: str, scratch: ExitStack) -> DataFrame:
+def _read_index(spark: SparkSession, index: str, scratch: ExitStack) -> DataFrame:
     """The index as a manifest. Columns are found by name, and ``entry_no`` is the line number."""
-    lines = _read_lines(spark.range(1).select(F.lit(name).alias("file_path")), base, scratch)
+    if not Folder(spark, index).exists("."):
+        raise InvalidIndexError(f"{index} doesn't exist")
+    lines = _numbered_lines(spark.read.text(without_wildcards(index), lineSep="\n"), scratch)
     header = lines.agg(first_line()).first()[0]
-    if header is None:
-        raise InvalidIndexError(f"{base.resolve(name)} is absent or has no header")
-    names = header.line_text.split("\t")
+    names = header.line_text.split("\t") if header else []
     if lacking := [column for column in INDEX_COLUMNS if column not in names]:
-        raise InvalidIndexError(f"{base.resolve(name)} lacks the columns {', '.join(lacking)}")
+        raise InvalidIndexError(f"{index} lacks the columns {', '.join(lacking)}")
 
     entries = lines.where(~is_comment()).where(f"line_no > {header.line_no} AND line_text != ''")
-    entries = entries.withColumn("cells", F.expr(split_cells("line_text"))).select(
-        F.col("line_no").alias("entry_no"),
-        *[F.get("cells", names.index(column)).alias(column) for column in INDEX_COLUMNS],
-        (F.size("cells") < len(names)).alias("is_cut"),
-    )
-    saved = scratch.enter_context(save(entries, cut=F.expr("min(if(is_cut, entry_no, NULL))")))
-    if line_no := saved.figures["cut"]:
-        raise InvalidIndexError(f"line {line_no} of {base.resolve(name)} has too few cells")
-    return saved.rows.drop("is_cut")
-
-
-def _read_lines(paths: DataFrame, base: Folder, scratch: ExitStack) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` for each line of those ``paths`` that exist."""
-    spark = paths.sparkSession
-    located = scratch.enter_context(save(paths.withColumn("location", _location(base)))).rows
-    wanted = located.select("location").distinct().orderBy("location").toLocalIterator()
-    scans = []
-    while batch := [row.location for row in itertools.islice(wanted, FILES_PER_SCAN)]:
-        scans.append(scratch.enter_context(save(_scan(spark, batch))).rows)
-    blocks = reduce(DataFrame.unionByName, scans or [_scan(spark, [])])
-    lines = number_blocks(blocks, "location", "line_no")
-    return lines.join(located, "location").select("file_path", "line_no", "line_text")
-
-
-def _scan(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The lines of the files at ``locations``, with their place in a block of their file.
-
-    Spark lists the files' folders and applies the filter to the listing. So other files are never
-    opened, and absent ones cost no request of their own.
-    """
-    folders = sorted({location.rpartition("/")[0] + "/" for location in locations})
-    present = [without_wildcards(path) for path in folders if Folder(spark, path).exists(".")]
-    location = _canonical(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
-    is_wanted = location.isin(*locations)
-    return (
-        spark.read.text(present, recursiveFileLookup=True)
-        .where(is_wanted)
-        .select(
-            location.alias("location"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    entries = entries.withColumn("cells", F.expr(split_cells("line_text"))).selectExpr(
+        "line_no AS entry_no",
+        *[f"get(cells, {names.index(column)}) AS {column}" for column in INDEX_COLUMNS],
+        f"if(size(cells) < {len(names)}, line_no, NULL) AS cut_line",
     )
+    saved = scratch.enter_context(save(entries, cut_line=F.min("cut_line")))
+    if line_no := saved.figures["cut_line"]:
+        raise InvalidIndexError(f"line {line_no} of {index} has too few cells")
+    return saved.rows.drop("cut_line")
 
 
-def _location(base: Folder) -> Column:
-    """``file_path`` as a full URI: it may be one already, or absolute, or relative to ``base``."""
-    path = F.col("file_path")
-    file_system = re.match(r"[^:]+:(//[^/]*)?", base.path).group()
-    return _canonical(
-        F.when(path.rlike(r"^[A-Za-z][\w+.-]*:/"), path)
-        .when(path.startswith("/"), F.concat(F.lit(file_system), path))
-        .otherwise(F.concat(F.lit(base.path.rstrip("/") + "/"), path))
+def _read_files(spark: SparkSession, locations: dict[str, str], scratch: ExitStack) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line_text`` for those of at most a scan's paths that exist."""
+    names = pa.schema({"file_path": pa.string(), "location": pa.string()})
+    listed = spark.createDataFrame(pa.table([list(locations), list(locations.values())], names))
+    lines = _numbered_lines(_scan(spark, set(locations.values())), scratch)
+    return lines.join(F.broadcast(listed), "location").select("file_path", "line_no", "line_text")
+
+
+def _scan(spark: SparkSession, locations: Collection[str]) -> DataFrame:
+    """Spark lists the files' folders and filters the listing.
+
+    So other files there are never opened, and absent ones cost no request of their own. Names are
+    given in hexadecimal, in which none needs quoting.
+    """
+    folders = {posixpath.dirname(location) + "/" for location in locations}
+    present = [without_wildcards(path) for path in folders if Folder(spark, path).exists(".")]
+    names = ", ".join(f"string(x'{location.encode().hex()}')" for location in locations or [""])
+    text = spark.read.text(present, lineSep="\n", recursiveFileLookup=True)
+    return text.where(f"{_LOCATION} IN ({names})")
+
+
+def _numbered_lines(text: DataFrame, scratch: ExitStack) -> DataFrame:
+    """A text scan as ``location``, ``line_no`` and ``line_text``; plain files are read in blocks."""
+    blocks = text.selectExpr(
+        f"{_LOCATION} AS location",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text",
     )
+    return number_blocks(scratch.enter_context(save(blocks)).rows, "location", "line_no")
 
 
-def _canonical(uri: Column) -> Column:
-    return F.regexp_replace(uri, "^([^:]+):///", "$1:/")
+def _locate(base: str, path: str) -> str:
+    """``path`` as a full URI: it may be one already, or absolute, or relative to ``base``."""
+    uri = re.compile(r"([A-Za-z][\w+.-]*:(?://[^/]+)?)/+(.*)", re.S)
+    if given := uri.fullmatch(path):
+        return given[1] + posixpath.normpath(f"/{given[2]}")
+    file_system, folder = uri.fullmatch(base + "/").groups()
+    return file_system + posixpath.normpath(posixpath.join("/", folder, path))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -69,6 +70,12 @@ class OwnFolder(Folder):
         self._fs.delete(self._root, True)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
+    """Read exactly these paths; a known ``schema`` saves the job that would infer it."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*map(without_wildcards, paths))
+
+
 def without_wildcards(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

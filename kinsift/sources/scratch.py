@@ -11,10 +11,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.sources.filesystem import OwnFolder
+from kinsift.sources.filesystem import OwnFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nobody learns of a folder before it is complete, so none needs a marker file that says so.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -64,9 +67,9 @@ def save(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -
     spark = rows.sparkSession
     folder = new_folder(spark)
     observed, observation = counted(rows, **figures)
-    observed.write.partitionBy(*partition_by).parquet(folder.path)
+    observed.write.options(**NO_MARKER).partitionBy(*partition_by).parquet(folder.path)
     taken = observation.get
-    return Saved(spark.read.schema(rows.schema).parquet(folder.path), taken["n_rows"], taken, folder)
+    return Saved(read_parquet(spark, rows.schema, folder.path), taken["n_rows"], taken, folder)
 
 
 def counted(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:

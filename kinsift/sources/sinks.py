@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
-
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 
-from kinsift.sources.scratch import counted
+from kinsift.session import shuffle_partitions
+from kinsift.sources.scratch import NO_MARKER, counted
 
 ROWS_PER_EXPORT_FILE = 1_000_000
 
@@ -23,7 +31,7 @@ def write_parquet(rows: DataFrame, folder: str, lookup: Sequence[str] = ()) -> i
     observed, observation = counted(rows.sortWithinPartitions(*lookup) if lookup else rows)
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    observed.write.options(**options).parquet(folder)
+    observed.write.options(**options, **NO_MARKER).parquet(folder)
     return observation.get["n_rows"]
 
 
@@ -54,6 +62,36 @@ def write_delimited(rows: DataFrame, folder: str, separator: str = "\t", header:
     return observation.get["n_rows"]
 
 
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``file_path``'s ``line_text`` by ``line_no`` to that path under ``folder``.
+
+    Spark's own writers choose the names of their files, so here the tasks stream the lines out
+    through Arrow's file systems. A file appears whole, and a retried task writes the same again.
+    Paths that end in ``.gz`` are compressed.
+    """
+    scheme, _, root = re.sub("^s3[an]:", "s3:", folder).partition(":")
+    uri = f"{scheme}:{quote(root, safe='/:@')}"
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, of_file in itertools.groupby(rows, key=lambda row: row[0]):
+            target = posixpath.normpath(posixpath.join(base, path))
+            if not target.startswith(f"{base}/"):
+                raise ValueError(f"{path} lies outside of {base}")
+            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
+            system.create_dir(posixpath.dirname(target))
+            with system.open_output_stream(draft, "gzip" if path.endswith(".gz") else None) as out:
+                while chunk := list(itertools.islice(of_file, 10_000)):
+                    out.write("".join(f"{text}\n" for _, text in chunk).encode())
+            system.move(draft, target)
+        yield from ()
+
+    by_file = lines.repartition(shuffle_partitions(lines.sparkSession), "file_path")
+    in_order = by_file.sortWithinPartitions("file_path", "line_no").select("file_path", "line_text")
+    in_order.mapInArrow(write_files, "nothing int").write.format("noop").mode("append").save()
+
+
 def _as_cell(name: str, data_type: str) -> str:
     """Allele frequencies read as 0.0001, where Spark by itself would write 1.0E-4."""
     column = "`" + name.replace("`", "``") + "`"

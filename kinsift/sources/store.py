@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kinsift.schema import INPUT_TABLES
-from kinsift.sources.filesystem import Folder
+from kinsift.sources.filesystem import Folder, read_parquet
 from kinsift.sources.scratch import new_folder
 from kinsift.sources.sinks import write_parquet
 
@@ -90,7 +90,7 @@ class Store:
             path = self.folder.resolve(f"{name}.parquet")
             if name in INPUT_TABLES and not inspect:
                 return _entry(INPUT_TABLES[name].schema, path)
-            return _entry(self.spark.read.parquet(path).schema, path)
+            return _entry(read_parquet(self.spark, None, path).schema, path)
         entry = self.catalog["tables"][name]
         parts = [{k: self.folder.resolve(v) for k, v in part.items()} for part in entry["parts"]]
         return entry | {"parts": parts}
@@ -114,7 +114,7 @@ class Store:
         """Collect changes and publish them as one version if the block ends without an error.
 
         An update with a ``label`` can be resumed: tables that an unpublished update with the same
-        label finished are taken over instead of being written again.
+        label finished are taken over instead of being written again. It writes each table only once.
         """
         update = Update(self, label)
         yield update
@@ -230,7 +230,7 @@ class Update:
             n_rows = write_parquet(rows, self._folder.resolve(path), lookup)
             if self._receipts:
                 self._folder.publish_text(receipt, json.dumps([path, n_rows]))
-        stored = self.spark.read.schema(rows.schema).parquet(self._folder.resolve(path))
+        stored = read_parquet(self.spark, rows.schema, self._folder.resolve(path))
         return path, Written(stored, n_rows)
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def _read(spark: SparkSession, folder: Folder, entry: dict[str, Any]) -> DataFra
     schema, parts = StructType.fromJson(entry["schema"]), entry["parts"]
 
     def scan(paths: Sequence[str]) -> DataFrame:
-        return spark.read.schema(schema).parquet(*map(folder.resolve, paths))
+        return read_parquet(spark, schema, *map(folder.resolve, paths))
 
     by_later_keys: dict[tuple[str, ...], list[str]] = {}
     for position, part in enumerate(parts):

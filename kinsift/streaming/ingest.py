@@ -9,7 +9,6 @@ lines concerned are read again from ``received_lines``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from kinsift.sources.store import Store, Update
 from kinsift.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 # The wide table, with each record's place in load order so that an earlier line can displace it.
-RECORDS = replace(VARS, columns=VARS.columns | dict.fromkeys(LOAD_ORDER, "bigint"))
+RECORDS = VARS.plus(entry_no="bigint", line_no="bigint")
 RECEIVED, HEADERS, SET_ASIDE = "received_lines", "variant_headers", "vars_set_aside"
 
 
