@@ -43,7 +43,7 @@ _COMPOUND_ARGUMENTS = {"limits": Limits, "pace": Pace}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions that start with ``(spark, data_dir)``."""
+    """Every job by name: the public functions from ``(spark, data_dir, ...)`` to a DataFrame."""
     return {
         name: function
         for module in _JOB_MODULES
@@ -52,6 +52,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__annotations__["return"] == "DataFrame"
     }
 
 

@@ -69,28 +69,37 @@ def family_file_name(pid: Column) -> Column:
 
 
 def family_file_lines(records: DataFrame, calls: DataFrame) -> DataFrame:
-    """``pid``, ``line_no`` and ``line_text``: a header, then each record with its genotypes."""
-    samples = calls.select(*PERSON).distinct().groupBy("pid")
-    samples = samples.agg(F.sort_array(F.collect_list("sampleid")).alias("samples"))
-    genotypes = calls.groupBy(*FAMILY_ALLELE).agg(
-        F.map_from_entries(F.collect_list(F.struct("sampleid", "gt"))).alias("genotypes")
-    )
-    numbered, samples = side_by_side(
+    """``pid``, ``line_no`` and ``line_text``: a header, then each record with its genotypes.
+
+    Nothing larger than one line is ever gathered, and a family's lines are numbered by many tasks.
+    """
+    records = records.select("pid", *FAMILY_FILE_COLUMNS)
+    listed = F.sort_array(F.collect_list("sampleid")).alias("samples")
+    numbered, families = side_by_side(
         records.sparkSession,
         [
-            lambda: number_rows(records.select("pid", *FAMILY_FILE_COLUMNS), "pid", ["var_dbid"], "n"),
-            lambda: save(samples).rows,
+            lambda: number_rows(records, "pid", ["var_dbid"], "nth"),
+            lambda: save(calls.select(*PERSON).distinct().groupBy("pid").agg(listed)).rows,
         ],
     )
     names = ", ".join(f"'{name}'" for name in FAMILY_FILE_COLUMNS)
-    header = f"concat_ws('\\t', {names}, transform(samples, sample -> 'GT_' || sample))"
-    cells = f"transform(samples, sample -> coalesce(string(genotypes[sample]), '{MISSING}'))"
-    line = f"concat_ws('\\t', {', '.join(FAMILY_FILE_COLUMNS)}, {cells})"
-    headers = numbered.where("n = 1").join(samples, "pid", "left")
-    lines = numbered.join(genotypes, FAMILY_ALLELE, "left").join(samples, "pid", "left")
-    return headers.selectExpr("pid", "n AS line_no", f"{header} AS line_text").union(
-        lines.selectExpr("pid", "n + 1", line)
+    headers = (
+        numbered.where("nth = 1")
+        .join(families, "pid", "left")
+        .selectExpr(
+            "pid",
+            "nth AS line_no",
+            f"concat_ws('\\t', {names}, transform(samples, id -> 'GT_' || id)) AS line_text",
+        )
+    )
+    fixed = f"concat_ws('\\t', {', '.join(FAMILY_FILE_COLUMNS)})"
+    rest = _missing_cells("coalesce(n_samples, 0) - coalesce(n_cells, 0)")
+    lines = (
+        numbered.join(families.selectExpr("pid", "size(samples) AS n_samples"), "pid", "left")
+        .join(_genotype_cells(calls, families), FAMILY_ALLELE, "left")
+        .selectExpr("pid", "nth + 1", f"{fixed} || coalesce(cells, '') || {rest}")
     )
+    return headers.union(lines)
 
 
 def write_family_files(lines: DataFrame, folder: str) -> None:
@@ -131,3 +140,24 @@ def export_family_variant_files(
         lines = update.replace(FAMILY_FILES, rows).rows
         update.export(FAMILY_FILES, partial(write_family_files, lines))
     return lines
+
+
+def _genotype_cells(calls: DataFrame, families: DataFrame) -> DataFrame:
+    """Per family and allele, the ``n_cells`` genotype cells up to the last sample with a call."""
+    places = families.select("pid", F.posexplode("samples").alias("place", "sampleid"))
+    gap = _missing_cells("call.place - coalesce(get(calls, nth - 1).place, -1) - 1")
+    return (
+        calls.where("gt IS NOT NULL")
+        .join(places, PERSON)
+        .groupBy(*FAMILY_ALLELE)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "gt"))).alias("calls"))
+        .selectExpr(
+            *FAMILY_ALLELE,
+            f"array_join(transform(calls, (call, nth) -> {gap} || '\\t' || call.gt), '') AS cells",
+            "element_at(calls, -1).place + 1 AS n_cells",
+        )
+    )
+
+
+def _missing_cells(n: str) -> str:
+    return f"repeat('\\t{MISSING}', {n})"

@@ -82,12 +82,14 @@ def trio_denovo_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, people = read_tables(spark, data_dir, "genos", "samples")
     sites = trio_genotypes(calls.where(G.is_autosomal() & (F.col("gt") < 2)), trios(people))
     new = save(sites.where("child = 1 AND father = 0 AND mother = 0")).rows
-    carriers = calls.where(G.is_carrier()).join(new, "var_uniqueid", "left_semi")
-    in_family = carriers.groupBy(*FAMILY_ALLELE).agg(F.count("*").alias("n_in_family"))
-    in_cohort = in_family.groupBy("var_uniqueid").agg(F.sum("n_in_family").alias("n_in_cohort"))
+    carriers = calls.where(G.is_carrier())
+    relatives = carriers.join(new, FAMILY_ALLELE, "left_semi")
+    in_family = relatives.groupBy(*FAMILY_ALLELE).agg(F.count("*").alias("n_in_family"))
+    in_cohort = carriers.groupBy("var_uniqueid").agg(F.count("*").alias("n_in_cohort"))
+    of_new_alleles = in_cohort.join(new.groupBy("var_uniqueid").count(), "var_uniqueid")
     return (
-        KeySummary.of(in_cohort, "n_in_cohort")
-        .attach(new.join(in_family, FAMILY_ALLELE), ["var_uniqueid"], spread_by=["sample_id"])
+        KeySummary.of(of_new_alleles, "count")
+        .attach(new.join(in_family, FAMILY_ALLELE), ["var_uniqueid"], spread_by=["pid", "sample_id"])
         .selectExpr(
             *"pid sample_id var_uniqueid affected min_gq".split(),
             "n_in_cohort - n_in_family AS n_other_carriers",

@@ -89,22 +89,24 @@ def replace_families(delivery: Delivery, store: Store) -> DataFrame:
     """
     parsed = delivery.parse(VARIANT_FILE, PAIR_FILE)
     latest = parsed.good(VARIANT_FILE).groupBy("pid").agg(F.max("entry_no").alias("entry_no"))
-    stored = store.table("vars")
+    stored = store.table("vars").select("pid", "rec_id", "var_dbid", *_LOGGED_COLUMNS)
     with save(latest) as chosen, store.update() as update:
         lines = parsed.lines.join(chosen.rows, "entry_no", "left_semi")
         current = replace(parsed, lines=lines)
         records = layouts.wide_records(current, replace(schema.VARS, key=("pid", "rec_id")))
         upsert = partial(update.upsert, key=["pid"], replacing=chosen.rows)
-        new, _ = side_by_side(
+        old, new, _ = side_by_side(
             store.spark,
             [
+                lambda: save(stored.join(chosen.rows, "pid", "left_semi")),
                 lambda: upsert("vars", records, lookup=schema.VARS.lookup),
                 lambda: upsert("comphet", layouts.pairs(current), lookup=schema.COMPHET.lookup),
             ],
         )
-        changes = _record_changes(stored.join(chosen.rows, "pid", "left_semi"), new.rows)
-        logged = changes.withColumn("delivery", F.lit(parsed.fingerprint))
-        return update.append("record_changes", logged).rows.drop("delivery")
+        with old:
+            changes = _record_changes(old.rows, new.rows)
+            logged = changes.withColumn("delivery", F.lit(parsed.fingerprint))
+            return update.append("record_changes", logged).rows.drop("delivery")
 
 
 def append_delivery_to_store(

@@ -12,11 +12,12 @@ _PIECE = re.compile(
     rf"(?:\s|{_COMMENT})*+(?:(?P<command>\.[^\n]*)|(?P<sql>(?:{_QUOTED}|{_COMMENT}|[^;])*+);?)", re.S
 )
 
-_COLUMN = r"\w+\.\w+"
+_OTHER_TABLES_COLUMN = r"(?!(?P=alias)\.)\w+\.\w+"
 _EITHER_JOIN = re.compile(
     rf"""(?P<outer>\b(?:LEFT|RIGHT|FULL|OUTER|SEMI|ANTI)\s+)?(?:\bINNER\s+)?
     \bJOIN\s+(?P<table>(?:\w+\s+(?:AS\s+)?)?(?P<alias>\w+))\s+ON\s*(?P<bracket>\(\s*)?
-    (?P<key>(?P=alias)\.\w+)\s*==?\s*(?P<one>{_COLUMN})\s+OR\s+(?P=key)\s*==?\s*(?P<other>{_COLUMN})\b
+    (?P<key>(?P=alias)\.\w+)\s*==?\s*(?P<one>{_OTHER_TABLES_COLUMN})
+    \s+OR\s+(?P=key)\s*==?\s*(?P<other>{_OTHER_TABLES_COLUMN})\b
     (?(bracket)\s*\)(?!\s*OR\b)|(?=\s*(?:$|\)|(?:WHERE|GROUP|ORDER|INNER|LEFT|JOIN)\b)))""",
     re.I | re.X,
 )

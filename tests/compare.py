@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
+def run_sql(data_dir: str | Path, statement: str, setup: str = "") -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        if setup:
+            connection.execute(setup)
         return pa.table(connection.sql(statement))
 
 
@@ -35,6 +37,20 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert len(found_rows) == len(expected_rows), sizes
 
 
+def local(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
+def files_under(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in local(folder).rglob("*") if path.is_file()}
+
+
+def exported(folder: str) -> list[list[list[str]]]:
+    """The files of an export in order, each as its lines' tab-separated cells."""
+    files = sorted(local(folder).glob("part-*"))
+    return [[line.split("\t") for line in file.read_text().splitlines()] for file in files]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
