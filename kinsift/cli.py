@@ -27,7 +27,8 @@ from kinsift.plans import (
     reports,
     scripting,
 )
-from kinsift.plans.loader import LAYOUTS, load_files
+from kinsift.plans.loader import load_files
+from kinsift.schema import LAYOUTS
 from kinsift.session import build_session
 from kinsift.sources.store import Store
 from kinsift.streaming import arrivals, ingest, monitors
@@ -67,10 +68,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("kinsift").setLevel(logging.INFO)
     spark = build_session(f"kinsift {options.command}")
     if options.command == "load":
-        load_files(spark, options.index, options.out, options.layout, options.genotypes, options.base)
+        how = (options.layout, options.genotypes, options.base)
+        _describe(load_files(spark, options.index, options.out, *how))
+    elif options.command == "show":
+        _describe(Store(spark, options.store))
     else:
         settings = dict(map(_setting, options.set))
         _run(spark, options.job, options.data, options.out, settings).show(truncate=40)
+        if options.out:
+            _describe(Store(spark, options.out))
+
+
+def _describe(store: Store) -> None:
+    print(f"{store.folder.path}, version {store.version}")
+    print(f"tables: {', '.join(store.table_names())}")
+    for name in store.export_names():
+        print(f"export {name}: {store.export_path(name)}")
 
 
 def _run(
@@ -104,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kinsift")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
+    show = commands.add_parser("show", help="list a store's tables, and where its exports are")
+    show.add_argument("store")
 
     load = commands.add_parser("load", help="load the files that an index names into a store")
     load.add_argument("index", help="tab-separated index with one line per family")

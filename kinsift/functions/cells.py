@@ -43,7 +43,7 @@ def has_cells(line: str, n: str | int) -> str:
 
 
 def cut_runs(line: str, runs: str) -> str:
-    """The line reduced to ``runs`` of neighbouring cells, each ``n`` long and ending at ``last``."""
+    """The line cut to ``runs`` of neighbouring cells, each ``n`` long and ending at ``last``."""
     run = f"substring_index({first_cells(line, 'run.last')}, '\\t', -run.n)"
     return f"concat_ws('\\t', transform({runs}, run -> {run}))"
 
@@ -51,3 +51,9 @@ def cut_runs(line: str, runs: str) -> str:
 def family_scoped_id(local_id: str) -> str:
     """An id that is unique only within a family's file, made cohort-wide by its ``pid``."""
     return f"concat(pid, '_', {local_id})"
+
+
+def possible_pids(scoped_id: str) -> str:
+    """Every ``pid`` that could have made a ``family_scoped_id``, as both parts may hold a ``_``."""
+    n_underscores = f"length({scoped_id}) - length(replace({scoped_id}, '_', ''))"
+    return f"transform(sequence(1, {n_underscores}), n -> substring_index({scoped_id}, '_', n))"

@@ -35,7 +35,7 @@ SPLICE_COMPATIBLE = (
     "non_coding_transcript_exon_variant",
 )
 
-# Consequences judged by their splice score in the per-group score tests.
+# Consequences rated by their splice score in the per-group score tests.
 NEAR_SPLICE = ("synonymous_variant", "intron_variant", "splice_region_variant")
 
 # Consequences that make a coding partner for a splice variant, and for a structural variant.

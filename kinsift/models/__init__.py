@@ -1 +1 @@
-"""Jobs that learn from the store with Spark ML: scoring alleles and placing samples and families."""
+"""Jobs that learn from the store with Spark ML: scoring alleles, placing samples and families."""

@@ -7,13 +7,14 @@ would fill it, is applied to the projections instead.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.genotypes import has_copy
-from kinsift.models.vectors import numbered_columns, sparse_vectors
+from kinsift.models.vectors import sparse_vectors
 from kinsift.sources.scratch import Saved, save
 from kinsift.sources.store import Store
 
@@ -48,18 +49,16 @@ def genotype_principal_components(
         .selectExpr("var_uniqueid", f"copies / {n_copies} AS p")
         .selectExpr("var_uniqueid", "sqrt(2 * p * (1 - p)) AS spread", "2 * p / spread AS centre")
     )
-    numbered, n_markers = numbered_columns(markers, "var_uniqueid", max_direct_markers)
-    if n_markers == 0 or samples.n_rows < 2:
-        n_markers, projected = markers.count(), samples.rows
-    elif n_markers <= max_direct_markers:
-        projected = _project_directly(_entries(carried, numbered), samples.rows, n_markers)
+    saved = save(markers)
+    if saved.n_rows == 0 or samples.n_rows < 2:
+        projected = samples.rows
+    elif saved.n_rows <= max_direct_markers:
+        projected = _project_directly(carried, samples.rows, saved.rows.toArrow())
     else:
-        saved = save(markers)
         with save(_entries(carried, saved.rows)) as entries:
-            n_markers = saved.n_rows
             projected = _project_iteratively(entries.rows, samples.rows, saved.rows)
     components = [name if name in projected.columns else f"0d AS {name}" for name in COMPONENTS]
-    return projected.selectExpr("sampleid", f"{n_markers}L AS n_markers", *components)
+    return projected.selectExpr("sampleid", f"{saved.n_rows}L AS n_markers", *components)
 
 
 def _entries(carried: DataFrame, markers: DataFrame) -> DataFrame:
@@ -68,7 +67,12 @@ def _entries(carried: DataFrame, markers: DataFrame) -> DataFrame:
     return entries.drop("pid", "gt", "gq", "spread", "centre")
 
 
-def _project_directly(entries: DataFrame, samples: DataFrame, n_markers: int) -> DataFrame:
+def _project_directly(carried: DataFrame, samples: DataFrame, markers: pa.Table) -> DataFrame:
+    """Spark ML's PCA, which sums the covariance of the few markers over the tasks."""
+    n_markers = markers.num_rows
+    slots = pa.array(range(n_markers), pa.int32())
+    numbered = markers.sort_by("var_uniqueid").append_column("slot", slots)
+    entries = _entries(carried, F.broadcast(carried.sparkSession.createDataFrame(numbered)))
     everyone = entries.unionByName(samples, allowMissingColumns=True)
     vectors = sparse_vectors(everyone, "sampleid", n_markers)
     names = COMPONENTS[:n_markers]

@@ -6,13 +6,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.models.vectors import numbered_columns, sparse_vectors
+from kinsift.models.vectors import sparse_vectors
 from kinsift.operators.skew import KeySummary
 from kinsift.sources.scratch import Saved, save
 from kinsift.sources.store import Store
 
-# Cluster centres are dense over the genes; a genome has a twentieth of this many.
-MAX_GENES = 1_000_000
+# Once k * k * dimensions reaches this, Spark's k-means fails if it finds fewer than k centres.
+_K_MEANS_SIZE = 1_000_000
 
 # Clustering ends when at most this share of families is nearer to another cluster's mean.
 _UNSETTLED_SHARE = 0.005
@@ -20,7 +20,11 @@ _NEARER_BY = 5e-7
 
 
 def phenotype_family_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_clusters: int = 8, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_clusters: int = 8,
+    seed: int = 1,
 ) -> DataFrame:
     """Split families by k-means on their unit vectors of gene scores, to study alike ones together.
 
@@ -28,24 +32,19 @@ def phenotype_family_clusters(
     there are fewer different vectors than clusters.
     """
     scores = Store(spark, data_dir).table("genes_hpo").where("gado_zscore IS NOT NULL")
-    genes, n_genes = numbered_columns(scores.select("gene").distinct(), "gene", MAX_GENES)
-    if n_genes > MAX_GENES:
-        raise ValueError(f"genes_hpo names more than {MAX_GENES} different genes")
+    scores = scores.withColumn("score", F.expr("if(abs(gado_zscore) < 1e150, gado_zscore, 0)"))
     lengths = scores.groupBy("pid").agg(
-        F.count("*").alias("n_genes"), F.expr("sqrt(sum(pow(gado_zscore, 2)))").alias("length")
+        F.count("*").alias("n_genes"), F.expr("sqrt(sum(score * score))").alias("length")
     )
-    entries = (
-        KeySummary.of(lengths, "n_genes")
-        .attach(scores, ["pid"], spread_by=["gene"])
-        .selectExpr("pid", "gene", "if(length = 0, 0, gado_zscore / length) AS value")
+    families = KeySummary.of(lengths, "n_genes")
+    entries = families.attach(scores, ["pid"], spread_by=["gene"]).selectExpr(
+        "pid", "gene", "if(length = 0, 0, score / length) AS value"
     )
-    vectors = sparse_vectors(entries.join(genes, "gene"), "pid", n_genes)
-    assigned = vectors.withColumn("cluster", F.lit(0))
-    if n_genes:
-        k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, predictionCol="cluster")
-        assigned = k_means.fit(vectors).transform(vectors)
+    assigned = entries.selectExpr("pid", "0 AS cluster")
+    if families.saved.n_rows:
+        assigned = _search(entries, n_clusters, seed)
 
-    means, placed = _settle(entries, assigned.select("pid", "cluster"), n_clusters)
+    means, placed = _settle(entries, assigned, n_clusters)
     in_use = F.lit(sorted(placed.figures["in_use"])).cast("array<int>")
     cluster_id = (F.array_position(in_use, F.col("cluster")) - 1).cast("int").alias("cluster_id")
     with Store(spark, out_dir).update() as update:
@@ -53,6 +52,17 @@ def phenotype_family_clusters(
     return placed.rows.select("pid", "n_genes", cluster_id, "distance")
 
 
+def _search(entries: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    """A ``cluster`` per family by k-means on hashed genes, which bounds every vector and centre."""
+    n_slots = max(1, (_K_MEANS_SIZE - 1) // n_clusters**2)
+    hashed = entries.groupBy("pid", F.pmod(F.hash("gene"), F.lit(n_slots)).alias("slot")).agg(
+        F.expr("sum(value * sign(xxhash64(gene))) AS value")
+    )
+    vectors = sparse_vectors(hashed, "pid", n_slots)
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster")
+    return k_means.fit(vectors).transform(vectors).select("pid", "cluster")
+
+
 def _settle(entries: DataFrame, assigned: DataFrame, n_clusters: int) -> tuple[DataFrame, Saved]:
     """Measure an assignment against its own means, and mend it until it is sound.
 

@@ -6,34 +6,38 @@ Each job publishes a saved pipeline that takes ``vars`` rows as they are, and it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions import vocabulary as terms
 from kinsift.functions.predicates import has_type
-from kinsift.functions.vocabulary import SMALL_TYPES
 from kinsift.operators.dedupe import first_per_key
 from kinsift.schema import SCORES
+from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
-from kinsift.sources.store import Store, Update, read_tables
+from kinsift.sources.store import Store, read_tables
 
 HELD_OUT_CHROMOSOMES = ("chr1", "chr2", "chr3")
 
 _FREQUENCIES = ("max_pop_af", "cohort_af")
 _SCORES_BESIDE_CADD = tuple(name for name in SCORES if not name.startswith("cadd_"))
 
-# Categories are hashed, which needs no pass over the data; there are some thirty of them.
-_CATEGORY_SLOTS = 256
+# Consequences with a weight of their own; all others share the intercept.
+_CONSEQUENCES = sorted(
+    {*terms.PROTEIN_ALTERING, *terms.SPLICE_COMPATIBLE, *terms.REGULATORY, "3_prime_UTR_variant"}
+)
 
 
-def pathogenicity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pathogenicity_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give every allele a probability of being pathogenic, learnt from the latest verdicts.
 
     The pipeline is the export ``pathogenicity_model``; ``pathogenicity_quality`` holds the area
@@ -44,43 +48,49 @@ def pathogenicity_model(spark: SparkSession, data_dir: str, out_dir: str | None
     labels = first_per_key(reviews, ["var_uniqueid"], latest_first).selectExpr(
         "var_uniqueid", "CASE verdict WHEN 'pathogenic' THEN 1 WHEN 'benign' THEN 0 END AS label"
     )
-    categories = ("consequence", "var_type")
+    described = _alleles(records, ["consequence", "var_type", *_FREQUENCIES, *SCORES])
     alleles = save(
-        _alleles(records, [*categories, *_FREQUENCIES, *SCORES]).join(labels, "var_uniqueid", "left"),
+        described.join(labels, "var_uniqueid", "left"),
         trainable=F.expr("any(NOT held_out AND label = 0) AND any(NOT held_out AND label = 1)"),
         testable=F.expr("any(held_out AND label = 0) AND any(held_out AND label = 1)"),
     )
 
-    model, probability = PipelineModel([]), F.lit(0.5)
+    model, log_odds = PipelineModel([]), F.lit(0.0)
     if alleles.figures["trainable"]:
-        numbers = [*SCORES, *[f"log10(abs({name}) + 1e-6)" for name in _FREQUENCIES]]
-        learner = LogisticRegression(regParam=0.01, tol=1e-4, probabilityCol="chances")
+        features = [
+            *_indicators("consequence", _CONSEQUENCES),
+            *_indicators("var_type", terms.SMALL_TYPES + terms.STRUCTURAL_TYPES),
+            *_values([*SCORES, *[f"log10(abs({name}) + 1e-6)" for name in _FREQUENCIES]]),
+        ]
+        learner = LogisticRegression(regParam=0.01, tol=1e-4)
         training = alleles.rows.where("label IS NOT NULL AND NOT held_out")
-        model = _pipeline(categories, numbers, learner).fit(training)
-        probability = vector_to_array("chances")[1]
+        model, log_odds = _fit(learner, features, training)
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    scored = alleles.rows.select("var_uniqueid", "label", "held_out", probability)
 
-    with Store(spark, out_dir).update() as update:
-        scored = _published(update, "pathogenicity_model", model).transform(alleles.rows)
-        scored = scored.select("var_uniqueid", "label", "held_out", probability.alias("probability"))
+    def quality() -> DataFrame:
         tested = scored.where("label IS NOT NULL AND held_out")
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
         area = evaluator.evaluate(tested) if alleles.figures["testable"] else None
-        quality = tested.agg(
+        return tested.agg(
             F.count("*").alias("n_held_out"), F.lit(area).cast("double").alias("area_under_roc")
         )
-        update.replace("pathogenicity_quality", quality)
+
+    _publish(Store(spark, out_dir), "pathogenicity", model, quality)
     return scored
 
 
-def impute_missing_cadd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def impute_missing_cadd(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict the CADD score of small variants, so that score filters don't drop those without.
 
     The pipeline is the export ``cadd_model``; ``cadd_quality`` holds the held-out root mean squared
     error, beside that of always predicting the training mean.
     """
-    records = Store(spark, data_dir).table("vars").where(has_type(SMALL_TYPES))
+    records = Store(spark, data_dir).table("vars").where(has_type(terms.SMALL_TYPES))
     described = _alleles(records, ["consequence", "cadd_phredscore", *_SCORES_BESIDE_CADD])
-    is_training = f"{_finite('observed')} IS NOT NULL AND NOT held_out"
+    is_training = f"{_is_finite('observed')} AND NOT held_out"
     alleles = save(
         described.withColumnRenamed("cadd_phredscore", "observed"),
         mean=F.expr(f"avg(if({is_training}, observed, NULL))"),
@@ -88,19 +98,21 @@ def impute_missing_cadd(spark: SparkSession, data_dir: str, out_dir: str | None
 
     model, predicted, mean = PipelineModel([]), F.lit(0.0), alleles.figures["mean"]
     if mean is not None:
+        features = _indicators("consequence", _CONSEQUENCES) + _values(_SCORES_BESIDE_CADD)
         learner = LinearRegression(labelCol="observed", regParam=0.01, solver="normal")
-        pipeline = _pipeline(["consequence"], _SCORES_BESIDE_CADD, learner)
-        model, predicted = pipeline.fit(alleles.rows.where(is_training)), F.col("prediction")
+        model, predicted = _fit(learner, features, alleles.rows.where(is_training))
+    filled = alleles.rows.select(
+        "var_uniqueid", "observed", "held_out", predicted.alias("predicted")
+    )
 
-    with Store(spark, out_dir).update() as update:
-        filled = _published(update, "cadd_model", model).transform(alleles.rows)
-        filled = filled.select("var_uniqueid", "observed", "held_out", predicted.alias("predicted"))
-        quality = filled.where("observed IS NOT NULL AND held_out").selectExpr(
+    def quality() -> DataFrame:
+        return filled.where("observed IS NOT NULL AND held_out").selectExpr(
             "count(*) AS n_held_out",
             "sqrt(avg(pow(predicted - observed, 2))) AS rmse",
             f"sqrt(avg(pow({mean or 0.0} - observed, 2))) AS rmse_of_mean",
         )
-        update.replace("cadd_quality", quality)
+
+    _publish(Store(spark, out_dir), "cadd", model, quality)
     return filled.withColumn("filled_score", F.coalesce("observed", "predicted"))
 
 
@@ -111,35 +123,47 @@ def _alleles(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first.select("var_uniqueid", held_out.alias("held_out"), *columns)
 
 
-def _pipeline(categories: Sequence[str], numbers: Iterable[str], learner: Estimator) -> Pipeline:
-    """Each number gives two features: its value or 0, and whether it is missing."""
-    features = {}
-    for position, number in enumerate(numbers):
-        features[f"value_{position}"] = f"coalesce({_finite(number)}, 0)"
-        features[f"missing_{position}"] = f"double({_finite(number)} IS NULL)"
-    columns = ", ".join(f"{expression} AS {name}" for name, expression in features.items())
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            FeatureHasher(inputCols=list(categories), outputCol="kinds", numFeatures=_CATEGORY_SLOTS),
-            VectorAssembler(inputCols=["kinds", *features], outputCol="features"),
-            learner,
-        ]
-    )
+def _indicators(column: str, values: Iterable[str]) -> list[str]:
+    return [f"if({column} = '{value}', 1d, 0d)" for value in values]
 
 
-def _finite(number: str) -> str:
-    return f"if(abs({number}) < 1e100, {number}, NULL)"
+def _values(numbers: Iterable[str]) -> list[str]:
+    """Two features per number: its value or 0, and whether it is there."""
+    return [f"if({_is_finite(number)}, {v}, 0d)" for number in numbers for v in (number, "1d")]
 
 
-def _published(update: Update, name: str, model: PipelineModel) -> PipelineModel:
-    """Save a model as an export and return it as loaded from there.
+def _is_finite(number: str) -> str:
+    return f"abs({number}) < 1e100"
 
-    A freshly fitted model holds on to its session, which can't always be sent to executors.
-    """
 
-    def save_and_load(folder: str) -> PipelineModel:
-        model.save(folder)
-        return PipelineModel.load(folder)
+def _fit(
+    learner: Estimator, features: Sequence[str], training: DataFrame
+) -> tuple[PipelineModel, Column]:
+    """Fit a linear model on SQL ``features``; return the pipeline, and its weighted sum as SQL.
 
-    return update.export(name, save_and_load)
+    Scoring with that sum builds no vector per row, and is many times faster than the pipeline.
+    """
+    names = [f"feature_{position}" for position in range(len(features))]
+    columns = ", ".join(f"{feature} AS {name}" for feature, name in zip(features, names))
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        VectorAssembler(inputCols=names, outputCol="features"),
+        learner,
+    ]
+    model = Pipeline(stages=stages).fit(training)
+    weights, intercept = model.stages[-1].coefficients.toArray(), model.stages[-1].intercept
+    products = [f"{weight:.17e}d * {feature}" for weight, feature in zip(weights, features)]
+    return model, F.expr(" + ".join(products)) + intercept
+
+
+def _publish(
+    store: Store, name: str, model: PipelineModel, quality: Callable[[], DataFrame]
+) -> None:
+    with store.update() as update:
+        side_by_side(
+            store.spark,
+            [
+                lambda: update.export(f"{name}_model", model.save),
+                lambda: update.replace(f"{name}_quality", quality()),
+            ],
+        )

@@ -1,4 +1,4 @@
-"""Turning the entries of a sparse matrix into Spark ML vectors without a Python function per row."""
+"""Turning a sparse matrix's entries into Spark ML vectors without a Python function per row."""
 
 from __future__ import annotations
 
@@ -11,16 +11,6 @@ from kinsift.sources.filesystem import read_parquet
 from kinsift.sources.scratch import save
 
 
-def numbered_columns(columns: DataFrame, name: str, max_columns: int) -> tuple[DataFrame, int]:
-    """Give a matrix's columns a ``slot`` from 0 by ``name``, and return them with their number.
-
-    If that exceeds ``max_columns``, only one too many is numbered, and the caller must not use them.
-    """
-    first = columns.orderBy(name).limit(max_columns + 1)
-    numbered = save(first.withColumn("slot", F.monotonically_increasing_id().cast("int")))
-    return numbered.rows, numbered.n_rows
-
-
 def sparse_vectors(entries: DataFrame, row: str, size: int) -> DataFrame:
     """One ``features`` vector per ``row`` from its at most ``size`` entries (``slot``, ``value``).
 

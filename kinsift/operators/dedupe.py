@@ -23,8 +23,3 @@ def top_per_key(
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key wins whole: later ones neither revise it nor fill its nulls."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
-
-
-def with_unknown_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key isn't stored yet. Only the key columns of ``stored`` are read."""
-    return rows.join(stored, list(key), "left_anti")

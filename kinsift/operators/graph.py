@@ -28,8 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in itertools.count():
         ends = graph.rows.selectExpr(
             "explode(array(a, b)) AS node",
-            f"least(struct(xxhash64({step}, a) AS h, a AS id), struct(xxhash64({step}, b) AS h, b AS id))"
-            " AS choice",
+            f"least({_by_hash('a', step)}, {_by_hash('b', step)}) AS choice",
         )
         merge = save(ends.groupBy("node").agg(F.min("choice").id.alias("component"))).rows
         merges.append(merge)
@@ -83,7 +82,7 @@ def path_sums(edges: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     total = F.sum("weight").alias("weight")
     figures = {"longest": F.max("length"), "n_loops": F.expr("count_if(source = target)")}
     paths = save(edges.groupBy(*ends, F.lit(1).alias("length")).agg(total), **figures)
-    looping, reach = paths.rows.select(group).limit(0), 1
+    looping, reach = paths.rows.select(group).where("false"), 1
     while True:
         known = paths.rows
         if paths.figures["n_loops"]:
@@ -102,6 +101,11 @@ def path_sums(edges: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
         reach *= 2
 
 
+def _by_hash(node: str, step: int) -> str:
+    """A node in an order that looks random, differs by step, and is the same for a retried task."""
+    return f"struct(xxhash64({step}, {node}) AS hash, {node} AS id)"
+
+
 def _chain(heads: DataFrame, tails: DataFrame, group: str, *measures: str) -> DataFrame:
     """Each path of ``heads`` continued by each path of ``tails`` that starts where it ends."""
     head = heads.withColumnRenamed("target", "middle").alias("head")

@@ -12,7 +12,7 @@ from kinsift.operators.graph import connected_components
 from kinsift.sources.scratch import Saved, save
 
 # Two intervals overlap by four fifths of both lengths exactly if, taken in either order, the left
-# form of each line on the one is at least the right form on the other. ``stop`` is one past the end.
+# form of each line on the one is at least the right form on the other. ``stop`` is the end plus 1.
 _OVERLAP_FORMS = (
     ("stop + 4 * start", "5 * start"),
     ("5 * stop", "4 * stop + start"),
@@ -49,8 +49,8 @@ def overlap_clusters(intervals: DataFrame, on: Sequence[str], start: str, end: s
     """Add a ``cluster`` id, shared by intervals that 80% reciprocal overlaps chain together.
 
     A recurrent event may be reported with millions of slightly different ends, so intervals are
-    never compared pair by pair. They are put in cells of similar start and end, inside which all are
-    linked, and neighbouring cells are compared by the ranges of ``_OVERLAP_FORMS`` over their
+    never compared pair by pair. They are put in cells of similar start and end, inside which all
+    are linked, and neighbouring cells are compared by the ranges of ``_OVERLAP_FORMS`` over their
     intervals. Where these ranges leave it open, the two cells are cut up and compared again. The
     result is exact. ``intervals`` is read several times, so it should come from a written table.
     """
@@ -102,7 +102,7 @@ def _parts(placed: DataFrame, depth: int) -> DataFrame:
 def _neighbouring_cells(cells: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pairs ``one`` and ``other`` of cells that are near enough to hold linked intervals.
 
-    Linked intervals differ by at most one in scale, and their starts by less than ``2**(scale - 1)``.
+    Linked intervals differ by at most one in scale, and their starts by under ``2**(scale - 1)``.
     A stretch of that width has fewer than 150 cells per scale, however many intervals there are.
     """
     key = ", ".join(f"cell.{name} AS {name}" for name in on)
@@ -112,15 +112,17 @@ def _neighbouring_cells(cells: DataFrame, on: Sequence[str]) -> DataFrame:
         return f"struct({key}, cell.scale + {up} AS scale, {at} AS at)"
 
     around = [stretch(0, 0), stretch(0, 1), stretch(1, -1), stretch(1, 0), stretch(1, 1)]
-    seeking = cells.selectExpr("struct(*) AS one", f"explode(array({', '.join(around)})) AS stretch")
+    each_around = f"explode(array({', '.join(around)}))"
+    seeking = cells.selectExpr("struct(*) AS one", f"{each_around} AS stretch")
     found = cells.selectExpr("struct(*) AS other", f"{stretch(0, 0)} AS stretch")
     return seeking.join(found, "stretch").where("one.cell < other.cell")
 
 
 def _finer_pairs(placed: DataFrame, compared: DataFrame, depth: int) -> DataFrame:
     """Pairs of the smaller parts of those pairs that are open, and not linked by other parts."""
-    still_open = compared.where("NOT linked").join(compared.where("linked"), ["a", "b"], "left_anti")
-    involved = compared.where("NOT linked").selectExpr("explode(array(a, b)) AS cell")
+    undecided, linked = compared.where("NOT linked"), compared.where("linked")
+    still_open = undecided.join(linked, ["a", "b"], "left_anti")
+    involved = undecided.selectExpr("explode(array(a, b)) AS cell")
     parts = _parts(placed.join(involved, "cell", "left_semi"), depth)
     for end, name in (("a", "one"), ("b", "other")):
         side = parts.selectExpr(f"cell AS {end}", f"parent AS {end}_part", f"struct(*) AS {name}")

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 
 def marked_runs(
-    sites: DataFrame, sequence: Sequence[str], position: str, mark: str, max_gap: int, min_sites: int
+    sites: DataFrame,
+    sequence: Sequence[str],
+    position: str,
+    mark: str,
+    max_gap: int,
+    min_sites: int,
 ) -> DataFrame:
     """The maximal runs of marked sites, each at most ``max_gap`` after the one before.
 
-    ``sites`` has one row per ``sequence`` and ``position``. The result has the ``sequence`` columns,
-    ``run_start``, ``run_end`` and ``n_sites``, for runs of at least ``min_sites``.
+    ``sites`` has one row per ``sequence`` and ``position``. The result has the ``sequence``
+    columns, ``run_start``, ``run_end`` and ``n_sites``, for runs of at least ``min_sites``.
 
     Sequences are cut into blocks of ``max_gap`` positions, within which only an unmarked site ends
     a run. The at most two pieces that touch a block's ends are then chained with their neighbours.

@@ -13,6 +13,8 @@ from kinsift.sources.scratch import save
 # Sets that share a bucket meet in tiles of about this many by this many, each in its own task.
 TILE_SIDE = 1000
 
+_MINIMA_AT_ONCE = 66
+
 
 def similar_sets(
     members: DataFrame,
@@ -29,24 +31,26 @@ def similar_sets(
     missed with a chance of ``miss_rate``, and closer pairs far more seldom.
     """
     sets = _with_representatives(members, min_size)
-    distinct = members.join(sets.where("set_id = representative"), "set_id", "left_semi")
+    distinct = sets.where("set_id = representative")
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-min(min_jaccard, 0.99) ** band_size))
-    candidates = _bucket_mates(_buckets(distinct, n_bands, band_size))
+    buckets = _buckets(members, n_bands, band_size).join(distinct.select("set_id"), "set_id")
+    candidates = _bucket_mates(buckets)
     overlaps = (
         candidates.join(members.toDF("one", "item"), "one")
         .join(members.toDF("other", "item"), ["other", "item"])
         .groupBy("one", "other")
         .agg(F.count("*").alias("n_shared"))
     )
-    copies = sets.where("set_id = representative AND n_copies > 1")
+    copies = distinct.where("n_copies > 1")
     matches = overlaps.union(copies.select("set_id", "representative", "size"))
     for end in ("one", "other"):
-        sizes = sets.where("set_id = representative").select("set_id", "size")
+        sizes = distinct.select("set_id", "size")
         matches = matches.join(sizes.toDF(end, f"{end}_size"), end)
     matches = matches.withColumn("jaccard", F.expr("n_shared / (one_size + other_size - n_shared)"))
     matches = matches.where(F.col("jaccard") >= min_jaccard)
     for end in ("one", "other"):
-        matches = matches.join(sets.selectExpr(f"representative AS {end}", f"set_id AS {end}_id"), end)
+        represented = sets.select("representative", "set_id").toDF(end, f"{end}_id")
+        matches = matches.join(represented, end)
     return matches.where("one != other OR one_id < other_id").selectExpr(
         "least(one_id, other_id) AS a", "greatest(one_id, other_id) AS b", "n_shared", "jaccard"
     )
@@ -68,14 +72,24 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _buckets(members: DataFrame, n_bands: int, band_size: int) -> DataFrame:
-    """Per set and band, a hash of ``band_size`` minimum hashes; tasks reduce before the shuffle."""
-    minima = ", ".join(f"min(xxhash64(hash, band * {band_size} + {i}))" for i in range(band_size))
+    """Per set and band, a hash of ``band_size`` minimum hashes; tasks reduce before the shuffle.
+
+    An aggregate works on several bands at once: as many as still fit in whole-stage generated code.
+    """
+    bands_at_once = max(1, _MINIMA_AT_ONCE // band_size)
+
+    def bucket(band: int) -> str:
+        numbers = range(band * band_size, (band + 1) * band_size)
+        return "xxhash64(" + ", ".join(f"min(xxhash64(hash ^ {n}L))" for n in numbers) + ")"
+
+    n_turns = math.ceil(n_bands / bands_at_once)
     return (
-        members.selectExpr("set_id", "xxhash64(item) AS hash")
-        .selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
-        .groupBy("set_id", "band")
-        .agg(F.expr(f"xxhash64({minima})").alias("bucket"))
-        .drop("band")
+        members.selectExpr("set_id", "xxhash64(item) AS item")
+        .selectExpr("*", f"explode(sequence(1, {n_turns})) AS turn")
+        .selectExpr("set_id", "turn", "xxhash64(item, turn) AS hash")
+        .groupBy("set_id", "turn")
+        .agg(F.expr(f"array({', '.join(map(bucket, range(bands_at_once)))})").alias("buckets"))
+        .selectExpr("set_id", "explode(buckets) AS bucket")
     )
 
 

@@ -1,4 +1,9 @@
-"""Joining per-key summaries back to their rows when one key may hold most of the rows."""
+"""Joins in which one key may hold most of the rows.
+
+Adaptive execution splits a skewed join by itself if both sides come straight from a shuffle. It
+can't if one side is an aggregate by the join key, whose partitioning the join reuses. This module
+covers that case.
+"""
 
 from __future__ import annotations
 
@@ -19,12 +24,16 @@ MIN_HOT_ROWS = 100_000
 PIECES_PER_TASK = 4
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """``aggregate`` from a scratch table: a join then broadcasts it if small, or can be split."""
+    return save(aggregate).rows
+
+
 @dataclass(frozen=True)
 class KeySummary:
     """A saved table of per-key figures, whose ``weight`` column counts the rows of each key.
 
-    Adaptive execution can't split a skewed join with an aggregate, because the join reuses the
-    aggregate's partitioning. Here the weights tell which keys to salt, and how finely.
+    Its size is known, so it is broadcast only if small. The weights tell which keys to salt.
     """
 
     saved: Saved

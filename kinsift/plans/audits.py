@@ -33,7 +33,7 @@ COHORT_WIDE_ANNOTATIONS = ("end_pos", "max_pop_af", "cohort_af", "cadd_phredscor
 def file_line_accounting(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Account for each line of each entry's five files; bad lines go to the table ``quarantine``."""
+    """Account for each line of each entry's files; bad lines go to the table ``quarantine``."""
     delivery = Delivery.from_tables(spark, data_dir).parse()
     with Store(spark, out_dir).update() as update:
         quarantine = update.replace("quarantine", delivery.bad_lines()).rows
@@ -157,8 +157,10 @@ def variant_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = lines.select(F.posexplode("cells").alias("at", "cell")).selectExpr(
         "at",
         "cell",
-        f"""CASE WHEN {is_of_type('double')} THEN {typed('cell', 'double')}
-                 WHEN {is_of_type('bigint')} THEN double({typed('cell', 'bigint')}) END AS number""",
+        f"""CASE
+            WHEN {is_of_type("double")} THEN {typed("cell", "double")}
+            WHEN {is_of_type("bigint")} THEN double({typed("cell", "bigint")})
+        END AS number""",
     )
     profile = cells.groupBy("at").agg(
         F.count("*").alias("n_cells"),
@@ -190,6 +192,7 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         missing = _unmatched(counts, known)
         return missing.select(F.lit(problem).alias("problem"), "pid", "item", "n_rows")
 
+    record_ids = records.selectExpr("var_dbid AS item")
     scored = gene_scores.selectExpr("pid", "gene AS item")
     listed = people.selectExpr("pid", "sample_id AS item")
     parents = F.array_remove(F.array_distinct(F.array("father_id", "mother_id")), UNKNOWN_PARENT)
@@ -197,7 +200,7 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = [
         dangling("record_without_gene_score", records, F.col("gene"), scored),
         dangling("pair_without_gene_score", pairs, F.col("gene"), scored),
-        dangling("pair_without_member", pairs, each_member(), records.selectExpr("var_dbid AS item")),
+        dangling("pair_without_member", pairs, each_member(), record_ids),
         dangling("call_without_sample", calls, F.col("sampleid"), listed),
         dangling("parent_without_sample", people, F.explode(parents), listed),
         *[
@@ -216,9 +219,9 @@ def allele_annotation_conflicts(
     A minimum, maximum and count per allele find the conflicts; only the records of those alleles
     are then counted by distinct value.
     """
-    records = Store(spark, data_dir).table("vars").select("var_uniqueid", "var_dbid", "pid", *columns)
+    records = Store(spark, data_dir).table("vars")
     disagree = " OR ".join(
-        f"min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1" for name in columns
+        f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))" for name in columns
     )
     alleles = records.groupBy("var_uniqueid").agg(
         F.count("*").alias("n_records"), F.expr(disagree).alias("disagree")

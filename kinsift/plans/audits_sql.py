@@ -34,7 +34,8 @@ WHERE pedigree_file IN (SELECT file_path FROM file_lines) AND {integer("n_all_sa
     AND {integer("n_all_samples")}
         != (SELECT count(DISTINCT sample_id) FROM people_lines p WHERE p.entry_no = m.entry_no)
 UNION ALL
-SELECT DISTINCT 'unlisted_file', NULL, file_path FROM file_lines ANTI JOIN listed USING (file_path)"""
+SELECT DISTINCT 'unlisted_file', NULL, file_path
+FROM file_lines ANTI JOIN listed USING (file_path)"""
 
 HEADER_SAMPLES = f"""{PARSED_DELIVERY},
 titles AS (

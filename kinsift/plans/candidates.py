@@ -53,7 +53,9 @@ def dominant_screen_strict(
         .withColumn("variant_group", P.variant_group(limits))
         .where("variant_group IS NOT NULL")
         .join(gene_scores, FAMILY_GENE)
-        .select(*"var_dbid pid gene var_uniqueid var_type consequence variant_group gado_perc".split())
+        .select(
+            *"var_dbid pid gene var_uniqueid var_type consequence variant_group gado_perc".split()
+        )
     )
 
 
@@ -268,7 +270,8 @@ def deletion_unmasked_variants(
 
 def _each_passed(tests: dict[str, Column]) -> Column:
     """One row with the name of each test that the record passes."""
-    return F.explode(F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()])))
+    names = [F.when(test, name) for name, test in tests.items()]
+    return F.explode(F.array_compact(F.array(*names)))
 
 
 def _distinct_families_and_alleles() -> list[Column]:

@@ -57,7 +57,8 @@ doubles AS (
     WHERE num_aff = p.tot_aff GROUP BY ALL
 )
 SELECT pid,
-    (row_number() OVER (PARTITION BY pid ORDER BY gado_perc DESC NULLS LAST, gene))::INT AS gene_rank,
+    (row_number() OVER (PARTITION BY pid ORDER BY gado_perc DESC NULLS LAST, gene))::INT
+        AS gene_rank,
     gene, gado_perc, coalesce(recessive_alleles, 0) AS n_recessive,
     coalesce(new_alleles, 0) AS n_denovo, coalesce(pairs, 0) AS n_pairs
 FROM genes_hpo JOIN families USING (pid)
@@ -66,7 +67,8 @@ WHERE recessive_alleles > 0 OR new_alleles > 0 OR pairs > 0
 QUALIFY gene_rank <= 10"""
 
 RECURRENT_DE_NOVO_GENES = f"""{_WITH_RARE}
-SELECT gene, count(DISTINCT pid) AS n_families, count(DISTINCT var_uniqueid) AS n_alleles, pli_gnomad,
+SELECT gene, count(DISTINCT pid) AS n_families, count(DISTINCT var_uniqueid) AS n_alleles,
+    pli_gnomad,
     CASE WHEN max_transcript_length > 0 THEN 1000 * n_families / max_transcript_length END
         AS families_per_kb
 FROM rare JOIN families USING (pid) LEFT JOIN genes USING (gene)
@@ -100,7 +102,8 @@ GROUP BY CUBE (model, consequence) HAVING n_records > 0"""
 
 UNSOLVED_FAMILIES = f"""{_WITH_RARE},
 strong AS (
-    SELECT * FROM rare JOIN genes_hpo USING (pid, gene) WHERE {PROTEIN_ALTERING} AND gado_perc >= 0.9
+    SELECT * FROM rare JOIN genes_hpo USING (pid, gene)
+    WHERE {PROTEIN_ALTERING} AND gado_perc >= 0.9
 ),
 solved AS (
     SELECT pid FROM strong JOIN families USING (pid) WHERE {RECESSIVE} OR {DE_NOVO}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.genotypes import has_copy
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
 from kinsift.operators.similarity import similar_sets
 from kinsift.plans.reports import rare_records
+from kinsift.sources.scratch import save
 from kinsift.sources.store import Store
 
 # The scores that screens put a limit on.
@@ -28,13 +29,16 @@ _SKETCH_BITS = 13
 # Quantiles are off by at most one position in this many.
 _QUANTILE_ACCURACY = 5000
 
+# With 2**14 buckets, an ordinary one stays far below a thousandth of all records.
+_BUCKET_BITS = 14
+
 
 def approx_distinct_alleles(
     spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Estimate per gene the number of different rare alleles and families, by HyperLogLog."""
 
-    def estimate(column: str, name: str):
+    def estimate(column: str, name: str) -> Column:
         sketch = F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS)
         return F.hll_sketch_estimate(sketch).alias(name)
 
@@ -74,24 +78,23 @@ def approx_frequent_alleles(
 ) -> DataFrame:
     """Find alleles that are rare in populations yet hold ``min_share`` of such records: artefacts.
 
-    A frequent-items sketch names some ``1 / min_share`` suspects, sure to include all of them. A
-    second pass counts only these, so the long tail of rare alleles is never shuffled.
+    A first pass counts records by hash bucket, and a frequent allele can only lie in a bucket that
+    is frequent itself. There are at most ``1 / min_share`` of these. The second pass counts just
+    their alleles, so the long tail is never shuffled, and the counts come out exact.
     """
     records = Store(spark, data_dir).table("vars")
-    alleles = records.where(F.col("max_pop_af") < limits.population_frequency).select("var_uniqueid")
-    suspects = alleles.freqItems(["var_uniqueid"], 0.9 * min_share).selectExpr(
-        "explode(var_uniqueid_freqItems) AS suspect"
-    )
-    counts = (
-        alleles.join(F.broadcast(suspects), F.expr("var_uniqueid = suspect"), "left")
-        .groupBy("suspect")
-        .agg(F.count("*").alias("approx_records"))
+    alleles = records.where(F.col("max_pop_af") < limits.population_frequency).select(
+        "var_uniqueid", F.shiftright(F.xxhash64("var_uniqueid"), 64 - _BUCKET_BITS).alias("bucket")
     )
-    listing = F.struct(F.col("suspect").alias("var_uniqueid"), "approx_records")
+    buckets = save(alleles.groupBy("bucket").count(), total=F.sum("count"))
+    n_total = buckets.figures["total"] or 0
+    is_frequent = f"count >= {min_share} * {n_total}"
     return (
-        counts.agg(F.collect_list(listing).alias("all"), F.sum("approx_records").alias("n_total"))
-        .select(F.inline("all"), "n_total")
-        .where(f"var_uniqueid IS NOT NULL AND approx_records >= {min_share} * n_total")
+        alleles.join(F.broadcast(buckets.rows.where(is_frequent)), "bucket", "left_semi")
+        .groupBy("var_uniqueid")
+        .count()
+        .where(is_frequent)
+        .selectExpr("var_uniqueid", "count AS approx_records", f"{n_total}L AS n_total")
     )
 
 

@@ -13,6 +13,7 @@ from kinsift.functions.genotypes import is_carrier
 from kinsift.functions.predicates import is_rare
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
 from kinsift.operators.numbering import number_rows
+from kinsift.operators.skew import splittable
 from kinsift.plans.genetics import FAMILY_ALLELE, PERSON, affection
 from kinsift.schema import GENOS, VARS, Table
 from kinsift.session import side_by_side
@@ -45,7 +46,7 @@ def gene_carriers(
     gene: str,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The confident calls of a gene's rare alleles, with their consequences and the person's status.
+    """The confident calls of a gene's rare alleles, with consequences and the person's status.
 
     A gene's allele ids begin alike, so their range, pushed into the scan, skips most of ``calls``.
     """
@@ -96,7 +97,7 @@ def family_file_lines(records: DataFrame, calls: DataFrame) -> DataFrame:
     rest = _missing_cells("coalesce(n_samples, 0) - coalesce(n_cells, 0)")
     lines = (
         numbered.join(families.selectExpr("pid", "size(samples) AS n_samples"), "pid", "left")
-        .join(_genotype_cells(calls, families), FAMILY_ALLELE, "left")
+        .join(splittable(_genotype_cells(calls, families)), FAMILY_ALLELE, "left")
         .selectExpr("pid", "nth + 1", f"{fixed} || coalesce(cells, '') || {rest}")
     )
     return headers.union(lines)
@@ -117,7 +118,7 @@ def clustered_carrier_lookup(
     record_lookup: Sequence[str] = ("gene",),
     call_lookup: Sequence[str] = ("var_uniqueid",),
 ) -> DataFrame:
-    """Rewrite records and calls for selective lookups, then find a gene's carriers in the copies."""
+    """Rewrite records and calls for selective lookups, then find a gene's carriers in them."""
     records, calls, people = read_tables(spark, data_dir, "vars", "genos", "samples")
     with Store(spark, out_dir).update() as update:
         records, calls = side_by_side(

@@ -12,7 +12,7 @@ from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
 from kinsift.operators.fisher import with_upper_tail
 from kinsift.operators.pairs import SIDES, describe_members
 from kinsift.operators.runs import marked_runs
-from kinsift.operators.skew import KeySummary
+from kinsift.operators.skew import KeySummary, splittable
 from kinsift.operators.trios import trio_genotypes, trios
 from kinsift.sources.scratch import save
 from kinsift.sources.store import Store, read_tables
@@ -71,7 +71,7 @@ def segregation_recount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*[F.expr(f"count_if({test}) AS new_{name}") for name, test in counted.items()])
     )
     return (
-        records.join(recounts, FAMILY_ALLELE)
+        records.join(splittable(recounts), FAMILY_ALLELE)
         .where(" OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in counted))
         .select("var_dbid", *FAMILY_ALLELE, *counted, *[f"new_{name}" for name in counted])
     )
@@ -89,7 +89,7 @@ def trio_denovo_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     of_new_alleles = in_cohort.join(new.groupBy("var_uniqueid").count(), "var_uniqueid")
     return (
         KeySummary.of(of_new_alleles, "count")
-        .attach(new.join(in_family, FAMILY_ALLELE), ["var_uniqueid"], spread_by=["pid", "sample_id"])
+        .attach(new.join(in_family, FAMILY_ALLELE), ["var_uniqueid"], ["pid", "sample_id"])
         .selectExpr(
             *"pid sample_id var_uniqueid affected min_gq".split(),
             "n_in_cohort - n_in_family AS n_other_carriers",
@@ -101,7 +101,8 @@ def mendel_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per trio how often the child's genotype can't come from its parents'."""
     calls, people = read_tables(spark, data_dir, "genos", "samples")
     children = trios(people)
-    is_possible = "child BETWEEN int(father = 2) + int(mother = 2) AND int(father > 0) + int(mother > 0)"
+    fewest, most = "int(father = 2) + int(mother = 2)", "int(father > 0) + int(mother > 0)"
+    is_possible = f"child BETWEEN {fewest} AND {most}"
     counts = (
         trio_genotypes(calls.where(G.is_autosomal()), children)
         .groupBy("pid", "sample_id")
@@ -131,7 +132,7 @@ def pair_phase_by_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     for side in SIDES:
         key = ["pid", "sample_id", f"{side}_allele"]
         phased = phased.join(origins.toDF(*key, f"{side}_origin"), key, "left")
-    phase = "CASE WHEN v1_origin != v2_origin THEN 'trans' WHEN v1_origin = v2_origin THEN 'cis' END"
+    phase = "CASE v1_origin = v2_origin WHEN true THEN 'cis' WHEN false THEN 'trans' END"
     return phased.selectExpr(
         *"var_dbid sample_id pid gene v1_origin v2_origin".split(), f"{phase} AS phase"
     ).fillna("unknown", ["v1_origin", "v2_origin", "phase"])
@@ -197,7 +198,7 @@ def sample_sex_check(
 def gene_burden_test(
     spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Test each gene for more carriers of rare severe alleles among affected than unaffected people."""
+    """Test each gene for more carriers of rare severe alleles among the affected than others."""
     records, calls, people = read_tables(spark, data_dir, "vars", "genos", "samples")
     people = affection(people).where(F.col("affected").isin(G.AFFECTED, G.UNAFFECTED))
     is_case = F.col("affected") == G.AFFECTED

@@ -51,12 +51,12 @@ HAVING [hom_aff, hom_unaff, het_aff, het_unaff]
 
 DE_NOVO_CALLS = f"""{_WITH_TRIO_SITES}
 SELECT pid, sample_id, var_uniqueid, affected, min_gq,
-    (SELECT count(*) FROM usable u WHERE u.var_uniqueid = s.var_uniqueid AND u.pid != s.pid AND gt > 0)
-        AS n_other_carriers
+    (SELECT count(*) FROM usable u
+        WHERE u.var_uniqueid = s.var_uniqueid AND u.pid != s.pid AND gt > 0) AS n_other_carriers
 FROM sites s WHERE {_AUTOSOMAL} AND child = 1 AND father = 0 AND mother = 0"""
 
 MENDEL_ERRORS = f"""{_WITH_TRIO_SITES},
-judged AS (
+checked AS (
     SELECT pid, sample_id, child NOT IN (
         father // 2 + mother // 2, (father + 1) // 2 + mother // 2,
         father // 2 + (mother + 1) // 2, (father + 1) // 2 + (mother + 1) // 2
@@ -65,7 +65,7 @@ judged AS (
 )
 SELECT pid, sample_id, father_id, mother_id, count(is_error) AS n_sites,
     {count_where("is_error")} AS n_errors, avg(is_error::INT) AS error_rate
-FROM trios LEFT JOIN judged USING (pid, sample_id) GROUP BY ALL"""
+FROM trios LEFT JOIN checked USING (pid, sample_id) GROUP BY ALL"""
 
 PAIR_PHASES = f"""{_WITH_TRIO_SITES},
 origins AS (
@@ -79,8 +79,8 @@ SELECT p.var_dbid, t.sample_id, p.pid, p.gene,
         WHEN v1_origin = v2_origin THEN 'cis' ELSE 'trans' END AS phase
 FROM comphet p JOIN vars a ON a.var_dbid = v1 JOIN vars b ON b.var_dbid = v2
 JOIN trios t ON t.pid = p.pid AND t.affected = 2
-LEFT JOIN origins x ON x.pid = p.pid AND x.sample_id = t.sample_id AND x.var_uniqueid = a.var_uniqueid
-LEFT JOIN origins y ON y.pid = p.pid AND y.sample_id = t.sample_id AND y.var_uniqueid = b.var_uniqueid
+LEFT JOIN origins x ON (x.pid, x.sample_id, x.var_uniqueid) = (p.pid, t.sample_id, a.var_uniqueid)
+LEFT JOIN origins y ON (y.pid, y.sample_id, y.var_uniqueid) = (p.pid, t.sample_id, b.var_uniqueid)
 """
 
 SAMPLE_QUALITY = f"""
@@ -103,7 +103,7 @@ FROM (
 SEX_CHECK = f"""
 SELECT *, coalesce(sex + inferred_sex = 3, false) AS disagrees FROM (
     SELECT s.pid, sample_id, sex, count(gt) AS n_sites, avg(2 - gt) AS het_rate,
-        CASE WHEN n_sites < 3 THEN NULL WHEN het_rate <= 0.2 THEN 1 ELSE 2 END::BIGINT AS inferred_sex
+        CASE WHEN n_sites >= 3 THEN if(het_rate <= 0.2, 1, 2) END::BIGINT AS inferred_sex
     FROM samples s LEFT JOIN (SELECT * FROM genos WHERE var_uniqueid[:5] = 'chrX_' AND {CARRIER}) g
         ON g.pid = s.pid AND sampleid = sample_id
     GROUP BY s.pid, sample_id, sex
@@ -154,12 +154,14 @@ WITH positions AS (
     GROUP BY ALL
 ),
 marked AS (
-    SELECT *, (lag(hom) OVER w AND start_pos - lag(start_pos) OVER w <= 1000000) IS NOT TRUE AS opens
+    SELECT *,
+        (lag(hom) OVER w AND start_pos - lag(start_pos) OVER w <= 1000000) IS NOT TRUE AS opens
     FROM positions WINDOW w AS (PARTITION BY pid, sampleid, chr ORDER BY start_pos)
 ),
 numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY pid, sampleid, chr ORDER BY start_pos) AS run
     FROM marked WHERE hom
 )
-SELECT pid, sampleid, chr, min(start_pos) AS run_start, max(start_pos) AS run_end, count(*) AS n_sites
+SELECT pid, sampleid, chr, min(start_pos) AS run_start, max(start_pos) AS run_end,
+    count(*) AS n_sites
 FROM numbered GROUP BY pid, sampleid, chr, run HAVING n_sites >= 3"""

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from kinsift.functions.predicates import is_rare, is_recessive
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
-from kinsift.operators.skew import KeySummary
+from kinsift.operators.skew import KeySummary, splittable
 from kinsift.plans import layouts
 from kinsift.schema import ALLELES, SPLIT_SCORES
 from kinsift.sources.delivery import VARIANT_FILE, Delivery
-from kinsift.sources.scratch import save
 
 
 def rare_calls(calls: DataFrame, scores: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -38,10 +37,10 @@ def recessive_alleles(
     families: DataFrame,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The normalized layout's rare alleles that segregate recessively, a row per family and effect."""
+    """The normalized layout's rare recessive alleles, one row per family and effect."""
     effects = consequences.select("var_dbid", "gene", "consequence").distinct()
     rare = alleles.where(is_rare(limits)).select("var_dbid", "max_pop_af", "cohort_af")
-    rare_effects = save(effects.join(rare, "var_dbid")).rows
+    rare_effects = splittable(effects.join(rare, "var_dbid"))
     return (
         segregation.join(families, "pid")
         .where(is_recessive("n_affected"))

@@ -99,7 +99,8 @@ def pairs(delivery: ParsedDelivery) -> DataFrame:
 
 def genotypes(delivery: ParsedDelivery) -> DataFrame:
     """One call per allele and sample, from the per-sample columns of the variant lines."""
-    calls = delivery.good(VARIANT_FILE).select(*LOAD_ORDER, "var_uniqueid", "pid", F.inline("calls"))
+    lines = delivery.good(VARIANT_FILE)
+    calls = lines.select(*LOAD_ORDER, "var_uniqueid", "pid", F.inline("calls"))
     return _winners(calls, schema.GENOS).selectExpr(
         "var_uniqueid",
         "sampleid",
@@ -195,7 +196,8 @@ def _typed_rows(lines: DataFrame, kind: Kind, table: Table, **expressions: str)
     for data_type in NUMBER_PATTERNS:
         if numbers := [name for name in names if table.columns[name] == data_type]:
             cells = ", ".join(map(kind.cell, numbers))
-            arrays.append(f"transform(array({cells}), c -> {typed('c', data_type)}) AS {data_type}s")
+            number = typed("cell", data_type)
+            arrays.append(f"transform(array({cells}), cell -> {number}) AS {data_type}s")
             sources |= {name: f"get({data_type}s, {at})" for at, name in enumerate(numbers)}
     sources |= expressions
     return (

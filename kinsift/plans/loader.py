@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift import schema
-from kinsift.operators.dedupe import with_unknown_keys
+from kinsift.functions.cells import possible_pids
 from kinsift.plans import layouts
-from kinsift.schema import Table
+from kinsift.schema import LAYOUTS, Table
 from kinsift.session import side_by_side
 from kinsift.sources.delivery import Delivery, ParsedDelivery
 from kinsift.sources.files import open_delivery
@@ -22,9 +23,10 @@ from kinsift.sources.store import Store, Update, Written
 
 log = logging.getLogger(__name__)
 
-LAYOUTS = ("wide", "split", "normalized")
+# The ids of a delivery's families and samples are broadcast if there are at most this many.
+MAX_BROADCAST_IDS = 500_000
 
-Builders = list[tuple[Table, Callable[[], DataFrame]]]
+Builders = dict[Table, Callable[[ParsedDelivery], DataFrame]]
 
 
 class LoadStopped(Exception):
@@ -49,6 +51,7 @@ def load_files(
 ) -> Store:
     """Load the families of an index file into the store at ``out_dir``, creating it if need be."""
     store = Store(spark, out_dir)
+    _check_layout(store, layout, genotypes)
     with open_delivery(spark, index_path, base_dir) as delivery:
         load_delivery(delivery, store, layout, genotypes)
     return store
@@ -72,21 +75,31 @@ def load_delivery(
     """
     _check_layout(store, layout, genotypes)
     parsed = delivery.parse()
+    if parsed.n_absent_files:
+        log.warning("%d listed files are absent or empty; see file_report", parsed.n_absent_files)
     label = f"load-{layout}{'-genotypes' * genotypes}-{parsed.fingerprint}"
     n_added: dict[str, int] = {}
     if store.label != label:
-        with parsed.staged() as staged, store.update(label) as update:
-            n_added = _write_tables(staged, update, _builders(staged, layout, genotypes), max_tables)
+        with parsed.staged() as staged, ExitStack() as scratch, store.update(label) as update:
+            builders = _builders(staged, layout, genotypes, scratch)
+            n_added = _write_tables(staged, update, builders, max_tables)
             update.notes["layout"] = layout
     log.info("version %d of %s: added %s", store.version, store.folder.path, n_added)
     report = store.table(schema.FILE_REPORT.name).where(F.col("delivery") == parsed.fingerprint)
     return LoadResult(n_added, report)
 
 
-def add_unknown_rows(update: Update, table: Table, rows: DataFrame) -> Written:
+def add_unknown_rows(
+    update: Update, table: Table, rows: DataFrame, delivery: ParsedDelivery | None = None
+) -> Written:
     """Append the rows whose key isn't stored, creating the table if need be."""
     if table.key and update.has(table.name):
-        rows = with_unknown_keys(rows, update.table(table.name), table.key)
+        stored = update.table(table.name).select(*table.key)
+        if delivery:
+            stored = _keys_within_reach(stored, table, delivery)
+        rows = rows.join(stored, list(table.key), "left_anti")
+    if table.filed_by:
+        rows = rows.hint("rebalance", *table.filed_by)
     return update.append(table.name, rows.select(*table.columns), table.lookup)
 
 
@@ -108,40 +121,37 @@ def family_row_counts(store: Store) -> DataFrame:
 def _check_layout(store: Store, layout: str, genotypes: bool) -> None:
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout}")
-    if genotypes and layout == "normalized":
-        raise ValueError("the normalized layout holds no genotypes")
+    if genotypes and schema.GENOS not in LAYOUTS[layout]:
+        raise ValueError(f"the {layout} layout holds no genotypes")
     if (stored := store.notes.get("layout", layout)) != layout:
         raise ValueError(f"{store.folder.path} has the {stored} layout, not the {layout} one")
 
 
-def _builders(delivery: ParsedDelivery, layout: str, genotypes: bool) -> Builders:
-    """The tables of a layout, largest first, each with the function that builds its rows."""
-    if layout == "wide":
-        tables = [(schema.VARS, layouts.wide_records), (schema.COMPHET, layouts.pairs)]
-    elif layout == "split":
-        tables = [
-            (schema.SPLIT_SCORES, layouts.split_scores),
-            (schema.SPLIT_CALLS, layouts.split_calls),
-            (schema.COMPHET, layouts.pairs),
-        ]
-    else:
-        resolved = save(layouts.resolve_pairs(delivery)).rows
-        tables = [
-            (schema.SEGREGATION, partial(layouts.segregation, resolved=resolved)),
-            (schema.ALLELES, layouts.alleles),
-            (schema.CONSEQUENCE, layouts.consequences),
-            (schema.PAIR_MEMBERS, lambda _: layouts.pair_members(resolved)),
-            (schema.UNRESOLVED_PAIRS, partial(_tagged, layouts.unresolved_pairs(resolved))),
-        ]
-    if genotypes:
-        tables.append((schema.GENOS, layouts.genotypes))
-    tables += [
-        (schema.GENES_HPO, layouts.family_gene_scores),
-        (schema.GENES, layouts.genes),
-        (schema.SAMPLES, layouts.samples),
-        (schema.FAMILIES, lambda parsed: layouts.families(parsed.manifest)),
-    ]
-    return [(table, partial(build, delivery)) for table, build in tables]
+def _builders(
+    delivery: ParsedDelivery, layout: str, genotypes: bool, scratch: ExitStack
+) -> Builders:
+    """The tables to be written, each with the function that builds its rows."""
+    builders: Builders = {
+        schema.VARS: layouts.wide_records,
+        schema.SPLIT_CALLS: layouts.split_calls,
+        schema.SPLIT_SCORES: layouts.split_scores,
+        schema.ALLELES: layouts.alleles,
+        schema.CONSEQUENCE: layouts.consequences,
+        schema.COMPHET: layouts.pairs,
+        schema.GENOS: layouts.genotypes,
+        schema.GENES_HPO: layouts.family_gene_scores,
+        schema.GENES: layouts.genes,
+        schema.SAMPLES: layouts.samples,
+        schema.FAMILIES: lambda parsed: layouts.families(parsed.manifest),
+    }
+    tables = [table for table in LAYOUTS[layout] if genotypes or table is not schema.GENOS]
+    if schema.PAIR_MEMBERS in tables:
+        resolved = scratch.enter_context(save(layouts.resolve_pairs(delivery))).rows
+        builders[schema.SEGREGATION] = partial(layouts.segregation, resolved=resolved)
+        builders[schema.PAIR_MEMBERS] = lambda _: layouts.pair_members(resolved)
+        builders[schema.UNRESOLVED_PAIRS] = partial(_tagged, layouts.unresolved_pairs(resolved))
+        tables.append(schema.UNRESOLVED_PAIRS)
+    return {table: builders[table] for table in tables}
 
 
 def _write_tables(
@@ -150,22 +160,24 @@ def _write_tables(
     """Write the tables side by side. Those without a key take each delivery only once."""
     loaded = update.notes.setdefault("deliveries", [])
     is_new = delivery.fingerprint not in loaded
-    builders = [(table, build) for table, build in builders if table.key or is_new]
+    tables = [table for table in builders if table.key or is_new]
     n_added: dict[str, int] = {}
 
-    def write(table: Table, build: Callable[[], DataFrame]) -> None:
-        n_added[table.name] = add_unknown_rows(update, table, build()).n_rows
+    def write(table: Table) -> None:
+        rows = builders[table](delivery)
+        n_added[table.name] = add_unknown_rows(update, table, rows, delivery).n_rows
 
     def account_for_lines() -> None:
         bad = add_unknown_rows(update, schema.BAD_LINES, _tagged(delivery.bad_lines(), delivery))
-        add_unknown_rows(update, schema.FILE_REPORT, _tagged(delivery.line_counts(bad.rows), delivery))
+        counts = delivery.line_counts(bad.rows)
+        add_unknown_rows(update, schema.FILE_REPORT, _tagged(counts, delivery))
 
     if max_tables is not None:
-        to_do = [(table, build) for table, build in builders if not update.has_finished(table.name)]
+        to_do = [table for table in tables if not update.has_finished(table.name)]
         if len(to_do) > max_tables:
-            side_by_side(update.spark, [partial(write, *each) for each in to_do[:max_tables]])
+            side_by_side(update.spark, [partial(write, table) for table in to_do[:max_tables]])
             raise LoadStopped(f"{len(to_do) - max_tables} tables are still to be written")
-    writes = [partial(write, *each) for each in builders]
+    writes = [partial(write, table) for table in tables]
     if is_new:
         loaded.append(delivery.fingerprint)
         writes.append(account_for_lines)
@@ -173,5 +185,23 @@ def _write_tables(
     return n_added
 
 
+def _keys_within_reach(stored: DataFrame, table: Table, delivery: ParsedDelivery) -> DataFrame:
+    """The stored keys that name a delivered family or sample, or all if that can't be told cheaply.
+
+    This way a small delivery costs a scan of a large store's keys, but no shuffle of them.
+    """
+    if delivery.n_entries + delivery.n_genotype_columns > MAX_BROADCAST_IDS:
+        return stored
+    if table is schema.GENOS:
+        samples = delivery.files.selectExpr("explode(samples.sampleid) AS sampleid")
+        return stored.join(F.broadcast(samples), "sampleid", "left_semi")
+    if table in (schema.VARS, schema.SPLIT_CALLS, schema.COMPHET):
+        stored = stored.selectExpr("var_dbid", f"explode({possible_pids('var_dbid')}) AS pid")
+    elif table not in (schema.GENES_HPO, schema.SEGREGATION):
+        return stored
+    pedigrees = delivery.manifest.selectExpr("pedigree AS pid")
+    return stored.join(F.broadcast(pedigrees), "pid", "left_semi")
+
+
 def _tagged(rows: DataFrame, delivery: ParsedDelivery) -> DataFrame:
     return rows.withColumn("delivery", F.lit(delivery.fingerprint))

@@ -1,4 +1,4 @@
-"""Jobs that load the delivery in ``data_dir``, given as the tables ``manifest`` and ``file_lines``."""
+"""Jobs that load the delivery in ``data_dir``: the tables ``manifest`` and ``file_lines``."""
 
 from __future__ import annotations
 

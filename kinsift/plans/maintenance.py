@@ -78,7 +78,7 @@ def row_counts(tables: Mapping[str, DataFrame], column: str = "n_rows") -> DataF
 def null_markers(rows: DataFrame, columns: Sequence[str], markers: Sequence[str]) -> DataFrame:
     """Turn ``markers`` into null in those of ``columns`` that hold text, all in one projection."""
     text = [name for name, data_type in rows.dtypes if name in columns and data_type == "string"]
-    return rows.withColumns({name: F.when(~F.col(name).isin(*markers), F.col(name)) for name in text})
+    return rows.replace(dict.fromkeys(markers), subset=text) if text else rows
 
 
 def replace_families(delivery: Delivery, store: Store) -> DataFrame:
@@ -154,7 +154,7 @@ def null_blank_cells(
     def repair(name: str) -> None:
         rows = update.table(name)
         if any(dict(rows.dtypes).get(column) == "string" for column in BLANKABLE[name]):
-            lookup = [column for column in schema.INPUT_TABLES[name].lookup if column in rows.columns]
+            lookup = [key for key in schema.INPUT_TABLES[name].lookup if key in rows.columns]
             update.replace(name, null_markers(rows, BLANKABLE[name], markers), lookup)
 
     with store.update() as update:
@@ -168,19 +168,23 @@ def null_blank_cells(
 
 
 def compact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the wide tables into evenly sized, sorted files; return the size of each table.
+    """Rewrite a store's tables into evenly sized, sorted files; return the size of each.
 
     Worth running after many small deliveries or replacements, each of which leaves its own files.
+    ``out_dir`` may be ``data_dir`` itself.
     """
-    store = working_copy(spark, data_dir, out_dir)
-    tables = [table for table in schema.WIDE_TABLES if store.has(table.name)]
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    layout = source.notes.get("layout", "wide")
+    tables = [table for table in schema.LAYOUTS[layout] if source.has(table.name)]
 
     def rewrite(table: schema.Table) -> None:
-        rows = update.table(table.name).hint("rebalance", *table.key)
+        rows = update.table(table.name).hint("rebalance", *(table.filed_by or table.key))
         update.replace(table.name, rows, table.lookup)
 
     with store.update() as update:
+        update.adopt(source, [table.name for table in tables])
         side_by_side(spark, [partial(rewrite, table) for table in tables])
+        update.notes["layout"] = layout
     return row_counts({table.name: store.table(table.name) for table in tables})
 
 

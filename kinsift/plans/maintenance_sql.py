@@ -44,7 +44,7 @@ delivered AS (
     {first_of("pid, rec_id")}
 ),
 kept AS (
-    SELECT * FROM vars WHERE pid IN (SELECT pid FROM delivered) {first_of("pid, rec_id", "var_dbid")}
+    SELECT * FROM vars SEMI JOIN delivered USING (pid) {first_of("pid, rec_id", "var_dbid")}
 )
 SELECT pid, rec_id,
     CASE WHEN k.var_dbid IS NULL THEN 'inserted' WHEN d.var_dbid IS NULL THEN 'deleted'

@@ -38,11 +38,12 @@ RARE_RECORDS, RARE_PAIRS = "rare_vars", "comphet_rare"
 def write_rare_tables(update: Update, cohort: Cohort) -> Cohort:
     """Replace ``rare_vars`` and ``comphet_rare``; return the cohort as narrowed to them."""
     rare = cohort.rare_records()
+    rare_pairs = with_both_members(cohort.pairs, rare)
     records, pairs = side_by_side(
         update.spark,
         [
             lambda: update.replace(RARE_RECORDS, rare, VARS.lookup),
-            lambda: update.replace(RARE_PAIRS, with_both_members(cohort.pairs, rare), COMPHET.lookup),
+            lambda: update.replace(RARE_PAIRS, rare_pairs, COMPHET.lookup),
         ],
     )
     return cohort._replace(records=records.rows, pairs=pairs.rows)
@@ -103,7 +104,7 @@ def dominant_gene_report(
     study: str = "VHL",
     strict_groups: bool = False,
 ) -> DataFrame:
-    """Find dominant candidates in a suspected gene, in the families whose id has the study's tag."""
+    """Find dominant candidates in a suspected gene, in families whose id has the study's tag."""
     return dominant_records(Cohort.read(spark, data_dir, limits), gene, study, strict_groups)
 
 

@@ -203,7 +203,8 @@ def run_screens(update: Update, screens: Sequence[Screen], cohort: Cohort) -> No
     """Replace all tables and exports of ``screens``, which share one pass over the pairs."""
 
     def publish(name: str, build: Callable[..., DataFrame], screen: Screen, *pairs: DataFrame):
-        return lambda: publish_report(update, name.format(screen.name), build(screen, cohort, *pairs))
+        name = name.format(screen.name)
+        return lambda: publish_report(update, name, build(screen, cohort, *pairs))
 
     def pairs_of(screen: Screen, flagged: DataFrame) -> None:
         pairs = _write_pairs(update, screen, flagged)

@@ -1,4 +1,4 @@
-"""Cutting an analyst's script into statements, and adjusting a few idioms before Spark parses them."""
+"""Cutting an analyst's script into statements, and adjusting a few idioms for Spark SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from collections.abc import Iterator
 _QUOTED = r"""'(?:[^']|'')*'|"(?:[^"]|"")*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _PIECE = re.compile(
-    rf"(?:\s|{_COMMENT})*+(?:(?P<command>\.[^\n]*)|(?P<sql>(?:{_QUOTED}|{_COMMENT}|[^;])*+);?)", re.S
+    rf"(?:\s|{_COMMENT})*+(?:(?P<command>\.[^\n]*)|(?P<sql>(?:{_QUOTED}|{_COMMENT}|[^;])*+);?)",
+    re.S,
 )
 
 _OTHER_TABLES_COLUMN = r"(?!(?P=alias)\.)\w+\.\w+"

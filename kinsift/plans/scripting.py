@@ -1,8 +1,8 @@
 """Running an analyst's SQL script on a store, and keeping the tables and exports that it makes.
 
 Spark SQL parses and runs every query. This module only routes a statement by its first words, so
-that ``CREATE TABLE ... AS``, ``INSERT``, ``UPDATE``, ``DELETE`` and ``DROP`` act on the store, and the
-shell commands ``.output``, ``.mode`` and ``.headers`` shape its exports.
+that ``CREATE TABLE ... AS``, ``INSERT``, ``UPDATE``, ``DELETE`` and ``DROP`` act on the store, and
+the shell commands ``.output``, ``.mode`` and ``.headers`` shape its exports.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ def run_report_script(
     The script sees the tables of both ``data_dir`` and ``out_dir``, so it can build on an earlier
     one, and changes only ``out_dir``. ``sqlite`` is for scripts that were written for SQLite.
     """
-    script = Folder(spark, script_path).read_text(".") if script_path else EXAMPLE_SCRIPT.read_text()
+    script = EXAMPLE_SCRIPT.read_text()
+    if script_path:
+        script = Folder(spark, script_path).read_text(".")
     session = _private_session(spark)
     source = Store(session, data_dir)
     with Store(session, out_dir).update() as update:
@@ -134,7 +136,7 @@ class _ScriptRun:
 
     def _change(self, name: str, rest: str) -> None:
         assignments, condition, *_ = *script_text.split_outside_brackets(rest, r"\bWHERE\b"), "true"
-        pairs = [each.split("=", 1) for each in script_text.split_outside_brackets(assignments, ",")]
+        pairs = [one.split("=", 1) for one in script_text.split_outside_brackets(assignments, ",")]
         values = {column.strip().lower(): value for column, value in pairs}
         rows = self.spark.table(name)
         types = {column.lower(): (column, data_type) for column, data_type in rows.dtypes}
@@ -150,13 +152,14 @@ class _ScriptRun:
         self._defer(name, self.spark.table(name).where(kept))
 
     def _select(self, query: str) -> None:
-        """Export a result. All of a table that the script made comes in the order it was made in."""
+        """Export a result. All of a table that the script made keeps the order it was made in."""
         rows = self._query(query)
         whole = re.fullmatch(r"SELECT\s+\*\s+FROM\s+(\w+)", query, re.I)
         if table := whole and self.created.get(whole[1].lower()):
             file_name = F.col("_metadata.file_name")
             place = F.struct(F.length(file_name), file_name, "_metadata.row_index")
-            ordered = in_file_order(table.rows.withColumn("_at", place), [F.col("_at")], table.n_rows)
+            placed = table.rows.withColumn("_at", place)
+            ordered = in_file_order(placed, [F.col("_at")], table.n_rows)
             rows = ordered.drop("_at").toDF(*rows.columns)
         name = self.output or "result"
         if (name, "export") in self.made:
@@ -172,13 +175,14 @@ class _ScriptRun:
         for name in rows.columns:
             names.append(f"{name}_{seen[name.lower()]}" if seen[name.lower()] else name)
             seen[name.lower()] += 1
-        return rows.toDF(*names).drop(*[n for n in names if n.startswith(script_text.MEMBER_PREFIX)])
+        added = [name for name in names if name.startswith(script_text.MEMBER_PREFIX)]
+        return rows.toDF(*names).drop(*added)
 
     def _adapt(self, sql: str) -> str:
         return script_text.from_sqlite(sql) if self.sqlite else sql
 
     def _defer(self, name: str, rows: DataFrame) -> None:
-        """Changes in a row pile up unwritten, so that many of them rewrite their table only once."""
+        """Changes in a row pile up unwritten, so that together they rewrite their table once."""
         rows.createOrReplaceTempView(name)
         self.unsaved.add(name.lower())
         self.created.pop(name.lower(), None)
@@ -206,7 +210,7 @@ class _ScriptRun:
 
 def _names(script: str, table: str) -> bool:
     """Whether the script may name the table; others aren't opened."""
-    return bool(re.search(rf"\b({re.escape(table)}|{SQLITE_TABLES.get(table, table)})\b", script, re.I))
+    return not {table, SQLITE_TABLES.get(table)}.isdisjoint(re.findall(r"\w+", script.lower()))
 
 
 def _private_session(spark: SparkSession) -> SparkSession:

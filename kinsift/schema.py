@@ -15,14 +15,19 @@ _TYPES = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
-    """A table's columns with their SQL types, its unique key and the columns it is searched by."""
+    """A table's columns with their SQL types, and its unique key.
+
+    Its files are sorted by the ``lookup`` columns. ``filed_by`` is for one of these that is
+    unrelated to the first: each of its values is kept to few files, so a search skips all others.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     lookup: tuple[str, ...] = ()
+    filed_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -158,6 +163,7 @@ GENOS = Table(
     _columns("var_uniqueid string, sampleid string, pid string, gt bigint, gq bigint"),
     key=("var_uniqueid", "sampleid"),
     lookup=("var_uniqueid", "sampleid"),
+    filed_by=("sampleid",),
 )
 
 # Split layout: family calls apart from allele scores.
@@ -217,7 +223,16 @@ VARIANT_REVIEWS = Table(
     _columns("review_id bigint, var_uniqueid string, verdict string, reviewed_at timestamp"),
 )
 
-WIDE_TABLES = (VARS, COMPHET, GENOS, FAMILIES, SAMPLES, GENES_HPO, GENES)
+_IN_EVERY_LAYOUT = (GENES_HPO, GENES, SAMPLES, FAMILIES)
+WIDE_TABLES = (VARS, GENOS, COMPHET, *_IN_EVERY_LAYOUT)
+
+# The tables of each layout, largest first.
+LAYOUTS = {
+    "wide": WIDE_TABLES,
+    "split": (SPLIT_SCORES, SPLIT_CALLS, GENOS, COMPHET, *_IN_EVERY_LAYOUT),
+    "normalized": (SEGREGATION, ALLELES, CONSEQUENCE, PAIR_MEMBERS, *_IN_EVERY_LAYOUT),
+}
+
 INPUT_TABLES = {
     table.name: table
     for table in (MANIFEST, FILE_LINES, *WIDE_TABLES, GENE_PANELS, VARIANT_REVIEWS)

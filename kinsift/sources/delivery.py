@@ -8,7 +8,6 @@ header. The headers are joined to the lines, and one Spark job parses the files
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -23,8 +22,6 @@ from kinsift.schema import ALLELE_ID_CELLS, GENES, SAMPLES, VARIANT_CELLS
 from kinsift.sources.scratch import save
 from kinsift.sources.store import read_tables
 
-log = logging.getLogger(__name__)
-
 # Where two lines offer the same key, the first in this order wins.
 LOAD_ORDER = ("entry_no", "line_no")
 
@@ -80,27 +77,34 @@ class Delivery(NamedTuple):
         files = KeySummary.of(
             _describe_files(self, kinds),
             weight="n_lines",
-            fingerprint=F.expr("bit_xor(xxhash64(entry_no, n_all, pid, tot_aff, kind, checksum))"),
+            checksum=F.expr("bit_xor(xxhash64(entry_no, n_all, pid, tot_aff, kind, checksum))"),
             n_absent=F.expr("count_if(n_lines = 0)"),
+            n_samples=F.expr("coalesce(sum(array_size(samples)), 0)"),
         )
-        if n_absent := files.saved.figures["n_absent"]:
-            log.warning("%d of %d listed files are absent or empty", n_absent, files.saved.n_rows)
         lines = self.lines.select("file_path", "line_no", "line_text").where(~is_comment())
         readings = files.attach(lines, ["file_path"], spread_by=["line_no"])
         data_lines = readings.where("line_no IS DISTINCT FROM header_no")
-        fingerprint = f"{(files.saved.figures['fingerprint'] or 0) % 2**64:016x}"
-        parsed = _separate_calls(_judge(data_lines))
-        return ParsedDelivery(self.manifest, files.saved.rows, parsed, fingerprint)
+        figures = files.saved.figures
+        return ParsedDelivery(
+            self.manifest,
+            files.saved.rows,
+            _separate_calls(_find_problems(data_lines)),
+            fingerprint=f"{(figures['checksum'] or 0) % 2**64:016x}",
+            n_entries=files.saved.n_rows // len(kinds),
+            n_absent_files=figures["n_absent"],
+            n_genotype_columns=figures["n_samples"],
+        )
 
 
 @dataclass(frozen=True)
 class ParsedDelivery:
     """A delivery's data lines, once for each entry and kind that names their file.
 
-    ``files`` has a row per entry and kind, with the file's ``n_lines`` (0 if absent), ``n_comments``
-    and ``header_no``. ``lines`` has ``entry_no``, ``pid``, ``tot_aff``, ``kind``, ``file_path``,
-    ``line_no``, ``problem`` and the line's ``text``. In a good variant line, ``text`` lacks the
-    per-sample cells, which are in ``calls``, and ``rec_id`` and ``var_uniqueid`` are filled.
+    ``files`` has a row per entry and kind, with the file's ``n_lines`` (0 if absent),
+    ``n_comments`` and ``header_no``. ``lines`` has ``entry_no``, ``pid``, ``tot_aff``, ``kind``,
+    ``file_path``, ``line_no``, ``problem`` and the line's ``text``. In a good variant line,
+    ``text`` lacks the per-sample cells, which are in ``calls``, and ``rec_id`` and ``var_uniqueid``
+    are filled. A line of a ranking has the number of its file's good lines in ``n_ranked``.
     ``fingerprint`` changes with any change to the index or to a listed file.
     """
 
@@ -108,6 +112,9 @@ class ParsedDelivery:
     files: DataFrame
     lines: DataFrame
     fingerprint: str
+    n_entries: int
+    n_absent_files: int
+    n_genotype_columns: int
 
     def good(self, kind: Kind, *cells: str) -> DataFrame:
         """The good lines of one kind, with the named ``cells`` as further text columns."""
@@ -241,14 +248,14 @@ def _with_column_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _judge(data_lines: DataFrame) -> DataFrame:
+def _find_problems(data_lines: DataFrame) -> DataFrame:
     """Give each line that breaks its kind's rule a ``problem``."""
     n_needed = " ".join(f"WHEN '{kind.name}' THEN {len(kind.cells)}" for kind in KINDS)
+    is_long_enough = has_cells("line_text", f"CASE kind {n_needed} END")
     return data_lines.selectExpr(
         "*",
         f"""CASE
-            WHEN NOT {VARIANT_FILE.selector}
-                THEN if({has_cells("line_text", f"CASE kind {n_needed} END")}, NULL, 'too_few_cells')
+            WHEN NOT {VARIANT_FILE.selector} THEN if({is_long_enough}, NULL, 'too_few_cells')
             WHEN n_fixed != {len(VARIANT_CELLS)} THEN 'unusable_header'
             WHEN NOT {has_cells("line_text", "n_columns")} THEN 'too_few_cells'
             WHEN {has_cells("line_text", "n_columns + 1")} THEN 'too_many_cells'
@@ -256,9 +263,9 @@ def _judge(data_lines: DataFrame) -> DataFrame:
     )
 
 
-def _separate_calls(judged: DataFrame) -> DataFrame:
+def _separate_calls(checked: DataFrame) -> DataFrame:
     """Take the per-sample cells out of good variant lines, and read their record and allele ids."""
-    cut = judged.selectExpr(
+    cut = checked.selectExpr(
         "*",
         f"{cut_runs('line_text', 'fixed_runs')} AS fixed_text",
         f"{split_cells(cut_runs('line_text', 'sample_runs'))} AS sample_cells",

@@ -81,7 +81,7 @@ def _read_index(spark: SparkSession, index: str, scratch: ExitStack) -> DataFram
 
 
 def _read_files(spark: SparkSession, locations: dict[str, str], scratch: ExitStack) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` for those of at most a scan's paths that exist."""
+    """``file_path``, ``line_no`` and ``line_text`` of at most ``FILES_PER_SCAN`` files."""
     names = pa.schema({"file_path": pa.string(), "location": pa.string()})
     listed = spark.createDataFrame(pa.table([list(locations), list(locations.values())], names))
     lines = _numbered_lines(_scan(spark, set(locations.values())), scratch)
@@ -102,7 +102,7 @@ def _scan(spark: SparkSession, locations: Collection[str]) -> DataFrame:
 
 
 def _numbered_lines(text: DataFrame, scratch: ExitStack) -> DataFrame:
-    """A text scan as ``location``, ``line_no`` and ``line_text``; plain files are read in blocks."""
+    """A text scan as ``location``, ``line_no`` and ``line_text``; plain files come in blocks."""
     blocks = text.selectExpr(
         f"{_LOCATION} AS location",
         "_metadata.file_block_start AS block",

@@ -8,17 +8,22 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 
-from kinsift.session import shuffle_partitions
+from kinsift.session import shuffle_partitions, unless_set
 from kinsift.sources.scratch import NO_MARKER, counted
 
 ROWS_PER_EXPORT_FILE = 1_000_000
 
+# For rows with more columns, a whole stage as one method takes each JVM seconds to compile, and
+# runs no faster afterwards.
+_WIDE_ROW = 50
+
 _PLAIN_DECIMALS = "0.0" + "#" * 32
 
 
@@ -31,17 +36,23 @@ def write_parquet(rows: DataFrame, folder: str, lookup: Sequence[str] = ()) -> i
     observed, observation = counted(rows.sortWithinPartitions(*lookup) if lookup else rows)
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    observed.write.options(**options, **NO_MARKER).parquet(folder)
+    with ExitStack() as tuning:
+        if len(rows.columns) > _WIDE_ROW:
+            setting = unless_set(rows.sparkSession, "spark.sql.codegen.maxFields", str(_WIDE_ROW))
+            tuning.enter_context(setting)
+        observed.write.options(**options, **NO_MARKER).parquet(folder)
     return observation.get["n_rows"]
 
 
 def in_file_order(rows: DataFrame, order: Sequence[Column], n_rows: int) -> DataFrame:
-    """Sort ``n_rows`` rows into one partition, or into consecutive ones if one file is too little."""
+    """Sort ``n_rows`` rows into consecutive partitions, one for each file that they need."""
     n_files = max(1, math.ceil(n_rows / ROWS_PER_EXPORT_FILE))
     return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
 
 
-def write_delimited(rows: DataFrame, folder: str, separator: str = "\t", header: bool = True) -> int:
+def write_delimited(
+    rows: DataFrame, folder: str, separator: str = "\t", header: bool = True
+) -> int:
     """Write ``rows`` as text files in a new folder, one per partition, and return their number.
 
     Nulls are empty cells. Text is quoted only where it would otherwise break the line or cell.

@@ -24,7 +24,7 @@ from kinsift.sources.filesystem import Folder, read_parquet
 from kinsift.sources.scratch import new_folder
 from kinsift.sources.sinks import write_parquet
 
-# Each upsert costs readers one more anti-join; after this many the table is rewritten.
+# Each upsert costs readers one more anti-join; more than this many are merged.
 MAX_UPSERTS = 12
 
 
@@ -114,7 +114,7 @@ class Store:
         """Collect changes and publish them as one version if the block ends without an error.
 
         An update with a ``label`` can be resumed: tables that an unpublished update with the same
-        label finished are taken over instead of being written again. It writes each table only once.
+        label finished are taken over instead of being written again. It may write a table once.
         """
         update = Update(self, label)
         yield update
@@ -190,9 +190,7 @@ class Update:
         """
         if not self.has(name):
             return self.replace(name, rows, lookup)
-        entry = self._tables[name]
-        n_upserts = sum("replaces" in part for part in entry["parts"])
-        if n_upserts >= MAX_UPSERTS or (n_upserts and entry["key"] != list(key)):
+        if self._tables[name].get("key", list(key)) != list(key):
             self.replace(name, self.table(name), lookup)
         path, written = self._write(name, self._conform(name, rows), lookup)
         keys_path, keys = path, written
@@ -201,11 +199,12 @@ class Update:
         if written.n_rows or keys.n_rows:
             self._tables[name]["key"] = list(key)
             self._tables[name]["parts"].append({"rows": path, "replaces": keys_path})
+            self._fold_upserts(name, lookup)
         return written
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take the rows that match any row of ``keys`` out of a table."""
-        self.upsert(name, self.table(name).limit(0), keys.columns, replacing=keys)
+        self.upsert(name, self.table(name).where("false"), keys.columns, replacing=keys)
 
     def drop(self, name: str) -> None:
         del self._tables[name]
@@ -221,6 +220,21 @@ class Update:
         """Whether this update, or a stopped one with its label, has written the table."""
         return bool(self._receipts) and self._folder.exists(f"{self._receipts}/{name}.json")
 
+    def _fold_upserts(self, name: str, lookup: Sequence[str]) -> None:
+        """Merge too many upserts into one; what was stored before the first isn't rewritten."""
+        entry = self._tables[name]
+        upserts = [part for part in entry["parts"] if "replaces" in part]
+        if len(upserts) <= MAX_UPSERTS:
+            return
+        first = entry["parts"].index(upserts[0])
+        rows, keys = (
+            _read(self.spark, self._folder, entry | {"parts": parts})
+            for parts in (entry["parts"][first:], [{"rows": part["replaces"]} for part in upserts])
+        )
+        rows_path, _ = self._write(name, rows, lookup)
+        keys_path, _ = self._write(f"{name}-keys", keys.select(*entry["key"]).distinct(), ())
+        entry["parts"][first:] = [{"rows": rows_path, "replaces": keys_path}]
+
     def _write(self, name: str, rows: DataFrame, lookup: Sequence[str]) -> tuple[str, Written]:
         receipt = f"{self._receipts}/{name}.json"
         if self.has_finished(name):

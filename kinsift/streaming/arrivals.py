@@ -66,7 +66,7 @@ def stream_family_readiness(
 def stream_daily_file_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep files, lines and bytes per UTC day and kind of file; late lines count on their own day."""
+    """Keep files, lines and bytes per UTC day and kind; late lines count on their own day."""
     store, manifest = Store(spark, out_dir), Store(spark, data_dir).table("manifest")
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(written_at) / 86400)))")
     per_file_day = (

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions.cells import possible_pids
 from kinsift.operators.dedupe import first_per_key
 from kinsift.plans.layouts import wide_records
 from kinsift.schema import FILE_LINES, VARS
@@ -63,7 +64,8 @@ def merge_lines(manifest: DataFrame, update: Update, batch: DataFrame) -> None:
     parsed = Delivery(manifest, lines).parse(VARIANT_FILE)
     records = wide_records(parsed, RECORDS)
     if update.has(RECORDS.name):
-        records = _preceded(records, update.table(RECORDS.name), RECORDS.key, LOAD_ORDER, "left_anti")
+        stored = update.table(RECORDS.name)
+        records = _preceded(records, stored, RECORDS.key, LOAD_ORDER, "left_anti")
     side_by_side(
         update.spark,
         [
@@ -82,10 +84,7 @@ def _withdraw(update: Update, manifest: DataFrame, misread: DataFrame) -> DataFr
     entries = manifest.withColumnRenamed("variant_file", "file_path")
     wrong_entries = entries.join(misread, "file_path", "left_semi")
     withdrawn = update.table(RECORDS.name).join(wrong_entries, "entry_no", "left_semi")
-    pedigrees = withdrawn.selectExpr(
-        "explode(transform(split(var_dbid, '_'), (_, n) -> substring_index(var_dbid, '_', n + 1)))"
-        " AS pedigree"
-    )
+    pedigrees = withdrawn.selectExpr(f"explode({possible_pids('var_dbid')}) AS pedigree")
     rivals = _paths(manifest.join(pedigrees.distinct(), "pedigree", "left_semi"))
     reopened = save(rivals.union(misread.select("file_path")).distinct()).rows
     update.delete(RECORDS.name, withdrawn.select(*RECORDS.key))

@@ -50,9 +50,10 @@ def stream_denovo_alerts(
 def stream_allele_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep carrier counts per allele by affection status; a batch writes only alleles it changes."""
+    """Keep carrier counts per allele by affection status, writing only the alleles that change."""
     store, people = Store(spark, out_dir), Store(spark, data_dir).table("samples")
     status = F.coalesce("affected", F.lit(0))
+    is_unknown = ~status.isin(G.AFFECTED, G.UNAFFECTED)
     counts = (
         read_stream(spark, data_dir, GENOS, pace)
         .where(G.is_usable())
@@ -63,7 +64,7 @@ def stream_allele_counts(
             F.sum("gt").alias("allele_count"),
             F.count_if(G.has_copy() & (status == G.AFFECTED)).alias("affected_carriers"),
             F.count_if(G.has_copy() & (status == G.UNAFFECTED)).alias("unaffected_carriers"),
-            F.count_if(G.has_copy() & ~status.isin(G.AFFECTED, G.UNAFFECTED)).alias("other_carriers"),
+            F.count_if(G.has_copy() & is_unknown).alias("other_carriers"),
         )
     )
 
@@ -102,12 +103,15 @@ def _match_pairs(update: Update, batch: DataFrame) -> None:
     is_first_batch = not update.has(SEEN_RECORDS)
     side_by_side(
         update.spark,
-        [partial(update.append, SEEN_RECORDS, records), partial(update.append, WAITING_PAIRS, pairs)],
+        [
+            partial(update.append, SEEN_RECORDS, records),
+            partial(update.append, WAITING_PAIRS, pairs),
+        ],
     )
 
     waiting, seen = update.table(WAITING_PAIRS), update.table(SEEN_RECORDS)
     if not is_first_batch:
-        # The waiting pairs are few beside all records seen, which are then scanned but not shuffled.
+        # Waiting pairs are few beside all records seen, which are then scanned but not shuffled.
         awaited = waiting.select(each_member().alias("var_dbid")).distinct()
         seen = seen.join(save(awaited).rows, "var_dbid", "left_semi")
     described = describe_members(

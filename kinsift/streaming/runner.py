@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinsift.schema import Table
+from kinsift.session import unless_set
 from kinsift.sources.filesystem import without_wildcards
 from kinsift.sources.store import Store, Update
 
+# State grows with the cohort, so it is kept on disk rather than on the heap.
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,7 +64,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
-    with _state_on_disk(store.spark):
+    with unless_set(store.spark, _PROVIDER_SETTING, _ROCKSDB):
         query = writer.start(checkpointLocation=store.folder.resolve(f"streams/{name}"))
     query.awaitTermination()
     if progress not in store.notes:
@@ -71,16 +72,3 @@ def run_stream(
         with store.update() as update:
             apply(update, store.spark.createDataFrame([], stream.schema))
             update.notes[progress] = -1
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the cohort, so it goes to RocksDB unless the session has chosen otherwise."""
-    if spark.conf.get(_PROVIDER_SETTING, None):
-        yield
-        return
-    spark.conf.set(_PROVIDER_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PROVIDER_SETTING)

@@ -62,7 +62,8 @@ def cohort_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_cohort(seed=1))
+    rows = made_up.awkward_cohort(seed=1)
+    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **rows)
 
 
 @pytest.fixture(scope="session")

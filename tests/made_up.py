@@ -90,7 +90,7 @@ def variant_file(lines: Iterable[dict], header: Sequence[str] = tuple(VARIANT_CE
     return ["\t".join(header), *["\t".join(str(c.get(n, "NA")) for n in header) for c in lines]]
 
 
-# Ids that collide once joined ("A" + "1_r1" and "A_1" + "r1"), or differ only in case or accent form.
+# Ids that collide once joined ("A" + "1_r1", "A_1" + "r1"), or differ only in case or accent form.
 PIDS = ("A", "A_1", "a", "vHl \u00c9", "vHl E\u0301", "x/y'z", "#7")
 GENES = ("VHL", "VHL", "VHL", "DSP", "DSP", "vhl", " DSP", "MıB1", "MIB1")
 CONSEQUENCES = (
@@ -232,7 +232,7 @@ def _awkward_delivery(rng: random.Random) -> dict[str, list[dict]]:
 
     def variants() -> list[str]:
         header = list(VARIANT_CELLS)[: pick([64] * 7 + [63])]
-        names = ("GT_f1", "GQ_f1", "GT_c2", "GQ_c2", "GT_c2", "GT_only", "GQ_only2", "GT_", "GT_GT_x")
+        names = "GT_f1 GQ_f1 GT_c2 GQ_c2 GT_c2 GT_only GQ_only2 GT_ GT_GT_x".split()
         for name in rng.sample(names, pick([0, 4, 6, 9])):
             header.insert(pick([0, 1, 5, 33, 33, 99]), name)
         cells = [
@@ -261,21 +261,26 @@ def _awkward_delivery(rng: random.Random) -> dict[str, list[dict]]:
 
     contents = {
         "variant_file": variants,
-        "gene_file": lambda: table(True, any_of("x"), any_of(*GENES), *[lambda: number(1, 0.5)] * 12),
+        "gene_file": lambda: table(
+            True, any_of("x"), any_of(*GENES), *[lambda: number(1, 0.5)] * 12
+        ),
         "comphet_file": lambda: table(
             True, any_of(*rec_ids), any_of(*GENES), *[any_of(*rec_ids)] * 2, lambda: number(1, 2)
         ),
         "pedigree_file": lambda: table(
             False, any_of(*PIDS), *[any_of("f1", "c2", "0")] * 3, *[lambda: number(1, 2, -9)] * 2
         ),
-        "gado_file": lambda: table(True, any_of("x"), any_of(*GENES), lambda: number(*range(-3, 40))),
+        "gado_file": lambda: table(
+            True, any_of("x"), any_of(*GENES), lambda: number(*range(-3, 40))
+        ),
     }
 
     def damaged(texts: list[str]) -> Iterable[str]:
         yield from ["## made up"] * pick([0, 2])
         yield texts[0]
         for text in texts[1:]:
-            harm = [[text, text], [text, ""], ["# note", text], [text + "\t"], [text[: len(text) // 3]]]
+            cut = text[: len(text) // 3]
+            harm = [[text, text], [text, ""], ["# note", text], [text + "\t"], [cut]]
             yield from pick(harm) if rng.random() < 0.2 else [text]
 
     manifest, lines = [], file_lines("stray.tsv", ["x"]) + file_lines("notes.txt", ["# only this"])
@@ -287,7 +292,8 @@ def _awkward_delivery(rng: random.Random) -> dict[str, list[dict]]:
         manifest.append(entry(100 - 7 * nth if nth % 2 else 7 * nth, pid, **paths, **counts))
     manifest += [
         manifest[0] | {"entry_no": 200},
-        manifest[1] | {"entry_no": 201, "pedigree": "twin", "gene_file": manifest[1]["variant_file"]},
+        manifest[1]
+        | {"entry_no": 201, "pedigree": "twin", "gene_file": manifest[1]["variant_file"]},
         manifest[2] | {"entry_no": 202, "variant_file": "notes.txt", "pedigree_file": "notes.txt"},
         entry(-1, "nothing came", variant_file=None, gene_file="NA", n_all_samples=None),
     ]

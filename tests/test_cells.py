@@ -13,10 +13,8 @@ CELLS = {
     "1.": (None, 1.0),
     ".5": (None, 0.5),
     "6.5E-05": (None, 0.000065),
-    **dict.fromkeys(
-        ["NA", "", ".", "nan", "Infinity", "1d", "0x1p3", "0/1", "0.12,0.4", "1\r", "1\n", "٣", None],
-        (None, None),
-    ),
+    **dict.fromkeys(["NA", "", ".", "nan", "Infinity", "1d", "0x1p3", None], (None, None)),
+    **dict.fromkeys(["0/1", "0.12,0.4", "1\r", "1\n", "٣"], (None, None)),
 }
 
 

@@ -19,8 +19,8 @@ def data_dir(request, data_root, awkward_dir):
 
 
 def test_distinct_counts_are_close(spark, data_dir):
-    exact = f"SELECT gene, count(*), count(DISTINCT var_uniqueid), count(DISTINCT pid) FROM vars WHERE {RARE}"
-    expected = rows_of(run_sql(data_dir, f"{exact} GROUP BY gene"))
+    exact = "SELECT gene, count(*), count(DISTINCT var_uniqueid), count(DISTINCT pid) FROM vars"
+    expected = rows_of(run_sql(data_dir, f"{exact} WHERE {RARE} GROUP BY gene"))
     found = rows_of(estimates.approx_distinct_alleles(spark, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     for estimated, true in zip(found, expected):
@@ -51,7 +51,8 @@ def test_frequent_alleles_are_all_found_and_counted_exactly(spark, data_dir):
 
 def assert_duplicates_found(spark, data_dir):
     carried = "SELECT sampleid, list(var_uniqueid) FROM genos WHERE gt IN (1, 2) GROUP BY ALL"
-    sets = {sample: set(held) for sample, held in rows_of(run_sql(data_dir, carried)) if len(held) >= 10}
+    listed = rows_of(run_sql(data_dir, carried))
+    sets = {sample: set(held) for sample, held in listed if len(held) >= 10}
     expected = {
         (a, b, shared, jaccard)
         for a, b in itertools.combinations(sorted(sets), 2)
@@ -73,7 +74,8 @@ def test_duplicate_samples_on_the_limit_and_in_crowds(spark, tables, as_if_large
     sets = {f"copy{n}": range(30) for n in range(25)} | {f"small{n}": range(9) for n in range(3)}
     sets |= {f"near{n}": rng.sample(range(34), 29) for n in range(25)}
     for n in range(1, 200):
-        sets |= {f"on{n}a": range(100 * n, 100 * n + 17), f"on{n}b": range(100 * n + 3, 100 * n + 20)}
+        sets[f"on{n}a"] = range(100 * n, 100 * n + 17)
+        sets[f"on{n}b"] = range(100 * n + 3, 100 * n + 20)
         sets[f"below{n}"] = range(100 * n - 4, 100 * n + 14)
-    calls = [call("A", sample, f"allele{n}", 1, None) for sample, held in sets.items() for n in held]
+    calls = [call("A", name, f"allele{n}", 1, None) for name, held in sets.items() for n in held]
     assert_duplicates_found(spark, tables(genos=[*calls, call("A", "small0", "absent", 0)]))

@@ -42,7 +42,8 @@ def test_gzip_and_plain_files_load_by_their_own_headers(spark, tmp_path, out_dir
     index = write(tmp_path / index_name, index_lines(*entries))
     store = load_files(spark, index, out_dir, genotypes=True)
 
-    assert rows_of(family_row_counts(store)) == [("A", 1, 0, 0, 1), ("B", 1, 0, 0, 0), ("C", 1, 0, 0, 0)]
+    counts = rows_of(family_row_counts(store))
+    assert counts == [("A", 1, 0, 0, 1), ("B", 1, 0, 0, 0), ("C", 1, 0, 0, 0)]
     records = store.table("vars").select("var_dbid", "aa_change", "ucne")
     assert rows_of(records) == [("A_v1", '"p.é', None), ("B_v1", None, 1), ("C_v1", None, 1)]
     assert rows_of(store.table("genos")) == [("chr1_NA_NA_NA", "kid", "A", 1, 30)]
@@ -57,7 +58,8 @@ def test_lines_keep_their_numbers_across_blocks_and_scans(spark, tmp_path, confi
     names = ("a.txt", "b.txt.gz", "c.txt")
     for name in names:
         write(tmp_path / "data" / name, [f"{name} {n}" for n in range(1, 801)])
-    index = write(tmp_path / "index", index_lines(*[{"pedigree": n, "gado_file": n} for n in names]))
+    entries = [{"pedigree": name, "gado_file": name} for name in names]
+    index = write(tmp_path / "index", index_lines(*entries))
 
     with open_delivery(spark, index, base_dir=str(tmp_path / "data")) as delivery:
         found = set(rows_of(delivery.lines))

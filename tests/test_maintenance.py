@@ -99,5 +99,6 @@ def test_refreshed_reports_are_those_of_the_merged_store(spark, cohort_dir, out_
         assert_same_rows(store.table(name), expected)
         assert (name, expected.num_rows, name in reports) in sizes
         if name in reports:
-            assert [len(file) for file in exported(store.export_path(name))] == [expected.num_rows + 1]
+            [lines] = exported(store.export_path(name))
+            assert len(lines) == expected.num_rows + 1
     assert store.table("vars").count() > Store(spark, cohort_dir).table("vars").count()

@@ -25,10 +25,12 @@ def test_pathogenicity_is_predicted_well_on_held_out_chromosomes(spark, data_roo
     [reported] = rows_of(store.table("pathogenicity_quality"))
     assert reported == pytest.approx((len(harmful) + len(harmless), area), abs=1e-3)
     saved = PipelineModel.load(store.export_path("pathogenicity_model"))
-    assert saved.transform(Store(spark, data_dir).table("vars")).first().chances.size == 2
+    first = saved.transform(Store(spark, data_dir).table("vars")).orderBy("var_dbid").first()
+    [returned] = scored.probability[scored.var_uniqueid == first.var_uniqueid]
+    assert first.probability[1] == pytest.approx(returned)
 
 
-def test_the_latest_verdict_is_the_label_and_held_out_ones_teach_nothing(spark, awkward_dir, tables):
+def test_the_latest_verdict_counts_and_held_out_ones_teach_nothing(spark, awkward_dir, tables):
     labels = f"""
         SELECT DISTINCT var_uniqueid, list_position(['benign', 'pathogenic'], verdict) - 1 AS label,
             {HELD_OUT}
@@ -39,7 +41,8 @@ def test_the_latest_verdict_is_the_label_and_held_out_ones_teach_nothing(spark,
     scored = scoring.pathogenicity_model(spark, awkward_dir)
     assert_same_rows(scored.drop("probability"), run_sql(awkward_dir, labels))
 
-    records, reviews = (pq.read_table(f"{awkward_dir}/{t}.parquet").to_pylist() for t in ("vars", "variant_reviews"))
+    records = pq.read_table(f"{awkward_dir}/vars.parquet").to_pylist()
+    reviews = pq.read_table(f"{awkward_dir}/variant_reviews.parquet").to_pylist()
     kept = [review for review in reviews if not review["var_uniqueid"].startswith("chr1_")]
     assert len(kept) < len(reviews)
     again = scoring.pathogenicity_model(spark, tables(vars=records, variant_reviews=kept))
@@ -56,7 +59,9 @@ def test_cadd_is_predicted_well_on_held_out_chromosomes(spark, cohort_dir, out_d
     alleles = filled.toArrow().to_pandas()
     assert alleles.filled_score.equals(alleles.observed.fillna(alleles.predicted))
     tested, mean = alleles[alleles.held_out].dropna(), alleles.observed[~alleles.held_out].mean()
-    error, baseline = (np.sqrt(((guess - tested.observed) ** 2).mean()) for guess in (tested.predicted, mean))
+    error, baseline = (
+        np.sqrt(((guess - tested.observed) ** 2).mean()) for guess in (tested.predicted, mean)
+    )
     assert error <= 0.55 * baseline
     [reported] = rows_of(Store(spark, out_dir).table("cadd_quality"))
     assert reported == pytest.approx((len(tested), error, baseline))
@@ -81,7 +86,7 @@ def assert_principal_components(spark, data_dir, max_direct_markers):
     matrix = ((dosages - 2 * p) / np.sqrt(2 * p * (1 - p))).loc[:, p.between(0.05, 0.95)]
     expected = np.append(np.linalg.svd(matrix, compute_uv=False) ** 2, [0, 0])[:2]
 
-    found = ancestry.genotype_principal_components(spark, data_dir, max_direct_markers=max_direct_markers)
+    found = ancestry.genotype_principal_components(spark, data_dir, 0.05, max_direct_markers)
     found = found.toArrow().to_pandas().set_index("sampleid", verify_integrity=True)
     assert set(found.index) == set(matrix.index) and set(found.n_markers) == {matrix.shape[1]}
     scores = found.loc[matrix.index, ["pc1", "pc2"]].to_numpy()
@@ -97,7 +102,9 @@ def test_principal_components_of_a_usual_cohort(spark, cohort_dir, max_direct_ma
 
 
 @pytest.mark.parametrize("max_direct_markers", [1000, 0], ids=["direct", "iterative"])
-@pytest.mark.parametrize("genotypes", [["1"], ["0", "0"], ["1", "1"], ["0", "1", "2"], ["00", "22", "11"]])
+@pytest.mark.parametrize(
+    "genotypes", [["1"], ["0", "0"], ["1", "1"], ["0", "1", "2"], ["00", "22", "11"]]
+)
 def test_components_that_do_not_exist_are_zero(spark, tables, genotypes, max_direct_markers):
     calls = [
         call("A", f"s{sample}", f"allele{marker}", int(gt))

@@ -88,8 +88,9 @@ def test_shortest_paths_on_a_long_ring_with_a_short_cut(frame):
 
 def test_points_in_intervals_of_all_lengths(frame):
     rng = random.Random(2)
+    extents = (-1, 0, 15, 16, 255, 10**12)
     spans = {
-        (rng.choice("ab"), start := rng.randint(-300, 300), start + rng.choice([-1, 0, 15, 16, 255, 10**12]))
+        (rng.choice("ab"), start := rng.randint(-300, 300), start + rng.choice(extents))
         for _ in range(120)
     }
     points = list(itertools.product("abc", [*range(-310, 600), 10**11]))
@@ -101,7 +102,8 @@ def test_points_in_intervals_of_all_lengths(frame):
 def test_overlap_clusters_are_exact_for_tiny_scattered_and_barely_touching_intervals(frame):
     rng = random.Random(3)
     spans = {(n % 9, s := rng.randint(-20, 20), s + rng.randint(0, 25)) for n in range(500)}
-    spans |= {(10 + n % 9, s := rng.randint(0, 9000), s + rng.randint(900, 5000)) for n in range(400)}
+    for n in range(400):
+        spans.add((10 + n % 9, s := rng.randint(0, 9000), s + rng.randint(900, 5000)))
     for key in range(20, 140):
         # Two clouds whose nearest members overlap by about four fifths.
         shift = rng.choice([(0.2, 0.2), (0, 0.25), (-0.25, 0), (0.2, 0.1), (-0.1, 0.15)])
@@ -110,21 +112,25 @@ def test_overlap_clusters_are_exact_for_tiny_scattered_and_barely_touching_inter
             ends = (apart * dx + rng.uniform(0, 0.02), 1 + apart * dy + rng.uniform(0, 0.02))
             spans.add((key, *(int(size * end) for end in ends)))
 
-    def is_linked(a, b):
+    def linked(a, b):
         overlap = min(a[2], b[2]) - max(a[1], b[1]) + 1
         return 5 * overlap >= 4 * (max(a[2] - a[1], b[2] - b[1]) + 1)
 
-    of_key = [list(group) for _, group in itertools.groupby(sorted(spans), key=lambda span: span[0])]
-    links = [pair for group in of_key for pair in itertools.combinations(group, 2) if is_linked(*pair)]
+    links = [(a, b) for a, b in itertools.combinations(spans, 2) if a[0] == b[0] and linked(a, b)]
     found = rows_of(overlap_clusters(frame(spans, "k s e"), ["k"], "s", "e"))
     assert groups_by_label((row[:3], row[3]) for row in found) == components_of(spans, links)
 
 
 def test_runs_cross_block_borders_but_not_gaps_or_unmarked_sites(frame):
     rng = random.Random(4)
-    sites = [(k, at, rng.random() < 0.85) for k in range(20) for at in sorted(rng.sample(range(-99, 300), 90))]
+    sites = [
+        (k, at, rng.random() < 0.85)
+        for k in range(20)
+        for at in sorted(rng.sample(range(-99, 300), 90))
+    ]
     runs = []
-    for (j, before, was_marked), (k, at, is_marked) in itertools.pairwise([(None, 0, False), *sites]):
+    steps = itertools.pairwise([(None, 0, False), *sites])
+    for (j, before, was_marked), (k, at, is_marked) in steps:
         if is_marked and was_marked and j == k and at - before <= 10:
             runs[-1] = (k, runs[-1][1], at, runs[-1][3] + 1)
         elif is_marked:
@@ -139,7 +145,8 @@ def test_fisher_tails_match_exact_fractions(frame):
 
     def tail(hits, other_hits, size, other_size):
         draws = hits + other_hits
-        ways = sum(math.comb(size, k) * math.comb(other_size, draws - k) for k in range(hits, draws + 1))
+        counts = range(hits, draws + 1)
+        ways = sum(math.comb(size, k) * math.comb(other_size, draws - k) for k in counts)
         chance = float(Fraction(ways, math.comb(size + other_size, draws)))
         return chance if chance >= 1e-300 else 0
 

@@ -21,7 +21,7 @@ def plan_of(rows) -> str:
 
 def test_rarity_and_the_needed_columns_reach_the_scan(spark, cohort_dir):
     plan = plan_of(screening.recessive_report(SPLICE, Cohort.read(spark, cohort_dir)))
-    assert re.search(r"PushedFilters: .*LessThan\(max_pop_af,0.01\).*LessThan\(cohort_af,0.05\)", plan)
+    assert "LessThan(max_pop_af,0.01), LessThan(cohort_af,0.05)" in plan
     assert "dann_score" not in plan
 
 
@@ -50,4 +50,5 @@ def test_losing_lines_are_dropped_before_the_shuffle(spark, cohort_dir):
     ],
 )
 def test_nothing_is_crossed_broadcast_unchecked_or_run_in_python(spark, cohort_dir, job):
-    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan_of(job(spark, cohort_dir)))
+    plan = plan_of(job(spark, cohort_dir))
+    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan)

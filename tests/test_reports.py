@@ -16,7 +16,10 @@ def cohort_of(tables, records, percentiles=None):
     return tables(
         vars=records,
         families=[{"pid": pid, "n_all": 3} for pid in {pid for pid, _ in pairs}],
-        genes_hpo=[{"pid": p, "gene": g, "gado_perc": (percentiles or {}).get(g)} for p, g in pairs],
+        genes_hpo=[
+            {"pid": pid, "gene": gene, "gado_perc": (percentiles or {}).get(gene)}
+            for pid, gene in pairs
+        ],
     )
 
 
@@ -33,7 +36,7 @@ def test_an_export_is_ranked_and_shows_values_as_they_are(spark, tables, out_dir
 
     [[header, *lines]] = exported(Store(spark, out_dir).export_path("splice_recessive_report"))
     assert header == report.columns
-    shown = [header.index(name) for name in ("pid", "gado_perc", "aa_change", "max_pop_af", "cohort_af")]
+    shown = list(map(header.index, ("pid", "gado_perc", "aa_change", "max_pop_af", "cohort_af")))
     assert [[line[at] for at in shown] for line in lines] == [
         [pid, percentile, change, "0.0001", "0.0"]
         for pid in ("B", "b")
@@ -61,14 +64,19 @@ def test_a_large_export_goes_on_in_further_files(spark, cohort_dir, out_dir, mon
 
 @pytest.mark.parametrize(
     "screen, n_tables, n_exports",
-    [(reports.splice_screen, 6, 3), (reports.exonic_sv_screen, 7, 4), (reports.regulatory_sv_screen, 5, 3)],
+    [
+        (reports.splice_screen, 6, 3),
+        (reports.exonic_sv_screen, 7, 4),
+        (reports.regulatory_sv_screen, 5, 3),
+    ],
 )
 def test_a_screen_publishes_all_its_outputs_at_once(
     spark, awkward_dir, out_dir, screen, n_tables, n_exports
 ):
     screen(spark, awkward_dir, out_dir)
     store = Store(spark, out_dir)
-    assert (store.version, len(store.table_names()), len(store.export_names())) == (1, n_tables, n_exports)
+    assert store.version == 1
+    assert (len(store.table_names()), len(store.export_names())) == (n_tables, n_exports)
 
 
 def test_the_rare_tables_are_never_overwritten(spark, tables, out_dir):

@@ -22,7 +22,8 @@ CREATE TABLE Scored AS SELECT * FROM vars
 CREATE INDEX scored_id ON Scored (var_dbID);
 CREATE TEMP VIEW carried AS SELECT * FROM comphet WHERE num_aff = tot_aff;
 CREATE TABLE members AS
-    SELECT p.var_dbID, m.start, m.end, m.ref, m.gene, m.sup_comphet_mum, m.LinSight, m.LinSight, n_all
+    SELECT p.var_dbID, m.start, m.end, m.ref, m.gene, m.sup_comphet_mum,
+        m.LinSight, m.LinSight, n_all
     FROM carried p INNER JOIN Scored AS m ON (m.var_dbID = p.v1 OR m.var_dbID = p.v2)
     JOIN family ON family.pid = p.pid
     WHERE p.v1 IN (SELECT var_dbID FROM vars WHERE cohort_het = 5) OR p.gene = 'it''s; "NA" LIKE';
@@ -62,7 +63,8 @@ def test_a_script_for_sqlite_gives_what_sqlite_gives(spark, awkward_dir, out_dir
     run(SQLITE_SCRIPT, sqlite=True)
 
     found = Store(spark, out_dir).table("members")
-    assert found.columns[1:4] == ["start_pos", "end_pos", "ref_allele"] and "LinSight_1" in found.columns
+    assert found.columns[1:4] == ["start_pos", "end_pos", "ref_allele"]
+    assert "LinSight_1" in found.columns
     assert expected and sorted(rows_of(found), key=hash) == sorted(expected, key=hash)
 
 

@@ -56,11 +56,13 @@ def test_shuffled_rows_with_crashes_before_and_after_publishing(
         for table in streamed:
             land(tmp_path, table, cohort[table][third::3])
         if crash:
-            with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power"):
+            failure = pytest.raises(StreamingQueryException, match="power cut")
+            with monkeypatch.context() as broken, failure:
                 broken.setattr(Folder, "publish_text", crash)
                 job(spark, data_dir, out_dir)
 
-    assert_same_rows(job(spark, data_dir, out_dir, Pace(files_per_batch=1)), run_sql(data_dir, statement))
+    caught_up = job(spark, data_dir, out_dir, Pace(files_per_batch=1))
+    assert_same_rows(caught_up, run_sql(data_dir, statement))
     assert Store(spark, out_dir).version == 4
     if job is ingest.stream_load_variants:
         bad = "SELECT entry_no, line_no FROM data_lines WHERE kind = 'variant_file' AND NOT is_good"
@@ -70,7 +72,8 @@ def test_shuffled_rows_with_crashes_before_and_after_publishing(
 
 def test_a_late_header_withdraws_records_and_lets_displaced_lines_win(spark, tmp_path, out_dir):
     write_table(tmp_path / "manifest.parquet", "manifest", [entry(1, "A"), entry(2, "A_1")])
-    header, *first = file_lines("1/variant_file", ["too\tshort", *variant_file([{"rec_id": "1_v"}])])
+    texts = ["too\tshort", *variant_file([{"rec_id": "1_v"}])]
+    header, *first = file_lines("1/variant_file", texts)
     second = file_lines("2/variant_file", variant_file([{"rec_id": "v"}]))
     winners = []
     for lines in (second, first, [header]):
@@ -84,7 +87,8 @@ def test_only_undecided_pairs_keep_waiting(spark, tmp_path, out_dir):
     land(tmp_path, "comphet", [pair("A", "c1", "v1", "late"), pair("A", "c2", "common", "late")])
     land(tmp_path, "vars", [record("A", "v1"), record("A", "common", max_pop_af=None)])
     assert monitors.stream_rare_pairs(spark, str(tmp_path), out_dir).count() == 0
-    assert rows_of(Store(spark, out_dir).table(monitors.WAITING_PAIRS).select("var_dbid")) == [("A_c1",)]
+    waiting = Store(spark, out_dir).table(monitors.WAITING_PAIRS)
+    assert rows_of(waiting.select("var_dbid")) == [("A_c1",)]
 
     land(tmp_path, "vars", [record("A", "late")])
     assert monitors.stream_rare_pairs(spark, str(tmp_path), out_dir).count() == 1
