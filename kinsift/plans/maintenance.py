@@ -194,7 +194,7 @@ def delivery_to_recessive_candidates(
     """Load a delivery and publish its three recessive reports; return the records by screen."""
     store = Store(spark, out_dir)
     load_delivery(Delivery.from_tables(spark, data_dir), store)
-    cohort = Cohort.read(spark, store.folder.path, limits)
+    cohort = Cohort.of(store, limits)
 
     def publish(screen: screening.Screen) -> None:
         rows = screening.recessive_report(screen, cohort)
@@ -222,7 +222,7 @@ def delivery_to_recessive_candidates(
 def refresh_reports(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
     """Rebuild a wide store's rare tables, reports and exports, and publish them as one version."""
     with store.update() as update:
-        cohort = reports.write_rare_tables(update, Cohort.of(store, limits))
+        cohort = reports.write_rare_tables(update, Cohort.of(store, limits), replace=True)
         publish = partial(screening.publish_report, update)
         side_by_side(
             store.spark,

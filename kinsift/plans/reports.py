@@ -6,7 +6,7 @@ A report replaces its table and its tab-separated export in ``out_dir``, both na
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +30,19 @@ from kinsift.plans.screening import (
 )
 from kinsift.schema import COMPHET, VARS
 from kinsift.session import side_by_side
-from kinsift.sources.store import Store, TableExistsError, Update
+from kinsift.sources.store import Store, Update
 
 RARE_RECORDS, RARE_PAIRS = "rare_vars", "comphet_rare"
 
 
-def write_rare_tables(update: Update, cohort: Cohort) -> Cohort:
-    """Replace ``rare_vars`` and ``comphet_rare``; return the cohort as narrowed to them."""
-    rare = cohort.rare_records()
-    rare_pairs = with_both_members(cohort.pairs, rare)
+def write_rare_tables(update: Update, cohort: Cohort, replace: bool = False) -> Cohort:
+    """Write ``rare_vars`` and ``comphet_rare``; return the cohort as narrowed to them."""
+    write, rare = update.replace if replace else update.create, cohort.rare_records()
     records, pairs = side_by_side(
         update.spark,
         [
-            lambda: update.replace(RARE_RECORDS, rare, VARS.lookup),
-            lambda: update.replace(RARE_PAIRS, rare_pairs, COMPHET.lookup),
+            partial(write, RARE_RECORDS, rare, VARS.lookup),
+            partial(write, RARE_PAIRS, with_both_members(cohort.pairs, rare), COMPHET.lookup),
         ],
     )
     return cohort._replace(records=records.rows, pairs=pairs.rows)
@@ -77,10 +76,7 @@ def build_rare_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Store the rare records and the pairs of two such; fails if either table exists already."""
-    store = Store(spark, out_dir)
-    with store.update() as update:
-        if existing := [name for name in (RARE_RECORDS, RARE_PAIRS) if update.has(name)]:
-            raise TableExistsError(f"{store.folder.path} already has {' and '.join(existing)}")
+    with Store(spark, out_dir).update() as update:
         return write_rare_tables(update, Cohort.read(spark, data_dir, limits)).pairs
 
 

@@ -54,8 +54,14 @@ def run_report_script(
     session = _private_session(spark)
     source = Store(session, data_dir)
     with Store(session, out_dir).update() as update:
-        update.adopt(source, [name for name in source.table_names() if _names(script, name)])
+        named = [name for name in source.table_names() if _names(script, name)]
+        borrowed = [name for name in named if not update.has(name)]
+        update.adopt(source, borrowed)
         made = _ScriptRun(update, sqlite).run(script)
+        # A table that was only read isn't kept, or later scripts would see it as it is today.
+        for name in borrowed:
+            if update.has(name) and (name, "table") not in made:
+                update.drop(name)
     listing = [{"name": name, "kind": kind, "n_rows": n} for (name, kind), n in made.items()]
     columns = pa.schema({"name": pa.string(), "kind": pa.string(), "n_rows": pa.int64()})
     return spark.createDataFrame(pa.Table.from_pylist(listing, columns))

@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("kinsift-tests", "local[*]", settings)
+    return build_session("kinsift-tests", "local[*, 2]", settings)
 
 
 @pytest.fixture

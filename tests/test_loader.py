@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kinsift.plans import layout_queries, layout_queries_sql, layouts, loads, loads_sql
@@ -75,6 +76,22 @@ def test_a_load_that_dies_shows_nothing_and_resumes(spark, awkward_dir, out_dir,
     assert files_under(out_dir) == complete
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, awkward_dir, out_dir):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost executor")
+
+    manifest, lines = Delivery.from_tables(spark, awkward_dir)
+    flaky = Delivery(manifest, lines.mapInArrow(die_on_first_attempt, lines.schema))
+    store = Store(spark, out_dir)
+
+    result = load_delivery(flaky, store)
+
+    assert_tables(store, awkward_dir, WIDE_TABLES)
+    assert result.n_added == {name: store.table(name).count() for name in WIDE_TABLES}
+
+
 def test_a_stopped_load_is_not_resumed_with_changed_files(spark, tables, out_dir):
     with pytest.raises(LoadStopped):
         load(spark, one_file_delivery(tables, "A", {"rec_id": "v1"}), out_dir, max_tables=2)

@@ -1,7 +1,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from kinsift.plans import maintenance, reports_sql
+from kinsift.plans import loader, maintenance, maintenance_sql, reports_sql
 from kinsift.sources.store import Store
 from tests.compare import assert_same_rows, exported, files_under, rows_of, run_sql
 from tests.made_up import entry, file_lines, pair, record, variant_file, write_table
@@ -17,6 +17,12 @@ def test_merging_a_delivery_again_adds_nothing(spark, awkward_dir, out_dir):
     assert files_under(awkward_dir) == source
 
 
+def test_a_delivery_too_large_to_broadcast_merges_alike(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(loader, "MAX_BROADCAST_IDS", 0)
+    counts = maintenance.append_delivery_to_store(spark, awkward_dir)
+    assert_same_rows(counts, run_sql(awkward_dir, maintenance_sql.MERGE_COUNTS))
+
+
 def test_merging_creates_the_tables_that_are_missing(spark, tmp_path, out_dir):
     write_table(tmp_path / "manifest.parquet", "manifest", [entry(1, "A")])
     write_table(tmp_path / "file_lines.parquet", "file_lines", [])

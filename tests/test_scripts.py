@@ -86,10 +86,18 @@ def test_scripts_build_on_each_other_and_a_failed_one_leaves_nothing(spark, out_
         run("CREATE TABLE two AS SELECT * FROM one; CREATE TABLE one AS SELECT 1 AS n;")
     with pytest.raises(ValueError, match="unsupported statement: .shell"):
         run("DROP TABLE one;\n.shell ls\n")
-    assert Store(spark, out_dir).table_names() == ["families", "one"]
+    assert Store(spark, out_dir).table_names() == ["one"]
     assert rows_of(run("SELECT * FROM one WHERE pid = 'a'")) == [("result", "export", 1)]
 
 
+def test_a_later_script_sees_the_source_as_it_is_then(spark, tables, out_dir, tmp_path):
+    (script := tmp_path / "script.sql").write_text("SELECT * FROM families")
+    for n_families in (1, 2):
+        data = tables(families=[{"pid": str(n)} for n in range(n_families)])
+        made = run_report_script(spark, data, out_dir, str(script))
+        assert rows_of(made) == [("result", "export", n_families)]
+
+
 @pytest.mark.parametrize(
     "join, is_unfolded",
     [
