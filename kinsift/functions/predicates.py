@@ -6,7 +6,7 @@ Each returns a Column that is null, and so fails a filter, where a value that it
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -136,3 +136,9 @@ def passes_group_limits(limits: Limits = DEFAULT_LIMITS, strict: bool = False) -
         | (F.col("linsight") >= limits.min_group_linsight)
         | (F.col("spliceai_indel_spliceai_max") >= limits.min_group_splice_score)
     )
+
+
+def each_passed(tests: Mapping[str, Column]) -> Column:
+    """One row with the name of each test that the record passes."""
+    names = [F.when(test, name) for name, test in tests.items()]
+    return F.explode(F.array_compact(F.array(*names)))

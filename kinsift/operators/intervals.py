@@ -136,13 +136,13 @@ def _compare(pairs: DataFrame) -> Saved:
     They may if each inequality holds for some two intervals. They surely do if, besides, all
     inequalities but one hold for any two.
     """
-    sides = [
-        (f"{left}.%s_left{line}", f"{right}.%s_right{line}")
+    inequalities = [
+        (left, right, line)
         for line in range(len(_OVERLAP_FORMS))
         for left, right in (("one", "other"), ("other", "one"))
     ]
-    possible = " AND ".join(f"{left % 'max'} >= {right % 'min'}" for left, right in sides)
-    n_doubtful = " + ".join(f"int({left % 'min'} < {right % 'max'})" for left, right in sides)
+    possible = " AND ".join(f"{a}.max_left{n} >= {b}.min_right{n}" for a, b, n in inequalities)
+    n_doubtful = " + ".join(f"int({a}.min_left{n} < {b}.max_right{n})" for a, b, n in inequalities)
     candidates = pairs.where(possible).selectExpr(
         "one.cell AS a",
         "other.cell AS b",

@@ -18,8 +18,8 @@ def marked_runs(
 ) -> DataFrame:
     """The maximal runs of marked sites, each at most ``max_gap`` after the one before.
 
-    ``sites`` has one row per ``sequence`` and ``position``. The result has the ``sequence``
-    columns, ``run_start``, ``run_end`` and ``n_sites``, for runs of at least ``min_sites``.
+    A site is a ``position`` in a ``sequence``, and is marked if all of its rows are. The result has
+    the ``sequence`` columns, ``run_start``, ``run_end`` and ``n_sites`` (at least ``min_sites``).
 
     Sequences are cut into blocks of ``max_gap`` positions, within which only an unmarked site ends
     a run. The at most two pieces that touch a block's ends are then chained with their neighbours.
@@ -30,6 +30,9 @@ def marked_runs(
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = (
         sites.withColumn("_block", at - F.pmod(at, F.lit(max_gap)))
+        .repartition(*sequence, "_block")
+        .groupBy(*sequence, "_block", position)
+        .agg(F.bool_and(mark).alias(mark))
         .withColumns({"_before": breaks.over(block), "_in_block": breaks.over(whole_block)})
         .where(mark)
         .groupBy(*sequence, "_block", "_before", "_in_block")

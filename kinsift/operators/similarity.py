@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.operators.skew import KeySummary
+from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
 
 # Sets that share a bucket meet in tiles of about this many by this many, each in its own task.
 TILE_SIDE = 1000
 
+# An aggregate with more columns than about this falls out of whole-stage code generation.
 _MINIMA_AT_ONCE = 66
 
 
@@ -25,27 +27,26 @@ def similar_sets(
 ) -> DataFrame:
     """Pairs ``a < b`` of sets with ``jaccard >= min_jaccard``, and their ``n_shared`` items.
 
-    ``members`` has one row per ``set_id`` and ``item``; it is read several times. Equal sets are
+    ``members`` has one row per ``set_id`` and ``item``; it is read three times. Equal sets are
     found by a fingerprint and only one of them is searched for, so a flood of copies costs no
     comparisons. Candidates are verified, so all figures are exact. A pair right on the limit is
     missed with a chance of ``miss_rate``, and closer pairs far more seldom.
     """
-    sets = _with_representatives(members, min_size)
-    distinct = sets.where("set_id = representative")
-    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-min(min_jaccard, 0.99) ** band_size))
-    buckets = _buckets(members, n_bands, band_size).join(distinct.select("set_id"), "set_id")
-    candidates = _bucket_mates(buckets)
-    overlaps = (
-        candidates.join(members.toDF("one", "item"), "one")
-        .join(members.toDF("other", "item"), ["other", "item"])
-        .groupBy("one", "other")
-        .agg(F.count("*").alias("n_shared"))
+    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(min(min_jaccard, 0.99) ** band_size)))
+    sets, buckets = side_by_side(
+        members.sparkSession,
+        [
+            lambda: _with_representatives(members, min_size),
+            lambda: save(_buckets(members, n_bands, band_size)).rows,
+        ],
     )
-    copies = distinct.where("n_copies > 1")
-    matches = overlaps.union(copies.select("set_id", "representative", "size"))
+    distinct = sets.where("set_id = representative")
+    candidates = save(_bucket_mates(buckets.join(distinct, "set_id", "left_semi"))).rows
+    copies = distinct.where("n_copies > 1").select("set_id", "representative", "size")
+
+    matches = _overlaps(candidates, members).union(copies)
     for end in ("one", "other"):
-        sizes = distinct.select("set_id", "size")
-        matches = matches.join(sizes.toDF(end, f"{end}_size"), end)
+        matches = matches.join(distinct.select("set_id", "size").toDF(end, f"{end}_size"), end)
     matches = matches.withColumn("jaccard", F.expr("n_shared / (one_size + other_size - n_shared)"))
     matches = matches.where(F.col("jaccard") >= min_jaccard)
     for end in ("one", "other"):
@@ -72,10 +73,7 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _buckets(members: DataFrame, n_bands: int, band_size: int) -> DataFrame:
-    """Per set and band, a hash of ``band_size`` minimum hashes; tasks reduce before the shuffle.
-
-    An aggregate works on several bands at once: as many as still fit in whole-stage generated code.
-    """
+    """Per set and band, a hash of ``band_size`` minimum hashes; tasks reduce before the shuffle."""
     bands_at_once = max(1, _MINIMA_AT_ONCE // band_size)
 
     def bucket(band: int) -> str:
@@ -95,7 +93,6 @@ def _buckets(members: DataFrame, n_bands: int, band_size: int) -> DataFrame:
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
     """The distinct pairs ``one < other`` that share a bucket; a crowded one is cut into tiles."""
-    buckets = save(buckets).rows
     shared = KeySummary.of(buckets.groupBy("bucket").count().where("count > 1"), "count")
     tiled = shared.attach(buckets, ["bucket"], spread_by=["set_id"]).selectExpr(
         "bucket",
@@ -105,5 +102,17 @@ def _bucket_mates(buckets: DataFrame) -> DataFrame:
     )
     rows = tiled.toDF("bucket", "one", "tile_row", "tile_column")
     columns = tiled.toDF("bucket", "other", "tile_column", "tile_row")
-    mates = rows.join(columns, ["bucket", "tile_row", "tile_column"])
+    mates = rows.join(columns.hint("merge"), ["bucket", "tile_row", "tile_column"])
     return mates.where("one < other").select("one", "other").distinct()
+
+
+def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """``n_shared`` for each candidate pair; only the members of candidates are shuffled."""
+    involved = candidates.selectExpr("explode(array(one, other)) AS set_id").distinct()
+    items = save(members.join(involved, "set_id", "left_semi")).rows
+    return (
+        candidates.join(items.toDF("one", "item"), "one")
+        .join(items.toDF("other", "item"), ["other", "item"])
+        .groupBy("one", "other")
+        .agg(F.count("*").alias("n_shared"))
+    )

@@ -35,7 +35,7 @@ def panel_screen(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LI
     wanted = panels.select("panel", symbol, F.explode(expected).alias("model")).distinct()
     fitting = (
         records.where(P.is_rare(limits) & (F.col("tot_aff") >= 1))
-        .select("*", symbol, _each_passed(models).alias("model"))
+        .select("*", symbol, P.each_passed(models).alias("model"))
         .join(wanted, ["symbol", "model"])
     )
     return fitting.join(gene_scores, FAMILY_GENE, "left").select(
@@ -115,6 +115,7 @@ def filter_funnel(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_L
     records, families, gene_scores = read_tables(spark, data_dir, "vars", "families", "genes_hpo")
     rare = P.is_rare(limits)
     scored = F.col("is_scored")
+    # Each stage has a test on the record, and one on its family and gene.
     stages = {
         "n_records": (F.lit(True), F.lit(True)),
         "n_rare": (rare, F.lit(True)),
@@ -268,12 +269,6 @@ def deletion_unmasked_variants(
     return inside.select(*deletions.columns, "var_uniqueid", "start_pos")
 
 
-def _each_passed(tests: dict[str, Column]) -> Column:
-    """One row with the name of each test that the record passes."""
-    names = [F.when(test, name) for name, test in tests.items()]
-    return F.explode(F.array_compact(F.array(*names)))
-
-
 def _distinct_families_and_alleles() -> list[Column]:
     return [
         F.count_distinct("pid").alias("n_families"),

@@ -256,11 +256,11 @@ def homozygosity_runs(
         & ~F.col("chr").isin(*terms.NON_AUTOSOMES)
         & F.col("start_pos").isNotNull()
     )
+    positions = placed.select(*FAMILY_ALLELE, "chr", "start_pos").distinct()
     chromosome = [*PERSON, "chr"]
     sites = (
         calls.where(G.is_carrier())
-        .join(placed.select(*FAMILY_ALLELE, "chr", "start_pos").distinct(), FAMILY_ALLELE)
-        .groupBy(*chromosome, "start_pos")
-        .agg((F.min("gt") == 2).alias("is_homozygous"))
+        .join(positions.hint("merge"), FAMILY_ALLELE)
+        .select(*chromosome, "start_pos", (F.col("gt") == 2).alias("is_homozygous"))
     )
     return marked_runs(sites, chromosome, "start_pos", "is_homozygous", max_gap, min_sites)

@@ -97,7 +97,8 @@ def add_unknown_rows(
         stored = update.table(table.name).select(*table.key)
         if delivery:
             stored = _keys_within_reach(stored, table, delivery)
-        rows = rows.join(stored, list(table.key), "left_anti")
+        # Keys compress so well that Spark would take millions of them for a small table.
+        rows = rows.join(stored.hint("merge"), list(table.key), "left_anti")
     if table.filed_by:
         rows = rows.hint("rebalance", *table.filed_by)
     return update.append(table.name, rows.select(*table.columns), table.lookup)

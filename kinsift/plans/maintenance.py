@@ -195,22 +195,17 @@ def delivery_to_recessive_candidates(
     store = Store(spark, out_dir)
     load_delivery(Delivery.from_tables(spark, data_dir), store)
     cohort = Cohort.of(store, limits)
-
-    def publish(screen: screening.Screen) -> None:
-        rows = screening.recessive_report(screen, cohort)
-        screening.publish_report(update, f"{screen.name}_recessive_report", rows)
-
     with store.update() as update:
-        rare = partial(
-            update.replace, reports.RARE_RECORDS, cohort.rare_records(), schema.VARS.lookup
-        )
-        side_by_side(spark, [rare, *[partial(publish, screen) for screen in SCREENS]])
+        rare = cohort.rare_records()
+        writes = [partial(screening.RECESSIVE.publish, update, each, cohort) for each in SCREENS]
+        writes.append(partial(update.replace, reports.RARE_RECORDS, rare, schema.VARS.lookup))
+        side_by_side(spark, writes)
 
-    passed = F.array(*[F.when(screen.is_candidate(limits), screen.name) for screen in SCREENS])
+    tests = {screen.name: screen.is_candidate(limits) for screen in SCREENS}
     return (
         store.table(reports.RARE_RECORDS)
         .where(P.is_recessive())
-        .withColumn("screen", F.explode(F.array_compact(passed)))
+        .withColumn("screen", P.each_passed(tests))
         .join(cohort.gene_scores, ["pid", "gene"], "left_semi")
         .select(
             *"screen var_dbid pid gene var_uniqueid var_type consequence".split(),

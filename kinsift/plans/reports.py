@@ -16,16 +16,21 @@ from kinsift.functions.vocabulary import DEFAULT_LIMITS, DEVELOPMENTAL_GENES, Li
 from kinsift.operators.pairs import with_both_members
 from kinsift.plans import screening
 from kinsift.plans.screening import (
+    CODING_PAIRS,
+    DE_NOVO,
+    DOUBLE_HITS,
     EFFECT,
     EXONIC_SV,
     FREQUENCIES,
     HARM_SCORES,
     RANKED_GENE,
+    RECESSIVE,
     REGULATORY_SV,
     SITE,
     SPAN,
     SPLICE,
     Cohort,
+    ReportKind,
     Screen,
 )
 from kinsift.schema import COMPHET, VARS
@@ -89,7 +94,8 @@ def denovo_panel_report(
 ) -> DataFrame:
     """Report rare de novo candidates in a list of genes, by default developmental-disorder ones."""
     rows = panel_de_novo_records(Cohort.read(spark, data_dir, limits), genes)
-    return _publish("denovo_panel_report", rows, out_dir)
+    with Store(spark, out_dir).update() as update:
+        return screening.publish_report(update, "denovo_panel_report", rows).rows
 
 
 def dominant_gene_report(
@@ -108,16 +114,16 @@ def splice_recessive_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report rare recessive variants that are predicted to disturb splicing."""
-    rows = screening.recessive_report(SPLICE, Cohort.read(spark, data_dir, limits))
-    return _publish("splice_recessive_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(RECESSIVE, SPLICE, cohort, Store(spark, out_dir))
 
 
 def splice_denovo_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report rare de novo variants that are predicted to disturb splicing."""
-    rows = screening.de_novo_report(SPLICE, Cohort.read(spark, data_dir, limits))
-    return _publish("splice_denovo_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(DE_NOVO, SPLICE, cohort, Store(spark, out_dir))
 
 
 def splice_pairs(
@@ -142,8 +148,8 @@ def splice_coding_pair_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report both members of each rare pair of a splice-disturbing and a coding variant."""
-    rows = screening.coding_pair_report(SPLICE, Cohort.read(spark, data_dir, limits))
-    return _publish("splice_coding_pair_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(CODING_PAIRS, SPLICE, cohort, Store(spark, out_dir))
 
 
 def splice_screen(
@@ -158,16 +164,16 @@ def exonic_sv_recessive_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report rare recessive structural variants that hit exons."""
-    rows = screening.recessive_report(EXONIC_SV, Cohort.read(spark, data_dir, limits))
-    return _publish("exonic_sv_recessive_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(RECESSIVE, EXONIC_SV, cohort, Store(spark, out_dir))
 
 
 def exonic_sv_denovo_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report rare de novo structural variants that hit exons."""
-    rows = screening.de_novo_report(EXONIC_SV, Cohort.read(spark, data_dir, limits))
-    return _publish("exonic_sv_denovo_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(DE_NOVO, EXONIC_SV, cohort, Store(spark, out_dir))
 
 
 def exonic_sv_pairs(
@@ -182,16 +188,16 @@ def exonic_sv_coding_pair_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report both members of each rare pair of an exonic structural and a coding variant."""
-    rows = screening.coding_pair_report(EXONIC_SV, Cohort.read(spark, data_dir, limits))
-    return _publish("exonic_sv_coding_pair_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(CODING_PAIRS, EXONIC_SV, cohort, Store(spark, out_dir))
 
 
 def double_exonic_sv_pair_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report both members of each rare pair of two exonic structural variants."""
-    rows = screening.double_hit_report(EXONIC_SV, Cohort.read(spark, data_dir, limits))
-    return _publish("double_exonic_sv_pair_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(DOUBLE_HITS, EXONIC_SV, cohort, Store(spark, out_dir))
 
 
 def exonic_sv_screen(
@@ -206,16 +212,16 @@ def regulatory_sv_recessive_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report rare recessive structural variants in distant regulatory elements."""
-    rows = screening.recessive_report(REGULATORY_SV, Cohort.read(spark, data_dir, limits))
-    return _publish("regulatory_sv_recessive_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(RECESSIVE, REGULATORY_SV, cohort, Store(spark, out_dir))
 
 
 def regulatory_sv_denovo_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report rare de novo structural variants in distant regulatory elements."""
-    rows = screening.de_novo_report(REGULATORY_SV, Cohort.read(spark, data_dir, limits))
-    return _publish("regulatory_sv_denovo_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(DE_NOVO, REGULATORY_SV, cohort, Store(spark, out_dir))
 
 
 def regulatory_sv_pairs(
@@ -230,8 +236,8 @@ def regulatory_sv_coding_pair_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Report both members of each rare pair of a regulatory structural and a coding variant."""
-    rows = screening.coding_pair_report(REGULATORY_SV, Cohort.read(spark, data_dir, limits))
-    return _publish("regulatory_sv_coding_pair_report", rows, out_dir)
+    cohort = Cohort.read(spark, data_dir, limits)
+    return _publish(CODING_PAIRS, REGULATORY_SV, cohort, Store(spark, out_dir))
 
 
 def regulatory_sv_screen(
@@ -242,9 +248,9 @@ def regulatory_sv_screen(
     return _run_screen(REGULATORY_SV, cohort, Store(spark, out_dir), SPAN)
 
 
-def _publish(name: str, rows: DataFrame, out_dir: str | None) -> DataFrame:
-    with Store(rows.sparkSession, out_dir).update() as update:
-        return screening.publish_report(update, name, rows).rows
+def _publish(kind: ReportKind, screen: Screen, cohort: Cohort, store: Store) -> DataFrame:
+    with store.update() as update:
+        return kind.publish(update, screen, cohort).rows
 
 
 def _publish_pairs(screen: Screen, cohort: Cohort, store: Store) -> DataFrame:
@@ -256,15 +262,9 @@ def _run_screen(screen: Screen, cohort: Cohort, store: Store, place: Sequence[st
     """Run one screen, and list the distinct variants of each of its reports."""
     with store.update() as update:
         screening.run_screens(update, [screen], cohort)
-    reports = {
-        "recessive": f"{screen.name}_recessive_report",
-        "dnm": f"{screen.name}_denovo_report",
-        "comphet": f"{screen.name}_coding_pair_report",
-    }
-    if screen.double_hit_columns:
-        reports["both_comphet"] = f"double_{screen.name}_pair_report"
+    columns = (*RANKED_GENE, *place, "consequence")
     listings = [
-        store.table(name).select(F.lit(label).alias("report"), *RANKED_GENE, *place, "consequence")
-        for label, name in reports.items()
+        store.table(kind.name(screen)).select(F.lit(kind.label).alias("report"), *columns)
+        for kind in screening.report_kinds(screen)
     ]
     return reduce(DataFrame.union, listings).distinct()

@@ -7,6 +7,7 @@ tables from DataFrames, and publish them as tables and as exports ranked within
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -62,7 +63,12 @@ class Cohort(NamedTuple):
 
 @dataclass(frozen=True)
 class Screen:
-    """A kind of variant, with the tests that find it alone (``is_candidate``) and in a pair."""
+    """A kind of variant, with the tests that find it alone (``is_candidate``) and in a pair.
+
+    ``record_columns`` describe a variant in the recessive and de novo reports, ``member_columns``
+    in the report of pairs with a partner in ``coding_partners``. Pairs of two hits get a table if
+    ``lists_double_hits``, and a report too if there are ``double_hit_columns``.
+    """
 
     name: str
     is_candidate: Callable[[Limits], Column]
@@ -192,6 +198,35 @@ def publish_report(update: Update, name: str, rows: DataFrame) -> Written:
     return report
 
 
+@dataclass(frozen=True)
+class ReportKind:
+    """A report that screens have: its label in listings, its table's name, and how it is built."""
+
+    label: str
+    name_pattern: str
+    build: Callable[..., DataFrame]
+    is_of_pairs: bool = False
+
+    def name(self, screen: Screen) -> str:
+        return self.name_pattern.format(screen.name)
+
+    def publish(self, update: Update, screen: Screen, cohort: Cohort, *pairs: DataFrame) -> Written:
+        return publish_report(update, self.name(screen), self.build(screen, cohort, *pairs))
+
+
+RECESSIVE = ReportKind("recessive", "{}_recessive_report", recessive_report)
+DE_NOVO = ReportKind("dnm", "{}_denovo_report", de_novo_report)
+CODING_PAIRS = ReportKind("comphet", "{}_coding_pair_report", coding_pair_report, is_of_pairs=True)
+DOUBLE_HITS = ReportKind(
+    "both_comphet", "double_{}_pair_report", double_hit_report, is_of_pairs=True
+)
+
+
+def report_kinds(screen: Screen) -> list[ReportKind]:
+    kinds = [RECESSIVE, DE_NOVO, CODING_PAIRS]
+    return [*kinds, DOUBLE_HITS] if screen.double_hit_columns else kinds
+
+
 def publish_pairs(update: Update, screen: Screen, flagged: DataFrame) -> DataFrame:
     """Replace the screen's table of pairs with a hit, and its subsets; return the former."""
     pairs = _write_pairs(update, screen, flagged)
@@ -202,32 +237,29 @@ def publish_pairs(update: Update, screen: Screen, flagged: DataFrame) -> DataFra
 def run_screens(update: Update, screens: Sequence[Screen], cohort: Cohort) -> None:
     """Replace all tables and exports of ``screens``, which share one pass over the pairs."""
 
-    def publish(name: str, build: Callable[..., DataFrame], screen: Screen, *pairs: DataFrame):
-        name = name.format(screen.name)
-        return lambda: publish_report(update, name, build(screen, cohort, *pairs))
-
-    def pairs_of(screen: Screen, flagged: DataFrame) -> None:
+    def publish_pair_outputs(screen: Screen, flagged: DataFrame) -> None:
         pairs = _write_pairs(update, screen, flagged)
-        writes = [publish("{}_coding_pair_report", coding_pair_report, screen, pairs)]
-        if screen.double_hit_columns:
-            writes.append(publish("double_{}_pair_report", double_hit_report, screen, pairs))
+        writes = [
+            partial(kind.publish, update, screen, cohort, pairs)
+            for kind in report_kinds(screen)
+            if kind.is_of_pairs
+        ]
         side_by_side(update.spark, writes + _subset_writes(update, screen, pairs))
 
-    def all_pairs() -> None:
-        flagged = flag_pairs(screens, cohort)
-        if len(screens) == 1:
-            return pairs_of(screens[0], flagged)
-        with save(flagged) as shared:
-            side_by_side(update.spark, [partial(pairs_of, s, shared.rows) for s in screens])
-
-    side_by_side(
-        update.spark,
-        [
-            all_pairs,
-            *[publish("{}_recessive_report", recessive_report, screen) for screen in screens],
-            *[publish("{}_denovo_report", de_novo_report, screen) for screen in screens],
-        ],
-    )
+    def publish_all_pair_outputs() -> None:
+        with ExitStack() as scratch:
+            flagged = flag_pairs(screens, cohort)
+            if len(screens) > 1:
+                flagged = scratch.enter_context(save(flagged)).rows
+            side_by_side(update.spark, [partial(publish_pair_outputs, s, flagged) for s in screens])
+
+    record_reports = [
+        partial(kind.publish, update, screen, cohort)
+        for screen in screens
+        for kind in report_kinds(screen)
+        if not kind.is_of_pairs
+    ]
+    side_by_side(update.spark, [publish_all_pair_outputs, *record_reports])
 
 
 def _member_report(

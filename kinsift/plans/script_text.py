@@ -23,6 +23,11 @@ _EITHER_JOIN = re.compile(
     re.I | re.X,
 )
 
+_MISSING_TEST = (
+    r"(?P<column>\b[A-Za-z_][\w.]*)\s*"
+    r"""(?P<test>(?:!=|<>|==?)\s*(?P<quote>['"])(?:NA)?(?P=quote))(?!(?P=quote))"""
+)
+
 # Columns that ``unfold_either_joins`` adds start with this.
 MEMBER_PREFIX = "_either_"
 
@@ -67,10 +72,9 @@ def unfold_either_joins(sql: str) -> str:
 
 
 def from_sqlite(sql: str) -> str:
-    """Keep SQLite's meaning where Spark's differs: LIKE ignores case, and no number equals NA."""
+    """Keep SQLite's meaning: LIKE ignores case, and a number may be compared with NA or a blank."""
     sql = _outside_quotes(r"\bLIKE\b", "ILIKE", sql)
-    na_test = r"""(?P<column>\b[A-Za-z_][\w.]*)\s*(?P<test>!=|<>|==?)\s*(?-i:'NA'|"NA")"""
-    return _outside_quotes(na_test, r"string(\g<column>) \g<test> 'NA'", sql)
+    return _outside_quotes(_MISSING_TEST, r"string(\g<column>) \g<test>", sql)
 
 
 def _outside_quotes(pattern: str, replacement: str, sql: str) -> str:

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import itertools
 import posixpath
-import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 
@@ -29,7 +28,7 @@ INDEX_COLUMNS = tuple(name for name in MANIFEST.columns if name != "entry_no")
 # Spark plans a scan from a list of paths, so a large index is read in scans of this many files.
 FILES_PER_SCAN = 50_000
 
-# The scanned file's URI without percent-encoding, spelled as ``_locate`` spells it.
+# The scanned file's URI without percent-encoding, spelled as ``Folder.path`` is.
 _LOCATION = "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/')"
 
 
@@ -46,15 +45,15 @@ def open_delivery(
     Each file is decompressed once, into a scratch table that lasts as long as the block. Unlike a
     gzip file, that table can be split among tasks, and its line numbers survive a retried task.
     """
-    index = Folder(spark, ".").resolve(str(index_path))
-    base = Folder(spark, base_dir).path if base_dir else posixpath.dirname(index)
+    index = Folder(spark, index_path).path
+    base = Folder(spark, base_dir or f"{index}/..")
     with ExitStack() as scratch:
         manifest = _read_index(spark, index, scratch)
         paths = listed_files(manifest).select("file_path").where("file_path != ''").distinct()
         in_order = (row.file_path for row in paths.orderBy("file_path").toLocalIterator())
         scans = []
         while (batch := list(itertools.islice(in_order, FILES_PER_SCAN))) or not scans:
-            scans.append(_read_files(spark, {path: _locate(base, path) for path in batch}, scratch))
+            scans.append(_read_files(spark, base, batch, scratch))
         yield Delivery(manifest, reduce(DataFrame.union, scans))
 
 
@@ -80,25 +79,28 @@ def _read_index(spark: SparkSession, index: str, scratch: ExitStack) -> DataFram
     return saved.rows.drop("cut_line")
 
 
-def _read_files(spark: SparkSession, locations: dict[str, str], scratch: ExitStack) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` of at most ``FILES_PER_SCAN`` files."""
-    names = pa.schema({"file_path": pa.string(), "location": pa.string()})
-    listed = spark.createDataFrame(pa.table([list(locations), list(locations.values())], names))
-    lines = _numbered_lines(_scan(spark, set(locations.values())), scratch)
-    return lines.join(F.broadcast(listed), "location").select("file_path", "line_no", "line_text")
-
-
-def _scan(spark: SparkSession, locations: Collection[str]) -> DataFrame:
-    """Spark lists the files' folders and filters the listing.
+def _read_files(
+    spark: SparkSession, base: Folder, paths: Sequence[str], scratch: ExitStack
+) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line_text`` of at most ``FILES_PER_SCAN`` files.
 
-    So other files there are never opened, and absent ones cost no request of their own. Names are
-    given in hexadecimal, in which none needs quoting.
+    Spark lists the files' folders and filters the listing. So other files there are never opened,
+    and absent ones cost no request of their own.
     """
-    folders = {posixpath.dirname(location) + "/" for location in locations}
-    present = [without_wildcards(path) for path in folders if Folder(spark, path).exists(".")]
-    names = ", ".join(f"string(x'{location.encode().hex()}')" for location in locations or [""])
-    text = spark.read.text(present, lineSep="\n", recursiveFileLookup=True)
-    return text.where(f"{_LOCATION} IN ({names})")
+    folder_names = set(map(posixpath.dirname, paths))
+    folders = {name: Folder(spark, base.resolve(name or ".")) for name in folder_names}
+    present = {without_wildcards(folder.path) for folder in folders.values() if folder.exists(".")}
+    locations = [
+        posixpath.join(folders[folder].path, name) for folder, name in map(posixpath.split, paths)
+    ]
+    # In hexadecimal, no name needs quoting.
+    wanted = ", ".join(f"string(x'{location.encode().hex()}')" for location in locations or [""])
+    text = spark.read.text(sorted(present), lineSep="\n", recursiveFileLookup=True)
+    lines = _numbered_lines(text.where(f"{_LOCATION} IN ({wanted})"), scratch)
+
+    columns = pa.schema({"file_path": pa.string(), "location": pa.string()})
+    listed = spark.createDataFrame(pa.table([paths, locations], columns))
+    return lines.join(F.broadcast(listed), "location").select("file_path", "line_no", "line_text")
 
 
 def _numbered_lines(text: DataFrame, scratch: ExitStack) -> DataFrame:
@@ -110,12 +112,3 @@ def _numbered_lines(text: DataFrame, scratch: ExitStack) -> DataFrame:
         "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text",
     )
     return number_blocks(scratch.enter_context(save(blocks)).rows, "location", "line_no")
-
-
-def _locate(base: str, path: str) -> str:
-    """``path`` as a full URI: it may be one already, or absolute, or relative to ``base``."""
-    uri = re.compile(r"([A-Za-z][\w+.-]*:(?://[^/]+)?)/+(.*)", re.S)
-    if given := uri.fullmatch(path):
-        return given[1] + posixpath.normpath(f"/{given[2]}")
-    file_system, folder = uri.fullmatch(base + "/").groups()
-    return file_system + posixpath.normpath(posixpath.join("/", folder, path))

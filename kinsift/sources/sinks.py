@@ -65,6 +65,7 @@ def write_delimited(
         extension="tsv" if separator == "\t" else "csv",
         nullValue="",
         emptyValue="",
+        comment="\0",
         escape='"',
         escapeQuotes=False,
         ignoreLeadingWhiteSpace=False,

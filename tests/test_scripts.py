@@ -6,7 +6,7 @@ import pytest
 
 from kinsift import cli
 from kinsift.plans import script_text
-from kinsift.plans.scripting import EXAMPLE_SCRIPT, SQLITE_COLUMNS, run_report_script
+from kinsift.plans.scripting import EXAMPLE_SCRIPT, SQLITE_COLUMNS, SQLITE_TABLES, run_report_script
 from kinsift.sources.store import Store, TableExistsError
 from tests.compare import assert_same_rows, exported, rows_of, run_sql
 from tests.made_up import record
@@ -14,15 +14,16 @@ from tests.made_up import record
 SQLITE_SCRIPT = """
 PRAGMA cache_size = 1000;
 BEGIN;
-UPDATE vars SET sup_comphet_mum = NULL WHERE sup_comphet_mum == '';
+UPDATE vars SET aa_change = NULL WHERE aa_change == '';
 UPDATE vars SET LinSight = coalesce(LinSight, 0), gene = 'a, where' WHERE gene IN ('vhl', 'DSP');
+UPDATE vars SET DANN_score = 0 WHERE DANN_score == '';
 DELETE FROM comphet WHERE num_aff > 1;
 CREATE TABLE Scored AS SELECT * FROM vars
     WHERE ReMM_score != 'NA' AND ReMM_score > 0.5 AND pid LIKE '%VHL%'; /* a ; in a comment */
 CREATE INDEX scored_id ON Scored (var_dbID);
 CREATE TEMP VIEW carried AS SELECT * FROM comphet WHERE num_aff = tot_aff;
 CREATE TABLE members AS
-    SELECT p.var_dbID, m.start, m.end, m.ref, m.gene, m.sup_comphet_mum,
+    SELECT p.var_dbID, m.start, m.end, m.ref, m.gene, m.aa_change,
         m.LinSight, m.LinSight, n_all
     FROM carried p INNER JOIN Scored AS m ON (m.var_dbID = p.v1 OR m.var_dbID = p.v2)
     JOIN family ON family.pid = p.pid
@@ -31,6 +32,16 @@ INSERT INTO members SELECT * FROM members WHERE start IS NULL;
 COMMIT;
 """
 
+SQLITE_QUERY = """
+SELECT DISTINCT fit.pid, fit.gado_perc, m.LinSight, m.LinSight
+FROM comphet p JOIN genes_hpo fit ON (fit.gene = p.gene AND fit.pid = p.pid)
+JOIN vars AS m ON (m.var_dbID = p.v1 OR m.var_dbID = p.v2)
+WHERE m.var_type IN ("SNV", "BND") AND m.LinSight != "NA" AND (
+    v1 IN (SELECT var_dbID FROM Scored WHERE gene == "VHL") OR v2 IN (SELECT var_dbID FROM Scored)
+)
+ORDER BY fit.pid, fit.gado_perc DESC, m.LinSight
+"""
+
 
 @pytest.fixture
 def run(spark, awkward_dir, out_dir, tmp_path):
@@ -54,15 +65,20 @@ def test_the_example_script_gives_what_duckdb_gives(spark, cohort_dir, out_dir):
 
 def test_a_script_for_sqlite_gives_what_sqlite_gives(spark, awkward_dir, out_dir, run):
     with closing(sqlite3.connect(":memory:")) as database:
-        for name, file in {"vars": "vars", "comphet": "comphet", "family": "families"}.items():
-            rows = pq.read_table(f"{awkward_dir}/{file}.parquet").to_pandas()
-            rows.rename(columns=SQLITE_COLUMNS).to_sql(name, database, index=False)
+        for name in ("vars", "comphet", "genes_hpo", "families"):
+            rows = pq.read_table(f"{awkward_dir}/{name}.parquet").to_pandas()
+            rows = rows.rename(columns=SQLITE_COLUMNS)
+            rows.to_sql(SQLITE_TABLES.get(name, name), database, index=False)
         database.executescript(SQLITE_SCRIPT)
         expected = database.execute("SELECT * FROM members").fetchall()
+        listing = database.execute(SQLITE_QUERY.replace('"', "'")).fetchall()
 
-    run(SQLITE_SCRIPT, sqlite=True)
+    run(f"{SQLITE_SCRIPT} CREATE TABLE listed AS {SQLITE_QUERY}; SELECT * FROM listed", sqlite=True)
 
-    found = Store(spark, out_dir).table("members")
+    store = Store(spark, out_dir)
+    [[_, *lines]] = exported(store.export_path("result"))
+    assert lines and lines == [["" if v is None else str(v) for v in row] for row in listing]
+    found = store.table("members")
     assert found.columns[1:4] == ["start_pos", "end_pos", "ref_allele"]
     assert "LinSight_1" in found.columns
     assert expected and sorted(rows_of(found), key=hash) == sorted(expected, key=hash)
