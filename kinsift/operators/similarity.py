@@ -7,13 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.operators.skew import KeySummary
+from kinsift.operators.skew import KeySummary, tiled_self_join
 from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
 
-# Sets that share a bucket meet in tiles of about this many by this many, each in its own task.
-TILE_SIDE = 1000
-
 # An aggregate with more columns than about this falls out of whole-stage code generation.
 _MINIMA_AT_ONCE = 66
 
@@ -92,18 +89,10 @@ def _buckets(members: DataFrame, n_bands: int, band_size: int) -> DataFrame:
 
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs ``one < other`` that share a bucket; a crowded one is cut into tiles."""
-    shared = KeySummary.of(buckets.groupBy("bucket").count().where("count > 1"), "count")
-    tiled = shared.attach(buckets, ["bucket"], spread_by=["set_id"]).selectExpr(
-        "bucket",
-        "set_id",
-        f"pmod(xxhash64(set_id), ceil(count / {TILE_SIDE})) AS own_tile",
-        f"explode(sequence(0, ceil(count / {TILE_SIDE}) - 1)) AS any_tile",
-    )
-    rows = tiled.toDF("bucket", "one", "tile_row", "tile_column")
-    columns = tiled.toDF("bucket", "other", "tile_column", "tile_row")
-    mates = rows.join(columns.hint("merge"), ["bucket", "tile_row", "tile_column"])
-    return mates.where("one < other").select("one", "other").distinct()
+    """The distinct pairs ``one < other`` that share a bucket."""
+    mates = tiled_self_join(buckets, ["bucket"], "set_id")
+    ids = mates.selectExpr("one.set_id AS one", "other.set_id AS other")
+    return ids.where("one != other").distinct()
 
 
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ MIN_HOT_ROWS = 100_000
 # Pieces of a hot key land on tasks by hash, so they are cut smaller than a task's fair share.
 PIECES_PER_TASK = 4
 
+# In a self-join, about this many rows of a key meet as many others in one piece.
+TILE_SIDE = 1000
+
 
 def splittable(aggregate: DataFrame) -> DataFrame:
     """``aggregate`` from a scratch table: a join then broadcasts it if small, or can be split."""
@@ -67,3 +70,29 @@ class KeySummary:
         salted = rows.join(F.broadcast(hot), on, "left").withColumn("_salt", salt)
         repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(repeated, [*on, "_salt"], how).drop("_n_salts", "_salt")
+
+
+def tiled_self_join(rows: DataFrame, on: Sequence[str], member: str) -> DataFrame:
+    """Rows with equal ``on`` columns side by side, as ``one`` and ``other`` in order of ``member``.
+
+    This is for results that consist of such pairs. Their number grows with the square of a key's
+    rows, which adaptive execution doesn't foresee, so a crowded key is cut into tiles that go to
+    different tasks. ``rows`` is read three times.
+    """
+    sizes = KeySummary.of(rows.groupBy(*on).agg(F.count("*").alias("_size")), "_size")
+    keys, sides = list(on), [rows, rows]
+    if (sizes.saved.figures["heaviest"] or 0) > TILE_SIDE:
+        n_tiles = F.ceil(F.col("_size") / TILE_SIDE)
+        own = F.pmod(F.xxhash64(member), n_tiles)
+        every = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+        sized = sizes.attach(rows, on, spread_by=[member])
+        keys += ["_row", "_column"]
+        sides = [
+            sized.withColumns({"_row": own, "_column": every}),
+            sized.withColumns({"_row": every, "_column": own}).hint("merge"),
+        ]
+    one, other = (
+        side.select(*keys, F.struct(*rows.columns).alias(name))
+        for side, name in zip(sides, ("one", "other"))
+    )
+    return one.join(other, keys).where(f"one.{member} <= other.{member}").select("one", "other")

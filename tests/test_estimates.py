@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from kinsift.operators import similarity
+from kinsift.operators import skew
 from kinsift.plans import estimates
 from kinsift.plans.common_sql import RARE
 from tests.compare import rows_of, run_sql
@@ -69,7 +69,7 @@ def test_duplicate_samples_of_a_usual_cohort(spark, cohort_dir):
 
 
 def test_duplicate_samples_on_the_limit_and_in_crowds(spark, tables, as_if_large, monkeypatch):
-    monkeypatch.setattr(similarity, "TILE_SIDE", 4)
+    monkeypatch.setattr(skew, "TILE_SIDE", 4)
     rng = random.Random(6)
     sets = {f"copy{n}": range(30) for n in range(25)} | {f"small{n}": range(9) for n in range(3)}
     sets |= {f"near{n}": rng.sample(range(34), 29) for n in range(25)}
