@@ -97,8 +97,11 @@ def pairs(delivery: ParsedDelivery) -> DataFrame:
     return _typed_rows(_winners(lines, schema.COMPHET), PAIR_FILE, schema.COMPHET, **members)
 
 
-def genotypes(delivery: ParsedDelivery) -> DataFrame:
-    """One call per allele and sample, from the per-sample columns of the variant lines."""
+def genotypes(delivery: ParsedDelivery, with_text: bool = False) -> DataFrame:
+    """One call per allele and sample, from the per-sample columns of the variant lines.
+
+    ``with_text`` adds the genotype as written, ``gt_text``, for senders who write ones like 0/1.
+    """
     lines = delivery.good(VARIANT_FILE)
     calls = lines.select(*LOAD_ORDER, "var_uniqueid", "pid", F.inline("calls"))
     return _winners(calls, schema.GENOS).selectExpr(
@@ -107,6 +110,7 @@ def genotypes(delivery: ParsedDelivery) -> DataFrame:
         "pid",
         f"{typed('gt', 'bigint')} AS gt",
         f"{typed('gq', 'bigint')} AS gq",
+        *(["gt AS gt_text"] if with_text else []),
     )
 
 
@@ -116,9 +120,14 @@ def split_calls(delivery: ParsedDelivery) -> DataFrame:
     return _typed_rows(winners, VARIANT_FILE, schema.SPLIT_CALLS)
 
 
-def split_scores(delivery: ParsedDelivery, table: Table = schema.SPLIT_SCORES) -> DataFrame:
-    """The allele's side of every variant line. It has no key: repeats all stay."""
-    return _typed_rows(delivery.good(VARIANT_FILE), VARIANT_FILE, table)
+def split_scores(
+    delivery: ParsedDelivery, table: Table = schema.SPLIT_SCORES, one_per_allele: bool = False
+) -> DataFrame:
+    """The allele's side of every variant line. Repeats all stay, unless ``one_per_allele``."""
+    lines = delivery.good(VARIANT_FILE)
+    if one_per_allele:
+        lines = first_per_key(lines, ["var_uniqueid"], LOAD_ORDER)
+    return _typed_rows(lines, VARIANT_FILE, table)
 
 
 def alleles(delivery: ParsedDelivery, table: Table = schema.ALLELES) -> DataFrame:

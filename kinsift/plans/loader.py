@@ -96,7 +96,7 @@ def add_unknown_rows(
     if table.key and update.has(table.name):
         stored = update.table(table.name).select(*table.key)
         if delivery:
-            stored = _keys_within_reach(stored, table, delivery)
+            stored = within_reach(stored, table, delivery)
         # Keys compress so well that Spark would take millions of them for a small table.
         rows = rows.join(stored.hint("merge"), list(table.key), "left_anti")
     if table.filed_by:
@@ -104,6 +104,27 @@ def add_unknown_rows(
     return update.append(table.name, rows.select(*table.columns), table.lookup)
 
 
+def within_reach(stored: DataFrame, table: Table, delivery: ParsedDelivery) -> DataFrame:
+    """The stored rows whose key names a delivered family or sample; all, if there are too many.
+
+    This way a small delivery costs a scan of a large store's keys, but no shuffle of them.
+    """
+    if delivery.n_arrived_files + delivery.n_genotype_columns > MAX_BROADCAST_IDS:
+        return stored
+    arrived = delivery.files.where("n_lines > 0")
+    if table is schema.GENOS:
+        owner, delivered = "sampleid", "explode(samples.sampleid)"
+    elif table in (schema.VARS, schema.SPLIT_CALLS, schema.COMPHET):
+        owner, delivered = f"explode({possible_pids('var_dbid')})", "pid"
+    elif table in (schema.GENES_HPO, schema.SEGREGATION):
+        owner, delivered = "pid", "pid"
+    else:
+        return stored
+    owners = F.broadcast(arrived.selectExpr(f"{delivered} AS _owner"))
+    owned = stored.selectExpr("*", f"{owner} AS _owner")
+    return owned.join(owners, "_owner", "left_semi").drop("_owner")
+
+
 def family_row_counts(store: Store) -> DataFrame:
     """How many records, pairs, scored genes and people each family of a wide store has."""
     tables = {
@@ -186,23 +207,5 @@ def _write_tables(
     return n_added
 
 
-def _keys_within_reach(stored: DataFrame, table: Table, delivery: ParsedDelivery) -> DataFrame:
-    """The stored keys that name a delivered family or sample, or all if that can't be told cheaply.
-
-    This way a small delivery costs a scan of a large store's keys, but no shuffle of them.
-    """
-    if delivery.n_entries + delivery.n_genotype_columns > MAX_BROADCAST_IDS:
-        return stored
-    if table is schema.GENOS:
-        samples = delivery.files.selectExpr("explode(samples.sampleid) AS sampleid")
-        return stored.join(F.broadcast(samples), "sampleid", "left_semi")
-    if table in (schema.VARS, schema.SPLIT_CALLS, schema.COMPHET):
-        stored = stored.selectExpr("var_dbid", f"explode({possible_pids('var_dbid')}) AS pid")
-    elif table not in (schema.GENES_HPO, schema.SEGREGATION):
-        return stored
-    pedigrees = delivery.manifest.selectExpr("pedigree AS pid")
-    return stored.join(F.broadcast(pedigrees), "pid", "left_semi")
-
-
 def _tagged(rows: DataFrame, delivery: ParsedDelivery) -> DataFrame:
     return rows.withColumn("delivery", F.lit(delivery.fingerprint))

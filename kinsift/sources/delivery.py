@@ -90,7 +90,7 @@ class Delivery(NamedTuple):
             files.saved.rows,
             _separate_calls(_find_problems(data_lines)),
             fingerprint=f"{(figures['checksum'] or 0) % 2**64:016x}",
-            n_entries=files.saved.n_rows // len(kinds),
+            n_arrived_files=files.saved.n_rows - figures["n_absent"],
             n_absent_files=figures["n_absent"],
             n_genotype_columns=figures["n_samples"],
         )
@@ -112,7 +112,7 @@ class ParsedDelivery:
     files: DataFrame
     lines: DataFrame
     fingerprint: str
-    n_entries: int
+    n_arrived_files: int
     n_absent_files: int
     n_genotype_columns: int
 

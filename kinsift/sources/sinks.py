@@ -94,7 +94,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             system.create_dir(posixpath.dirname(target))
             with system.open_output_stream(draft, "gzip" if path.endswith(".gz") else None) as out:
-                while chunk := list(itertools.islice(of_file, 10_000)):
+                while chunk := list(itertools.islice(of_file, 256)):
                     out.write("".join(f"{text}\n" for _, text in chunk).encode())
             system.move(draft, target)
         yield from ()

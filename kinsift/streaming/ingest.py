@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kinsift.functions.cells import possible_pids
 from kinsift.operators.dedupe import first_per_key
 from kinsift.plans.layouts import wide_records
+from kinsift.plans.loader import within_reach
 from kinsift.schema import FILE_LINES, VARS
 from kinsift.session import side_by_side
 from kinsift.sources.delivery import LOAD_ORDER, VARIANT_FILE, Delivery, is_comment
@@ -49,22 +50,12 @@ def merge_lines(manifest: DataFrame, update: Update, batch: DataFrame) -> None:
     lines = update.append(RECEIVED, batch).rows
     headers = first_per_key(lines, ["file_path"], ["line_no"])
     if earlier is not None:
-        headers, known = save(headers).rows, update.table(HEADERS)
-        known = known.join(headers, "file_path", "left_semi")
-        misread = save(_preceded(known, headers, ["file_path"], ["line_no"], "left_semi"))
-        context = known
-        if misread.n_rows:
-            reopened = _withdraw(update, manifest, misread.rows)
-            context = known.join(reopened, "file_path", "left_anti").unionByName(
-                earlier.join(reopened, "file_path", "left_semi")
-            )
-        lines = lines.unionByName(context)
-        headers = _preceded(headers, known, ["file_path"], ["line_no"], "left_anti")
+        lines, headers = _in_light_of(earlier, lines, save(headers).rows, manifest, update)
 
     parsed = Delivery(manifest, lines).parse(VARIANT_FILE)
     records = wide_records(parsed, RECORDS)
     if update.has(RECORDS.name):
-        stored = update.table(RECORDS.name)
+        stored = within_reach(update.table(RECORDS.name), VARS, parsed).hint("merge")
         records = _preceded(records, stored, RECORDS.key, LOAD_ORDER, "left_anti")
     side_by_side(
         update.spark,
@@ -76,6 +67,26 @@ def merge_lines(manifest: DataFrame, update: Update, batch: DataFrame) -> None:
     )
 
 
+def _in_light_of(
+    earlier: DataFrame, batch: DataFrame, firsts: DataFrame, manifest: DataFrame, update: Update
+) -> tuple[DataFrame, DataFrame]:
+    """The lines to parse for a later batch, and those of its ``firsts`` that are new headers.
+
+    A file that goes on in this batch is given its known header again. A file whose known header
+    turns out not to be its first line is given all its ``earlier`` lines.
+    """
+    file, order = ["file_path"], ["line_no"]
+    known = update.table(HEADERS).join(firsts, file, "left_semi")
+    misread = save(_preceded(known, firsts, file, order, "left_semi"))
+    context = known
+    if misread.n_rows:
+        reopened = _withdraw(update, manifest, misread.rows)
+        context = known.join(reopened, file, "left_anti").unionByName(
+            earlier.join(reopened, file, "left_semi")
+        )
+    return batch.unionByName(context), _preceded(firsts, known, file, order, "left_anti")
+
+
 def _withdraw(update: Update, manifest: DataFrame, misread: DataFrame) -> DataFrame:
     """Delete what came from the ``misread`` files, and return the paths to be read again.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinsift.plans import layout_queries, layout_queries_sql, layouts, loads, loads_sql
 from kinsift.plans.loader import LoadStopped, load_delivery
+from kinsift.schema import VARIANT_CELLS
 from kinsift.sources.delivery import Delivery
 from kinsift.sources.store import Store
 from tests.compare import assert_same_rows, files_under, local, rows_of, run_sql
@@ -113,6 +114,15 @@ def test_later_deliveries_add_unknown_keys_only(spark, tables, out_dir):
         load(spark, first, out_dir, "wide")
 
 
+def test_genotype_text_and_single_score_rows_on_request(spark, tables):
+    cells = [{"GT_kid": "0/1", "linsight": 0.1}, {"GT_kid": "1", "linsight": 0.2}]
+    lines = file_lines("1/variant_file", variant_file(cells, [*VARIANT_CELLS, "GT_kid"]))
+    parsed = Delivery.from_tables(spark, tables(manifest=[entry(1, "A")], file_lines=lines)).parse()
+    calls = layouts.genotypes(parsed, with_text=True)
+    assert rows_of(calls.select("gt", "gt_text")) == [(None, "0/1")]
+    assert rows_of(layouts.split_scores(parsed, one_per_allele=True).select("linsight")) == [(0.1,)]
+
+
 def test_exact_halves_of_a_percentile_go_up(spark, tables):
     ranks = {"a": 1, "b": 17, "c": "NA", "d": 3} | {f"filler{n}": 16 for n in range(11)}
     lines = ["title", "x\td\t9", *[f"x\t{gene}\t{rank}" for gene, rank in ranks.items()], "x\tcut"]
