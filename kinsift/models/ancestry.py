@@ -6,6 +6,8 @@ would fill it, is applied to the projections instead.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
@@ -18,6 +20,8 @@ from kinsift.models.vectors import sparse_vectors
 from kinsift.sources.scratch import Saved, save
 from kinsift.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 COMPONENTS = ("pc1", "pc2")
 
 # Up to this many markers, their covariance matrix is small enough to decompose directly.
@@ -123,6 +127,8 @@ def _project_iteratively(entries: DataFrame, samples: DataFrame, markers: DataFr
             .agg(_sums("value").alias("block"))
             .join(markers, "var_uniqueid")
         )
+    else:
+        log.warning("the principal axes were still moving after %d steps", _MAX_STEPS)
     projected = scores.rows.withColumn("block", _times(rotation[:, : len(COMPONENTS)]))
     return projected.select(
         "sampleid", *[F.col("block")[axis].alias(name) for axis, name in enumerate(COMPONENTS)]

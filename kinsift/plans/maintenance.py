@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,17 @@ def row_counts(tables: Mapping[str, DataFrame], column: str = "n_rows") -> DataF
     return reduce(DataFrame.union, counts)
 
 
-def null_markers(rows: DataFrame, columns: Sequence[str], markers: Sequence[str]) -> DataFrame:
-    """Turn ``markers`` into null in those of ``columns`` that hold text, all in one projection."""
-    text = [name for name, data_type in rows.dtypes if name in columns and data_type == "string"]
-    return rows.replace(dict.fromkeys(markers), subset=text) if text else rows
+def null_markers(update: Update, table: schema.Table, markers: Sequence[str]) -> None:
+    """Turn ``markers`` into null in those of a table's ``BLANKABLE`` columns that hold text.
+
+    All columns are repaired in one rewrite, and a table without any marker isn't rewritten at all.
+    """
+    rows = update.table(table.name)
+    text = [name for name in BLANKABLE[table.name] if (name, "string") in rows.dtypes]
+    has_marker = reduce(or_, [F.col(name).isin(*markers) for name in text], F.lit(False))
+    if text and not rows.where(has_marker).isEmpty():
+        lookup = [name for name in table.lookup if name in rows.columns]
+        update.replace(table.name, rows.replace(dict.fromkeys(markers), subset=text), lookup)
 
 
 def replace_families(delivery: Delivery, store: Store) -> DataFrame:
@@ -146,21 +154,14 @@ def null_blank_cells(
 ) -> DataFrame:
     """Repair a store that kept missing values as empty strings; return the records' main columns.
 
-    Scores held as text are repaired too. A table whose listed columns all hold numbers has nothing
-    to repair and isn't rewritten.
+    Scores held as text are repaired too; columns that hold numbers have nothing to repair.
     """
     source, store = Store(spark, data_dir), Store(spark, out_dir)
-
-    def repair(name: str) -> None:
-        rows = update.table(name)
-        if any(dict(rows.dtypes).get(column) == "string" for column in BLANKABLE[name]):
-            lookup = [key for key in schema.INPUT_TABLES[name].lookup if key in rows.columns]
-            update.replace(name, null_markers(rows, BLANKABLE[name], markers), lookup)
-
+    tables = [schema.INPUT_TABLES[name] for name in BLANKABLE]
     with store.update() as update:
         update.adopt(source, BLANKABLE, inspect=True)
         update.adopt(source, [table.name for table in schema.WIDE_TABLES])
-        side_by_side(spark, [partial(repair, name) for name in BLANKABLE])
+        side_by_side(spark, [partial(null_markers, update, table, markers) for table in tables])
     return store.table("vars").select(
         *"var_dbid pid aa_change sup_comphet_mum sup_comphet_dad".split(),
         *"max_pop_af closest_gene_dist cadd_phredscore".split(),

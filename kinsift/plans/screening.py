@@ -193,7 +193,7 @@ def publish_report(update: Update, name: str, rows: DataFrame) -> Written:
     """Replace the report's table, and its export with each family's best-fitting genes first."""
     report = update.replace(name, rows)
     order = [F.asc("pid"), F.desc_nulls_last("gado_perc")]
-    order += [F.asc(name) for name in ("var_dbid", "gene", *SITE) if name in rows.columns]
+    order += [F.asc(column) for column in ("var_dbid", "gene", *SITE) if column in rows.columns]
     update.export(name, partial(write_delimited, in_file_order(report.rows, order, report.n_rows)))
     return report
 
