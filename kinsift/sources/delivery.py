@@ -27,6 +27,9 @@ LOAD_ORDER = ("entry_no", "line_no")
 
 GENOTYPE_PREFIX, QUALITY_PREFIX = "GT_", "GQ_"
 
+# With this many lines per core, a delivery is worth sharing out but has too few row groups for it.
+_LINES_PER_CORE_TO_SPREAD = range(2_000, 25_000)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -85,6 +88,8 @@ class Delivery(NamedTuple):
         readings = files.attach(lines, ["file_path"], spread_by=["line_no"])
         data_lines = readings.where("line_no IS DISTINCT FROM header_no")
         figures = files.saved.figures
+        if VARIANT_FILE in kinds:
+            data_lines = _on_all_cores(data_lines, figures["total"] or 0)
         return ParsedDelivery(
             self.manifest,
             files.saved.rows,
@@ -248,6 +253,14 @@ def _with_column_layout(files: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(data_lines: DataFrame, n_lines: int) -> DataFrame:
+    """Spread a delivery that one or two tasks would parse otherwise; larger ones aren't moved."""
+    n_cores = data_lines.sparkSession.sparkContext.defaultParallelism
+    if n_lines // n_cores not in _LINES_PER_CORE_TO_SPREAD:
+        return data_lines
+    return data_lines.repartition(n_cores, "entry_no", F.expr("line_no div 256"))
+
+
 def _find_problems(data_lines: DataFrame) -> DataFrame:
     """Give each line that breaks its kind's rule a ``problem``."""
     n_needed = " ".join(f"WHEN '{kind.name}' THEN {len(kind.cells)}" for kind in KINDS)
