@@ -5,51 +5,53 @@ Every step is written to a scratch table, so lineage stays short and a lost exec
 
 from __future__ import annotations
 
-import itertools
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import Saved, Workspace, save
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, point_to_hubs: bool = False) -> Saved:
     """``node`` and ``component`` for each node linked to another by ``edges`` (``a``, ``b``).
 
     ``component`` is one of the component's nodes, the same in every run. In each step every node
     merges into whichever of itself and its neighbours has the smallest hash. The graph shrinks by a
     constant factor per step, be it one long chain or one large star (randomised contraction:
     Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+    If the edges mostly ``point_to_hubs``, the first step merges only into ``b`` ends, which does
+    away with a star at once.
     """
     graph = save(edges.select("a", "b").where("a != b"))
     if not graph.n_rows:
-        return graph.rows.toDF("node", "component")
-    merges = []
-    for step in itertools.count():
-        ends = graph.rows.selectExpr(
-            "explode(array(a, b)) AS node",
-            f"least({_by_hash('a', step)}, {_by_hash('b', step)}) AS choice",
-        )
-        merge = save(ends.groupBy("node").agg(F.min("choice").id.alias("component"))).rows
-        merges.append(merge)
+        return replace(graph, rows=graph.rows.toDF("node", "component"))
+    merges: list[Saved] = []
+    while graph.n_rows:
+        a, b = (_by_hash(end, len(merges)) for end in "ab")
+        choice = b if point_to_hubs and not merges else f"least({a}, {b})"
+        ends = graph.rows.selectExpr("explode(array(a, b)) AS node", f"{choice} AS choice")
+        merges.append(save(ends.groupBy("node").agg(F.min("choice").id.alias("component"))))
         merged = graph.rows
-        for end in ("a", "b"):
-            merged = merged.join(merge.toDF(end, f"{end}_merged"), end)
+        for end in "ab":
+            merged = merged.join(merges[-1].rows.toDF(end, f"{end}_merged"), end)
         remaining = merged.where("a_merged != b_merged").selectExpr(
             "least(a_merged, b_merged) AS a", "greatest(a_merged, b_merged) AS b"
         )
         with graph:
             graph = save(remaining.distinct())
-        if not graph.n_rows:
-            break
     graph.discard()
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "later"), "component", "left").selectExpr(
-            "node", "coalesce(later, component) AS component"
-        )
-    return labels
+    if len(merges) == 1:
+        return merges[0]
+
+    with Workspace() as workspace:
+        labels, *earlier = (workspace.keep(merge).rows for merge in reversed(merges))
+        for merge in earlier:
+            labels = merge.join(labels.toDF("component", "later"), "component", "left").selectExpr(
+                "node", "coalesce(later, component) AS component"
+            )
+        return save(labels)
 
 
 def shortest_paths(edges: DataFrame, group: str) -> DataFrame:

@@ -69,7 +69,7 @@ def overlap_clusters(intervals: DataFrame, on: Sequence[str], start: str, end: s
         compared = _compare(_finer_pairs(placed, compared.rows, len(steps)))
         steps.append(compared)
     links = [step.rows.where("linked").select("a", "b") for step in steps]
-    components = connected_components(reduce(DataFrame.union, links)).toDF("cell", "component")
+    components = connected_components(reduce(DataFrame.union, links)).rows.toDF("cell", "component")
     for step in steps:
         step.discard()
     return placed.join(components, "cell", "left").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -72,6 +73,17 @@ def save(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -
     return Saved(read_parquet(spark, rows.schema, folder.path), taken["n_rows"], taken, folder)
 
 
+class Workspace(ExitStack):
+    """Scratch tables that are all freed when the block ends."""
+
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -> Saved:
+        return self.keep(save(rows, partition_by, **figures))
+
+    def keep(self, saved: Saved) -> Saved:
+        """Take over a table that was saved elsewhere."""
+        return self.enter_context(saved)
+
+
 def counted(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     """``rows``, and an observation that holds ``n_rows`` and ``figures`` once they are written."""
     observation = Observation()

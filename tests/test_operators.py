@@ -70,7 +70,7 @@ def test_components_of_a_chain_a_star_and_random_edges(frame):
     rng = random.Random(1)
     edges = [(n, n + 1) for n in range(300)] + [(1000, 1001 + n) for n in range(200)]
     edges += [(rng.randrange(2000, 2300), rng.randrange(2300, 2600)) for _ in range(250)]
-    found = rows_of(connected_components(frame([*edges, *edges[:5], (9, 9)], "a b")))
+    found = rows_of(connected_components(frame([*edges, *edges[:5], (9, 9)], "a b")).rows)
     assert groups_by_label(found) == components_of(itertools.chain(*edges), edges)
     assert len(found) == len(set(itertools.chain(*edges)))
 
