@@ -85,9 +85,12 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64)
 
 
 def look_up(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``wanted`` of the values that ``ordered`` holds, and their places there."""
-    if not len(ordered):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    places = np.searchsorted(ordered, wanted)
-    found = np.flatnonzero(ordered.take(places, mode="clip") == wanted)
-    return found, places[found]
+    """The places in ``wanted`` of the hashes that ``ordered`` holds, and their places there."""
+    # A table of low bits rules out most absent hashes far faster than a binary search does.
+    low_bits = (1 << min((16 * len(ordered)).bit_length(), 26)) - 1
+    may_hold = np.zeros(low_bits + 1, bool)
+    may_hold[(ordered & low_bits).astype(np.intp)] = True
+    likely = np.flatnonzero(may_hold[(wanted & low_bits).astype(np.intp)])
+    places = np.searchsorted(ordered, wanted[likely]).clip(max=len(ordered) - 1)
+    is_held = ordered[places] == wanted[likely]
+    return likely[is_held], places[is_held]

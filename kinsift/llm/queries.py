@@ -7,20 +7,51 @@ corpus, the job reports digests of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.llm import bit_slices, byte_pairs, packing, token_counts
+from kinsift.llm import bit_slices, byte_pairs, licenses, packing, token_counts
+from kinsift.llm.cap_filters import cosine_groups
 from kinsift.llm.chunks import vocabulary_path
+from kinsift.llm.jaccard import jaccard_groups
+from kinsift.llm.quality import QualityModel
+from kinsift.llm.substrings import remove_repeats
+from kinsift.llm.surrogates import pseudonymise
 from kinsift.sources.filesystem import read_parquet
 
+log = logging.getLogger(__name__)
+
 END_OF_DOCUMENT_ID = 2
 
+# A document with at least this score counts as good.
+MIN_QUALITY = 0.3
+
+# The plain names of the commonest licences, whose places a licence report counts.
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.kinsift.llm.surrogateSecret"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, None, f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 20 words, and a digest of those it keeps."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(kept, 256).alias("kept_sha256")
+    return remove_repeats(docs, window=20).select("doc_id", "n_words", "n_removed", digest)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -30,6 +61,29 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where it has one of the ``BASE_PHRASES``.
+
+    ``score`` is the priority of the strongest detection, from 0 to 1.
+    """
+
+    def listed(hits: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(hits["label"])), ",")
+
+    base_rules = [n for n, rule in enumerate(licenses.RULES) if rule.pattern in BASE_PHRASES]
+    base = F.filter("matches", lambda match: match["rule"].isin(base_rules))
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.array_union(base, "detections")).alias("labels"),
+        (F.coalesce(F.array_max("detections.priority"), F.lit(0)) / 100).alias("score"),
+    )
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of ``docs`` in pieces that fit a sequence, each with a checksum."""
     tokenizer_file = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
@@ -59,7 +113,45 @@ def encoding_round_trip(
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group within its label, linked by a cosine of 0.98; the smallest id is kept."""
+    groups = cosine_groups(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+    return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others of highest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return bit_slices.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20, scale=64)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates, or else a public one that is only good for trials."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    log.warning("set %s, or anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
+    return "public"
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many there are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymise(docs, surrogate_key(spark))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learned from the labels of all documents but the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return QualityModel.fit(read_table(spark, data_dir, "documents"), labels, metadata=["n_chars"])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    score = quality_model(spark, data_dir).score(docs)
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +69,20 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def unordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     found = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, found), key=repr)
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode().split()
+
+
+def brute_force_groups(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[tuple]:
+    """For each row, its number of ``links`` and the smallest id that they lead to."""
+    groups, n_links = [{row} for row in range(len(ids))], Counter()
+    for a, b in links:
+        n_links.update((a, b))
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            for row in merged:
+                groups[row] = merged
+    named = ([ids[row] for row in group if ids[row] is not None] for group in groups)
+    return [(n_links[row], min(names, default=None)) for row, names in enumerate(named)]
