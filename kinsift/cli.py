@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("kinsift").setLevel(logging.INFO)
     spark = build_session(f"kinsift {options.command}")
     if options.command == "load":
-        how = (options.layout, options.genotypes, options.base)
+        how = (options.layout, options.genotypes, options.base, options.genotype_text)
         _describe(load_files(spark, options.index, options.out, *how))
     elif options.command == "show":
         _describe(Store(spark, options.store))
@@ -125,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("out", help="folder of the store, which may exist already")
     load.add_argument("--layout", choices=LAYOUTS, default="wide")
     load.add_argument("--genotypes", action="store_true", help="also store a call per sample")
+    load.add_argument("--genotype-text", action="store_true", help="and its cells as written")
     load.add_argument("--base", help="where relative paths start (default: the index's folder)")
 
     run = commands.add_parser("run", help="run a job and show the start of its result")

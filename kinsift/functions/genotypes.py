@@ -29,6 +29,13 @@ def is_carrier(min_quality: int = MIN_QUALITY) -> Column:
     return has_copy() & (F.col("gq") >= min_quality)
 
 
+def copies_as_written() -> Column:
+    """The copies that a call's ``gt`` gives, or its ``gt_text`` if that reads like 0/1 or 1|1."""
+    is_two_alleles = F.col("gt_text").rlike(r"^[01][/|][01]\z")
+    n_alternative = F.regexp_count("gt_text", F.lit("1"))
+    return F.when(F.col("gt").between(0, 2), F.col("gt")).when(is_two_alleles, n_alternative)
+
+
 def is_autosomal() -> Column:
     """The allele id names a chromosome of which everyone has two copies."""
     return ~F.col("var_uniqueid").rlike(f"^(?:{'|'.join(NON_AUTOSOMES)})_")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinsift.operators.skew import KeySummary
@@ -31,7 +31,7 @@ def number_blocks(rows: DataFrame, group: str, name: str) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
     """``row_number`` within ``group`` by ``order``, with a large group sorted by many tasks."""
     in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     blocks = in_order.withColumns(

@@ -56,3 +56,13 @@ def member_rows(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """
     members = records.withColumnRenamed("var_dbid", "member_id").drop(*pairs.columns)
     return pairs.withColumn("member_id", each_member()).join(members, "member_id")
+
+
+def described_members(pairs: DataFrame, trait: str) -> DataFrame:
+    """One row per pair and distinct member, with the fields of its struct ``trait`` as columns.
+
+    This takes the place of ``member_rows``, and saves its join, after ``describe_members``.
+    """
+    one, other = (f"{side}_{trait}" for side in SIDES)
+    members = F.when(F.col("v1") == F.col("v2"), F.array(one)).otherwise(F.array(one, other))
+    return pairs.select("*", F.inline(members)).drop(one, other)

@@ -105,8 +105,8 @@ people_lines AS (
 ),
 call_offers AS (
     SELECT entry_no, line_no, var_uniqueid, title[4:] AS sampleid, pid,
-        {integer("cells[list_position(header, title)]")} AS gt,
-        {integer("cells[list_position(header, 'GQ_' || title[4:])]")} AS gq
+        cells[list_position(header, title)] AS gt_text, {integer("gt_text")} AS gt,
+        cells[list_position(header, 'GQ_' || title[4:])] AS gq_text, {integer("gq_text")} AS gq
     FROM (SELECT *, unnest([t FOR t IN header IF t[:3] = 'GT_']) AS title FROM variant_lines)
 ),
 loaded_records AS (SELECT * FROM variant_lines {first_of("var_dbid")})"""

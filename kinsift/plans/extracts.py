@@ -9,34 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.cells import MISSING
-from kinsift.functions.genotypes import is_carrier
-from kinsift.functions.predicates import is_rare
-from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
+from kinsift.functions.genotypes import AFFECTED, MIN_QUALITY, UNAFFECTED, is_carrier
+from kinsift.functions.predicates import has_consequence, is_rare
+from kinsift.functions.vocabulary import DEFAULT_LIMITS, SEVERE, Limits
 from kinsift.operators.numbering import number_rows
 from kinsift.operators.skew import splittable
 from kinsift.plans.genetics import FAMILY_ALLELE, PERSON, affection
 from kinsift.schema import GENOS, VARS, Table
 from kinsift.session import side_by_side
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.sinks import write_text_files
 from kinsift.sources.store import Store, Update, read_tables
 
 FAMILY_FILES = "family_variant_files"
 FAMILY_FILE_COLUMNS = ("var_dbid", "var_uniqueid", "gene", "consequence")
 
-# More lines than a family has variants; anything longer goes on in a further file and task.
-LINES_PER_FAMILY_FILE = 10_000_000
-
 
 def write_clustered(
     update: Update, table: Table, rows: DataFrame, lookup: Sequence[str]
 ) -> DataFrame:
-    """Rewrite a table so that each value of the ``lookup`` columns lies in as few files as can be.
-
-    The table's key ends the sort order, which lets a value with very many rows span several files.
-    """
-    order = dict.fromkeys([*lookup, *table.key])
-    return update.replace(table.name, rows.repartitionByRange(*order), lookup).rows
+    """Rewrite a table so that each value of the ``lookup`` columns lies in the fewest files."""
+    return update.replace(table.name, table.arranged(rows, lookup), lookup).rows
 
 
 def gene_carriers(
@@ -95,9 +88,10 @@ def family_file_lines(records: DataFrame, calls: DataFrame) -> DataFrame:
     )
     fixed = f"concat_ws('\\t', {', '.join(FAMILY_FILE_COLUMNS)})"
     rest = _missing_cells("coalesce(n_samples, 0) - coalesce(n_cells, 0)")
+    exported_calls = calls.join(records, FAMILY_ALLELE, "left_semi")
     lines = (
         numbered.join(families.selectExpr("pid", "size(samples) AS n_samples"), "pid", "left")
-        .join(splittable(_genotype_cells(calls, families)), FAMILY_ALLELE, "left")
+        .join(splittable(_genotype_cells(exported_calls, families)), FAMILY_ALLELE, "left")
         .selectExpr("pid", "nth + 1", f"{fixed} || coalesce(cells, '') || {rest}")
     )
     return headers.union(lines)
@@ -105,8 +99,7 @@ def family_file_lines(records: DataFrame, calls: DataFrame) -> DataFrame:
 
 def write_family_files(lines: DataFrame, folder: str) -> None:
     """Write each family's lines in order, to ``<family_file_name>.tsv`` in ``folder``."""
-    sequel = F.expr(f"'part' || nullif((line_no - 1) div {LINES_PER_FAMILY_FILE} + 1, 1)")
-    name = F.concat_ws(".", family_file_name(F.col("pid")), sequel, F.lit("tsv"))
+    name = F.concat(family_file_name(F.col("pid")), F.lit(".tsv"))
     write_text_files(lines.withColumn("file_path", name), folder)
 
 
@@ -119,18 +112,45 @@ def clustered_carrier_lookup(
     call_lookup: Sequence[str] = ("var_uniqueid",),
 ) -> DataFrame:
     """Rewrite records and calls for selective lookups, then find a gene's carriers in them."""
-    records, calls, people = read_tables(spark, data_dir, "vars", "genos", "samples")
-    with Store(spark, out_dir).update() as update:
-        records, calls = side_by_side(
-            spark,
-            [
-                partial(write_clustered, update, VARS, records, record_lookup),
-                partial(write_clustered, update, GENOS, calls, call_lookup),
-            ],
+    source = Store(spark, data_dir)
+    records, calls = _clustered_copies(source, Store(spark, out_dir), record_lookup, call_lookup)
+    return gene_carriers(records, calls, source.table("samples"), gene)
+
+
+def gene_knockout_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+    min_quality: int = MIN_QUALITY,
+) -> DataFrame:
+    """Rewrite the store for lookups by frequency and genotype; count who has lost which gene.
+
+    Healthy people without a working copy speak against the gene as a recessive candidate.
+    """
+    source = Store(spark, data_dir)
+    records, calls = _clustered_copies(source, Store(spark, out_dir), ["max_pop_af"], ["gt", "gq"])
+    losses = records.where(is_rare(limits) & has_consequence(SEVERE)).select(*FAMILY_ALLELE, "gene")
+    status = F.coalesce("affected", F.lit(0))
+    groups = {
+        "n_affected": status == AFFECTED,
+        "n_unaffected": status == UNAFFECTED,
+        "n_unknown": ~status.isin(AFFECTED, UNAFFECTED),
+    }
+    return (
+        calls.where((F.col("gt") == 2) & (F.col("gq") >= min_quality))
+        .join(losses.distinct(), FAMILY_ALLELE)
+        .join(affection(source.table("samples")), PERSON, "left")
+        .groupBy("gene")
+        .agg(
+            F.count_distinct("var_uniqueid").alias("n_alleles"),
+            F.count_distinct("pid").alias("n_families"),
+            *(F.count_distinct(F.when(of, True), *PERSON).alias(n) for n, of in groups.items()),
         )
-    return gene_carriers(records, calls, people, gene)
+    )
 
 
+@leaving_no_scratch()
 def export_family_variant_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -143,6 +163,17 @@ def export_family_variant_files(
     return lines
 
 
+def _clustered_copies(
+    source: Store, store: Store, record_lookup: Sequence[str], call_lookup: Sequence[str]
+) -> list[DataFrame]:
+    with store.update() as update:
+        writes = [
+            partial(write_clustered, update, table, source.table(table.name), lookup)
+            for table, lookup in ((VARS, record_lookup), (GENOS, call_lookup))
+        ]
+        return side_by_side(store.spark, writes)
+
+
 def _genotype_cells(calls: DataFrame, families: DataFrame) -> DataFrame:
     """Per family and allele, the ``n_cells`` genotype cells up to the last sample with a call."""
     places = families.select("pid", F.posexplode("samples").alias("place", "sampleid"))

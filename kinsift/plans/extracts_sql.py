@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kinsift.plans.common_sql import CARRIER, RARE
+from kinsift.plans.common_sql import CARRIER, RARE, SEVERE
 
 GENE_CARRIERS = f"""
 SELECT g.*, consequences, affected
@@ -27,3 +27,13 @@ SELECT pid, 1 + row_number() OVER (PARTITION BY pid ORDER BY var_dbid),
             FILTER (WHERE sampleid IS NOT NULL))
 FROM rare LEFT JOIN people USING (pid) LEFT JOIN genos USING (pid, var_uniqueid, sampleid)
 GROUP BY pid, var_dbid, var_uniqueid, gene, consequence"""
+
+GENE_KNOCKOUTS = f"""
+SELECT gene, count(DISTINCT var_uniqueid) AS n_alleles, count(DISTINCT g.pid) AS n_families,
+    count(DISTINCT (g.pid, sampleid)) FILTER (WHERE affected = 2) AS n_affected,
+    count(DISTINCT (g.pid, sampleid)) FILTER (WHERE affected = 1) AS n_unaffected,
+    count(DISTINCT (g.pid, sampleid)) - n_affected - n_unaffected AS n_unknown
+FROM genos g JOIN vars USING (pid, var_uniqueid)
+LEFT JOIN samples s ON s.pid = g.pid AND sample_id = sampleid
+WHERE {RARE} AND {SEVERE} AND gt = 2 AND gq >= 20
+GROUP BY gene"""

@@ -100,7 +100,7 @@ def pairs(delivery: ParsedDelivery) -> DataFrame:
 def genotypes(delivery: ParsedDelivery, with_text: bool = False) -> DataFrame:
     """One call per allele and sample, from the per-sample columns of the variant lines.
 
-    ``with_text`` adds the genotype as written, ``gt_text``, for senders who write ones like 0/1.
+    ``with_text`` adds the cells as written, ``gt_text`` and ``gq_text``, for senders who write 0/1.
     """
     lines = delivery.good(VARIANT_FILE)
     calls = lines.select(*LOAD_ORDER, "var_uniqueid", "pid", F.inline("calls"))
@@ -110,7 +110,7 @@ def genotypes(delivery: ParsedDelivery, with_text: bool = False) -> DataFrame:
         "pid",
         f"{typed('gt', 'bigint')} AS gt",
         f"{typed('gq', 'bigint')} AS gq",
-        *(["gt AS gt_text"] if with_text else []),
+        *(["gt AS gt_text", "gq AS gq_text"] if with_text else []),
     )
 
 

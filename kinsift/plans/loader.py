@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,12 +12,13 @@ from pyspark.sql import functions as F
 
 from kinsift import schema
 from kinsift.functions.cells import possible_pids
+from kinsift.functions.genotypes import copies_as_written
 from kinsift.plans import layouts
 from kinsift.schema import LAYOUTS, Table
 from kinsift.session import side_by_side
 from kinsift.sources.delivery import Delivery, ParsedDelivery
 from kinsift.sources.files import open_delivery
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store, Update, Written
 
 log = logging.getLogger(__name__)
@@ -48,40 +48,46 @@ def load_files(
     layout: str = "wide",
     genotypes: bool = False,
     base_dir: str | None = None,
+    genotype_text: bool = False,
 ) -> Store:
     """Load the families of an index file into the store at ``out_dir``, creating it if need be."""
     store = Store(spark, out_dir)
-    _check_layout(store, layout, genotypes)
+    _check_layout(store, layout, genotypes or genotype_text)
     with open_delivery(spark, index_path, base_dir) as delivery:
-        load_delivery(delivery, store, layout, genotypes)
+        load_delivery(delivery, store, layout, genotypes, genotype_text=genotype_text)
     return store
 
 
+@leaving_no_scratch()
 def load_delivery(
     delivery: Delivery,
     store: Store,
     layout: str = "wide",
     genotypes: bool = False,
     max_tables: int | None = None,
+    genotype_text: bool = False,
 ) -> LoadResult:
     """Add the delivery's rows with unknown keys to every table, and publish all tables together.
 
     Stored rows never change, so loading a delivery again adds nothing. Bad lines go to the table
     ``bad_lines``; ``file_report`` counts the lines of each family's files and marks absent ones.
+    ``genotype_text`` stores the genotypes, and beside their numbers the cells as written.
 
     A load that dies publishes nothing. Started again on the same delivery, it takes over the tables
     that it had finished. ``max_tables`` stops it on purpose after so many further tables, raising
     ``LoadStopped``, which lets a long load be spread over several maintenance windows.
     """
+    genotypes = genotypes or genotype_text
     _check_layout(store, layout, genotypes)
     parsed = delivery.parse()
     if parsed.n_absent_files:
-        log.warning("%d listed files are absent or empty; see file_report", parsed.n_absent_files)
-    label = f"load-{layout}{'-genotypes' * genotypes}-{parsed.fingerprint}"
+        log.warning("%d listed files are absent; see file_report", parsed.n_absent_files)
+    options = "-genotypes" * genotypes + "-text" * genotype_text
+    label = f"load-{layout}{options}-{parsed.fingerprint}"
     n_added: dict[str, int] = {}
     if store.label != label:
-        with parsed.staged() as staged, ExitStack() as scratch, store.update(label) as update:
-            builders = _builders(staged, layout, genotypes, scratch)
+        with parsed.staged() as staged, store.update(label) as update:
+            builders = _builders(staged, layout, genotypes, genotype_text)
             n_added = _write_tables(staged, update, builders, max_tables)
             update.notes["layout"] = layout
     log.info("version %d of %s: added %s", store.version, store.folder.path, n_added)
@@ -100,7 +106,7 @@ def add_unknown_rows(
         # Keys compress so well that Spark would take millions of them for a small table.
         rows = rows.join(stored.hint("merge"), list(table.key), "left_anti")
     if table.filed_by:
-        rows = rows.hint("rebalance", *table.filed_by)
+        rows = table.arranged(rows)
     return update.append(table.name, rows.select(*table.columns), table.lookup)
 
 
@@ -112,7 +118,7 @@ def within_reach(stored: DataFrame, table: Table, delivery: ParsedDelivery) -> D
     if delivery.n_arrived_files + delivery.n_genotype_columns > MAX_BROADCAST_IDS:
         return stored
     arrived = delivery.files.where("n_lines > 0")
-    if table is schema.GENOS:
+    if table.name == schema.GENOS.name:
         owner, delivered = "sampleid", "explode(samples.sampleid)"
     elif table in (schema.VARS, schema.SPLIT_CALLS, schema.COMPHET):
         owner, delivered = f"explode({possible_pids('var_dbid')})", "pid"
@@ -140,6 +146,11 @@ def family_row_counts(store: Store) -> DataFrame:
     return counts.fillna(0)
 
 
+def calls_as_written(store: Store) -> DataFrame:
+    """The calls of a store that keeps genotype text, with their ``copies`` in either notation."""
+    return store.table("genos").withColumn("copies", copies_as_written()).drop("gt", "gq")
+
+
 def _check_layout(store: Store, layout: str, genotypes: bool) -> None:
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout}")
@@ -150,7 +161,7 @@ def _check_layout(store: Store, layout: str, genotypes: bool) -> None:
 
 
 def _builders(
-    delivery: ParsedDelivery, layout: str, genotypes: bool, scratch: ExitStack
+    delivery: ParsedDelivery, layout: str, genotypes: bool, genotype_text: bool
 ) -> Builders:
     """The tables to be written, each with the function that builds its rows."""
     builders: Builders = {
@@ -161,14 +172,17 @@ def _builders(
         schema.CONSEQUENCE: layouts.consequences,
         schema.COMPHET: layouts.pairs,
         schema.GENOS: layouts.genotypes,
+        schema.GENOS_WITH_TEXT: partial(layouts.genotypes, with_text=True),
         schema.GENES_HPO: layouts.family_gene_scores,
         schema.GENES: layouts.genes,
         schema.SAMPLES: layouts.samples,
         schema.FAMILIES: lambda parsed: layouts.families(parsed.manifest),
     }
     tables = [table for table in LAYOUTS[layout] if genotypes or table is not schema.GENOS]
+    if genotype_text:
+        tables[tables.index(schema.GENOS)] = schema.GENOS_WITH_TEXT
     if schema.PAIR_MEMBERS in tables:
-        resolved = scratch.enter_context(save(layouts.resolve_pairs(delivery))).rows
+        resolved = save(layouts.resolve_pairs(delivery)).rows
         builders[schema.SEGREGATION] = partial(layouts.segregation, resolved=resolved)
         builders[schema.PAIR_MEMBERS] = lambda _: layouts.pair_members(resolved)
         builders[schema.UNRESOLVED_PAIRS] = partial(_tagged, layouts.unresolved_pairs(resolved))

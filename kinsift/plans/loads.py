@@ -21,7 +21,7 @@ from kinsift.sources.delivery import (
     Delivery,
     ParsedDelivery,
 )
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store
 
 
@@ -72,6 +72,7 @@ def load_families(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _load_table(Store(spark, out_dir), schema.FAMILIES, rows)
 
 
+@leaving_no_scratch()
 def load_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load people and their parents; lines that are too short go to ``samples_set_aside``."""
     delivery = Delivery.from_tables(spark, data_dir).parse(PEDIGREE_FILE)
@@ -79,6 +80,7 @@ def load_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _load_table(Store(spark, out_dir), schema.SAMPLES, rows, delivery.bad_lines())
 
 
+@leaving_no_scratch()
 def load_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the cohort-wide gene scores from all families' gene files."""
     delivery = Delivery.from_tables(spark, data_dir).parse(GENE_FILE)
@@ -90,6 +92,7 @@ def gene_rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.rank_percentiles(Delivery.from_tables(spark, data_dir).parse(RANK_FILE))
 
 
+@leaving_no_scratch()
 def load_family_gene_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -99,12 +102,14 @@ def load_family_gene_scores(
     return _load_table(Store(spark, out_dir), schema.GENES_HPO, rows)
 
 
+@leaving_no_scratch()
 def load_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load compound-heterozygous pairs as the wide and split layouts keep them."""
     delivery = Delivery.from_tables(spark, data_dir).parse(PAIR_FILE)
     return _load_table(Store(spark, out_dir), schema.COMPHET, layouts.pairs(delivery))
 
 
+@leaving_no_scratch()
 def normalized_consequences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -137,6 +142,7 @@ def _load_store(
     return store
 
 
+@leaving_no_scratch()
 def _load_from_pairs(
     spark: SparkSession,
     data_dir: str,

@@ -11,8 +11,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions import genotypes as G
 from kinsift.functions import predicates as P
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, DEVELOPMENTAL_GENES, Limits
+from kinsift.operators.numbering import number_rows
 from kinsift.operators.pairs import with_both_members
 from kinsift.plans import screening
 from kinsift.plans.screening import (
@@ -35,10 +37,15 @@ from kinsift.plans.screening import (
 )
 from kinsift.schema import COMPHET, VARS
 from kinsift.session import side_by_side
-from kinsift.sources.store import Store, Update
+from kinsift.sources.scratch import Workspace
+from kinsift.sources.store import Store, Update, read_tables
 
 RARE_RECORDS, RARE_PAIRS = "rare_vars", "comphet_rare"
 
+# The names under which analysts' tools look for the exports: the panel's, and each screen's prefix.
+PANEL_FILE = "dnm_DDD_genes.tsv"
+FILE_PREFIXES = {SPLICE: "splice", EXONIC_SV: "exonicSV", REGULATORY_SV: "regSV"}
+
 
 def write_rare_tables(update: Update, cohort: Cohort, replace: bool = False) -> Cohort:
     """Write ``rare_vars`` and ``comphet_rare``; return the cohort as narrowed to them."""
@@ -248,6 +255,64 @@ def regulatory_sv_screen(
     return _run_screen(REGULATORY_SV, cohort, Store(spark, out_dir), SPAN)
 
 
+def x_linked_recessive_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Report rare chrX variants that an affected male got from his unaffected, carrying mother."""
+    tables = read_tables(spark, data_dir, "vars", "genos", "samples", "genes_hpo")
+    records, calls, people, gene_scores = tables
+    mothers = people.where(F.col("affected") == G.UNAFFECTED).select("pid", "sample_id")
+    sons = (
+        people.where((F.col("sex") == G.MALE) & (F.col("affected") == G.AFFECTED))
+        .where(F.col("mother_id") != G.UNKNOWN_PARENT)
+        .join(mothers.toDF("pid", "mother_id"), ["pid", "mother_id"], "left_semi")
+    )
+    carried = calls.where(G.is_carrier()).withColumnRenamed("sampleid", "sample_id")
+    maternal = carried.where("gt = 1").selectExpr(
+        "pid", "var_uniqueid", "sample_id AS mother_id", "gq AS mother_gq"
+    )
+    inherited = carried.join(sons, ["pid", "sample_id"]).join(
+        maternal, ["pid", "var_uniqueid", "mother_id"]
+    )
+    rows = (
+        records.where(P.is_rare(limits) & F.expr("chr = 'chrX' AND hom_unaff = 0"))
+        .join(inherited, ["pid", "var_uniqueid"])
+        .join(gene_scores, ["pid", "gene"])
+        .select(
+            *"var_dbid sample_id pid mother_id gene gado_perc var_uniqueid var_type".split(),
+            *EFFECT,
+            *"max_pop_af cohort_af cadd_phredscore gt gq mother_gq".split(),
+        )
+    )
+    with Store(spark, out_dir).update() as update:
+        return screening.publish_report(update, "x_linked_recessive_report", rows).rows
+
+
+def publish_report_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Export all eleven reports into one folder under their customary names; list their rows."""
+    cohort = Cohort.read(spark, data_dir, limits)
+    builders = {PANEL_FILE: panel_de_novo_records} | {
+        f"{prefix}_{kind.label}_vars.tsv": partial(kind.build, screen)
+        for screen, prefix in FILE_PREFIXES.items()
+        for kind in screening.report_kinds(screen)
+    }
+    with Store(spark, out_dir).update() as update, Workspace() as workspace:
+
+        def export(name: str) -> DataFrame:
+            report = workspace.save(builders[name](cohort)).rows
+            screening.export_report(update, name, report)
+            return report.withColumn("export_name", F.lit(name))
+
+        exported = side_by_side(spark, [partial(export, name) for name in builders])
+        shown = ("pid", "gado_perc", "var_dbid", "gene", *SITE, "consequence")
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), exported)
+        rows = rows.select("export_name", *shown)
+        listing = number_rows(rows, "export_name", screening.report_order(rows), "row_no")
+    return listing.select("export_name", "row_no", *shown).withColumnRenamed("var_dbid", "pair_id")
+
+
 def _publish(kind: ReportKind, screen: Screen, cohort: Cohort, store: Store) -> DataFrame:
     with store.update() as update:
         return kind.publish(update, screen, cohort).rows

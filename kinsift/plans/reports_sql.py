@@ -139,3 +139,42 @@ REGULATORY_SV_CANDIDATES = _screen(
     dnm=REGULATORY_SV_DE_NOVO,
     comphet=REGULATORY_SV_CODING_MEMBERS,
 )
+
+X_LINKED_RECESSIVE = f"""
+SELECT var_dbid, son.sample_id, v.pid, son.mother_id, gene, gado_perc, v.var_uniqueid, var_type,
+    consequence, aa_change, max_pop_af, cohort_af, cadd_phredscore, his.gt, his.gq,
+    hers.gq AS mother_gq
+FROM vars v JOIN genes_hpo USING (pid, gene)
+JOIN samples son ON son.pid = v.pid AND son.sex = 1 AND son.affected = 2 AND son.mother_id != '0'
+JOIN samples mum ON mum.pid = v.pid AND mum.sample_id = son.mother_id AND mum.affected = 1
+JOIN genos his ON (his.pid, his.var_uniqueid, his.sampleid) = (v.pid, v.var_uniqueid, son.sample_id)
+JOIN genos hers
+    ON (hers.pid, hers.var_uniqueid, hers.sampleid) = (v.pid, v.var_uniqueid, mum.sample_id)
+WHERE chr = 'chrX' AND {RARE} AND hom_unaff = 0
+    AND his.gt IN (1, 2) AND hers.gt = 1 AND his.gq >= 20 AND hers.gq >= 20"""
+
+_REPORTS_BY_FILE = {
+    "dnm_DDD_genes": PANEL_DE_NOVO_RECORDS,
+    "splice_recessive_vars": SPLICE_RECESSIVE,
+    "splice_dnm_vars": SPLICE_DE_NOVO,
+    "splice_comphet_vars": SPLICE_CODING_MEMBERS,
+    "exonicSV_recessive_vars": EXONIC_SV_RECESSIVE,
+    "exonicSV_dnm_vars": EXONIC_SV_DE_NOVO,
+    "exonicSV_comphet_vars": EXONIC_SV_CODING_MEMBERS,
+    "exonicSV_both_comphet_vars": DOUBLE_EXONIC_SV_MEMBERS,
+    "regSV_recessive_vars": REGULATORY_SV_RECESSIVE,
+    "regSV_dnm_vars": REGULATORY_SV_DE_NOVO,
+    "regSV_comphet_vars": REGULATORY_SV_CODING_MEMBERS,
+}
+_ALL_REPORTS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}.tsv' AS export_name, * FROM ({sql})" for name, sql in _REPORTS_BY_FILE.items()
+)
+_VARIANT = "gene, chr, start_pos, ref_allele, alt_allele, consequence"
+
+EXPORTED_ROWS = f"""
+SELECT export_name,
+    row_number() OVER (
+        PARTITION BY export_name ORDER BY pid, gado_perc DESC NULLS LAST, var_dbid, {_VARIANT}
+    ) AS row_no,
+    pid, gado_perc, var_dbid AS pair_id, {_VARIANT}
+FROM ({_ALL_REPORTS})"""

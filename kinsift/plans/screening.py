@@ -19,11 +19,18 @@ from pyspark.sql import functions as F
 from kinsift.functions import predicates as P
 from kinsift.functions import vocabulary as terms
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
-from kinsift.operators.pairs import both, either, flag_members, member_rows
+from kinsift.operators.pairs import (
+    both,
+    describe_members,
+    described_members,
+    either,
+    flag_members,
+    member_rows,
+)
 from kinsift.schema import COMPHET
 from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
-from kinsift.sources.sinks import in_file_order, write_delimited
+from kinsift.sources.sinks import write_delimited
 from kinsift.sources.store import Store, Update, Written
 
 # Runs of columns that reports are put together from.
@@ -167,12 +174,15 @@ def hit_pairs(screen: Screen, flagged: DataFrame) -> DataFrame:
 
 def coding_pair_report(screen: Screen, cohort: Cohort, pairs: DataFrame | None = None) -> DataFrame:
     """Both members of each pair of a hit and a coding variant, from ``hit_pairs`` if at hand."""
-    cohort = cohort.only(
-        screen.is_pair_hit(cohort.limits) | P.has_consequence(screen.coding_partners)
-    )
+    hit, coding = screen.is_pair_hit(cohort.limits), P.has_consequence(screen.coding_partners)
+    cohort = cohort.only(hit | coding)
     if pairs is None:
-        pairs = hit_pairs(screen, flag_pairs([screen], cohort))
-    in_families = pairs.where("with_coding").join(cohort.families, "pid")
+        pairs = _with_members(cohort, screen.member_columns, hit=hit, coding=coding)
+        mixed = pairs.where("(v1_hit AND v2_coding) OR (v2_hit AND v1_coding)")
+        members = described_members(mixed, "record")
+    else:
+        members = member_rows(pairs.where("with_coding"), cohort.rare_records())
+    in_families = members.join(cohort.families, "pid")
     return _member_report(cohort, in_families, screen.member_columns, "n_all")
 
 
@@ -184,17 +194,29 @@ def double_hit_pairs(screen: Screen, cohort: Cohort) -> DataFrame:
 
 def double_hit_report(screen: Screen, cohort: Cohort, pairs: DataFrame | None = None) -> DataFrame:
     """The distinct members of each pair of two hits, from ``hit_pairs`` if at hand."""
-    pairs = double_hit_pairs(screen, cohort) if pairs is None else pairs.where("both_hits")
     hits = cohort.only(screen.is_pair_hit(cohort.limits))
-    return _member_report(hits, pairs, screen.double_hit_columns)
+    if pairs is None:
+        members = described_members(_with_members(hits, screen.double_hit_columns), "record")
+    else:
+        members = member_rows(pairs.where("both_hits"), hits.rare_records())
+    return _member_report(cohort, members, screen.double_hit_columns)
+
+
+def report_order(rows: DataFrame) -> list[Column]:
+    """By family, with its best-fitting genes first and the members of a pair together."""
+    rest = [name for name in ("var_dbid", "gene", *SITE, "consequence") if name in rows.columns]
+    return [F.asc("pid"), F.desc_nulls_last("gado_perc"), *map(F.asc, rest)]
+
+
+def export_report(update: Update, name: str, rows: DataFrame) -> None:
+    """Replace the export ``name`` by a folder of parts in ``report_order``, as many as it needs."""
+    update.export(name, partial(write_delimited, rows.orderBy(report_order(rows))))
 
 
 def publish_report(update: Update, name: str, rows: DataFrame) -> Written:
     """Replace the report's table, and its export with each family's best-fitting genes first."""
     report = update.replace(name, rows)
-    order = [F.asc("pid"), F.desc_nulls_last("gado_perc")]
-    order += [F.asc(column) for column in ("var_dbid", "gene", *SITE) if column in rows.columns]
-    update.export(name, partial(write_delimited, in_file_order(report.rows, order, report.n_rows)))
+    export_report(update, name, report.rows)
     return report
 
 
@@ -262,11 +284,16 @@ def run_screens(update: Update, screens: Sequence[Screen], cohort: Cohort) -> No
     side_by_side(update.spark, [publish_all_pair_outputs, *record_reports])
 
 
+def _with_members(cohort: Cohort, columns: Sequence[str], **tests: Column) -> DataFrame:
+    """The rare pairs that all affected carry, with each member's ``columns`` as a ``record``."""
+    carried = cohort.pairs.where(P.all_affected_carry_pair())
+    return describe_members(carried, cohort.rare_records(), record=F.struct(*columns), **tests)
+
+
 def _member_report(
-    cohort: Cohort, pairs: DataFrame, member_columns: Sequence[str], *family_columns: str
+    cohort: Cohort, members: DataFrame, member_columns: Sequence[str], *family_columns: str
 ) -> DataFrame:
-    ranked = pairs.join(cohort.gene_scores, ["pid", "gene"])
-    return member_rows(ranked, cohort.rare_records()).select(
+    return members.join(cohort.gene_scores, ["pid", "gene"]).select(
         *RANKED_GENE, "var_dbid", *member_columns, "num_aff", "tot_aff", *family_columns
     )
 

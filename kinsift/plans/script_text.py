@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections.abc import Iterator
 
@@ -13,24 +12,11 @@ _PIECE = re.compile(
     re.S,
 )
 
-_OTHER_TABLES_COLUMN = r"(?!(?P=alias)\.)\w+\.\w+"
-_EITHER_JOIN = re.compile(
-    rf"""(?P<outer>\b(?:LEFT|RIGHT|FULL|OUTER|SEMI|ANTI)\s+)?(?:\bINNER\s+)?
-    \bJOIN\s+(?P<table>(?:\w+\s+(?:AS\s+)?)?(?P<alias>\w+))\s+ON\s*(?P<bracket>\(\s*)?
-    (?P<key>(?P=alias)\.\w+)\s*==?\s*(?P<one>{_OTHER_TABLES_COLUMN})
-    \s+OR\s+(?P=key)\s*==?\s*(?P<other>{_OTHER_TABLES_COLUMN})\b
-    (?(bracket)\s*\)(?!\s*OR\b)|(?=\s*(?:$|\)|(?:WHERE|GROUP|ORDER|INNER|LEFT|JOIN)\b)))""",
-    re.I | re.X,
-)
-
 _MISSING_TEST = (
     r"(?P<column>\b[A-Za-z_][\w.]*)\s*"
     r"""(?P<test>(?:!=|<>|==?)\s*(?P<quote>['"])(?:NA)?(?P=quote))(?!(?P=quote))"""
 )
 
-# Columns that ``unfold_either_joins`` adds start with this.
-MEMBER_PREFIX = "_either_"
-
 
 def statements(script: str) -> Iterator[str]:
     """The SQL statements and the one-line dot commands of a script, without comments."""
@@ -50,27 +36,6 @@ def split_outside_brackets(sql: str, separator: str) -> list[str]:
     return [piece.strip() for piece in (*pieces, sql[start:])]
 
 
-def unfold_either_joins(sql: str) -> str:
-    """Turn ``JOIN t ON t.id = p.a OR t.id = p.b`` into an equi-join on each of the two values.
-
-    As written, Spark would compare every row of one side with every row of the other.
-    """
-    numbers = itertools.count()
-    quoted = [found.span() for found in re.finditer(_QUOTED, sql)]
-
-    def unfold(join: re.Match) -> str:
-        if join["outer"] or any(start < join.start() < end for start, end in quoted):
-            return join.group()
-        member = f"{MEMBER_PREFIX}{next(numbers)}"
-        values = f"array_distinct(array({join['one']}, {join['other']}))"
-        return (
-            f"JOIN LATERAL explode({values}) AS {member}s({member}) "
-            f"JOIN {join['table']} ON {join['key']} = {member}"
-        )
-
-    return _EITHER_JOIN.sub(unfold, sql)
-
-
 def from_sqlite(sql: str) -> str:
     """Keep SQLite's meaning: LIKE ignores case, and a number may be compared with NA or a blank."""
     sql = _outside_quotes(r"\bLIKE\b", "ILIKE", sql)

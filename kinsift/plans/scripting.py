@@ -3,22 +3,30 @@
 Spark SQL parses and runs every query. This module only routes a statement by its first words, so
 that ``CREATE TABLE ... AS``, ``INSERT``, ``UPDATE``, ``DELETE`` and ``DROP`` act on the store, and
 the shell commands ``.output``, ``.mode`` and ``.headers`` shape its exports.
+
+A join without an equality between its sides, such as ``ON id = v1 OR id = v2``, compares all rows
+with all rows, and is refused. The view ``pair_members`` has a pair's ``var_dbid`` once with each
+``member_id``, and joins any table of pairs to their records by equalities alone.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from contextlib import suppress
 from functools import partial
 from importlib import resources
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.operators.pairs import each_member
 from kinsift.plans import script_text
 from kinsift.sources.filesystem import Folder
-from kinsift.sources.sinks import in_file_order, write_delimited
+from kinsift.sources.scratch import new_folder
+from kinsift.sources.sinks import write_delimited
 from kinsift.sources.store import Store, TableExistsError, Update, Written
 
 EXAMPLE_SCRIPT = resources.files("kinsift.plans") / "scripts" / "loss_of_function_workup.sql"
@@ -27,6 +35,8 @@ EXAMPLE_SCRIPT = resources.files("kinsift.plans") / "scripts" / "loss_of_functio
 SQLITE_COLUMNS = {"start_pos": "start", "end_pos": "end", "ref_allele": "ref", "alt_allele": "alt"}
 SQLITE_TABLES = {"families": "family"}
 
+PAIR_MEMBERS = "pair_members"
+
 _SEPARATORS = {"tabs": "\t", "csv": ",", "list": "|"}
 
 # Tuning, indexes and transactions mean nothing here: a script is published whole or not at all.
@@ -36,28 +46,34 @@ _NO_EFFECT = (
 )
 
 
+class AllPairsJoinError(ValueError):
+    """A query would compare every row of one table with every row of another."""
+
+
 def run_report_script(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     script_path: str | None = None,
     sqlite: bool = False,
+    allow_all_pairs: bool = False,
 ) -> DataFrame:
     """Run a SQL script, by default a bundled example; list the tables and exports that it made.
 
     The script sees the tables of both ``data_dir`` and ``out_dir``, so it can build on an earlier
-    one, and changes only ``out_dir``. ``sqlite`` is for scripts that were written for SQLite.
+    one, and changes only ``out_dir``. ``sqlite`` is for scripts that were written for SQLite; even
+    then ``5 / 2`` is 2.5, and ``5 div 2`` is 2. ``allow_all_pairs`` lets any join run as written.
     """
     script = EXAMPLE_SCRIPT.read_text()
     if script_path:
         script = Folder(spark, script_path).read_text(".")
     session = _private_session(spark)
     source = Store(session, data_dir)
-    with Store(session, out_dir).update() as update:
+    with Store(session, out_dir or new_folder(spark).path).update() as update:
         named = [name for name in source.table_names() if _names(script, name)]
         borrowed = [name for name in named if not update.has(name)]
         update.adopt(source, borrowed)
-        made = _ScriptRun(update, sqlite).run(script)
+        made = _ScriptRun(update, sqlite, allow_all_pairs).run(script)
         # A table that was only read isn't kept, or later scripts would see it as it is today.
         for name in borrowed:
             if update.has(name) and (name, "table") not in made:
@@ -70,8 +86,9 @@ def run_report_script(
 class _ScriptRun:
     """The state of one script: where output goes, and which tables it has made or changed."""
 
-    def __init__(self, update: Update, sqlite: bool):
-        self.update, self.spark, self.sqlite = update, update.spark, sqlite
+    def __init__(self, update: Update, sqlite: bool, allow_all_pairs: bool):
+        self.update, self.spark = update, update.spark
+        self.sqlite, self.allow_all_pairs = sqlite, allow_all_pairs
         self.output: str | None = None
         self.separator, self.header = "\t", True
         self.made: dict[tuple[str, str], int] = {}
@@ -89,7 +106,7 @@ class _ScriptRun:
             r"\.output(?:\s+(\S+))?": self._set_output,
             r"DROP\s+TABLE\s+(IF\s+EXISTS\s+)?(\w+)": self._drop,
             r"CREATE\s+TABLE\s+(IF\s+NOT\s+EXISTS\s+)?(\w+)\s+AS\b(.*)": self._create,
-            r"CREATE\s+(?:TEMP\w*\s+TABLE|(?:TEMP\w*\s+)?VIEW)\s+(\w+)\s+AS\b(.*)": self._view,
+            r"CREATE\s+TEMP\w*\s+(?:TABLE|VIEW)\s+(\w+)\s+AS\b(.*)": self._view,
             r"INSERT\s+INTO\s+(\w+)\s+((?:SELECT|WITH|VALUES)\b.*)": self._insert,
             r"UPDATE\s+(\w+)\s+SET\b(.*)": self._change,
             r"DELETE\s+FROM\s+(\w+)(?:\s+WHERE\b(.*))?": self._delete,
@@ -112,7 +129,8 @@ class _ScriptRun:
         self.header = switch.lower() == "on"
 
     def _set_output(self, file_name: str | None) -> None:
-        self.output = None if file_name in (None, "stdout") else re.sub(r"[^\w.-]", "_", file_name)
+        is_console = file_name in (None, "stdout")
+        self.output = None if is_console else re.sub(r"^\W|[^\w.-]", "_", file_name)
 
     def _drop(self, if_exists: str | None, name: str) -> None:
         if self.update.has(name := name.lower()):
@@ -164,8 +182,7 @@ class _ScriptRun:
         if table := whole and self.created.get(whole[1].lower()):
             file_name = F.col("_metadata.file_name")
             place = F.struct(F.length(file_name), file_name, "_metadata.row_index")
-            placed = table.rows.withColumn("_at", place)
-            ordered = in_file_order(placed, [F.col("_at")], table.n_rows)
+            ordered = table.rows.withColumn("_at", place).orderBy("_at")
             rows = ordered.drop("_at").toDF(*rows.columns)
         name = self.output or "result"
         if (name, "export") in self.made:
@@ -176,20 +193,29 @@ class _ScriptRun:
     def _query(self, sql: str) -> DataFrame:
         """A query's result; a column that is selected again gets a numbered name."""
         self._save_changes()
-        rows = self.spark.sql(script_text.unfold_either_joins(self._adapt(sql)))
+        rows = self._checked(self.spark.sql(self._adapt(sql)), sql)
         seen, names = Counter(), []
         for name in rows.columns:
             names.append(f"{name}_{seen[name.lower()]}" if seen[name.lower()] else name)
             seen[name.lower()] += 1
-        added = [name for name in names if name.startswith(script_text.MEMBER_PREFIX)]
-        return rows.toDF(*names).drop(*added)
+        return rows.toDF(*names)
+
+    def _checked(self, rows: DataFrame, what: str) -> DataFrame:
+        """``rows``, unless Spark's plan for them compares all pairs of rows."""
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        if re.search("CartesianProduct|BroadcastNestedLoopJoin", plan) and not self.allow_all_pairs:
+            raise AllPairsJoinError(
+                f"a join has no equality between its sides; go through the view {PAIR_MEMBERS}, "
+                f"or set allow_all_pairs if one side is tiny: {what.strip()}"
+            )
+        return rows
 
     def _adapt(self, sql: str) -> str:
         return script_text.from_sqlite(sql) if self.sqlite else sql
 
     def _defer(self, name: str, rows: DataFrame) -> None:
         """Changes in a row pile up unwritten, so that together they rewrite their table once."""
-        rows.createOrReplaceTempView(name)
+        self._checked(rows, f"a change of {name}").createOrReplaceTempView(name)
         self.unsaved.add(name.lower())
         self.created.pop(name.lower(), None)
 
@@ -212,11 +238,15 @@ class _ScriptRun:
             rows = rows.withColumnsRenamed(SQLITE_COLUMNS)
             rows.createOrReplaceTempView(SQLITE_TABLES.get(name, name))
         rows.createOrReplaceTempView(name)
+        if name == "comphet" and "v1" in rows.columns and not self.update.has(PAIR_MEMBERS):
+            members = rows.select("var_dbid", each_member().alias("member_id"))
+            members.createOrReplaceTempView(PAIR_MEMBERS)
 
 
 def _names(script: str, table: str) -> bool:
     """Whether the script may name the table; others aren't opened."""
-    return not {table, SQLITE_TABLES.get(table)}.isdisjoint(re.findall(r"\w+", script.lower()))
+    other_name = PAIR_MEMBERS if table == "comphet" else SQLITE_TABLES.get(table)
+    return not {table, other_name}.isdisjoint(re.findall(r"\w+", script.lower()))
 
 
 def _private_session(spark: SparkSession) -> SparkSession:
@@ -224,5 +254,7 @@ def _private_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     for setting, value in spark.conf.getAll.items():
         if session.conf.get(setting, None) != value:
-            session.conf.set(setting, value)
+            # Settings of the whole application can't be set per session, and need not be.
+            with suppress(AnalysisException):
+                session.conf.set(setting, value)
     return session

@@ -25,7 +25,8 @@ DROP TABLE IF EXISTS lof_pairs;
 CREATE TABLE lof_pairs AS
 SELECT pair.pid, pair.gene, pair.var_dbid, count(*) AS n_lost_members
 FROM comphet pair
-JOIN lof_records lof ON lof.var_dbid = pair.v1 OR lof.var_dbid = pair.v2
+JOIN pair_members member ON member.var_dbid = pair.var_dbid
+JOIN lof_records lof ON lof.var_dbid = member.member_id
 WHERE pair.num_aff = pair.tot_aff
 GROUP BY pair.pid, pair.gene, pair.var_dbid;
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 _TYPES = {
@@ -19,8 +21,8 @@ _TYPES = {
 class Table:
     """A table's columns with their SQL types, and its unique key.
 
-    Its files are sorted by the ``lookup`` columns. ``filed_by`` is for one of these that is
-    unrelated to the first: each of its values is kept to few files, so a search skips all others.
+    Its rows are dealt to files by ranges of the ``filed_by`` columns, so a search for one value
+    skips all other files. Each file is sorted by the ``lookup`` columns.
     """
 
     name: str
@@ -33,6 +35,13 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, _TYPES[t]) for name, t in self.columns.items()])
 
+    def arranged(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """``rows`` dealt to files by ranges of ``by``, or else of the table's own columns.
+
+        The key ends the order, which lets a value with very many rows span several files.
+        """
+        return rows.repartitionByRange(*dict.fromkeys([*(by or self.filed_by), *self.key]))
+
     def only(self, *names: str) -> Table:
         return replace(self, columns={name: self.columns[name] for name in names})
 
@@ -148,6 +157,7 @@ VARS = Table(
     _RECORD_IDS | VARIANT_CELLS,
     key=("var_dbid",),
     lookup=("consequence", "pid", "var_dbid", "var_uniqueid"),
+    filed_by=("pid",),
 )
 COMPHET = Table(
     "comphet",
@@ -157,6 +167,7 @@ COMPHET = Table(
     """),
     key=("var_dbid",),
     lookup=("pid", "v1", "v2"),
+    filed_by=("pid",),
 )
 GENOS = Table(
     "genos",
@@ -165,6 +176,7 @@ GENOS = Table(
     lookup=("var_uniqueid", "sampleid"),
     filed_by=("sampleid",),
 )
+GENOS_WITH_TEXT = GENOS.plus(gt_text="string", gq_text="string")
 
 # Split layout: family calls apart from allele scores.
 SPLIT_CALLS = Table(

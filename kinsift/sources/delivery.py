@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kinsift.functions.cells import cut_runs, first_cells, has_cells, split_cells, typed
 from kinsift.operators.skew import KeySummary
 from kinsift.schema import ALLELE_ID_CELLS, GENES, SAMPLES, VARIANT_CELLS
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import Saved, save
 from kinsift.sources.store import read_tables
 
 # Where two lines offer the same key, the first in this order wins.
@@ -27,8 +27,7 @@ LOAD_ORDER = ("entry_no", "line_no")
 
 GENOTYPE_PREFIX, QUALITY_PREFIX = "GT_", "GQ_"
 
-# With this many lines per core, a delivery is worth sharing out but has too few row groups for it.
-_LINES_PER_CORE_TO_SPREAD = range(2_000, 25_000)
+COMMENT_PREFIX = "#"
 
 
 @dataclass(frozen=True)
@@ -65,10 +64,15 @@ KINDS = (GENE_FILE, VARIANT_FILE, PAIR_FILE, PEDIGREE_FILE, RANK_FILE)
 
 
 class Delivery(NamedTuple):
-    """``manifest`` has one row per index entry, and ``lines`` one per line of each file."""
+    """``manifest`` has one row per index entry, and ``lines`` one per line of each file.
+
+    A source that knows them gives as ``openings`` the ``file_path`` of each file that exists, empty
+    ones too, and its ``first`` line that is no comment.
+    """
 
     manifest: DataFrame
     lines: DataFrame
+    openings: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Delivery:
@@ -77,19 +81,18 @@ class Delivery(NamedTuple):
     def parse(self, *kinds: Kind) -> ParsedDelivery:
         """Find the header of each file of ``kinds`` (by default all), and classify its lines."""
         kinds = kinds or KINDS
-        files = KeySummary.of(
-            _describe_files(self, kinds),
-            weight="n_lines",
-            checksum=F.expr("bit_xor(xxhash64(entry_no, n_all, pid, tot_aff, kind, checksum))"),
-            n_absent=F.expr("count_if(n_lines = 0)"),
-            n_samples=F.expr("coalesce(sum(array_size(samples)), 0)"),
-        )
+        with save(summarize_files(self, kinds), last_first=F.max("first_no")) as contents:
+            files = KeySummary.of(
+                _describe_files(self, kinds, contents),
+                weight="n_lines",
+                checksum=F.expr("bit_xor(xxhash64(entry_no, n_all, pid, tot_aff, kind, checksum))"),
+                n_absent=F.count_if("is_absent"),
+                n_samples=F.expr("coalesce(sum(array_size(samples)), 0)"),
+            )
         lines = self.lines.select("file_path", "line_no", "line_text").where(~is_comment())
         readings = files.attach(lines, ["file_path"], spread_by=["line_no"])
         data_lines = readings.where("line_no IS DISTINCT FROM header_no")
         figures = files.saved.figures
-        if VARIANT_FILE in kinds:
-            data_lines = _on_all_cores(data_lines, figures["total"] or 0)
         return ParsedDelivery(
             self.manifest,
             files.saved.rows,
@@ -147,7 +150,7 @@ class ParsedDelivery:
                 *"entry_no kind pid file_path n_lines n_comments n_headers".split(),
                 "n_lines - n_comments - n_headers - n_bad AS n_good",
                 "n_bad",
-                "n_lines = 0 AS is_absent",
+                "is_absent",
                 "bigint(array_size(samples)) AS n_genotype_columns",
             )
         )
@@ -160,12 +163,7 @@ class ParsedDelivery:
 
 
 def is_comment() -> Column:
-    return F.col("line_text").startswith("#")
-
-
-def first_line() -> Column:
-    """Aggregates a file's lines to the ``line_no`` and ``line_text`` of its first non-comment."""
-    return F.min(F.when(~is_comment(), F.struct("line_no", "line_text")))
+    return F.col("line_text").startswith(COMMENT_PREFIX)
 
 
 def with_cells(lines: DataFrame) -> DataFrame:
@@ -194,24 +192,50 @@ def listed_files(manifest: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFram
     )
 
 
-def _describe_files(delivery: Delivery, kinds: Sequence[Kind]) -> DataFrame:
-    """``listed_files`` with what one pass over the lines tells about each file."""
-
-    def could_rank(line: str) -> str:
-        return has_cells(line, len(RANK_FILE.cells))
+def summarize_files(delivery: Delivery, kinds: Sequence[Kind]) -> DataFrame:
+    """What one pass over its lines tells about each file of ``kinds``.
 
-    contents = delivery.lines.groupBy("file_path").agg(
+    All figures are numbers, so that tasks sum them up in a hash table and sort nothing.
+    """
+    lines = delivery.lines
+    if set(kinds) != set(KINDS):
+        lines = lines.join(listed_files(delivery.manifest, kinds), "file_path", "left_semi")
+    return lines.groupBy("file_path").agg(
         F.count("*").alias("n_lines"),
         F.count_if(is_comment()).alias("n_comments"),
-        F.count_if(~is_comment() & F.expr(could_rank("line_text"))).alias("n_could_rank"),
+        F.count_if(~is_comment() & F.expr(_could_rank("line_text"))).alias("n_could_rank"),
         F.expr("bit_xor(xxhash64(line_no, line_text))").alias("checksum"),
-        first_line().alias("first"),
+        F.min(F.when(~is_comment(), F.col("line_no"))).alias("first_no"),
     )
-    files = listed_files(delivery.manifest, kinds).join(contents, "file_path", "left")
-    n_ranked = f"n_could_rank - int({could_rank('first.line_text')})"
+
+
+def _could_rank(line: str) -> str:
+    return has_cells(line, len(RANK_FILE.cells))
+
+
+def _openings(lines: DataFrame, contents: Saved) -> DataFrame:
+    """Each file's first line that is no comment; only the few lines that early are joined."""
+    early = lines.where(F.col("line_no") <= F.lit(contents.figures["last_first"]))
+    wanted = contents.rows.selectExpr("file_path", "first_no AS line_no")
+    firsts = early.join(wanted, ["file_path", "line_no"], "left_semi").where(~is_comment())
+    return firsts.groupBy("file_path").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
+
+
+def _describe_files(delivery: Delivery, kinds: Sequence[Kind], contents: Saved) -> DataFrame:
+    """``listed_files`` with their ``contents`` and headers."""
+    openings = delivery.openings
+    if openings is None:
+        openings = _openings(delivery.lines, contents)
+    files = (
+        listed_files(delivery.manifest, kinds)
+        .join(contents.rows, "file_path", "left")
+        .join(openings.withColumn("is_there", F.lit(True)), "file_path", "left")
+    )
+    n_ranked = f"n_could_rank - int({_could_rank('first.line_text')})"
     return _with_column_layout(
         files.fillna(0, ["n_lines", "n_comments"]).selectExpr(
-            "* EXCEPT (first, n_could_rank)",
+            "* EXCEPT (first, first_no, n_could_rank, is_there)",
+            "n_lines = 0 AND is_there IS NULL AS is_absent",
             f"if({RANK_FILE.selector}, {n_ranked}, NULL) AS n_ranked",
             f"if({PEDIGREE_FILE.selector}, NULL, first.line_no) AS header_no",
             f"if({VARIANT_FILE.selector}, {split_cells('first.line_text')}, NULL) AS header",
@@ -253,14 +277,6 @@ def _with_column_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _on_all_cores(data_lines: DataFrame, n_lines: int) -> DataFrame:
-    """Spread a delivery that one or two tasks would parse otherwise; larger ones aren't moved."""
-    n_cores = data_lines.sparkSession.sparkContext.defaultParallelism
-    if n_lines // n_cores not in _LINES_PER_CORE_TO_SPREAD:
-        return data_lines
-    return data_lines.repartition(n_cores, "entry_no", F.expr("line_no div 256"))
-
-
 def _find_problems(data_lines: DataFrame) -> DataFrame:
     """Give each line that breaks its kind's rule a ``problem``."""
     n_needed = " ".join(f"WHEN '{kind.name}' THEN {len(kind.cells)}" for kind in KINDS)

@@ -1,35 +1,45 @@
 """Reading a delivery from an index file and the gzip or plain text files that it names.
 
-As everywhere in Spark, compression is told by the name's ending, and files whose name starts with
-a dot or an underscore are hidden, so that they count as absent.
+Tasks open exactly the named files, whatever they are called, and tell gzip by its first bytes. No
+folder is listed, and no path but that of the index passes through the driver.
 """
 
 from __future__ import annotations
 
-import itertools
-import posixpath
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinsift.functions.cells import split_cells
-from kinsift.operators.numbering import number_blocks
 from kinsift.schema import MANIFEST
-from kinsift.sources.delivery import Delivery, first_line, is_comment, listed_files
-from kinsift.sources.filesystem import Folder, without_wildcards
-from kinsift.sources.scratch import save
+from kinsift.session import shuffle_partitions
+from kinsift.sources.delivery import COMMENT_PREFIX, Delivery, is_comment, listed_files
+from kinsift.sources.filesystem import Folder
+from kinsift.sources.scratch import Workspace
+from kinsift.sources.shipping import ship_library
+from kinsift.sources.text_files import Block, locate, probe
 
 INDEX_COLUMNS = tuple(name for name in MANIFEST.columns if name != "entry_no")
 
-# Spark plans a scan from a list of paths, so a large index is read in scans of this many files.
-FILES_PER_SCAN = 50_000
+# A plain file is read by one task per so many bytes; gzip can't be split.
+BLOCK_BYTES = 128 << 20
 
-# The scanned file's URI without percent-encoding, spelled as ``Folder.path`` is.
-_LOCATION = "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/')"
+_FOUND = pa.schema(
+    {
+        "file_path": pa.string(),
+        "location": pa.string(),
+        "is_gzip": pa.bool_(),
+        "size": pa.int64(),
+        "first": pa.struct({"line_no": pa.int64(), "line_text": pa.string()}),
+    }
+)
 
 
 class InvalidIndexError(ValueError):
@@ -42,27 +52,25 @@ def open_delivery(
 ) -> Iterator[Delivery]:
     """The delivery that an index describes. Relative paths start at ``base_dir``, or at the index.
 
-    Each file is decompressed once, into a scratch table that lasts as long as the block. Unlike a
-    gzip file, that table can be split among tasks, and its line numbers survive a retried task.
+    Its lines come straight from the files, which must not change while the block lasts.
     """
+    ship_library(spark)
     index = Folder(spark, index_path).path
-    base = Folder(spark, base_dir or f"{index}/..")
-    with ExitStack() as scratch:
-        manifest = _read_index(spark, index, scratch)
+    base = Folder(spark, base_dir or f"{index}/..").path
+    with Workspace() as workspace:
+        manifest = _read_index(spark, index, workspace)
         paths = listed_files(manifest).select("file_path").where("file_path != ''").distinct()
-        in_order = (row.file_path for row in paths.orderBy("file_path").toLocalIterator())
-        scans = []
-        while (batch := list(itertools.islice(in_order, FILES_PER_SCAN))) or not scans:
-            scans.append(_read_files(spark, base, batch, scratch))
-        yield Delivery(manifest, reduce(DataFrame.union, scans))
+        found, lines = _read_files(paths.repartition(shuffle_partitions(spark)), base, workspace)
+        yield Delivery(manifest, lines, found.select("file_path", "first"))
 
 
-def _read_index(spark: SparkSession, index: str, scratch: ExitStack) -> DataFrame:
+def _read_index(spark: SparkSession, index: str, workspace: Workspace) -> DataFrame:
     """The index as a manifest. Columns are found by name, and ``entry_no`` is the line number."""
-    if not Folder(spark, index).exists("."):
+    path = spark.range(1, numPartitions=1).select(F.lit(index).alias("file_path"))
+    found, lines = _read_files(path, index, workspace)
+    if (file := found.first()) is None:
         raise InvalidIndexError(f"{index} doesn't exist")
-    lines = _numbered_lines(spark.read.text(without_wildcards(index), lineSep="\n"), scratch)
-    header = lines.agg(first_line()).first()[0]
+    header = file["first"]
     names = header.line_text.split("\t") if header else []
     if lacking := [column for column in INDEX_COLUMNS if column not in names]:
         raise InvalidIndexError(f"{index} lacks the columns {', '.join(lacking)}")
@@ -73,42 +81,70 @@ def _read_index(spark: SparkSession, index: str, scratch: ExitStack) -> DataFram
         *[f"get(cells, {names.index(column)}) AS {column}" for column in INDEX_COLUMNS],
         f"if(size(cells) < {len(names)}, line_no, NULL) AS cut_line",
     )
-    saved = scratch.enter_context(save(entries, cut_line=F.min("cut_line")))
+    saved = workspace.save(entries, cut_line=F.min("cut_line"))
     if line_no := saved.figures["cut_line"]:
         raise InvalidIndexError(f"line {line_no} of {index} has too few cells")
     return saved.rows.drop("cut_line")
 
 
-def _read_files(
-    spark: SparkSession, base: Folder, paths: Sequence[str], scratch: ExitStack
-) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` of at most ``FILES_PER_SCAN`` files.
-
-    Spark lists the files' folders and filters the listing. So other files there are never opened,
-    and absent ones cost no request of their own.
-    """
-    folder_names = set(map(posixpath.dirname, paths))
-    folders = {name: Folder(spark, base.resolve(name or ".")) for name in folder_names}
-    present = {without_wildcards(folder.path) for folder in folders.values() if folder.exists(".")}
-    locations = [
-        posixpath.join(folders[folder].path, name) for folder, name in map(posixpath.split, paths)
-    ]
-    # In hexadecimal, no name needs quoting.
-    wanted = ", ".join(f"string(x'{location.encode().hex()}')" for location in locations or [""])
-    text = spark.read.text(sorted(present), lineSep="\n", recursiveFileLookup=True)
-    lines = _numbered_lines(text.where(f"{_LOCATION} IN ({wanted})"), scratch)
-
-    columns = pa.schema({"file_path": pa.string(), "location": pa.string()})
-    listed = spark.createDataFrame(pa.table([paths, locations], columns))
-    return lines.join(F.broadcast(listed), "location").select("file_path", "line_no", "line_text")
-
-
-def _numbered_lines(text: DataFrame, scratch: ExitStack) -> DataFrame:
-    """A text scan as ``location``, ``line_no`` and ``line_text``; plain files come in blocks."""
-    blocks = text.selectExpr(
-        f"{_LOCATION} AS location",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text",
+def _read_files(paths: DataFrame, base: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The ``paths`` that exist, with their ``first`` line that is no comment; and all lines."""
+    found = workspace.save(
+        paths.mapInArrow(partial(_probe, base), from_arrow_schema(_FOUND)), size=F.sum("size")
+    )
+    n_blocks = found.n_rows + (found.figures["size"] or 0) // BLOCK_BYTES
+    n_tasks = max(1, min(n_blocks, shuffle_partitions(paths.sparkSession)))
+    last = "if(is_gzip, 0, greatest(size - 1, 0))"
+    blocks = found.rows.selectExpr("*", f"explode(sequence(0, {last}, {BLOCK_BYTES}L)) AS start")
+    blocks = blocks.selectExpr(
+        *"file_path location is_gzip start".split(),
+        f"if(start + {BLOCK_BYTES} <= {last}, start + {BLOCK_BYTES}, NULL) AS end",
+    )
+    counted = blocks.repartition(n_tasks).mapInArrow(
+        _count_lines, blocks.withColumn("n_lines", F.col("start")).schema
     )
-    return number_blocks(scratch.enter_context(save(blocks)).rows, "location", "line_no")
+    n_up_to_here = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("start"))
+    placed = workspace.save(counted.withColumn("n_before", n_up_to_here - F.col("n_lines"))).rows
+    schema = "file_path string, line_no long, line_text string"
+    return found.rows, placed.repartition(n_tasks).mapInArrow(_read_lines, schema)
+
+
+def _probe(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for path in batch["file_path"].to_pylist():
+            if found := probe(locate(base, path)):
+                file, size = found
+                rows.append(dict(file._asdict(), file_path=path, size=size, first=_first(file)))
+        yield pa.RecordBatch.from_pylist(rows, _FOUND)
+
+
+def _first(file: Block) -> tuple[int, str] | None:
+    n_before = 0
+    for lines in file.lines():
+        if (at := pc.index(pc.starts_with(lines, COMMENT_PREFIX), False).as_py()) >= 0:
+            return n_before + at + 1, lines[at].as_py()
+        n_before += len(lines)
+    return None
+
+
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No line's number depends on the last block of its file, so that one isn't read."""
+    for batch in batches:
+        counts = [sum(map(len, block.lines())) if block.end else 0 for block in _blocks(batch)]
+        yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = batch["n_before"].to_pylist()
+        for block, path, n_before in zip(_blocks(batch), batch["file_path"], starts):
+            for lines in block.lines():
+                numbers = n_before + 1 + np.arange(len(lines))
+                columns = [pa.repeat(path, len(lines)), numbers, lines]
+                yield pa.record_batch(columns, ["file_path", "line_no", "line_text"])
+                n_before += len(lines)
+
+
+def _blocks(batch: pa.RecordBatch) -> list[Block]:
+    return [Block(**row) for row in batch.select(Block._fields).to_pylist()]

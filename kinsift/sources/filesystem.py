@@ -26,10 +26,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def count(self, name: str) -> int:
-        """The number of entries in the subfolder ``name``."""
-        return len(self._list(name))
-
     def names(self, name: str = ".") -> list[str]:
         """The names of the entries in the subfolder ``name``."""
         return sorted(status.getPath().getName() for status in self._list(name))
@@ -42,15 +38,23 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a file appear with all of its text at once; an existing file is never replaced."""
-        draft, target = self._child(f"_drafts/{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Make a file appear whole and at once; an existing file is never replaced."""
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        target = self._child(new_name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(target.toString())
 
     def _child(self, name: str):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -70,7 +71,9 @@ def save(rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -
     observed, observation = counted(rows, **figures)
     observed.write.options(**NO_MARKER).partitionBy(*partition_by).parquet(folder.path)
     taken = observation.get
-    return Saved(read_parquet(spark, rows.schema, folder.path), taken["n_rows"], taken, folder)
+    saved = Saved(read_parquet(spark, rows.schema, folder.path), taken["n_rows"], taken, folder)
+    owner = _owner.get()
+    return owner.keep(saved) if owner else saved
 
 
 class Workspace(ExitStack):
@@ -84,6 +87,17 @@ class Workspace(ExitStack):
         return self.enter_context(saved)
 
 
+_owner: ContextVar[Workspace | None] = ContextVar("owner of scratch tables", default=None)
+
+
+@contextmanager
+def leaving_no_scratch() -> Iterator[None]:
+    """Free every table that is saved during the block, for a job whose results go to a store."""
+    with Workspace() as workspace:
+        workspace.callback(_owner.reset, _owner.set(workspace))
+        yield
+
+
 def counted(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     """``rows``, and an observation that holds ``n_rows`` and ``figures`` once they are written."""
     observation = Observation()

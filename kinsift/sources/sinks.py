@@ -3,26 +3,18 @@
 from __future__ import annotations
 
 import itertools
-import math
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from kinsift.session import shuffle_partitions, unless_set
+from kinsift.session import shuffle_partitions
 from kinsift.sources.scratch import NO_MARKER, counted
-
-ROWS_PER_EXPORT_FILE = 1_000_000
-
-# For rows with more columns, a whole stage as one method takes each JVM seconds to compile, and
-# runs no faster afterwards.
-_WIDE_ROW = 50
+from kinsift.sources.shipping import ship_library
+from kinsift.sources.text_files import file_system
 
 _PLAIN_DECIMALS = "0.0" + "#" * 32
 
@@ -36,26 +28,17 @@ def write_parquet(rows: DataFrame, folder: str, lookup: Sequence[str] = ()) -> i
     observed, observation = counted(rows.sortWithinPartitions(*lookup) if lookup else rows)
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    with ExitStack() as tuning:
-        if len(rows.columns) > _WIDE_ROW:
-            setting = unless_set(rows.sparkSession, "spark.sql.codegen.maxFields", str(_WIDE_ROW))
-            tuning.enter_context(setting)
-        observed.write.options(**options, **NO_MARKER).parquet(folder)
+    observed.write.options(**options, **NO_MARKER).parquet(folder)
     return observation.get["n_rows"]
 
 
-def in_file_order(rows: DataFrame, order: Sequence[Column], n_rows: int) -> DataFrame:
-    """Sort ``n_rows`` rows into consecutive partitions, one for each file that they need."""
-    n_files = max(1, math.ceil(n_rows / ROWS_PER_EXPORT_FILE))
-    return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-
-
 def write_delimited(
     rows: DataFrame, folder: str, separator: str = "\t", header: bool = True
 ) -> int:
     """Write ``rows`` as text files in a new folder, one per partition, and return their number.
 
-    Nulls are empty cells. Text is quoted only where it would otherwise break the line or cell.
+    Sorted rows give files that follow each other by name. Each has its own header, and nulls are
+    empty cells. Text is quoted only where it would otherwise break the line or cell.
     """
     observed, observation = counted(rows)
     cells = [_as_cell(name, data_type) for name, data_type in rows.dtypes]
@@ -74,36 +57,45 @@ def write_delimited(
     return observation.get["n_rows"]
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
+def write_text_files(lines: DataFrame, folder: str, gzip_ending: str = ".gz") -> None:
     """Write each ``file_path``'s ``line_text`` by ``line_no`` to that path under ``folder``.
 
     Spark's own writers choose the names of their files, so here the tasks stream the lines out
     through Arrow's file systems. A file appears whole, and a retried task writes the same again.
-    Paths that end in ``.gz`` are compressed.
+    Paths that end in ``gzip_ending`` are compressed.
     """
-    scheme, _, root = re.sub("^s3[an]:", "s3:", folder).partition(":")
-    uri = f"{scheme}:{quote(root, safe='/:@')}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, of_file in itertools.groupby(rows, key=lambda row: row[0]):
+        system, base = file_system(folder)
+        for path, texts in itertools.groupby(_texts_by_path(batches), key=lambda text: text[0]):
             target = posixpath.normpath(posixpath.join(base, path))
             if not target.startswith(f"{base}/"):
                 raise ValueError(f"{path} lies outside of {base}")
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(draft, "gzip" if path.endswith(".gz") else None) as out:
-                while chunk := list(itertools.islice(of_file, 256)):
-                    out.write("".join(f"{text}\n" for _, text in chunk).encode())
+            compression = "gzip" if path.endswith(gzip_ending) else None
+            with system.open_output_stream(draft, compression) as out:
+                for _, text in texts:
+                    out.write(text)
             system.move(draft, target)
         yield from ()
 
+    ship_library(lines.sparkSession)
     by_file = lines.repartition(shuffle_partitions(lines.sparkSession), "file_path")
     in_order = by_file.sortWithinPartitions("file_path", "line_no").select("file_path", "line_text")
     in_order.mapInArrow(write_files, "nothing int").write.format("noop").mode("append").save()
 
 
+def _texts_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each batch's lines of one file as one stretch of text."""
+    for batch in batches:
+        paths = pc.run_end_encode(batch["file_path"])
+        ended = pc.binary_join_element_wise(batch["line_text"], "\n", "", null_handling="replace")
+        by_path = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], ended)
+        for path, text in zip(paths.values.to_pylist(), pc.binary_join(by_path, "")):
+            yield path, text.as_buffer()
+
+
 def _as_cell(name: str, data_type: str) -> str:
     """Allele frequencies read as 0.0001, where Spark by itself would write 1.0E-4."""
     column = "`" + name.replace("`", "``") + "`"

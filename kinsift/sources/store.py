@@ -4,12 +4,16 @@ Spark writes every table to a new folder under ``data/``. A change becomes visib
 file, ``commits/<version>.json``, lists the folders that now make up each table. So readers never
 see half a load, a failed job leaves the store as it was, and nothing is overwritten or deleted.
 A store takes one writer at a time.
+
+Once published, an export is moved to ``<store>/<its name>``, where people and tools find it after
+every run. The one that was there is kept under ``data/``, like earlier versions of tables.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +31,8 @@ from kinsift.sources.sinks import write_parquet
 # Each upsert costs readers one more anti-join; more than this many are merged.
 MAX_UPSERTS = 12
 
+_OWN_FOLDERS = ("commits", "data", "pending", "streams", "_drafts")
+
 
 class TableExistsError(Exception):
     """A table that was to be created is in the store already."""
@@ -49,7 +55,8 @@ class Store:
         """Open the store at ``root``, or a new one in the shared scratch folder."""
         self.spark = spark
         self.folder = Folder(spark, root or new_folder(spark).path)
-        self.version = self.folder.count("commits")
+        commits = [name for name in self.folder.names("commits") if name.endswith(".json")]
+        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
         self.catalog: dict[str, Any] = {"tables": {}, "exports": {}, "notes": {}, "label": None}
         if self.version:
             self.catalog = json.loads(self.folder.read_text(_commit_file(self.version)))
@@ -100,7 +107,8 @@ class Store:
 
     def export_path(self, name: str) -> str:
         """The folder with the current files of an export."""
-        return self.folder.resolve(self.catalog["exports"][name])
+        written_to = self.catalog["exports"][name]
+        return self.folder.resolve(written_to if self.folder.exists(written_to) else name)
 
     def unused_folders(self) -> list[str]:
         """Data folders that only earlier versions or unfinished jobs use, for a retention job."""
@@ -116,12 +124,22 @@ class Store:
         An update with a ``label`` can be resumed: tables that an unpublished update with the same
         label finished are taken over instead of being written again. It may write a table once.
         """
+        self._move_exports_into_place()
         update = Update(self, label)
         yield update
         if update.catalog != self.catalog:
             catalog = update.catalog | {"label": label}
             self.folder.publish_text(_commit_file(self.version + 1), json.dumps(catalog))
             self.version, self.catalog = self.version + 1, catalog
+            self._move_exports_into_place()
+
+    def _move_exports_into_place(self) -> None:
+        """Also finishes the moves of a job that died right after publishing."""
+        for name, written_to in self.catalog["exports"].items():
+            if self.folder.exists(written_to):
+                if self.folder.exists(name):
+                    self.folder.move(name, _new_path(name))
+                self.folder.move(written_to, name)
 
 
 class Update:
@@ -147,6 +165,14 @@ class Update:
         """A table with the changes made so far."""
         return _read(self.spark, self._folder, self._tables[name])
 
+    def lookup(self, name: str) -> list[str]:
+        """The columns that a table's files were sorted by when it was made."""
+        return self._tables[name].get("lookup", [])
+
+    def n_folders(self, name: str) -> int:
+        """The number of writes that a table consists of."""
+        return len(self._tables[name]["parts"])
+
     def adopt(self, source: Store, names: Iterable[str], inspect: bool = False) -> None:
         """Start tables that this store lacks as copies of those that ``source`` has.
 
@@ -163,7 +189,7 @@ class Update:
 
     def replace(self, name: str, rows: DataFrame, lookup: Sequence[str] = ()) -> Written:
         path, written = self._write(name, rows, lookup)
-        self._tables[name] = _entry(rows.schema, path)
+        self._tables[name] = _entry(rows.schema, path) | {"lookup": list(lookup)}
         return written
 
     def append(self, name: str, rows: DataFrame, lookup: Sequence[str] = ()) -> Written:
@@ -211,6 +237,10 @@ class Update:
 
     def export(self, name: str, write: Callable[[str], Any]) -> Any:
         """Let ``write`` fill a new folder, which takes the place of any earlier export ``name``."""
+        if not re.fullmatch(r"\w[\w.-]*", name) or name in _OWN_FOLDERS:
+            raise ValueError(f"an export can't be called {name}")
+        if name not in self.catalog["exports"] and self._folder.exists(name):
+            raise FileExistsError(f"{self._folder.resolve(name)} is not an export of this store")
         path = _new_path(name)
         result = write(self._folder.resolve(path))
         self.catalog["exports"][name] = path

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -51,6 +52,24 @@ def exported(folder: str) -> list[list[list[str]]]:
     return [[line.split("\t") for line in file.read_text().splitlines()] for file in files]
 
 
+def exported_lines(folder: str) -> list[list[str]]:
+    """The header that all files of an export must have, and then their other lines in order."""
+    files = exported(folder)
+    assert all(file[0] == files[0][0] for file in files)
+    return [files[0][0], *(line for file in files for line in file[1:])]
+
+
+def file_ranges(rows: DataFrame, column: str) -> list[tuple]:
+    """For each file of a table, the least and greatest ``column`` by its Parquet statistics."""
+    ranges = []
+    for file in map(pq.read_metadata, map(local, rows.inputFiles())):
+        at = file.schema.names.index(column)
+        groups = [file.row_group(n).column(at).statistics for n in range(file.num_row_groups)]
+        if groups := [group for group in groups if group.has_min_max]:
+            ranges.append((min(group.min for group in groups), max(group.max for group in groups)))
+    return sorted(ranges)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]

@@ -152,6 +152,12 @@ def _awkward_store(rng: random.Random) -> dict[str, list[dict]]:
         for nth, pid in enumerate(PIDS[:3])
         for name, gt in new_in_child.items()
     ]
+    people += [person("A", "mum", affected=1), person("A", "son", "0", "mum", sex=1, affected=2)]
+    for nth, (gt, gq) in enumerate([(1, 20), (1, 19), (2, 99)]):
+        on_x = f"chrX_{nth}_A_G"
+        allele = {"var_uniqueid": on_x, "chr": "chrX", "hom_unaff": 0}
+        records += [record("A", f"x{nth}{gene}", gene=gene, **allele) for gene in ("VHL", "DSP")]
+        calls += [call("A", "mum", on_x, gt, gq), call("A", "son", on_x, 2)]
     fits = (None, 0.0, 0.5, 0.9, 0.9, 1.0)
     return {
         "vars": records,

@@ -1,11 +1,15 @@
 import gzip
+import zipfile
 
 import pytest
+from pyspark import SparkFiles
 
-from kinsift.plans.loader import family_row_counts, load_files
+from kinsift.plans.loader import calls_as_written, family_row_counts, load_files
 from kinsift.schema import VARIANT_CELLS
 from kinsift.sources import files
 from kinsift.sources.files import INDEX_COLUMNS, InvalidIndexError, open_delivery
+from kinsift.sources.shipping import ship_library
+from kinsift.sources.text_files import Block
 from tests.compare import rows_of
 from tests.made_up import variant_file
 
@@ -52,9 +56,40 @@ def test_gzip_and_plain_files_load_by_their_own_headers(spark, tmp_path, out_dir
     assert store.table("file_report").where("is_absent").count() == 11
 
 
-def test_lines_keep_their_numbers_across_blocks_and_scans(spark, tmp_path, configure, monkeypatch):
-    configure("spark.sql.files.maxPartitionBytes", 1000)
-    monkeypatch.setattr(files, "FILES_PER_SCAN", 2)
+def test_files_load_whatever_their_names_and_keep_genotype_text(spark, tmp_path, out_dir):
+    cells = {"_a.tsv": "0/1", ".b.tsv.gz": "1|1", "c.tsv.bgz": "2", "_in/plain.gz": "./."}
+    for nth, (name, cell) in enumerate(cells.items()):
+        header, line = variant_file([{"rec_id": "v", "chr": nth, "GT_kid": cell}], HEADER)
+        members = [f"{header}\n".encode(), line.encode()]
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        stored = map(gzip.compress, members) if ".tsv." in name else members
+        (tmp_path / name).write_bytes(b"".join(stored))
+    write(tmp_path / "empty", [])
+    entries = [{"pedigree": name, "variant_file": name, "gene_file": "empty"} for name in cells]
+
+    index = write(tmp_path / "_index", index_lines(*entries))
+    store = load_files(spark, index, out_dir, genotype_text=True)
+
+    calls = calls_as_written(store).select("pid", "gt_text", "gq_text", "copies")
+    assert set(rows_of(calls)) == set(zip(cells, cells.values(), ["NA"] * 4, [1, 2, 2, None]))
+    assert store.table("vars").count() == 4
+    absent = store.table("file_report").where("is_absent").select("file_path")
+    assert rows_of(absent) == [("NA",)] * 12
+
+
+@pytest.mark.parametrize("ending", ["", "\n", "\r\n"])
+def test_blocks_of_any_size_give_each_line_once(tmp_path, ending):
+    lines = ["", "é", "", "", "a longer line", "x" * 70_000, "last"]
+    content = ("\r\n".join(lines[:3]) + "\n" + "\n".join(lines[3:]) + ending).encode()
+    (tmp_path / "file").write_bytes(content)
+    for cuts in [[cut] for cut in range(1, 30)] + [[*range(1, 40), 66_000, len(content) - 1]]:
+        spans = zip([0, *cuts], [*cuts, None])
+        parts = (p for span in spans for p in Block(f"file:{tmp_path}/file", False, *span).lines())
+        assert [line for part in parts for line in part.to_pylist()] == lines
+
+
+def test_lines_keep_their_numbers_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "BLOCK_BYTES", 1000)
     names = ("a.txt", "b.txt.gz", "c.txt")
     for name in names:
         write(tmp_path / "data" / name, [f"{name} {n}" for n in range(1, 801)])
@@ -85,3 +120,11 @@ def test_an_index_without_entries_gives_an_empty_store(spark, tmp_path, out_dir)
 def test_an_unusable_index_is_refused(spark, tmp_path, out_dir, lines, complaint):
     with pytest.raises(InvalidIndexError, match=complaint):
         load_files(spark, write(tmp_path / "index.tsv", lines), out_dir)
+
+
+def test_workers_get_the_library_without_having_it_installed(spark):
+    for _ in range(2):
+        ship_library(spark)
+    [archive] = spark.sparkContext.listFiles
+    with zipfile.ZipFile(SparkFiles.get(archive.rpartition("/")[2])) as shipped:
+        assert "kinsift/sources/text_files.py" in shipped.namelist()

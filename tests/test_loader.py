@@ -114,11 +114,6 @@ def test_later_deliveries_add_unknown_keys_only(spark, tables, out_dir):
         load(spark, first, out_dir, "wide")
 
 
-def test_a_delivery_that_is_spread_over_cores_loads_alike(spark, awkward_dir, out_dir, monkeypatch):
-    monkeypatch.setattr("kinsift.sources.delivery._LINES_PER_CORE_TO_SPREAD", range(10**6))
-    assert_tables(load(spark, awkward_dir, out_dir), awkward_dir, WIDE_TABLES)
-
-
 def test_genotype_text_and_single_score_rows_on_request(spark, tables):
     cells = [{"GT_kid": "0/1", "linsight": 0.1}, {"GT_kid": "1", "linsight": 0.2}]
     lines = file_lines("1/variant_file", variant_file(cells, [*VARIANT_CELLS, "GT_kid"]))

@@ -8,7 +8,7 @@ import pytest
 
 from kinsift.plans import candidates, genetics, layouts, screening
 from kinsift.plans.screening import SPLICE, Cohort
-from kinsift.sources.delivery import Delivery
+from kinsift.sources.delivery import PEDIGREE_FILE, Delivery, summarize_files
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -30,6 +30,19 @@ def test_all_screens_share_two_joins_of_the_pairs(spark, cohort_dir):
     assert len(re.findall(r"^\(\d+\) \w*Join", plan, re.M)) == 2
 
 
+def test_a_pair_report_scans_the_records_only_twice(spark, cohort_dir):
+    plan = plan_of(screening.coding_pair_report(SPLICE, Cohort.read(spark, cohort_dir)))
+    assert plan.count("/vars.parquet]") == 2
+
+
+def test_finding_headers_sorts_nothing_and_counts_only_the_wanted_files(spark, cohort_dir):
+    delivery = Delivery.from_tables(spark, cohort_dir)
+    summary = summarize_files(delivery, [PEDIGREE_FILE])
+    assert "SortAggregate" not in plan_of(summary)
+    pedigrees = {row.pedigree_file for row in delivery.manifest.collect()}
+    assert set() < {row.file_path for row in summary.collect()} <= pedigrees
+
+
 def test_losing_lines_are_dropped_before_the_shuffle(spark, cohort_dir):
     plan = plan_of(layouts.genes(Delivery.from_tables(spark, cohort_dir).parse()))
     assert re.search(r"row_number\(\), 1, Partial", plan)

@@ -2,9 +2,8 @@ import pytest
 
 from kinsift.functions.vocabulary import Limits
 from kinsift.plans import extracts, reports
-from kinsift.sources import sinks
 from kinsift.sources.store import Store, TableExistsError
-from tests.compare import exported, local, rows_of
+from tests.compare import exported, exported_lines, local, rows_of
 from tests.made_up import call, record
 
 RECESSIVE_SPLICE = {"sup_rec": 1, "hom_unaff": 0, "spliceai_snp_spliceai_max": 0.6}
@@ -50,11 +49,10 @@ def test_a_rerun_replaces_table_and_export_even_by_nothing(spark, tables, out_di
     report = reports.splice_recessive_report(spark, data, out_dir, Limits(min_splice_score=0.7))
     store = Store(spark, out_dir)
     assert store.table("splice_recessive_report").count() == 0
-    assert exported(store.export_path("splice_recessive_report")) == [[report.columns]]
+    assert exported(f"{out_dir}/splice_recessive_report") == [[report.columns]]
 
 
-def test_a_large_export_goes_on_in_further_files(spark, cohort_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(sinks, "ROWS_PER_EXPORT_FILE", 50)
+def test_the_parts_of_an_export_follow_each_other(spark, cohort_dir, out_dir, as_if_large):
     report = reports.splice_coding_pair_report(spark, cohort_dir, out_dir)
     files = exported(Store(spark, out_dir).export_path("splice_coding_pair_report"))
     assert len(files) > 1 and all(file[0] == report.columns for file in files)
@@ -119,10 +117,21 @@ def test_family_files_have_safe_distinct_names_and_own_headers(spark, tables, tm
     ]
 
 
-def test_an_overlong_family_file_goes_on_in_further_files(spark, tables, out_dir, monkeypatch):
-    monkeypatch.setattr(extracts, "LINES_PER_FAMILY_FILE", 4)
+def test_a_family_has_one_file_however_many_batches_it_fills(spark, tables, out_dir, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
     data = tables(vars=[record("A", f"v{n}") for n in range(9)])
     extracts.export_family_variant_files(spark, data, out_dir)
-    folder = local(Store(spark, out_dir).export_path(extracts.FAMILY_FILES))
-    sizes = {file.name.split(".", 1)[1]: file.read_text().count("\n") for file in folder.iterdir()}
-    assert sizes == {"tsv": 4, "part2.tsv": 4, "part3.tsv": 2}
+    [file] = local(Store(spark, out_dir).export_path(extracts.FAMILY_FILES)).iterdir()
+    first_cells = [line.split("\t")[0] for line in file.read_text().splitlines()]
+    assert first_cells == ["var_dbid", *(f"A_v{n}" for n in range(9))]
+
+
+def test_all_reports_lie_under_their_customary_names(spark, awkward_dir, out_dir):
+    listing = rows_of(reports.publish_report_files(spark, awkward_dir, out_dir))
+    folders = list(local(out_dir).glob("*.tsv"))
+    assert len(folders) == 11
+    for folder in folders:
+        header, *lines = exported_lines(str(folder))
+        listed = sorted(row[1:] for row in listing if row[0] == folder.name)
+        shown = [(line[0], line[1], line[header.index("consequence")]) for line in lines]
+        assert shown == [(row[1], row[4], row[-1]) for row in listed]

@@ -5,8 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from kinsift import cli
-from kinsift.plans import script_text
-from kinsift.plans.scripting import EXAMPLE_SCRIPT, SQLITE_COLUMNS, SQLITE_TABLES, run_report_script
+from kinsift.plans.scripting import (
+    EXAMPLE_SCRIPT,
+    SQLITE_COLUMNS,
+    SQLITE_TABLES,
+    AllPairsJoinError,
+    run_report_script,
+)
+from kinsift.session import build_session
+from kinsift.sources.scratch import SHARED_FOLDER_SETTING
 from kinsift.sources.store import Store, TableExistsError
 from tests.compare import assert_same_rows, exported, rows_of, run_sql
 from tests.made_up import record
@@ -45,9 +52,9 @@ ORDER BY fit.pid, fit.gado_perc DESC, m.LinSight
 
 @pytest.fixture
 def run(spark, awkward_dir, out_dir, tmp_path):
-    def run_script(text, sqlite=False):
-        (tmp_path / "script.sql").write_text(text)
-        return run_report_script(spark, awkward_dir, out_dir, str(tmp_path / "script.sql"), sqlite)
+    def run_script(text, **options):
+        (script := tmp_path / "script.sql").write_text(text)
+        return run_report_script(spark, awkward_dir, out_dir, str(script), **options)
 
     return run_script
 
@@ -55,6 +62,8 @@ def run(spark, awkward_dir, out_dir, tmp_path):
 def test_the_example_script_gives_what_duckdb_gives(spark, cohort_dir, out_dir):
     made = rows_of(run_report_script(spark, cohort_dir, out_dir))
     store, tables = Store(spark, out_dir), EXAMPLE_SCRIPT.read_text().partition(".mode")[0]
+    members = "SELECT var_dbid, v1 AS member_id FROM comphet UNION SELECT var_dbid, v2 FROM comphet"
+    tables = f"CREATE VIEW pair_members AS {members}; {tables}"
     for name in ("lof_records", "lof_knockouts", "lof_pairs"):
         expected = run_sql(cohort_dir, f"FROM {name}", setup=tables)
         assert_same_rows(store.table(name), expected)
@@ -73,7 +82,8 @@ def test_a_script_for_sqlite_gives_what_sqlite_gives(spark, awkward_dir, out_dir
         expected = database.execute("SELECT * FROM members").fetchall()
         listing = database.execute(SQLITE_QUERY.replace('"', "'")).fetchall()
 
-    run(f"{SQLITE_SCRIPT} CREATE TABLE listed AS {SQLITE_QUERY}; SELECT * FROM listed", sqlite=True)
+    script = f"{SQLITE_SCRIPT} CREATE TABLE listed AS {SQLITE_QUERY}; SELECT * FROM listed"
+    run(script, sqlite=True, allow_all_pairs=True)
 
     store = Store(spark, out_dir)
     [[_, *lines]] = exported(store.export_path("result"))
@@ -91,9 +101,8 @@ def test_an_export_keeps_the_order_in_which_its_table_was_made(spark, out_dir, r
         .header OFF
         .output ../ranked.txt
         SELECT * FROM ranked;""")
-    [lines] = exported(Store(spark, out_dir).export_path(".._ranked.txt"))
-    ids = [line.split("|")[0] for [line] in lines]
-    assert len(ids) == 1500 and ids == sorted(ids, reverse=True)
+    ids = [line.split("|")[0] for file in exported(f"{out_dir}/_._ranked.txt") for [line] in file]
+    assert len(ids) == 1506 and ids == sorted(ids, reverse=True)
 
 
 def test_scripts_build_on_each_other_and_a_failed_one_leaves_nothing(spark, out_dir, run):
@@ -115,20 +124,41 @@ def test_a_later_script_sees_the_source_as_it_is_then(spark, tables, out_dir, tm
 
 
 @pytest.mark.parametrize(
-    "join, is_unfolded",
+    "tables_joined",
     [
-        ("JOIN v ON v.id = p.a OR v.id = p.b", True),
-        ("INNER JOIN vars AS v ON (v.id = p.a OR v.id = p.b) AND v.x > 0", True),
-        ("JOIN vars v ON v.id = p.a OR v.id = p.b AND v.x > 0", False),
-        ("JOIN vars v ON (v.id = p.a OR v.id = p.b) OR v.x > 0", False),
-        ("JOIN vars v ON v.id = p.a OR v.other = p.b", False),
-        ("JOIN vars v ON v.id = p.a OR v.id = v.b", False),
-        ("LEFT OUTER JOIN vars v ON v.id = p.a OR v.id = p.b", False),
-        ("WHERE note = ' JOIN v ON (v.id = p.a OR v.id = p.b)'", False),
+        "comphet p JOIN vars v ON v.var_dbid = p.v1 OR v.var_dbid = p.v2 LIMIT 5",
+        "comphet p JOIN vars v ON p.v1 = v.var_dbid OR p.v2 = v.var_dbid",
+        "comphet p LEFT JOIN vars v ON v.var_dbid IN (p.v1, p.v2)",
+        "vars v, comphet p WHERE v.var_dbid IN (p.v1, p.v2)",
+        "comphet p WHERE EXISTS (SELECT 1 FROM vars v WHERE v.var_dbid IN (p.v1, p.v2))",
     ],
 )
-def test_only_plain_either_joins_are_unfolded(join, is_unfolded):
-    assert ("explode" in script_text.unfold_either_joins(f"SELECT * FROM p {join}")) == is_unfolded
+def test_a_join_of_all_pairs_is_refused_however_it_is_spelled(run, as_if_large, tables_joined):
+    with pytest.raises(AllPairsJoinError, match="pair_members"):
+        run(f"SELECT p.pid FROM {tables_joined}")
+
+
+def test_the_view_of_pair_members_takes_the_place_of_such_a_join(spark, awkward_dir, out_dir, run):
+    listed = "SELECT p.var_dbid, v.gene FROM {} p JOIN vars v ON v.var_dbid {}"
+    run(f"CREATE TABLE members AS {listed.format('pair_members', '= p.member_id')}")
+    expected = run_sql(awkward_dir, listed.format("comphet", "IN (p.v1, p.v2)"))
+    assert_same_rows(Store(spark, out_dir).table("members"), expected)
+
+
+def test_a_view_that_would_not_be_kept_is_refused(run):
+    with pytest.raises(ValueError, match="unsupported statement: CREATE VIEW"):
+        run("CREATE VIEW everyone AS SELECT * FROM samples")
+
+
+def test_a_script_runs_in_a_session_that_was_reconfigured(spark, awkward_dir, tmp_path):
+    (script := tmp_path / "script.sql").write_text("SELECT 1 AS one")
+    earlier = spark.conf.get(SHARED_FOLDER_SETTING)
+    build_session(settings={SHARED_FOLDER_SETTING: str(tmp_path / "shared")})
+    try:
+        made = run_report_script(spark, awkward_dir, script_path=str(script))
+    finally:
+        build_session(settings={SHARED_FOLDER_SETTING: earlier})
+    assert rows_of(made) == [("result", "export", 1)] and any(tmp_path.glob("shared/*/result"))
 
 
 def test_the_command_line_passes_limits_and_keeps_the_result(spark, tables, out_dir, capsys):

@@ -4,8 +4,11 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
+from kinsift.operators.graph import connected_components
+from kinsift.session import side_by_side
 from kinsift.sources import store as store_module
-from kinsift.sources.scratch import SHARED_FOLDER_SETTING, save, shared_folder
+from kinsift.sources.filesystem import Folder
+from kinsift.sources.scratch import SHARED_FOLDER_SETTING, leaving_no_scratch, save, shared_folder
 from kinsift.sources.store import Store, TableExistsError
 from tests.compare import files_under, local, rows_of
 
@@ -43,6 +46,39 @@ def test_a_reader_keeps_its_version_while_a_table_is_replaced(spark, out_dir):
     assert rows_of(Store(spark, out_dir).table("one")) == [(2, "old")]
 
 
+def test_a_store_opens_without_its_oldest_commit(spark, out_dir):
+    store = Store(spark, out_dir)
+    for step in range(3):
+        with store.update() as update:
+            update.notes["step"] = step
+    min(Path(out_dir, "commits").glob("*.json")).unlink()
+    assert Store(spark, out_dir).notes == {"step": 2}
+
+
+def export(spark, out_dir, name, text):
+    with Store(spark, out_dir).update() as update:
+        update.export(name, lambda path: Folder(spark, path).publish_text(text, text))
+
+
+def test_an_export_keeps_its_path_also_after_a_crash(spark, out_dir, monkeypatch):
+    export(spark, out_dir, "report.tsv", "first")
+    with monkeypatch.context() as crash:
+        crash.setattr(Store, "_move_exports_into_place", lambda _: None)
+        export(spark, out_dir, "report.tsv", "second")
+    assert (local(Store(spark, out_dir).export_path("report.tsv")) / "second").exists()
+    export(spark, out_dir, "other.tsv", "third")
+    assert [file.name for file in Path(out_dir).glob("report.tsv/[a-z]*")] == ["second"]
+    [earlier] = Store(spark, out_dir).unused_folders()
+    assert (local(earlier) / "first").exists()
+
+
+def test_an_export_displaces_nothing_else(spark, out_dir):
+    Path(out_dir, "notes").mkdir(parents=True)
+    for name, error in {"notes": FileExistsError, "data": ValueError, "..": ValueError}.items():
+        with pytest.raises(error):
+            export(spark, out_dir, name, "text")
+
+
 def test_the_later_of_two_writers_is_refused(spark, out_dir):
     first, second = Store(spark, out_dir), Store(spark, out_dir)
     with first.update() as update:
@@ -90,6 +126,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_loops_and_jobs_leave_only_the_scratch_tables_that_their_results_read(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    with leaving_no_scratch():
+        side_by_side(spark, [lambda: save(spark.range(3))])
+    components = connected_components(spark.range(12).selectExpr("id AS a", "id + 1 AS b"))
+    assert set(shared.names()) - before == {local(components.folder.path).name}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
