@@ -11,6 +11,7 @@ from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ from kinsift.sources.delivery import (
     PEDIGREE_FILE,
     VARIANT_FILE,
     Delivery,
+    ParsedDelivery,
 )
-from kinsift.sources.scratch import save
-from kinsift.sources.store import Store
+from kinsift.sources.scratch import leaving_no_scratch, save
+from kinsift.sources.store import Store, Update
 
 # Per table, the columns in which an empty string can only mean that the value is missing.
 BLANKABLE = {
@@ -57,6 +59,10 @@ _OFFERED = {
 }
 
 _LOGGED_COLUMNS = ("var_uniqueid", "max_pop_af", "cadd_phredscore")
+RECORD_CHANGES, _LAST_REPLACEMENT = "record_changes", "last replacement"
+
+# Records of which the first per family wins, whatever other families' ids they collide with.
+_FAMILY_RECORDS = replace(schema.VARS, key=("pid", "rec_id"))
 
 
 def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
@@ -89,32 +95,40 @@ def null_markers(update: Update, table: schema.Table, markers: Sequence[str]) ->
         update.replace(table.name, rows.replace(dict.fromkeys(markers), subset=text), lookup)
 
 
+def latest_entries(parsed: ParsedDelivery) -> tuple[DataFrame, ParsedDelivery]:
+    """Each family's latest entry with any good variant line, and the delivery narrowed to these."""
+    latest = parsed.good(VARIANT_FILE).groupBy("pid").agg(F.max("entry_no").alias("entry_no"))
+    chosen = save(latest).rows
+    return chosen, replace(parsed, lines=parsed.lines.join(chosen, "entry_no", "left_semi"))
+
+
+@leaving_no_scratch()
 def replace_families(delivery: Delivery, store: Store) -> DataFrame:
     """Replace each delivered family's records and pairs, and return what changed per record.
 
-    A family's latest entry with any good variant line counts. The changes are also appended to the
-    table ``record_changes``, and all three tables are published together.
+    The changes are also appended to the table ``record_changes``, and all three tables are
+    published together. A repeat of the store's last delivery only returns its log again.
     """
     parsed = delivery.parse(VARIANT_FILE, PAIR_FILE)
-    latest = parsed.good(VARIANT_FILE).groupBy("pid").agg(F.max("entry_no").alias("entry_no"))
-    stored = store.table("vars").select("pid", "rec_id", "var_dbid", *_LOGGED_COLUMNS)
-    with save(latest) as chosen, store.update() as update:
-        lines = parsed.lines.join(chosen.rows, "entry_no", "left_semi")
-        current = replace(parsed, lines=lines)
-        records = layouts.wide_records(current, replace(schema.VARS, key=("pid", "rec_id")))
-        upsert = partial(update.upsert, key=["pid"], replacing=chosen.rows)
-        old, new, _ = side_by_side(
-            store.spark,
-            [
-                lambda: save(stored.join(chosen.rows, "pid", "left_semi")),
-                lambda: upsert("vars", records, lookup=schema.VARS.lookup),
-                lambda: upsert("comphet", layouts.pairs(current), lookup=schema.COMPHET.lookup),
-            ],
-        )
-        with old:
-            changes = _record_changes(old.rows, new.rows)
-            logged = changes.withColumn("delivery", F.lit(parsed.fingerprint))
-            return update.append("record_changes", logged).rows.drop("delivery")
+    occasion = [parsed.fingerprint, len(store.notes.get("deliveries", []))]
+    if store.notes.get(_LAST_REPLACEMENT, {}).get("occasion") != occasion:
+        chosen, current = latest_entries(parsed)
+        old = store.table("vars").join(chosen, "pid", "left_semi")
+        with store.update() as update:
+            upsert = partial(update.upsert, key=["pid"], replacing=chosen)
+            records, pairs = layouts.wide_records(current, _FAMILY_RECORDS), layouts.pairs(current)
+            new, _ = side_by_side(
+                store.spark,
+                [
+                    partial(upsert, table.name, table.arranged(rows), lookup=table.lookup)
+                    for table, rows in ((schema.VARS, records), (schema.COMPHET, pairs))
+                ],
+            )
+            tags = {"delivery": F.lit(parsed.fingerprint), "version": F.lit(store.version + 1)}
+            update.append(RECORD_CHANGES, _record_changes(old, new.rows).withColumns(tags))
+            update.notes[_LAST_REPLACEMENT] = {"occasion": occasion, "version": store.version + 1}
+    is_last = F.col("version") == store.notes[_LAST_REPLACEMENT]["version"]
+    return store.table(RECORD_CHANGES).where(is_last).drop("delivery", "version")
 
 
 def append_delivery_to_store(
@@ -171,22 +185,102 @@ def null_blank_cells(
 def compact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite a store's tables into evenly sized, sorted files; return the size of each.
 
-    Worth running after many small deliveries or replacements, each of which leaves its own files.
-    ``out_dir`` may be ``data_dir`` itself.
+    Worth running after many small deliveries, replacements or batches of a stream, each of which
+    leaves its own files. ``out_dir`` may be ``data_dir`` itself; another gets all tables and notes.
     """
     source, store = Store(spark, data_dir), Store(spark, out_dir)
-    layout = source.notes.get("layout", "wide")
-    tables = [table for table in schema.LAYOUTS[layout] if source.has(table.name)]
+    notes = source.notes | store.notes
+    known = {table.name: table for table in schema.LAYOUTS[notes.get("layout", "wide")]}
+
+    def rewrite(name: str) -> None:
+        rows, table = update.table(name), known.get(name, schema.Table(name, {}))
+        lookup = update.lookup(name) or table.lookup
+        order = table.filed_by if table.filed_by and tuple(lookup) == table.lookup else lookup
+        arranged = table.arranged(rows, order) if order else rows.hint("rebalance")
+        update.replace(name, arranged, lookup)
+
+    with store.update() as update:
+        update.adopt(source, source.table_names() if source.version else known)
+        side_by_side(spark, [partial(rewrite, name) for name in update.table_names()])
+        update.notes.update(notes)
+    return row_counts({name: store.table(name) for name in store.table_names()})
+
 
-    def rewrite(table: schema.Table) -> None:
-        rows = update.table(table.name).hint("rebalance", *(table.filed_by or table.key))
-        update.replace(table.name, rows, table.lookup)
+@leaving_no_scratch()
+def reanalysis_candidate_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """List the recessive and de novo candidates that redelivered families gain or lose.
+
+    ``in_both`` tells a variant whose annotation changed from one that was called on one side only.
+    """
+    source = Store(spark, data_dir)
+    chosen, current = latest_entries(Delivery.from_tables(spark, data_dir).parse(VARIANT_FILE))
+    families = source.table("families").join(chosen, "pid", "left_semi")
+    sides = {"lost": source.table("vars"), "gained": layouts.wide_records(current, _FAMILY_RECORDS)}
+    records = [rows.withColumn("side", F.lit(side)) for side, rows in sides.items()]
+    models = {
+        "recessive": P.is_recessive(),
+        "denovo": P.is_de_novo(limits) & P.is_trio_or_larger(limits),
+    }
+    fitting_sides = [
+        F.collect_set(F.when(P.is_rare(limits) & fits, F.col("side"))).alias(model)
+        for model, fits in models.items()
+    ]
+    candidate = ["pid", "gene", "var_uniqueid"]
+    changes = (
+        reduce(DataFrame.unionByName, records)
+        .join(families, "pid")
+        .groupBy(*candidate)
+        .agg((F.size(F.collect_set("side")) == 2).alias("in_both"), *fitting_sides)
+        .unpivot([*candidate, "in_both"], list(models), "model", "sides")
+        .where(F.size("sides") == 1)
+        .join(source.table("genes_hpo"), ["pid", "gene"], "left")
+        .selectExpr(*candidate, "model", "sides[0] AS change_type", "in_both", "gado_perc")
+    )
+    with Store(spark, out_dir).update() as update:
+        return update.replace("candidate_changes", changes).rows
+
+
+@leaving_no_scratch()
+def withdraw_families(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pids: Sequence[str] | None = None,
+    study: str = "VHL",
+) -> DataFrame:
+    """Copy a store without the families ``pids``, or else a whole study; count what is removed.
+
+    Reviews of alleles that only these families held go too, as they could identify them. The copy
+    shares no file with its source, and has none of its reports or logs. It must be a new store,
+    since earlier versions would keep the rows, unless there is nothing left to remove from it.
+    """
+    store = Store(spark, out_dir)
+    source = store if store.version else Store(spark, data_dir)
+    tables = (*schema.WIDE_TABLES, schema.VARIANT_REVIEWS)
+    before = {table: source.table(table.name) for table in tables if source.has(table.name)}
+    is_named = P.in_study(study) if pids is None else F.col("pid").isin(list(pids))
+    stays = ~F.coalesce(is_named, F.lit(False))
+    after = {t: rows.where(stays) if "pid" in t.columns else rows for t, rows in before.items()}
+    if (reviews := before.get(schema.VARIANT_REVIEWS)) is not None:
+        holders = before[schema.VARS].groupBy("var_uniqueid").agg(F.bool_or(stays).alias("stays"))
+        private = save(holders.where("NOT stays")).rows
+        others = reviews.join(private, "var_uniqueid", "left_anti")
+        after[schema.VARIANT_REVIEWS] = others.select(*reviews.columns)
+
+    def account(table: schema.Table) -> tuple[str, int, int, int]:
+        n_before, rows = before[table].count(), after[table]
+        if not store.version:
+            n_after = update.create(table.name, rows, table.lookup).n_rows
+        elif (n_after := rows.count()) < n_before:
+            raise ValueError(f"{store.folder.path} would keep the rows in its earlier versions")
+        return table.name, n_before, n_before - n_after, n_after
 
     with store.update() as update:
-        update.adopt(source, [table.name for table in tables])
-        side_by_side(spark, [partial(rewrite, table) for table in tables])
-        update.notes["layout"] = layout
-    return row_counts({table.name: store.table(table.name) for table in tables})
+        counts = side_by_side(spark, [partial(account, table) for table in before])
+    columns = ["table_name", "n_before", "n_removed", "n_after"]
+    return spark.createDataFrame(pa.table(list(zip(*counts)), columns))
 
 
 def delivery_to_recessive_candidates(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kinsift.plans.common_sql import PARSED_DELIVERY, RARE, RECESSIVE, first_of
+from kinsift.plans.common_sql import DE_NOVO, PARSED_DELIVERY, RARE, RECESSIVE, first_of
 from kinsift.plans.reports_sql import EXONIC_SV, REGULATORY_SV, SPLICE
 
 
@@ -37,12 +37,14 @@ SELECT var_dbid, pid, aa_change,
     max_pop_af, closest_gene_dist, cadd_phredscore
 FROM vars"""
 
-RECORD_CHANGES = f"""{PARSED_DELIVERY},
+_LATEST_RECORDS = f"""{PARSED_DELIVERY},
 delivered AS (
     SELECT * FROM variant_lines
     WHERE entry_no IN (SELECT max(entry_no) FROM variant_lines GROUP BY pid)
     {first_of("pid, rec_id")}
-),
+)"""
+
+RECORD_CHANGES = f"""{_LATEST_RECORDS},
 kept AS (
     SELECT * FROM vars SEMI JOIN delivered USING (pid) {first_of("pid, rec_id", "var_dbid")}
 )
@@ -63,3 +65,33 @@ FROM (
     FROM loaded_records SEMI JOIN gene_lines USING (pid, gene)
 )
 WHERE passes AND {RARE} AND {RECESSIVE}"""
+
+CANDIDATE_CHANGES = f"""{_LATEST_RECORDS},
+judged AS (
+    SELECT *, unnest(['recessive', 'denovo']) AS model,
+        unnest([{RARE} AND {RECESSIVE}, {RARE} AND {DE_NOVO}]) AS fits
+    FROM (
+        SELECT *, 'lost' AS side FROM vars
+        UNION ALL BY NAME SELECT *, 'gained' AS side FROM delivered
+    )
+    JOIN families USING (pid) WHERE pid IN (SELECT pid FROM delivered)
+)
+SELECT pid, gene, var_uniqueid, model, min(side) FILTER (WHERE fits) AS change_type,
+    count(DISTINCT side) = 2 AS in_both, min(gado_perc) AS gado_perc
+FROM judged LEFT JOIN genes_hpo USING (pid, gene)
+GROUP BY ALL HAVING count(DISTINCT side) FILTER (WHERE fits) = 1"""
+
+_IN_STUDY = "regexp_matches(pid, '[Vv][Hh][Ll]')"
+_WITHDRAWN = dict.fromkeys("vars comphet genos families samples genes_hpo".split(), _IN_STUDY) | {
+    "genes": "false",
+    "variant_reviews": f"""var_uniqueid IN (
+        SELECT var_uniqueid FROM vars WHERE {_IN_STUDY}
+        EXCEPT SELECT var_uniqueid FROM vars WHERE NOT {_IN_STUDY})""",
+}
+
+WITHDRAWAL_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS n_before,
+        count(*) FILTER (WHERE goes) AS n_removed, n_before - n_removed AS n_after
+    FROM (SELECT {condition} AS goes FROM {table})"""
+    for table, condition in _WITHDRAWN.items()
+)

@@ -1,9 +1,10 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from kinsift.plans import loader, maintenance, maintenance_sql, reports_sql
+from kinsift.plans import extracts, loader, loads, maintenance, maintenance_sql, reports_sql
 from kinsift.sources.store import Store
-from tests.compare import assert_same_rows, exported, files_under, rows_of, run_sql
+from tests.compare import assert_same_rows, exported, file_ranges, files_under, rows_of, run_sql
 from tests.made_up import entry, file_lines, pair, record, variant_file, write_table
 
 
@@ -50,6 +51,10 @@ def test_a_redelivered_family_is_replaced_whole_and_others_stay(spark, tables, o
         ("A", "v3", "inserted"),
         ("C", "v1", "replaced"),
     ]
+    published = files_under(out_dir)
+    assert_same_rows(maintenance.replace_redelivered_families(spark, data, out_dir), changes)
+    assert files_under(out_dir) == published
+    assert_same_rows(Store(spark, out_dir).table("record_changes").select(changes.columns), changes)
     for again in (maintenance.replace_redelivered_families, maintenance.compact_store):
         again(spark, data, out_dir)
         store = Store(spark, out_dir)
@@ -58,6 +63,64 @@ def test_a_redelivered_family_is_replaced_whole_and_others_stay(spark, tables, o
         assert rows_of(store.table("comphet").select("var_dbid")) == [("A_c9",), ("B_c1",)]
 
 
+def test_a_compacted_copy_is_the_whole_store(spark, awkward_dir, out_dir, tmp_path):
+    loads.load_split_store(spark, awkward_dir, out_dir)
+    original, copy = Store(spark, out_dir), str(tmp_path / "copy")
+    maintenance.compact_store(spark, out_dir, copy)
+    loads.load_split_store(spark, awkward_dir, copy)
+    compacted = Store(spark, copy)
+    assert (compacted.table_names(), compacted.notes) == (original.table_names(), original.notes)
+    for name in ("vars_scores", "bad_lines", "file_report"):
+        assert_same_rows(compacted.table(name), original.table(name))
+
+
+def test_compaction_leaves_fewer_and_sorted_files(spark, out_dir):
+    with Store(spark, out_dir).update() as update:
+        for first in range(4):
+            update.append("seen", spark.range(first, 40, 4, numPartitions=2), lookup=["id"])
+        assert len(update.table("seen").inputFiles()) == 8
+    maintenance.compact_store(spark, out_dir, out_dir)
+    [file] = Store(spark, out_dir).table("seen").inputFiles()
+    assert pq.read_table(file)["id"].to_pylist() == list(range(40))
+
+
+def test_a_lookup_can_skip_most_files(spark, cohort_dir, out_dir, tmp_path, as_if_large):
+    loads.load_wide_store(spark, cohort_dir, out_dir)
+    extracts.gene_knockout_lookup(spark, cohort_dir, by_frequency := str(tmp_path / "frequency"))
+    extracts.clustered_carrier_lookup(spark, cohort_dir, by_gene := str(tmp_path / "gene"))
+    for folder, table, column in [
+        (out_dir, "vars", "pid"),
+        (out_dir, "comphet", "pid"),
+        (by_frequency, "vars", "max_pop_af"),
+        (by_frequency, "genos", "gt"),
+        (by_gene, "vars", "gene"),
+    ]:
+        ranges = file_ranges(Store(spark, folder).table(table), column)
+        assert len(ranges) >= 6 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_withdrawn_families_are_in_no_file_of_the_copy(spark, tables, out_dir):
+    held = {("GONE", "shared"), ("GONE", "private"), ("B", "shared")}
+    data = tables(
+        vars=[record(pid, allele, var_uniqueid=allele) for pid, allele in held],
+        comphet=[pair("GONE", "c1", "v1", "v2")],
+        variant_reviews=[{"var_uniqueid": a} for a in ("shared", "private", "private", "unknown")],
+    )
+    counts = rows_of(maintenance.withdraw_families(spark, data, out_dir, pids=["GONE"]))
+    assert [row for row in counts if row[1]] == [
+        ("comphet", 1, 1, 0),
+        ("variant_reviews", 4, 2, 2),
+        ("vars", 3, 2, 1),
+    ]
+    files = [path for path in files_under(out_dir) if path.suffix == ".parquet"]
+    stored = str([pq.read_table(file).to_pylist() for file in files])
+    assert "unknown" in stored and "GONE" not in stored and "private" not in stored
+    again = rows_of(maintenance.withdraw_families(spark, data, out_dir, pids=["GONE"]))
+    assert again == [(name, after, 0, after) for name, _, _, after in counts]
+    with pytest.raises(ValueError, match="earlier versions"):
+        maintenance.withdraw_families(spark, data, out_dir, pids=["B"])
+
+
 def test_blank_scores_held_as_text_become_null(spark, tmp_path, out_dir):
     text = ["", " ", "NA", "1.5"]
     columns = "var_dbid pid aa_change sup_comphet_mum sup_comphet_dad max_pop_af".split()
