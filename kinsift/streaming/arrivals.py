@@ -48,9 +48,10 @@ def stream_family_readiness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a status per entry that tells when all five of its files are there to be loaded."""
-    store, manifest = Store(spark, out_dir), Store(spark, data_dir).table("manifest")
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    manifest = source.table("manifest")
     per_file = (
-        read_stream(spark, data_dir, FILE_LINES, pace)
+        read_stream(source, FILE_LINES, store, pace)
         .groupBy("file_path")
         .agg(F.count("*").alias("n_lines"), F.max("written_at").alias("last_written"))
     )
@@ -67,10 +68,11 @@ def stream_daily_file_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep files, lines and bytes per UTC day and kind; late lines count on their own day."""
-    store, manifest = Store(spark, out_dir), Store(spark, data_dir).table("manifest")
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    manifest = source.table("manifest")
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(written_at) / 86400)))")
     per_file_day = (
-        read_stream(spark, data_dir, FILE_LINES, pace)
+        read_stream(source, FILE_LINES, store, pace)
         .groupBy(utc_day.alias("written_on"), "file_path")
         .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line_text") + 1).alias("n_bytes"))
     )

@@ -23,7 +23,7 @@ from kinsift.session import side_by_side
 from kinsift.sources.delivery import LOAD_ORDER, VARIANT_FILE, Delivery, is_comment
 from kinsift.sources.scratch import save
 from kinsift.sources.store import Store, Update
-from kinsift.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from kinsift.streaming.runner import CATCH_UP, Pace, as_table, read_stream, run_stream
 
 # The wide table, with each record's place in load order so that an earlier line can displace it.
 RECORDS = VARS.plus(entry_no="bigint", line_no="bigint")
@@ -34,10 +34,9 @@ def stream_load_variants(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the wide ``vars`` table current as lines arrive; return the records' main columns."""
-    store, manifest = Store(spark, out_dir), Store(spark, data_dir).table("manifest")
-    lines = read_stream(spark, data_dir, FILE_LINES, pace).where(~is_comment()).drop("written_at")
-    variant_lines = lines.join(_paths(manifest), "file_path", "left_semi")
-    run_stream("load_variants", variant_lines, store, partial(merge_lines, manifest), pace)
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    lines = read_stream(source, FILE_LINES, store, pace).where(~is_comment()).drop("written_at")
+    run_stream("load_variants", lines, store, partial(merge_lines, source.table("manifest")), pace)
     return store.table(RECORDS.name).select(
         *"var_dbid entry_no line_no var_uniqueid pid tot_aff gene consequence".split(),
         *"max_pop_af cohort_af cadd_phredscore".split(),
@@ -45,9 +44,10 @@ def stream_load_variants(
 
 
 def merge_lines(manifest: DataFrame, update: Update, batch: DataFrame) -> None:
-    """Bring the records, headers and bad lines up to date with a batch of variant file lines."""
+    """Bring the records, headers and bad lines up to date with a batch of delivered lines."""
     earlier = update.table(RECEIVED) if update.has(RECEIVED) else None
-    lines = update.append(RECEIVED, batch).rows
+    of_variants = as_table(update.spark, batch).join(_paths(manifest), "file_path", "left_semi")
+    lines = update.append(RECEIVED, of_variants).rows
     headers = first_per_key(lines, ["file_path"], ["line_no"])
     if earlier is not None:
         lines, headers = _in_light_of(earlier, lines, save(headers).rows, manifest, update)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions import genotypes as G
 from kinsift.functions import predicates as P
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, SEVERE, Limits
-from kinsift.operators.pairs import both, describe_members, each_member
+from kinsift.operators.pairs import SIDES, describe_members, each_member
 from kinsift.plans.genetics import PERSON, affection
 from kinsift.schema import COMPHET, GENOS, VARS
 from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
-from kinsift.sources.store import Store, Update, read_tables
-from kinsift.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from kinsift.sources.store import Store, Update
+from kinsift.streaming.runner import CATCH_UP, Pace, as_table, read_stream, run_stream
 
 ALERTS = "denovo_alerts"
 ALLELE_COUNTS = "allele_counts"
 RARE_PAIRS, WAITING_PAIRS, SEEN_RECORDS = "rare_pairs", "waiting_pairs", "seen_records"
 
+# The batches' folders of seen records are merged into one when there are this many.
+MAX_SEEN_FOLDERS = 64
+_N_SHELVES = 4096
+
+# Stateful streams run without adaptive execution, so each person's calls are always spread.
+_SALTS_PER_PERSON = 32
+
 
 def stream_denovo_alerts(
     spark: SparkSession,
@@ -32,18 +39,18 @@ def stream_denovo_alerts(
     min_fit: float = 0.5,
 ) -> DataFrame:
     """Raise one alert per severe de novo allele in a gene that fits the family's symptoms."""
-    store = Store(spark, out_dir)
-    families, gene_scores = read_tables(spark, data_dir, "families", "genes_hpo")
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    families = source.table("families").where(P.is_trio_or_larger(limits))
+    fitting = source.table("genes_hpo").where(F.col("gado_perc") >= min_fit)
     subject = ["pid", "gene", "var_uniqueid"]
-    alerts = (
-        read_stream(spark, data_dir, VARS, pace)
-        .where(P.is_rare(limits) & P.is_presumed_de_novo(limits) & P.has_consequence(SEVERE))
-        .join(families.where(P.is_trio_or_larger(limits)), "pid")
-        .join(gene_scores.where(F.col("gado_perc") >= min_fit), ["pid", "gene"])
-        .select(*subject, "gado_perc", "n_all")
-        .dropDuplicates(subject)
-    )
-    run_stream(ALERTS, alerts, store, lambda update, new: update.append(ALERTS, new), pace)
+    is_suspect = P.is_rare(limits) & P.is_presumed_de_novo(limits) & P.has_consequence(SEVERE)
+    suspects = read_stream(source, VARS, store, pace).where(is_suspect).select(subject)
+
+    def apply(update: Update, new: DataFrame) -> None:
+        alerts = as_table(spark, new).join(families, "pid").join(fitting, ["pid", "gene"])
+        update.append(ALERTS, alerts.select(*subject, "gado_perc", "n_all"))
+
+    run_stream(ALERTS, suspects.dropDuplicates(), store, apply, pace)
     return store.table(ALERTS)
 
 
@@ -51,13 +58,16 @@ def stream_allele_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep carrier counts per allele by affection status, writing only the alleles that change."""
-    store, people = Store(spark, out_dir), Store(spark, data_dir).table("samples")
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_PERSON - 1)))
+    people = affection(source.table("samples")).withColumn("salt", every_salt)
     status = F.coalesce("affected", F.lit(0))
     is_unknown = ~status.isin(G.AFFECTED, G.UNAFFECTED)
     counts = (
-        read_stream(spark, data_dir, GENOS, pace)
+        read_stream(source, GENOS, store, pace)
         .where(G.is_usable())
-        .join(affection(people), PERSON, "left")
+        .withColumn("salt", F.pmod(F.hash("var_uniqueid"), F.lit(_SALTS_PER_PERSON)))
+        .join(people, [*PERSON, "salt"], "left")
         .groupBy("var_uniqueid")
         .agg(
             F.count("*").alias("n_called"),
@@ -87,44 +97,61 @@ def stream_rare_pairs(
     A member may come any time later, so a stream-stream join could never let go of a pair. Here
     only pairs that are still undecided are kept, in the table ``waiting_pairs``.
     """
-    store = Store(spark, out_dir)
-    records = read_stream(spark, data_dir, VARS, pace).select(
-        "var_dbid", "consequence", F.coalesce(P.is_rare(limits), F.lit(False)).alias("is_rare")
-    )
-    pairs = read_stream(spark, data_dir, COMPHET, pace)
+    source, store = Store(spark, data_dir), Store(spark, out_dir)
+    is_rare = F.coalesce(P.is_rare(limits), F.lit(False)).alias("is_rare")
+    records = read_stream(source, VARS, store, pace)
+    records = records.select("var_dbid", F.struct(is_rare, "consequence").alias("record"))
+    pairs = read_stream(source, COMPHET, store, pace)
     arrivals = pairs.unionByName(records, allowMissingColumns=True)
     run_stream(RARE_PAIRS, arrivals, store, _match_pairs, pace)
     return store.table(RARE_PAIRS)
 
 
+def earlier_members(seen: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``seen`` records with these ids, read only from the shelves that can hold them."""
+    shelves = save(ids, shelves=F.collect_set(_shelf()))
+    on_shelves = seen.where(F.col("shelf").isin(*shelves.figures["shelves"]))
+    return on_shelves.join(shelves.rows, "var_dbid", "left_semi")
+
+
+def _shelf() -> Column:
+    """One of a fixed number of groups of record ids; those of a family share one."""
+    return F.pmod(F.xxhash64(F.regexp_replace("var_dbid", "_[^_]*$", "")), F.lit(_N_SHELVES))
+
+
 def _match_pairs(update: Update, batch: DataFrame) -> None:
-    records = batch.where("v1 IS NULL").select("var_dbid", "consequence", "is_rare")
-    pairs = batch.where("v1 IS NOT NULL").select(*COMPHET.columns)
-    is_first_batch = not update.has(SEEN_RECORDS)
+    """Waiting pairs keep what is known of their members, so only new pairs look into the past."""
+    batch = as_table(update.spark, batch)
+    records = batch.where("record IS NOT NULL").select("var_dbid", "record")
+    records = records.withColumn("shelf", _shelf())
+    pairs = batch.where("record IS NULL").select(*COMPHET.columns)
+    known, waiting = records, []
+    if update.has(SEEN_RECORDS):
+        named = pairs.select(each_member().alias("var_dbid")).distinct()
+        missing = named.join(records, "var_dbid", "left_anti")
+        known = records.unionByName(earlier_members(update.table(SEEN_RECORDS), missing))
+        met = describe_members(update.table(WAITING_PAIRS), records, "left", new=F.col("record"))
+        members = [F.coalesce(f"{v}_record", f"{v}_new").alias(f"{v}_record") for v in SIDES]
+        waiting.append(met.select(*COMPHET.columns, *members))
+    described = describe_members(pairs, known, "left", record=F.col("record"))
+
+    are_rare = F.expr("v1_record.is_rare AND v2_record.is_rare")
+    everything = reduce(DataFrame.unionByName, waiting, described)
+    hopeful = save(everything.where(F.coalesce(are_rare, F.lit(True)))).rows
+    consequences = [f"{side}_record.consequence AS {side}_consequence" for side in SIDES]
+    complete = hopeful.where(are_rare).selectExpr(*COMPHET.columns, *consequences)
     side_by_side(
         update.spark,
         [
-            partial(update.append, SEEN_RECORDS, records),
-            partial(update.append, WAITING_PAIRS, pairs),
+            partial(update.append, RARE_PAIRS, complete, COMPHET.lookup),
+            partial(update.replace, WAITING_PAIRS, hopeful.where(are_rare.isNull())),
+            partial(_shelve, update, records),
         ],
     )
 
-    waiting, seen = update.table(WAITING_PAIRS), update.table(SEEN_RECORDS)
-    if not is_first_batch:
-        # Waiting pairs are few beside all records seen, which are then scanned but not shuffled.
-        awaited = waiting.select(each_member().alias("var_dbid")).distinct()
-        seen = seen.join(save(awaited).rows, "var_dbid", "left_semi")
-    described = describe_members(
-        waiting, seen, "left", rare=F.col("is_rare"), consequence=F.col("consequence")
-    )
-    with save(described.where(F.coalesce(both("rare"), F.lit(True)))) as hopeful:
-        complete = hopeful.rows.where(both("rare"))
-        complete = complete.select(*COMPHET.columns, "v1_consequence", "v2_consequence")
-        undecided = hopeful.rows.where(both("rare").isNull()).select(*COMPHET.columns)
-        side_by_side(
-            update.spark,
-            [
-                partial(update.append, RARE_PAIRS, complete, COMPHET.lookup),
-                partial(update.replace, WAITING_PAIRS, undecided),
-            ],
-        )
+
+def _shelve(update: Update, records: DataFrame) -> None:
+    write, order = update.append, ["shelf", "var_dbid"]
+    if update.has(SEEN_RECORDS) and update.n_folders(SEEN_RECORDS) >= MAX_SEEN_FOLDERS:
+        write, records = update.replace, records.unionByName(update.table(SEEN_RECORDS))
+    write(SEEN_RECORDS, records.repartitionByRange(*order), order)

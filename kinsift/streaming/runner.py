@@ -1,7 +1,8 @@
-"""Reading a landing folder as a stream, and applying each batch to a store exactly once."""
+"""Reading a landing folder or a store as a stream, and applying each batch exactly once."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinsift.schema import Table
 from kinsift.session import unless_set
-from kinsift.sources.filesystem import without_wildcards
+from kinsift.sources.filesystem import read_parquet, without_wildcards
+from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store, Update
 
 # State grows with the cohort, so it is kept on disk rather than on the heap.
@@ -28,16 +30,31 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
-    """The table as a stream. Its path is a pattern, which may match a single file or a folder."""
+class UnfollowableSourceError(ValueError):
+    """A stream over this source would lose or double rows."""
+
+
+def read_stream(source: Store, table: Table, store: Store, pace: Pace) -> DataFrame:
+    """A table of ``source`` as a stream, for a job that keeps its results in ``store``."""
+    # The path is a pattern, so that it may match a single file, a folder or nothing yet.
+    pattern = f"{without_wildcards(source.folder.path)}/{table.name}.{{parquet}}"
+    if source.version:
+        pattern = _published_folders(source, table.name, store, pace)
+    elif not source.folder.exists("."):
+        raise UnfollowableSourceError(f"{source.folder.path} doesn't exist")
     return (
-        spark.readStream.schema(table.schema)
+        source.spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", pace.files_per_batch)
         .option("maxFileAge", "36500d")
-        .parquet(f"{without_wildcards(str(data_dir))}/{table.name}.{{parquet}}")
+        .parquet(pattern)
     )
 
 
+def as_table(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A batch as a scratch table of ``spark``, whose joins, unlike a stream's, adapt to skew."""
+    return read_parquet(spark, batch.schema, save(batch).folder.path)
+
+
 def run_stream(
     name: str,
     stream: DataFrame,
@@ -51,24 +68,46 @@ def run_stream(
     The batch's number is published with its changes. If Spark offers a batch again after a crash,
     it is either in the store whole, and is skipped, or not at all.
     """
-    progress = f"last batch of {name}"
+    progress, checkpoint = f"last batch of {name}", f"streams/{name}"
+    if store.notes.get(progress, -1) >= 0 and not store.folder.exists(checkpoint):
+        raise UnfollowableSourceError(f"{store.folder.path} has {name}, but not its checkpoint")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.notes.get(progress, -1):
             # Stateful operators commit their state only for a batch that is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update() as update:
+        with leaving_no_scratch(), store.update() as update:
             apply(update, batch)
             update.notes[progress] = batch_id
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
     with unless_set(store.spark, _PROVIDER_SETTING, _ROCKSDB):
-        query = writer.start(checkpointLocation=store.folder.resolve(f"streams/{name}"))
+        query = writer.start(checkpointLocation=store.folder.resolve(checkpoint))
     query.awaitTermination()
     if progress not in store.notes:
         # No file has landed yet; an empty batch still gives readers the job's tables.
-        with store.update() as update:
+        with leaving_no_scratch(), store.update() as update:
             apply(update, store.spark.createDataFrame([], stream.schema))
             update.notes[progress] = -1
+
+
+def _published_folders(source: Store, name: str, store: Store, pace: Pace) -> str:
+    """One pattern for the folders that loads have added to a table; unpublished ones stay out.
+
+    ``store`` notes them, so that the next run can tell whether the table has only grown since.
+    """
+    if pace.every:
+        raise UnfollowableSourceError("a store is followed by a run that catches up after each load")
+    parts, note = source.entry(name)["parts"], f"followed folders of {name}"
+    folders, followed = [part["rows"] for part in parts], store.notes.get(note, [])
+    if folders[: len(followed)] != followed or any("replaces" in part for part in parts):
+        raise UnfollowableSourceError(
+            f"rows of {name} were replaced or rewritten; follow a compacted store into a new folder"
+        )
+    [system] = {re.match(r"[^/]*(//[^/]*)?", folder)[0] for folder in folders}
+    with store.update() as update:
+        update.notes[note] = folders
+    paths = (without_wildcards(folder[len(system) + 1 :]).replace(",", r"\,") for folder in folders)
+    return f"{system}/{{{','.join(paths)}}}"

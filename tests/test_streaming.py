@@ -2,15 +2,20 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kinsift.plans.common_sql import PARSED_DELIVERY
+from kinsift.plans.loader import load_delivery
+from kinsift.plans.maintenance import compact_store, working_copy
+from kinsift.schema import WIDE_TABLES
+from kinsift.sources.delivery import Delivery
 from kinsift.sources.filesystem import Folder
 from kinsift.sources.store import Store
 from kinsift.streaming import arrivals, ingest, monitors
 from kinsift.streaming import final_tables_sql as final
-from kinsift.streaming.runner import Pace
+from kinsift.streaming.runner import Pace, UnfollowableSourceError
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import awkward_cohort, entry, file_lines, pair, record, variant_file, write_table
 
@@ -93,3 +98,32 @@ def test_only_undecided_pairs_keep_waiting(spark, tmp_path, out_dir):
     land(tmp_path, "vars", [record("A", "late")])
     assert monitors.stream_rare_pairs(spark, str(tmp_path), out_dir).count() == 1
     assert Store(spark, out_dir).table(monitors.WAITING_PAIRS).count() == 0
+
+
+def test_monitors_follow_the_loads_of_a_store(spark, cohort_dir, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "MAX_SEEN_FOLDERS", 1)
+    store, jobs = working_copy(spark, cohort_dir, out_dir), STREAMS[3:]
+
+    def catch_up(job):
+        return job(spark, out_dir, str(tmp_path / job.__name__))
+
+    before = [catch_up(job).count() for job, _, _ in jobs]
+    with pytest.raises(OSError, match="power cut"), store.update() as update:
+        update.append("genos", store.table("genos"))
+        raise OSError("power cut")
+    load_delivery(Delivery.from_tables(spark, cohort_dir), store, genotypes=True)
+    for table in WIDE_TABLES:
+        pq.write_table(store.table(table.name).toArrow(), tmp_path / f"{table.name}.parquet")
+    for (job, _, statement), n_before in zip(jobs, before):
+        expected = run_sql(tmp_path, statement)
+        assert 0 < n_before < expected.num_rows
+        assert_same_rows(catch_up(job), expected)
+
+    compact_store(spark, out_dir, out_dir)
+    with pytest.raises(UnfollowableSourceError, match="rewritten"):
+        catch_up(monitors.stream_allele_counts)
+
+
+def test_a_source_that_does_not_exist_gives_no_false_all_clear(spark, tmp_path):
+    with pytest.raises(UnfollowableSourceError, match="doesn't exist"):
+        monitors.stream_rare_pairs(spark, str(tmp_path / "mistyped"))
