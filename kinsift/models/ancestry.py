@@ -6,28 +6,17 @@ would fill it, is applied to the projections instead.
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.genotypes import has_copy
-from kinsift.models.vectors import sparse_vectors
-from kinsift.sources.scratch import Saved, save
+from kinsift.sources.scratch import Saved, Workspace, save
 from kinsift.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 COMPONENTS = ("pc1", "pc2")
 
-# Up to this many markers, their covariance matrix is small enough to decompose directly.
-MAX_DIRECT_MARKERS = 1000
-
-# Beyond, a block of this many axes is refined until the leading variances stop moving.
+# A block of this many axes is refined until the leading variances stop moving.
 _BLOCK = 12
 _TOLERANCE = 1e-5
 _MAX_STEPS = 200
@@ -36,33 +25,32 @@ _MAX_STEPS = 200
 _NOISE = 1e-12
 
 
+class AxesUnsettledError(ArithmeticError):
+    """The leading variances kept moving, so the axes can't be trusted."""
+
+
 def genotype_principal_components(
-    spark: SparkSession,
-    data_dir: str,
-    min_frequency: float = 0.05,
-    max_direct_markers: int = MAX_DIRECT_MARKERS,
+    spark: SparkSession, data_dir: str, min_frequency: float = 0.05
 ) -> DataFrame:
     """Project every sample on the first two principal axes of its standardized common alleles."""
     calls = Store(spark, data_dir).table("genos")
-    samples = save(calls.select("sampleid").distinct())
-    carried, n_copies = calls.where(has_copy()), 2 * max(samples.n_rows, 1)
-    markers = (
-        carried.groupBy("var_uniqueid")
-        .agg(F.sum("gt").alias("copies"))
-        .where(f"least(copies, {n_copies} - copies) >= {min_frequency} * {n_copies}")
-        .selectExpr("var_uniqueid", f"copies / {n_copies} AS p")
-        .selectExpr("var_uniqueid", "sqrt(2 * p * (1 - p)) AS spread", "2 * p / spread AS centre")
-    )
-    saved = save(markers)
-    if saved.n_rows == 0 or samples.n_rows < 2:
-        projected = samples.rows
-    elif saved.n_rows <= max_direct_markers:
-        projected = _project_directly(carried, samples.rows, saved.rows.toArrow())
-    else:
-        with save(_entries(carried, saved.rows)) as entries:
-            projected = _project_iteratively(entries.rows, samples.rows, saved.rows)
-    components = [name if name in projected.columns else f"0d AS {name}" for name in COMPONENTS]
-    return projected.selectExpr("sampleid", f"{saved.n_rows}L AS n_markers", *components)
+    with Workspace() as workspace:
+        samples = workspace.save(calls.select("sampleid").distinct())
+        carried, n_copies = calls.where(has_copy()), 2 * max(samples.n_rows, 1)
+        markers = workspace.save(
+            carried.groupBy("var_uniqueid")
+            .agg(F.sum("gt").alias("copies"))
+            .where(f"least(copies, {n_copies} - copies) >= {min_frequency} * {n_copies}")
+            .selectExpr("var_uniqueid", f"copies / {n_copies} AS p")
+            .selectExpr("*", "sqrt(2 * p * (1 - p)) AS spread", "2 * p / spread AS centre")
+            .drop("p")
+        )
+        if markers.n_rows:
+            entries = workspace.save(_entries(carried, markers.rows)).rows
+            projected = _project(entries, samples.rows, markers.rows)
+        else:
+            projected = save(samples.rows.withColumns(dict.fromkeys(COMPONENTS, F.lit(0.0)))).rows
+    return projected.selectExpr("sampleid", f"{markers.n_rows}L AS n_markers", *COMPONENTS)
 
 
 def _entries(carried: DataFrame, markers: DataFrame) -> DataFrame:
@@ -71,41 +59,17 @@ def _entries(carried: DataFrame, markers: DataFrame) -> DataFrame:
     return entries.drop("pid", "gt", "gq", "spread", "centre")
 
 
-def _project_directly(carried: DataFrame, samples: DataFrame, markers: pa.Table) -> DataFrame:
-    """Spark ML's PCA, which sums the covariance of the few markers over the tasks."""
-    n_markers = markers.num_rows
-    slots = pa.array(range(n_markers), pa.int32())
-    numbered = markers.sort_by("var_uniqueid").append_column("slot", slots)
-    entries = _entries(carried, F.broadcast(carried.sparkSession.createDataFrame(numbered)))
-    everyone = entries.unionByName(samples, allowMissingColumns=True)
-    vectors = sparse_vectors(everyone, "sampleid", n_markers)
-    names = COMPONENTS[:n_markers]
-    model = PCA(k=len(names), inputCol="features", outputCol="projection").fit(vectors)
-    projection = vector_to_array("projection")
-    columns = [projection[axis].alias(name) for axis, name in enumerate(names)]
-    uncentred = save(
-        model.transform(vectors).select("sampleid", *columns),
-        means=F.array(*map(F.avg, names)),
-        variances=F.array(*map(F.var_pop, names)),
-    )
-    means, variances = uncentred.figures["means"], uncentred.figures["variances"]
-    real = [
-        (F.col(name) - mean).alias(name)
-        for name, mean, variance in zip(names, means, variances)
-        if variance > _NOISE * max(variances[0], 1)
-    ]
-    return uncentred.rows.select("sampleid", *real)
-
-
-def _project_iteratively(entries: DataFrame, samples: DataFrame, markers: DataFrame) -> DataFrame:
+def _project(entries: DataFrame, samples: DataFrame, markers: DataFrame) -> DataFrame:
     """Subspace iteration: multiply a block of axes by the matrix and by its transpose, as joins.
 
     Both sides of the matrix stay distributed; only products of the block with itself are gathered.
     """
     start = F.expr(f"transform(sequence(1, {_BLOCK}), axis -> xxhash64(var_uniqueid, axis) / 1e19)")
-    axes, previous = markers.withColumn("block", start), np.zeros(1)
+    axes, previous, scores = markers.withColumn("block", start), np.zeros(1), None
     for _ in range(_MAX_STEPS):
         with _save_block(axes, offset=_sums("centre")) as loadings:
+            if scores:
+                scores.discard()
             uncentred = entries.join(loadings.rows, "var_uniqueid").groupBy("sampleid")
             centred = [
                 F.coalesce(F.col("block")[axis], F.lit(0.0)) - offset
@@ -128,7 +92,7 @@ def _project_iteratively(entries: DataFrame, samples: DataFrame, markers: DataFr
             .join(markers, "var_uniqueid")
         )
     else:
-        log.warning("the principal axes were still moving after %d steps", _MAX_STEPS)
+        raise AxesUnsettledError(f"the principal axes were still moving after {_MAX_STEPS} steps")
     projected = scores.rows.withColumn("block", _times(rotation[:, : len(COMPONENTS)]))
     return projected.select(
         "sampleid", *[F.col("block")[axis].alias(name) for axis, name in enumerate(COMPONENTS)]

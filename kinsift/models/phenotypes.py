@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinsift.models.vectors import sparse_vectors
 from kinsift.operators.skew import KeySummary
-from kinsift.sources.scratch import Saved, save
+from kinsift.sources.scratch import Saved, leaving_no_scratch, save
 from kinsift.sources.store import Store
 
-# Once k * k * dimensions reaches this, Spark's k-means fails if it finds fewer than k centres.
-_K_MEANS_SIZE = 1_000_000
+# Scores too large to be squared are scaled down by this exact power of two.
+_SHRINK = 2.0**-600
 
 # Clustering ends when at most this share of families is nearer to another cluster's mean.
 _UNSETTLED_SHARE = 0.005
 _NEARER_BY = 5e-7
 
 
+@leaving_no_scratch()
 def phenotype_family_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -28,18 +31,24 @@ def phenotype_family_clusters(
 ) -> DataFrame:
     """Split families by k-means on their unit vectors of gene scores, to study alike ones together.
 
-    The clusters' means go to the table ``phenotype_cluster_means``. No cluster is left empty unless
-    there are fewer different vectors than clusters.
+    The result is the table ``phenotype_clusters``, beside ``phenotype_cluster_means``. No cluster
+    is left empty unless there are fewer different vectors. An infinite or NaN score counts as 0.
     """
     scores = Store(spark, data_dir).table("genes_hpo").where("gado_zscore IS NOT NULL")
-    scores = scores.withColumn("score", F.expr("if(abs(gado_zscore) < 1e150, gado_zscore, 0)"))
+    score = F.when(F.abs("gado_zscore") < math.inf, F.col("gado_zscore")).otherwise(0.0)
     lengths = scores.groupBy("pid").agg(
-        F.count("*").alias("n_genes"), F.expr("sqrt(sum(score * score))").alias("length")
+        F.count("*").alias("n_genes"),
+        F.sqrt(F.sum(score**2)).alias("length"),
+        F.sqrt(F.sum((score * _SHRINK) ** 2)).alias("shrunk_length"),
     )
     families = KeySummary.of(lengths, "n_genes")
-    entries = families.attach(scores, ["pid"], spread_by=["gene"]).selectExpr(
-        "pid", "gene", "if(length = 0, 0, score / length) AS value"
+    value = (
+        F.when(F.col("length") == 0, 0.0)
+        .when(F.col("length") < math.inf, score / F.col("length"))
+        .otherwise(score * _SHRINK / F.col("shrunk_length"))
     )
+    attached = families.attach(scores, ["pid"], spread_by=["gene"])
+    entries = attached.select("pid", "gene", value.alias("value"))
     assigned = entries.selectExpr("pid", "0 AS cluster")
     if families.saved.n_rows:
         assigned = _search(entries, n_clusters, seed)
@@ -49,17 +58,22 @@ def phenotype_family_clusters(
     cluster_id = (F.array_position(in_use, F.col("cluster")) - 1).cast("int").alias("cluster_id")
     with Store(spark, out_dir).update() as update:
         update.replace("phenotype_cluster_means", means.select(cluster_id, "gene", "mean"))
-    return placed.rows.select("pid", "n_genes", cluster_id, "distance")
+        members = placed.rows.select("pid", "n_genes", cluster_id, "distance")
+        return update.replace("phenotype_clusters", members).rows
 
 
 def _search(entries: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    """A ``cluster`` per family by k-means on hashed genes, which bounds every vector and centre."""
-    n_slots = max(1, (_K_MEANS_SIZE - 1) // n_clusters**2)
-    hashed = entries.groupBy("pid", F.pmod(F.hash("gene"), F.lit(n_slots)).alias("slot")).agg(
-        F.expr("sum(value * sign(xxhash64(gene))) AS value")
-    )
-    vectors = sparse_vectors(hashed, "pid", n_slots)
-    k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster")
+    """A ``cluster`` per family by k-means. Genes number some ten thousands in any cohort."""
+    slot = F.row_number().over(Window.orderBy("gene")) - 1
+    genes = save(entries.select("gene").distinct().withColumn("slot", slot))
+    unless_zero = F.when(F.col("value") != 0, F.col("slot"))
+    slotted = entries.join(genes.rows, "gene").withColumn("slot", unless_zero)
+    vectors = sparse_vectors(slotted, "pid", genes.n_rows)
+    # In many dimensions, Spark's k-means fails if it is asked for more centres than it can find.
+    k = vectors.select(F.xxhash64("features")).distinct().limit(n_clusters).count()
+    if k == 1:
+        return vectors.selectExpr("pid", "0 AS cluster")
+    k_means = KMeans(k=k, seed=seed, maxIter=100, solver="row", predictionCol="cluster")
     return k_means.fit(vectors).transform(vectors).select("pid", "cluster")
 
 

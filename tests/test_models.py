@@ -79,14 +79,14 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, tables, observed)
     assert set(rows_of(scoring.pathogenicity_model(spark, data).select("probability"))) == {(0.5,)}
 
 
-def assert_principal_components(spark, data_dir, max_direct_markers):
+def assert_principal_components(spark, data_dir):
     calls = run_sql(data_dir, "SELECT *, if(gt IN (1, 2), gt, 0) AS dosage FROM genos").to_pandas()
     dosages = calls.pivot(index="sampleid", columns="var_uniqueid", values="dosage").fillna(0)
     p = dosages.mean() / 2
     matrix = ((dosages - 2 * p) / np.sqrt(2 * p * (1 - p))).loc[:, p.between(0.05, 0.95)]
     expected = np.append(np.linalg.svd(matrix, compute_uv=False) ** 2, [0, 0])[:2]
 
-    found = ancestry.genotype_principal_components(spark, data_dir, 0.05, max_direct_markers)
+    found = ancestry.genotype_principal_components(spark, data_dir)
     found = found.toArrow().to_pandas().set_index("sampleid", verify_integrity=True)
     assert set(found.index) == set(matrix.index) and set(found.n_markers) == {matrix.shape[1]}
     scores = found.loc[matrix.index, ["pc1", "pc2"]].to_numpy()
@@ -96,22 +96,26 @@ def assert_principal_components(spark, data_dir, max_direct_markers):
     assert axes.T @ axes == pytest.approx(np.diag(expected > 1e-9).astype(float), abs=1e-6)
 
 
-@pytest.mark.parametrize("max_direct_markers", [1000, 0], ids=["direct", "iterative"])
-def test_principal_components_of_a_usual_cohort(spark, cohort_dir, max_direct_markers):
-    assert_principal_components(spark, cohort_dir, max_direct_markers)
+def test_principal_components_of_a_usual_cohort(spark, cohort_dir):
+    assert_principal_components(spark, cohort_dir)
 
 
-@pytest.mark.parametrize("max_direct_markers", [1000, 0], ids=["direct", "iterative"])
 @pytest.mark.parametrize(
     "genotypes", [["1"], ["0", "0"], ["1", "1"], ["0", "1", "2"], ["00", "22", "11"]]
 )
-def test_components_that_do_not_exist_are_zero(spark, tables, genotypes, max_direct_markers):
+def test_components_that_do_not_exist_are_zero(spark, tables, genotypes):
     calls = [
         call("A", f"s{sample}", f"allele{marker}", int(gt))
         for sample, row in enumerate(genotypes)
         for marker, gt in enumerate(row)
     ]
-    assert_principal_components(spark, tables(genos=calls), max_direct_markers)
+    assert_principal_components(spark, tables(genos=calls))
+
+
+def test_axes_that_do_not_settle_are_not_returned(spark, cohort_dir, monkeypatch):
+    monkeypatch.setattr(ancestry, "_MAX_STEPS", 1)
+    with pytest.raises(ancestry.AxesUnsettledError):
+        ancestry.genotype_principal_components(spark, cohort_dir)
 
 
 def assert_sound_clusters(spark, data_dir, out_dir):
@@ -150,3 +154,11 @@ def test_no_cluster_is_empty_among_copies_and_zero_vectors(spark, tables, out_di
         for gene, score in zip("ab", vector)
     ]
     assert_sound_clusters(spark, tables(genes_hpo=scores), out_dir)
+
+
+def test_few_different_families_with_many_genes_and_huge_scores(spark, tables, out_dir):
+    scores = [{"pid": "wide", "gene": f"g{n}", "gado_zscore": 1.0} for n in range(20_000)]
+    scores += [{"pid": pid, "gene": "g0", "gado_zscore": z} for pid, z in zip("ab", (1e300, 2.0))]
+    found = phenotypes.phenotype_family_clusters(spark, tables(genes_hpo=scores), out_dir)
+    a, b, wide = rows_of(found)
+    assert a[2] == b[2] != wide[2] and a[3] == pytest.approx(0, abs=1e-6)
