@@ -1,44 +1,29 @@
-"""Finding pairs of nearly equal sets by MinHash bands, without comparing all pairs."""
+"""Finding all pairs of nearly equal sets through their rarest items."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinsift.operators.numbering import number_rows
 from kinsift.operators.skew import KeySummary, tiled_self_join
-from kinsift.session import side_by_side
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import Saved, Workspace, save
 
-# An aggregate with more columns than about this falls out of whole-stage code generation.
-_MINIMA_AT_ONCE = 66
+# Keeps a bound that should be a whole number from being rounded up to the next.
+_ROUNDING = 1e-6
 
 
-def similar_sets(
-    members: DataFrame,
-    min_jaccard: float,
-    min_size: int = 1,
-    miss_rate: float = 0.005,
-    band_size: int = 6,
-) -> DataFrame:
-    """Pairs ``a < b`` of sets with ``jaccard >= min_jaccard``, and their ``n_shared`` items.
+def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
+    """All pairs ``a < b`` of sets with ``jaccard >= min_jaccard``, and their ``n_shared`` items.
 
-    ``members`` has one row per ``set_id`` and ``item``; it is read three times. Equal sets are
+    ``members`` has one row per ``set_id`` and ``item``; it is read several times. Equal sets are
     found by a fingerprint and only one of them is searched for, so a flood of copies costs no
-    comparisons. Candidates are verified, so all figures are exact. A pair right on the limit is
-    missed with a chance of ``miss_rate``, and closer pairs far more seldom.
+    comparisons.
     """
-    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-(min(min_jaccard, 0.99) ** band_size)))
-    sets, buckets = side_by_side(
-        members.sparkSession,
-        [
-            lambda: _with_representatives(members, min_size),
-            lambda: save(_buckets(members, n_bands, band_size)).rows,
-        ],
-    )
+    sets = _with_representatives(members, min_size)
     distinct = sets.where("set_id = representative")
-    candidates = save(_bucket_mates(buckets.join(distinct, "set_id", "left_semi"))).rows
+    sized = members.join(distinct.select("set_id", "size"), "set_id")
+    candidates = candidate_pairs(sized, min_jaccard).rows
     copies = distinct.where("n_copies > 1").select("set_id", "representative", "size")
 
     matches = _overlaps(candidates, members).union(copies)
@@ -54,6 +39,26 @@ def similar_sets(
     )
 
 
+def candidate_pairs(members: DataFrame, min_jaccard: float) -> Saved:
+    """Pairs ``one < other`` that include all similar ones; ``members`` have their set's ``size``.
+
+    With items ordered from rare to common, the first item that two similar sets share comes early
+    in both, since enough shared ones must follow it (Xiao et al., "Efficient similarity joins for
+    near duplicate detection", 2008). So the items that everyone has never bring two sets together.
+    """
+    with Workspace() as workspace:
+        holders = KeySummary.of(members.groupBy("item").count(), "count")
+        workspace.keep(holders.saved)
+        counted = holders.attach(members, ["item"], spread_by=["set_id"])
+        ranked = number_rows(counted, "set_id", [F.desc("count"), "item"], "n_left")
+        is_early = F.col("n_left") >= _at_least(F.col("size") * min_jaccard)
+        prefixes = workspace.save(ranked.where(is_early & (F.col("count") > 1))).rows
+        needed = _at_least(F.expr("one.size + other.size") * (min_jaccard / (1 + min_jaccard)))
+        met = tiled_self_join(prefixes, ["item"], "set_id").where("one.set_id != other.set_id")
+        hopeful = met.where(F.least("one.n_left", "other.n_left") >= needed)
+        return save(hopeful.selectExpr("one.set_id AS one", "other.set_id AS other").distinct())
+
+
 def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
     """Per set its ``size``, the smallest id of an equal set, and the number of such sets."""
     content = ["size", "low", "high"]
@@ -69,30 +74,8 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
     return KeySummary.of(equal, "n_copies").attach(prints, content, spread_by=["set_id"])
 
 
-def _buckets(members: DataFrame, n_bands: int, band_size: int) -> DataFrame:
-    """Per set and band, a hash of ``band_size`` minimum hashes; tasks reduce before the shuffle."""
-    bands_at_once = max(1, _MINIMA_AT_ONCE // band_size)
-
-    def bucket(band: int) -> str:
-        numbers = range(band * band_size, (band + 1) * band_size)
-        return "xxhash64(" + ", ".join(f"min(xxhash64(hash ^ {n}L))" for n in numbers) + ")"
-
-    n_turns = math.ceil(n_bands / bands_at_once)
-    return (
-        members.selectExpr("set_id", "xxhash64(item) AS item")
-        .selectExpr("*", f"explode(sequence(1, {n_turns})) AS turn")
-        .selectExpr("set_id", "turn", "xxhash64(item, turn) AS hash")
-        .groupBy("set_id", "turn")
-        .agg(F.expr(f"array({', '.join(map(bucket, range(bands_at_once)))})").alias("buckets"))
-        .selectExpr("set_id", "explode(buckets) AS bucket")
-    )
-
-
-def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs ``one < other`` that share a bucket."""
-    mates = tiled_self_join(buckets, ["bucket"], "set_id")
-    ids = mates.selectExpr("one.set_id AS one", "other.set_id AS other")
-    return ids.where("one != other").distinct()
+def _at_least(bound: Column) -> Column:
+    return F.ceil(bound - _ROUNDING)
 
 
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ import bisect
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 
 from kinsift.operators import skew
+from kinsift.operators.similarity import candidate_pairs
 from kinsift.plans import estimates
 from kinsift.plans.common_sql import RARE
 from tests.compare import rows_of, run_sql
@@ -59,9 +61,7 @@ def assert_duplicates_found(spark, data_dir):
         if (jaccard := (shared := len(sets[a] & sets[b])) / len(sets[a] | sets[b])) >= 0.7
     }
     found = rows_of(estimates.approx_duplicate_samples(spark, data_dir))
-    missed = expected - set(found)
-    assert expected and set(found) <= expected and len(found) == len(set(found))
-    assert len(missed) <= 0.02 * len(expected) and all(jaccard < 1 for *_, jaccard in missed)
+    assert expected and sorted(found) == sorted(expected)
 
 
 def test_duplicate_samples_of_a_usual_cohort(spark, cohort_dir):
@@ -79,3 +79,18 @@ def test_duplicate_samples_on_the_limit_and_in_crowds(spark, tables, as_if_large
         sets[f"below{n}"] = range(100 * n - 4, 100 * n + 14)
     calls = [call("A", name, f"allele{n}", 1, None) for name, held in sets.items() for n in held]
     assert_duplicates_found(spark, tables(genos=[*calls, call("A", "small0", "absent", 0)]))
+
+
+def test_common_alleles_do_not_make_candidates_grow_faster_than_samples(spark):
+    """Any two made-up people have a similarity near a third, and every tenth is there twice."""
+    rng, n_candidates = random.Random(0), []
+    for n_people in (300, 600):
+        common, rare = range(80), range(100, 100 + 10 * n_people)
+        sets = [rng.sample(common, 63) + rng.sample(rare, 37) for _ in range(n_people)]
+        sets += [rng.sample(held, 90) for held in sets[::10]]
+        rows = [(n, item, len(held)) for n, held in enumerate(sets) for item in held]
+        members = spark.createDataFrame(pa.table(list(zip(*rows)), ["set_id", "item", "size"]))
+        found = set(rows_of(candidate_pairs(members, 0.7).rows))
+        assert found >= {(10 * n, n_people + n) for n in range(n_people // 10)}
+        n_candidates.append(len(found))
+    assert n_candidates[1] <= 2.3 * n_candidates[0]
