@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from kinsift.sources.scratch import Saved, Workspace, save
 
+_GRID_SIDE = 4
+
 
 def connected_components(edges: DataFrame, point_to_hubs: bool = False) -> Saved:
     """``node`` and ``component`` for each node linked to another by ``edges`` (``a``, ``b``).
@@ -88,7 +90,7 @@ def path_sums(edges: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     while True:
         known = paths.rows
         if paths.figures["n_loops"]:
-            found = known.where("source = target").select(group)
+            found = save(known.where("source = target").select(group).distinct()).rows
             looping, known = looping.union(found), known.join(found, group, "left_anti")
         if paths.figures["longest"] != reach:
             return known.groupBy(*ends).agg(total), looping.distinct()
@@ -99,7 +101,8 @@ def path_sums(edges: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
             "head.length + tail.length AS length",
             "head.weight * tail.weight AS weight",
         )
-        paths = save(known.union(longer.groupBy(*ends, "length").agg(total)), **figures)
+        with paths:
+            paths = save(known.union(longer.groupBy(*ends, "length").agg(total)), **figures)
         reach *= 2
 
 
@@ -109,7 +112,14 @@ def _by_hash(node: str, step: int) -> str:
 
 
 def _chain(heads: DataFrame, tails: DataFrame, group: str, *measures: str) -> DataFrame:
-    """Each path of ``heads`` continued by each path of ``tails`` that starts where it ends."""
-    head = heads.withColumnRenamed("target", "middle").alias("head")
-    tail = tails.withColumnRenamed("source", "middle").alias("tail")
-    return head.join(tail, [group, "middle"]).selectExpr(group, "source", "target", *measures)
+    """Each path of ``heads`` continued by each path of ``tails`` that starts where it ends.
+
+    A node multiplies its heads by its tails, which adaptive execution can't foresee from their
+    bytes. So each node's work is cut into a grid of tiles, by source and by target.
+    """
+    every = F.explode(F.sequence(F.lit(0), F.lit(_GRID_SIDE - 1)))
+    row, column = (F.pmod(F.hash(end), F.lit(_GRID_SIDE)) for end in ("source", "target"))
+    head = heads.withColumns({"row": row, "column": every}).withColumnRenamed("target", "middle")
+    tail = tails.withColumns({"row": every, "column": column}).withColumnRenamed("source", "middle")
+    chained = head.alias("head").join(tail.alias("tail"), [group, "middle", "row", "column"])
+    return chained.selectExpr(group, "source", "target", *measures)
