@@ -173,7 +173,8 @@ def sample_sex_check(
     """Compare each person's stated sex with their genotypes on chrX, to catch sample swaps.
 
     With one X, males show every allele there as two copies. People who carry fewer than
-    ``min_sites`` such alleles get no ``inferred_sex``.
+    ``min_sites`` such alleles get no ``inferred_sex``, nor do those whom a single call, which may
+    be wrong, would make female.
     """
     calls, people = read_tables(spark, data_dir, "genos", "samples")
     on_x = (
@@ -181,7 +182,8 @@ def sample_sex_check(
         .groupBy("pid", F.col("sampleid").alias("sample_id"))
         .agg(F.count("*").alias("n_sites"), F.expr("avg(int(gt = 1))").alias("het_rate"))
     )
-    inferred = F.when(F.col("het_rate") <= max_male_het_rate, G.MALE).otherwise(G.FEMALE)
+    n_het = F.round(F.col("het_rate") * F.col("n_sites"))
+    inferred = F.when(F.col("het_rate") <= max_male_het_rate, G.MALE).when(n_het > 1, G.FEMALE)
     return (
         people.join(on_x, ["pid", "sample_id"], "left")
         .withColumn("inferred_sex", F.when(F.col("n_sites") >= min_sites, inferred).cast("bigint"))

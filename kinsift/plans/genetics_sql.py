@@ -103,7 +103,8 @@ FROM (
 SEX_CHECK = f"""
 SELECT *, coalesce(sex + inferred_sex = 3, false) AS disagrees FROM (
     SELECT s.pid, sample_id, sex, count(gt) AS n_sites, avg(2 - gt) AS het_rate,
-        CASE WHEN n_sites >= 3 THEN if(het_rate <= 0.2, 1, 2) END::BIGINT AS inferred_sex
+        CASE WHEN n_sites < 3 THEN NULL WHEN het_rate <= 0.2 THEN 1 WHEN sum(2 - gt) > 1 THEN 2
+        END::BIGINT AS inferred_sex
     FROM samples s LEFT JOIN (SELECT * FROM genos WHERE var_uniqueid[:5] = 'chrX_' AND {CARRIER}) g
         ON g.pid = s.pid AND sampleid = sample_id
     GROUP BY s.pid, sample_id, sex
