@@ -13,15 +13,19 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kinsift.llm.columns import is_finite_vector
 from kinsift.session import shuffle_partitions
 from kinsift.sources.scratch import Saved, save
+from kinsift.sources.shipping import ship_library
 
-ROWS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 512
+# Each side is shuffled once per block of the other, so blocks are large.
+ROWS_PER_BLOCK = QUERIES_PER_BLOCK = 16_384
+
+# For fewer queries, building a block's index would cost more than searching it.
+_MIN_QUERIES_PER_BLOCK = 128
 
 # Queries are summed in batches of about this many machine words per slice, which stay in cache.
 _WORDS_PER_BATCH = 2048
@@ -45,15 +49,16 @@ def top_k(
     the same id, the smallest vector counts. A shorter vector is continued with zeros. Other columns
     are ignored, and an empty side gives no rows. Scores that could exceed 64 bits raise an error.
     """
+    ship_library(vectors.sparkSession)
     asked, held = _quantised(queries, scale), _quantised(vectors, scale)
-    n_blocks = {
-        "query_block": max(1, math.ceil(asked.n_rows / queries_per_block)),
-        "row_block": max(1, math.ceil(held.n_rows / rows_per_block)),
-    }
-    # Tiles are small but slow, so their tasks must not be merged by size.
+    # Tiles are small but slow, so there are enough for all tasks, which aren't merged by size.
     n_tasks = shuffle_partitions(vectors.sparkSession)
+    n_row_blocks = max(1, math.ceil(held.n_rows / rows_per_block))
+    n_to_fill_tasks = min(2 * n_tasks // n_row_blocks, asked.n_rows // _MIN_QUERIES_PER_BLOCK)
+    n_query_blocks = max(1, n_to_fill_tasks, math.ceil(asked.n_rows / queries_per_block))
+    n_blocks = {"query_block": n_query_blocks, "row_block": n_row_blocks}
 
-    def tiles(side: Saved, own: str, other: str):
+    def tiles(side: Saved, own: str, other: str) -> GroupedData:
         blocks = {
             own: F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks[own])).cast("int"),
             other: F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))),
