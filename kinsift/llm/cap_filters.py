@@ -25,8 +25,9 @@ from kinsift.llm.words import scramble
 from kinsift.operators.graph import connected_components
 from kinsift.session import shuffle_partitions
 from kinsift.sources.scratch import Workspace
+from kinsift.sources.shipping import ship_library
 
-# A fuller filter is compared in tiles, in each of which about this many vectors meet as many others.
+# A fuller filter is compared in tiles, in which about this many vectors meet as many others.
 TILE_SIDE = 512
 
 _FILTERS_PER_CODE = 2
@@ -54,12 +55,13 @@ def cosine_groups(
     size, spread over tasks; no pairs leave a task, and exact copies are compared only once.
 
     A row with a null ``within`` value, or whose vector is null, zero, or has a null or non-finite
-    component, has no links. Every row gets a row, and repeated rows are copies. A row with a null id
-    links like any other but never names a group. Other columns are ignored, and an empty table gives
-    no rows.
+    component, has no links. Every row gets a row, and repeated rows are copies. A row with a null
+    id links like any other but never names a group. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    ship_library(vectors.sparkSession)
     scope, vector = F.col(within) if within else F.lit(0), F.col("embedding")
     is_usable = scope.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
     halves = (F.xxhash64(F.lit(half), scope, vector).alias(half) for half in ("high", "low"))
@@ -110,8 +112,8 @@ class ProductCode:
         angles = np.linspace(0, math.pi, 4096, endpoint=False) + math.pi / 8192
         shares = np.cumsum(np.sin(angles) ** max(dimension - 2, 0))
         shares /= shares[-1]
-        sparse_enough = np.interp(_FILTERS_PER_CODE / (_WORDS_PER_VECTOR * n_rivals), shares, angles)
-        radius = min(max(sparse_enough, _CAP_WIDTH * math.acos(threshold)), math.pi / 2)
+        sparse = np.interp(_FILTERS_PER_CODE / (_WORDS_PER_VECTOR * n_rivals), shares, angles)
+        radius = min(max(sparse, _CAP_WIDTH * math.acos(threshold)), math.pi / 2)
         self.height = math.cos(radius)
         n_words = _FILTERS_PER_CODE / np.interp(radius, angles, shares)
 
@@ -166,7 +168,7 @@ def _filters(
 
 
 def _compare(classes: DataFrame, threshold: float, side: int, workspace: Workspace) -> DataFrame:
-    """For each tile in which a ``node`` has links, their ``n_partners`` and a connected ``root``."""
+    """Per tile in which a ``node`` has links, their ``n_partners`` and a connected ``root``."""
     postings = classes.select("node", F.explode("filters").alias("filter"))
     members = [F.count("*").alias("size"), F.min("node"), F.bit_xor(F.xxhash64("node"))]
     sized = postings.groupBy("filter").agg(*members).toDF("filter", "size", "first", "checksum")
@@ -221,8 +223,8 @@ def _compare_tiles(pool: pa.Table, threshold: float) -> Iterator[np.ndarray]:
         is_new = ~_share_a_filter(earlier[start:end])[a, b]
         a, b, weight = a[is_new], b[is_new], copies[start:end]
         n_partners = np.bincount(a, weight[b], n) + np.bincount(b, weight[a], n)
-        found = np.stack([node[start:end], n_partners.astype(np.int64), node[start + _roots(n, a, b)]])
-        yield found[:, n_partners > 0]
+        roots = node[start + _roots(n, a, b)]
+        yield np.stack([node[start:end], n_partners.astype(np.int64), roots])[:, n_partners > 0]
 
 
 def _share_a_filter(filters: pa.Array) -> np.ndarray:
@@ -236,7 +238,7 @@ def _share_a_filter(filters: pa.Array) -> np.ndarray:
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes, the smallest one that the edges from ``a`` to ``b`` connect it to."""
+    """For each of ``n`` nodes, the smallest that the edges from ``a`` to ``b`` connect it to."""
     root = np.arange(n)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

@@ -27,7 +27,7 @@ TEXT_BYTES_PER_DICTIONARY = 12 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
+    """The path of a vocabulary file in ``folder``, by default that named by ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 

@@ -26,7 +26,7 @@ class Kind(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|glpat-|hf_|xox[abprs]-|sk-|[sr]k_(?:live|test)_)"
 _ASSIGNED = r"""[:=]\s?["']?"""
-_SECRET_LABEL = r"""(?i:token|secret|passwd|password|(?:api|access|secret|private)[_-]?key)["']?\s?"""
+_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']?\s?"""
 
 # Where several shapes fit, the first counts.
 IDENTIFIERS = (
@@ -84,10 +84,10 @@ GIVEN_NAMES = {
         """.split(),
     ("latin", "male"): """
         Ahmed Alejandro Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel
-        David Diego Edward Eric François George Hans Henry Jacques James Javier John José Joseph Juan
-        Jürgen Kevin Klaus Luis Lukas Manuel Marco Matthew Michael Miguel Mohammed Nicolas Oliver
-        Pablo Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William
-        Wolfgang
+        David Diego Edward Eric François George Hans Henry Jacques James Javier John José Joseph
+        Juan Jürgen Kevin Klaus Luis Lukas Manuel Marco Matthew Michael Miguel Mohammed Nicolas
+        Oliver Pablo Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas
+        William Wolfgang
         """.split(),
     ("cyrillic", "female"): """
         Анастасия Анна Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна Юлия

@@ -18,7 +18,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The label of rules that only suppress other matches.
 DENIAL = "-"
 
-_RULE_TYPE = "struct<rule: int, label: string, priority: int, keywords: array<string>, regex: string>"
+_RULE_FIELDS = "rule: int, label: string, priority: int, keywords: array<string>, regex: string"
 
 
 class Rule(NamedTuple):
@@ -60,7 +60,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     table = constant(
         [rule._asdict() | {"rule": n, "regex": rule.regex} for n, rule in enumerate(rules)],
-        f"array<{_RULE_TYPE}>",
+        f"array<struct<{_RULE_FIELDS}>>",
     )
     keywords = constant(sorted({word for rule in rules for word in rule.keywords}), "array<string>")
     text = F.coalesce("text", F.lit(""))
@@ -83,7 +83,7 @@ def _words(text: Column) -> Column:
 
 
 def _matches(words: Column, rules: Column) -> Column:
-    """Spark's functions don't tell where a match lies, so the words carry their numbers with them."""
+    """Spark's functions don't tell where a match lies, so the words carry their numbers."""
 
     def with_number(word: Column, number: Column) -> Column:
         return F.concat(F.lit(" "), word, F.lit(":"), number.cast("string"))

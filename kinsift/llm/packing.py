@@ -30,6 +30,7 @@ from kinsift.llm.arrays import (
 from kinsift.llm.chunks import TEXT_BYTES_PER_DICTIONARY, ChunkMemo, Chunks
 from kinsift.llm.columns import id_and_text
 from kinsift.sources.scratch import save
+from kinsift.sources.shipping import ship_library
 
 CAPACITY = 4096
 
@@ -51,6 +52,7 @@ def cut_pieces(
     don't reach across words.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     encoder.require_separate_words()
 
@@ -84,6 +86,7 @@ def pack(
     in one task. Pieces of equal length are placed in the order of the input. Sequence ids are
     unique but have gaps. All other columns are kept; ones with these two names are replaced.
     """
+    ship_library(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     serial = F.monotonically_increasing_id()
     saved = save(pieces.select(serial.alias("serial"), "length", F.struct("*").alias("piece")))
@@ -103,7 +106,7 @@ def pack(
 
 
 def assemble(placed: DataFrame, pad_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
-    """One row per sequence: ``sequence_id``, the ``doc_ids`` and ``lengths`` of its pieces, ``ids``.
+    """Per ``sequence_id``, the ``doc_ids`` and ``lengths`` of its pieces, and all their ``ids``.
 
     A sequence is padded to ``capacity`` unless its length is a power of two, which batches well.
     """
@@ -139,7 +142,7 @@ def best_fit(lengths: list[int], capacity: int) -> np.ndarray:
 
 
 class _OpenWindows:
-    """A segment tree with one leaf per remaining capacity; a node holds the largest in use below."""
+    """A segment tree with a leaf per remaining capacity; nodes hold the largest in use below."""
 
     def __init__(self, capacity: int):
         self._n_leaves = 1 << (capacity - 1).bit_length()

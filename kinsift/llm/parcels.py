@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from kinsift.llm.arrays import binary_cells, run_bounds, utf8
 from kinsift.session import shuffle_partitions
+from kinsift.sources.shipping import ship_library
 
 # A worker needs some thirty times a bucket's text. Larger buckets make fuller parcels.
 BUCKET_BYTES_SETTING = "spark.kinsift.llm.bucketBytes"
@@ -31,7 +32,7 @@ _HALF = np.uint64(32)
 
 @dataclass(frozen=True)
 class Buckets:
-    """Rows with ``doc_id`` and ``text`` by bucket. One query shuffles them once for all its steps."""
+    """Rows with ``doc_id`` and ``text`` by bucket. All steps of a query share one shuffle."""
 
     rows: DataFrame
     n_shards: int
@@ -39,6 +40,7 @@ class Buckets:
     @classmethod
     def of(cls, docs: DataFrame) -> Buckets:
         spark = docs.sparkSession
+        ship_library(spark)
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
         n_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
         needed = math.ceil(n_bytes / int(spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES))))
@@ -56,7 +58,7 @@ class Buckets:
         step: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str | StructType,
     ) -> DataFrame:
-        """Apply ``step`` to each bucket, ordered by id and text, and the parcels addressed to it."""
+        """Apply ``step`` to each bucket, ordered by id and text, and the parcels sent to it."""
 
         def in_order(docs: pa.Table, parcels: pa.Table) -> pa.Table:
             return step(docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]), parcels)

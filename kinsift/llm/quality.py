@@ -30,6 +30,7 @@ from kinsift.llm.arrays import (
 )
 from kinsift.llm.words import Words
 from kinsift.operators.dedupe import first_per_key
+from kinsift.sources.shipping import ship_library
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +98,7 @@ class QualityModel:
         skipped, those of one id are averaged, and of rows with one id the first by text counts.
         Without any labelled document, every score is 0.5.
         """
+        ship_library(docs.sparkSession)
         known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
         known = known.agg(F.avg("quality").alias("target"))
         chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -118,6 +120,7 @@ class QualityModel:
         A null text counts as empty, null metadata as a value of its own, and long texts count
         whole. Equal rows get equal scores, and no other column is read.
         """
+        ship_library(docs.sparkSession)
         parameters = self.parameters
 
         @F.arrow_udf("double")
@@ -215,7 +218,8 @@ def _metadata_hashes(docs: DataFrame, columns: Sequence[str]) -> Column:
             return F.col(name)
         return F.signum(name) * F.rint(F.log2(1 + F.abs(F.col(name).cast("double"))))
 
-    return F.array(*(F.xxhash64(F.lit(name), category(name)) for name in columns)).cast("array<long>")
+    hashes = [F.xxhash64(F.lit(name), category(name)) for name in columns]
+    return F.array(*hashes).cast("array<long>")
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -115,7 +115,8 @@ def encoding_round_trip(
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's group within its label, linked by a cosine of 0.98; the smallest id is kept."""
-    groups = cosine_groups(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+    vectors = read_table(spark, data_dir, "embeddings")
+    groups = cosine_groups(vectors, threshold=0.98, within="label")
     return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
@@ -155,3 +156,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+JOBS = (
+    near_duplicate_documents,
+    repeated_passages,
+    document_token_counts,
+    license_report,
+    packing_plan,
+    encoding_round_trip,
+    near_duplicate_vectors,
+    nearest_vectors,
+    pseudonymised_documents,
+    quality_scores,
+)

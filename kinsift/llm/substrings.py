@@ -9,8 +9,8 @@ block. Only these blocks are indexed, and the work has three steps:
    so a passage with a million copies costs a million entries.
 3. Successive windows whose earliest places also succeed each other make one maximal repeat.
 
-Step 1 may hit falsely, which only costs work. Step 2 takes windows as equal if 64 bits of hash agree
-within a shard that other bits chose; the chance of one mistake is below 1e-6 per shard.
+Step 1 may hit falsely, which only costs work. Step 2 takes windows as equal if 64 bits of hash
+agree within a shard that other bits chose; the chance of one mistake is below 1e-6 per shard.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ class _Repeats(NamedTuple):
 def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The passages of at least ``window`` words that also start at an earlier place.
 
-    Returns ``doc_id``, ``start`` and ``length`` in words, and the ``source_id`` and ``source_start``
-    of the earliest occurrence. Passages with different sources may overlap. Odd rows are treated as
-    in ``remove_repeats``.
+    Returns ``doc_id``, ``start`` and ``length`` in words, and the earliest occurrence's
+    ``source_id`` and ``source_start``. Passages with different sources may overlap. Odd rows are
+    treated as in ``remove_repeats``.
     """
 
     def listed(bucket: pa.Table, words: Words, repeats: _Repeats) -> pa.Table:
@@ -73,9 +73,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the words that lie in a ``window`` which also starts at an earlier place.
 
-    Earlier means in a smaller ``doc_id``, or further up in the same text. A word goes with the white
-    space after it; all else stays as it is. ``n_words`` and ``n_removed`` are added, replacing
-    columns of those names, and other columns are kept.
+    Earlier means in a smaller ``doc_id``, or further up in the same text. A word goes with the
+    white space after it; all else stays as it is. ``n_words`` and ``n_removed`` are added,
+    replacing columns of those names, and other columns are kept.
 
     Null, empty and short texts stay unchanged, and long ones are searched whole. Rows with the same
     id are ordered by text, so a repeated row loses its words to the first; rows with a null id come
@@ -226,7 +226,7 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
     gone = np.flatnonzero(removed)
     next_start = np.append(words.starts, len(words.data))[gone + 1]
     ends = np.minimum(next_start, words.byte_bounds[words.text_of[gone] + 1])
-    edges = np.concatenate([[0], np.stack([words.starts[gone], ends], 1).ravel(), [len(words.data)]])
+    edges = np.hstack([0, np.stack([words.starts[gone], ends], axis=1).ravel(), len(words.data)])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     n_gone_before = bounds_of(ends - words.starts[gone])[np.searchsorted(gone, words.bounds)]
     return binary_cells(words.data[stays], words.byte_bounds - n_gone_before).view(pa.string())

@@ -1,6 +1,6 @@
 """Replacing personal data by realistic surrogates, in Spark SQL functions alone.
 
-Mentions that differ only in case or separators are one *entity*, and an entity gets one surrogate in
+Mentions that differ only in case or separators are one *entity*, which gets one surrogate in
 the whole corpus. Surrogates are drawn from a keyed hash, character for character: digit for digit,
 vowel for vowel, in the same script. Card numbers and IBANs get valid check digits, addresses valid
 octets, and known given names another of the same script and gender.
@@ -81,8 +81,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         by_row = mentions.join(surrogates, _ENTITY).groupBy("serial")
         replacements = save(by_row.agg(F.sort_array(F.collect_list(replacement)).alias("new"))).rows
 
+    new_text = _interleave(F.split(text, pattern), "new.text")
     rewritten = affected.join(replacements, "serial", "left").select(
-        F.col("row").withField("text", _interleave(F.split(text, pattern), "new.text")).alias("row"),
+        F.col("row").withField("text", new_text).alias("row"),
         F.coalesce(F.array_size("new"), F.lit(0)).cast("long").alias("n_entities"),
     )
     untouched = scanned.where("NOT has_entity").select("row", F.lit(0).cast("long"))
@@ -90,7 +91,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _with_entity(mentions: DataFrame) -> DataFrame:
-    """Cut each mention into ``head``, ``body`` and ``tail``; the entity's ``value`` is in the body."""
+    """Cut each mention into ``head``, ``body`` and ``tail``; the body gives the ``value``."""
     parts = mentions.select("*", F.inline(F.array(entities.dissect(F.col("mention")))))
     n_inner = F.length("mention") - F.length("head") - F.length("tail")
     body = F.substr("mention", F.length("head") + 1, n_inner)
@@ -177,7 +178,8 @@ def _address(value: Column, seed: Column, n_added: int) -> Column:
 
     def octet(old: Column, place: Column) -> Column:
         limits = F.array(*map(F.lit, (0, 10, 100, 256)))
-        low, high = (0, F.lit(256)) if n_added else (limits[F.length(old) - 1], limits[F.length(old)])
+        n_digits = F.length(old)
+        low, high = (0, F.lit(256)) if n_added else (limits[n_digits - 1], limits[n_digits])
         return (low + _below(high - low, seed, place)).cast("string")
 
     octets = F.split(F.concat(value, F.lit(".0" * (n_added // 8))), r"\.")
@@ -209,7 +211,7 @@ def _as_iban(country: Column, drawn: Column) -> Column:
 
 
 def _in_format_of_mention() -> Column:
-    """The ``surrogate`` with the separators, case, head and tail of the mention that it replaces."""
+    """The ``surrogate`` with the separators, case, head and tail of the mention it replaces."""
     body, surrogate = F.col("body"), F.col("surrogate")
     cased = F.zip_with(
         _characters(body),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from kinsift.llm.arrays import Texts, segment_sums, small_batches
 from kinsift.llm.chunks import TEXT_BYTES_PER_DICTIONARY, WORD_PATTERN, ChunkMemo, Chunks
 from kinsift.llm.columns import id_and_text
+from kinsift.sources.shipping import ship_library
 
 # Vocabulary files spell these bytes as the same code point, and the others from U+0100 upwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -34,6 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     get their row; other columns are ignored.
     """
     counter = TokenCounter(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

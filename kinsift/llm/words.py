@@ -18,7 +18,7 @@ _SHORT_WORD = 64
 
 
 class Words:
-    """Word ``w`` is ``data[starts[w]:ends[w]]``; text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
+    """Word ``w`` is ``data[starts[w]:ends[w]]``; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, texts: Texts):
         self.data, self.byte_bounds = utf8(texts)

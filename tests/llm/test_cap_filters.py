@@ -54,12 +54,12 @@ def test_a_crowd_in_many_tiles_copies_and_odd_rows(spark):
     rows += [rows[3], (500, vectors[3], 1), (501, vectors[3], 2), (None, vectors[4], 1)]
     rows += [(502, vectors[3], None), (503, vectors[3], None)]
     odd = [None, [], [0.0] * 64, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [2.0], [3.0, 0.1]]
-    rows += [(vec_id, vector, 1) for vec_id, vector in enumerate([*odd, *odd, [5.0], [3.0, 0.0]], 600)]
+    rows += [(*row, 1) for row in enumerate([*odd, *odd, [5.0], [3.0, 0.0]], 600)]
     found = cosine_groups(embeddings(spark, rows), tile_side=32)
     assert unordered(found) == unordered(brute_force(rows, 0.98))
 
 
-@pytest.mark.parametrize(("dimension", "n_rivals"), [(3, 10**6), (64, 100), (64, 10**9), (384, 10**7)])
+@pytest.mark.parametrize("dimension, n_rivals", [(3, 10**6), (64, 100), (64, 10**9), (384, 10**7)])
 def test_pairs_right_on_the_threshold_share_a_filter(dimension, n_rivals):
     rng, found = np.random.default_rng(1), set()
     ones = unit(rng.standard_normal((500, dimension)))

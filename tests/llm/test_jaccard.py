@@ -3,7 +3,6 @@ import random
 from fractions import Fraction
 
 import numpy as np
-import pytest
 
 from kinsift.llm import jaccard
 from kinsift.llm.jaccard import cheapest_matches, drop_near_duplicates, jaccard_groups
@@ -24,7 +23,8 @@ def brute_force(rows, n, threshold):
     sets, least = [], Fraction(str(threshold))
     for _, text in rows:
         words = [word.lower() for word in words_of(text)]
-        sets.append({b" ".join(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} - {b""})
+        starts = range(max(1, len(words) - n + 1))
+        sets.append({b" ".join(words[start : start + n]) for start in starts} - {b""})
 
     def are_linked(a, b):
         shared = len(a & b) if len(a) >= threshold * len(b) - 1 else 0
@@ -42,7 +42,8 @@ def crowded_corpus():
     for n_words in (1, 2, 4, 12, 40, 90, 200):
         original = link = prose(rng, n_words, 30)
         texts += [original, original.upper(), original.replace(" ", " \n")]
-        texts += [edited(rng, original, rng.randint(1, 6), rng.choice([30, 9999])) for _ in range(25)]
+        for _ in range(25):
+            texts.append(edited(rng, original, rng.randint(1, 6), rng.choice([30, 9999])))
         texts += [link := edited(rng, link, 1, 30) for _ in range(15)]
     rng.shuffle(texts)
     return [*awkward_rows(), (None, texts[0]), *enumerate(texts, 100)]

@@ -16,7 +16,7 @@ STATEMENTS = {
     "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa-4.0"],
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],
     "the GNU Lesser General Public License, version 2.1": ["lgpl-2.1"],
-    "the GNU General Public License as published by\n * the Foundation; either version 2": ["gpl-2.0"],
+    "GNU General Public License as published by\n * the Foundation; either version 2": ["gpl-2.0"],
     "Dual: MIT License or Apache License, Version 2.0. All rights reserved.": [
         "mit",
         "apache-2.0",
@@ -37,7 +37,7 @@ def brute_force(text):
     for number, rule in enumerate(RULES):
         pattern = rule.pattern.replace("... ", "(?:[^ ]+ ){0,12}?")
         for found in re.finditer(f" (?:{pattern})(?![^ ])", spaced):
-            first, last = (spaced.count(" ", 0, end) - 1 for end in (found.start() + 1, found.end()))
+            first, last = (spaced.count(" ", 0, at) - 1 for at in (found.start() + 1, found.end()))
             matches.append((first, last, number, rule.label, rule.priority))
 
     def beats(one, other):
@@ -72,7 +72,8 @@ def test_the_corpus_report_counts_the_base_phrases(spark, corpus_dir, corpus_row
         spans = ((at, " ".join(words[at : at + n])) for at in range(len(words)) for n in (2, 4))
         places = {at: BASE[span] for at, span in spans if span in BASE}
         ends = (min(places, default=None), max(places, default=None))
-        wanted.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted(set(places.values())))
+        wanted.append((doc_id, len(words), len(places), *ends, labels))
     report = license_report(spark, corpus_dir).collect()
     assert unordered(row[:6] for row in report) == unordered(wanted)
     for row in report:
@@ -82,7 +83,8 @@ def test_the_corpus_report_counts_the_base_phrases(spark, corpus_dir, corpus_row
 
 def test_the_most_specific_statement_wins(spark):
     found = scan_licenses(documents(spark, enumerate(STATEMENTS))).orderBy("doc_id")
-    assert [row.label for row in found.select("detections.label").collect()] == [*STATEMENTS.values()]
+    labels = [row.label for row in found.select("detections.label").collect()]
+    assert labels == list(STATEMENTS.values())
 
 
 def test_gates_and_neighbourhoods_change_nothing(spark, phrases):

@@ -38,7 +38,8 @@ def test_passages_at_every_alignment_and_odd_rows(spark, configure, window):
     for length in (window - 1, window, window + 1, 3 * window):
         for lead in range(window):
             passage = prose(rng, length)
-            texts += [f"{prose(rng, n)} {passage}\n{prose(rng, n % 3)}" for n in (lead, lead * 7 % 11)]
+            for n_before in (lead, lead * 7 % 11):
+                texts.append(f"{prose(rng, n_before)} {passage}\n{prose(rng, n_before % 3)}")
     texts += ["ha " * 70, "tick tock " * 40, *(prose(rng, 300, 2) for _ in range(5))]
     texts += [edited(rng, texts[-1], 5) for _ in range(5)]
     rng.shuffle(texts)
