@@ -63,7 +63,8 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+    extra = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def unordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
