@@ -1,36 +1,43 @@
-"""Byte-level BPE encoding and decoding as Spark higher-order functions."""
+"""Byte-level BPE encoding and decoding as Spark higher-order functions.
+
+Encoding a word is a fold over the merges in order of rank, each of which replaces one pair of
+symbols wherever it stands. A merge can only apply to a word that contains its token, so the fold
+runs over those dozen ranks and not over all fifty thousand.
+"""
 
 from __future__ import annotations
 
 import base64
 import itertools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.llm.arrays import list_cells, small_batches, utf8
+from kinsift.llm.arrays import list_cells, run_bounds, small_batches, text_slices, utf8
 from kinsift.llm.chunks import TEXT_BYTES_PER_DICTIONARY, WORD_PATTERN, Chunks, as_strings
 from kinsift.llm.columns import constant, id_and_text, let
 
-# Spark searches a map entry by entry, so the rank map is cut into this (prime) number of small ones.
-_N_SMALL_MAPS = 32_749
+# During the fold, each symbol is one character: a byte is itself, and a merged token this plus its id.
+_MERGED = 0x10000
 
-_BUNDLE = "words array<array<smallint>>, docs array<struct<doc_id: long, words: array<int>>>"
+_WORD_BYTES_PER_SEARCH = 1 << 18
 
+_BUNDLE = """words array<struct<bytes: binary, ranks: array<int>>>,
+    docs array<struct<doc_id: long, words: array<int>>>"""
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The bytes of each token; a token's place is both its id and the rank of its merge.
 
-    Ranks must come from BPE training, so that each token is the merge of two earlier ones.
-    """
+class Vocabulary:
+    """The bytes of each token; a token's place is both its id and the rank of its merge."""
 
-    tokens: Sequence[bytes]
+    def __init__(self, tokens: Sequence[bytes]):
+        self.tokens = tokens
 
     @classmethod
     def read(cls, rank_file: str) -> Vocabulary:
@@ -39,65 +46,87 @@ class Vocabulary:
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)])
 
-    def encode_word(self, word: Column) -> Column:
-        """The ids of one word, given as an array of byte values.
-
-        Each step of the fold merges the adjacent pair of lowest rank wherever it stands, so even a
-        huge word takes no more steps than there are ranks.
-        """
-        id_of = {token: rank for rank, token in enumerate(self.tokens)}
-        byte_ids = constant([id_of[bytes([byte])] for byte in range(256)], "array<int>")
-        rank_map, n_ids = self._rank_map(id_of), len(self.tokens)
-
-        def state(ids: Column, is_final: bool) -> Column:
-            return F.struct(ids.alias("ids"), F.lit(is_final).alias("is_final"))
+    def merge(self, word: Column, ranks: Column) -> Column:
+        """The ids that a binary ``word`` has after the merges of the ascending ``ranks``."""
+        pair_by_rank = constant(self._pairs, "array<string>")
+        symbol_by_rank = constant(list(map(self._symbol, self.tokens)), "array<string>")
+        byte_ids = constant([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
-        def rank_of(left: Column, right: Column) -> Column:
-            pair = left.cast("long") * n_ids + right
-            return rank_map[(pair % _N_SMALL_MAPS).cast("int")][pair]
-
-        def merge_lowest(ids: Column) -> Column:
-            ranks = F.transform(ids, lambda left, place: rank_of(left, F.get(ids, place + 1)))
-            return let(
-                ranks,
-                lambda ranks: F.when(F.array_min(ranks).isNull(), state(ids, True)).otherwise(
-                    state(_merged(ids, ranks), False)
-                ),
-            )
+        def id_of(symbol: Column) -> Column:
+            return F.coalesce(F.get(byte_ids, F.ascii(symbol)), F.ascii(symbol) - _MERGED)
 
         return F.aggregate(
-            word,
-            state(F.transform(word, lambda byte: byte_ids[byte]), False),
-            lambda now, _: F.when(now["is_final"], now).otherwise(merge_lowest(now["ids"])),
-            lambda last: last["ids"],
+            ranks,
+            F.decode(word, "ISO-8859-1"),
+            lambda symbols, rank: F.replace(symbols, pair_by_rank[rank], symbol_by_rank[rank]),
+            lambda symbols: F.transform(F.split(symbols, ""), id_of),
         )
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; null for null, and an error for an unknown id."""
         return concatenate(ids, self.tokens)
 
-    def _rank_map(self, id_of: dict[bytes, int]) -> Column:
-        """The rank of every pair of tokens whose bytes together are a token."""
-        small_maps: list[dict[int, int]] = [{} for _ in range(_N_SMALL_MAPS)]
+    def ranks_within(self, words: pa.Array) -> pa.Array:
+        """For each word, the ascending ranks of the merged tokens that it contains."""
+        data, bounds = utf8(words)
+        hits = self._token_finder.iter(data.tobytes().decode("latin-1"))
+        last, rank = np.fromiter(itertools.chain.from_iterable(hits), np.int64).reshape(-1, 2).T
+        word = np.searchsorted(bounds, last, side="right") - 1
+        keys = np.sort((word << 32 | rank)[last + 1 - self._lengths[rank] >= bounds[word]])
+        keys = keys[run_bounds(keys)[:-1]]
+        return list_cells(keys.astype(np.int32), np.searchsorted(keys >> 32, range(len(words) + 1)))
+
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return {token: rank for rank, token in enumerate(self.tokens)}
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.array(list(map(len, self.tokens)))
+
+    @cached_property
+    def _token_finder(self) -> ahocorasick.Automaton:
+        finder = ahocorasick.Automaton()
+        for rank, token in enumerate(self.tokens):
+            if len(token) > 1:
+                finder.add_word(token.decode("latin-1"), rank)
+        finder.make_automaton()
+        return finder
+
+    @cached_property
+    def _pairs(self) -> list[str]:
+        """For each rank, the two symbols that the earlier merges leave of its token."""
+        pairs = []
         for rank, token in enumerate(self.tokens):
-            for cut in range(1, len(token)):
-                left, right = id_of.get(token[:cut], rank), id_of.get(token[cut:], rank)
-                if max(left, right) < rank:
-                    pair = left * len(self.tokens) + right
-                    small_maps[pair % _N_SMALL_MAPS][pair] = rank
-        return constant(small_maps, "array<map<string, int>>").cast("array<map<bigint, int>>")
+            parts = [token[at : at + 1] for at in range(len(token))]
+            while len(parts) > 2:
+                ranks = [self._ranks.get(left + right, rank) for left, right in zip(parts, parts[1:])]
+                at = ranks.index(min(ranks))
+                if ranks[at] >= rank:
+                    raise ValueError(f"token {rank} is not the merge of two earlier ones")
+                parts[at] += parts.pop(at + 1)
+            pairs.append("".join(map(self._symbol, parts)))
+        return pairs
+
+    def _symbol(self, token: bytes) -> str:
+        return chr(token[0] if len(token) == 1 else _MERGED + self._ranks[token])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row, as ``tiktoken`` gives them for ordinary text.
 
-    Python only splits texts into words, and bundles some megabytes of documents with the list of
-    their distinct words. The JVM merges each of those once and strings the results together. So
-    nothing is shuffled, and memory doesn't depend on the size of the corpus.
+    Python splits texts into words, and bundles some megabytes of documents with their distinct
+    words and the ranks worth trying on each. The JVM does all merging, once per distinct word, and
+    strings the results together. Nothing is shuffled, and memory doesn't grow with the corpus.
 
     A null or empty text has no ids. Texts of any length are encoded whole. Repeated rows and null
     ids each get their row; other columns are ignored.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.tokens))
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, TEXT_BYTES_PER_DICTIONARY):
+            yield _bundle(batch, shared.value)
 
     def documents(encoded: Column) -> Column:
         def ids_of(doc: Column) -> Column:
@@ -107,9 +136,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             "docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), ids_of(doc).alias("ids"))
         )
 
-    bundles = id_and_text(docs).mapInArrow(_bundle, _BUNDLE)
-    encoded = F.transform("words", lambda word: vocabulary.encode_word(word))
-    return bundles.select(F.inline(let(encoded, documents)))
+    encoded = F.transform("words", lambda word: vocabulary.merge(word["bytes"], word["ranks"]))
+    return id_and_text(docs).mapInArrow(bundle, _BUNDLE).select(F.inline(let(encoded, documents)))
 
 
 def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
@@ -123,37 +151,27 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(selected, "").cast("binary")
 
 
-def _merged(ids: Column, ranks: Column) -> Column:
-    """``ids`` with each occurrence of the pair of lowest rank merged, from the left."""
-    lowest = F.array_min(ranks)
-
-    def merge_at(place: Column) -> Column:
-        head, tail = F.slice(ids, 1, place - 1), F.slice(ids, place + 2, F.size(ids))
-        # Text replacement deals with occurrences that overlap, as in a run of one letter.
-        spelled = F.concat(F.lit("<"), F.array_join(ids.cast("array<string>"), "><"), F.lit(">"))
-        pair = F.format_string("<%d><%d>", ids[place - 1], ids[place])
-        replaced = F.replace(spelled, pair, F.format_string("<%d>", lowest))
-        everywhere = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
-        occurs_again = F.array_contains(F.slice(ranks, place + 1, F.size(ranks)), lowest)
-        return F.when(occurs_again, everywhere).otherwise(F.concat(head, F.array(lowest), tail))
-
-    return let(F.array_position(ranks, lowest).cast("int"), merge_at)
-
-
-def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, TEXT_BYTES_PER_DICTIONARY):
-        chunks = Chunks.of(batch["text"])
-        split = [WORD_PATTERN.findall(chunk) for chunk in as_strings(chunks.distinct)]
-        words = pa.array(itertools.chain.from_iterable(split), pa.string()).dictionary_encode()
-        by_chunk = list_cells(words.indices, [0, *itertools.accumulate(map(len, split))])
-        in_order = by_chunk.take(chunks.numbers)
-        by_doc = list_cells(in_order.values, in_order.offsets.to_numpy()[chunks.bounds])
-        docs = pa.StructArray.from_arrays([batch["doc_id"], by_doc], ["doc_id", "words"])
-        data, bounds = utf8(words.dictionary)
-        byte_arrays = list_cells(data.astype(np.int16), bounds)
-        yield pa.record_batch(
-            {
-                "words": list_cells(byte_arrays, [0, len(byte_arrays)]),
-                "docs": list_cells(docs, [0, len(docs)]),
-            }
-        )
+def _bundle(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """One row with the distinct words of ``batch``, and each document as numbers of these."""
+    chunks = Chunks.of(batch["text"])
+    by_chunk = _split(chunks.distinct)
+    coded = by_chunk.values.dictionary_encode()
+    in_order = list_cells(coded.indices, by_chunk.offsets.to_numpy()).take(chunks.numbers)
+    by_doc = list_cells(in_order.values, in_order.offsets.to_numpy()[chunks.bounds])
+    words = coded.dictionary
+    parts = text_slices(words, _WORD_BYTES_PER_SEARCH)
+    ranks = pa.chunked_array([vocabulary.ranks_within(words[p]) for p in parts], by_doc.type)
+    columns = {
+        "words": pa.StructArray.from_arrays([words, ranks.combine_chunks()], ["bytes", "ranks"]),
+        "docs": pa.StructArray.from_arrays([batch["doc_id"], by_doc], ["doc_id", "words"]),
+    }
+    return pa.record_batch({name: list_cells(all_, [0, len(all_)]) for name, all_ in columns.items()})
+
+
+def _split(chunks: pa.Array) -> pa.Array:
+    """The words of each chunk. Most chunks are one run of letters, and need no slow pattern."""
+    is_word = pc.match_substring_regex(chunks.view(pa.string()), r"^ ?\pL+$")
+    words, others = chunks.filter(is_word), chunks.filter(pc.invert(is_word))
+    split = pa.array(map(WORD_PATTERN.findall, as_strings(others)), pa.list_(pa.binary()))
+    lists = pa.concat_arrays([split, list_cells(words, np.arange(len(words) + 1))])
+    return lists.take(pc.sort_indices(pc.sort_indices(is_word)))
