@@ -169,12 +169,13 @@ _REPORTS_BY_FILE = {
 _ALL_REPORTS = " UNION ALL BY NAME ".join(
     f"SELECT '{name}.tsv' AS export_name, * FROM ({sql})" for name, sql in _REPORTS_BY_FILE.items()
 )
-_VARIANT = "gene, chr, start_pos, ref_allele, alt_allele, consequence"
 
 EXPORTED_ROWS = f"""
 SELECT export_name,
     row_number() OVER (
-        PARTITION BY export_name ORDER BY pid, gado_perc DESC NULLS LAST, var_dbid, {_VARIANT}
+        PARTITION BY export_name
+        ORDER BY pid, gado_perc DESC NULLS LAST, var_dbid,
+            gene, chr, start_pos NULLS FIRST, ref_allele, alt_allele, consequence
     ) AS row_no,
-    pid, gado_perc, var_dbid AS pair_id, {_VARIANT}
+    pid, gado_perc, var_dbid AS pair_id, gene, chr, start_pos, ref_allele, alt_allele, consequence
 FROM ({_ALL_REPORTS})"""
