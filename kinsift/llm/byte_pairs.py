@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from kinsift.llm.arrays import list_cells, run_bounds, small_batches, text_slices, utf8
 from kinsift.llm.chunks import TEXT_BYTES_PER_DICTIONARY, WORD_PATTERN, Chunks, as_strings
 from kinsift.llm.columns import constant, id_and_text, let
+from kinsift.sources.shipping import ship_library
 
-# During the fold, each symbol is one character: a byte is itself, and a merged token this plus its id.
+# During the fold a symbol is one character: a byte is itself, and a merged token this plus its id.
 _MERGED = 0x10000
 
 _WORD_BYTES_PER_SEARCH = 1 << 18
@@ -100,7 +101,7 @@ class Vocabulary:
         for rank, token in enumerate(self.tokens):
             parts = [token[at : at + 1] for at in range(len(token))]
             while len(parts) > 2:
-                ranks = [self._ranks.get(left + right, rank) for left, right in zip(parts, parts[1:])]
+                ranks = [self._ranks.get(a + b, rank) for a, b in zip(parts, parts[1:])]
                 at = ranks.index(min(ranks))
                 if ranks[at] >= rank:
                     raise ValueError(f"token {rank} is not the merge of two earlier ones")
@@ -122,6 +123,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Texts of any length are encoded whole. Repeated rows and null
     ids each get their row; other columns are ignored.
     """
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.tokens))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +167,7 @@ def _bundle(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
         "words": pa.StructArray.from_arrays([words, ranks.combine_chunks()], ["bytes", "ranks"]),
         "docs": pa.StructArray.from_arrays([batch["doc_id"], by_doc], ["doc_id", "words"]),
     }
-    return pa.record_batch({name: list_cells(all_, [0, len(all_)]) for name, all_ in columns.items()})
+    return pa.record_batch({name: list_cells(c, [0, len(c)]) for name, c in columns.items()})
 
 
 def _split(chunks: pa.Array) -> pa.Array:
