@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinsift.operators.numbering import number_rows
 from kinsift.operators.skew import KeySummary, tiled_self_join
-from kinsift.sources.scratch import Saved, Workspace, save
+from kinsift.sources.scratch import Saved, leaving_no_scratch, save
 
 # Keeps a bound that should be a whole number from being rounded up to the next.
 _ROUNDING = 1e-6
@@ -46,17 +46,17 @@ def candidate_pairs(members: DataFrame, min_jaccard: float) -> Saved:
     in both, since enough shared ones must follow it (Xiao et al., "Efficient similarity joins for
     near duplicate detection", 2008). So the items that everyone has never bring two sets together.
     """
-    with Workspace() as workspace:
+    with leaving_no_scratch() as save_result:
         holders = KeySummary.of(members.groupBy("item").count(), "count")
-        workspace.keep(holders.saved)
         counted = holders.attach(members, ["item"], spread_by=["set_id"])
         ranked = number_rows(counted, "set_id", [F.desc("count"), "item"], "n_left")
         is_early = F.col("n_left") >= _at_least(F.col("size") * min_jaccard)
-        prefixes = workspace.save(ranked.where(is_early & (F.col("count") > 1))).rows
+        prefixes = save(ranked.where(is_early & (F.col("count") > 1))).rows
         needed = _at_least(F.expr("one.size + other.size") * (min_jaccard / (1 + min_jaccard)))
         met = tiled_self_join(prefixes, ["item"], "set_id").where("one.set_id != other.set_id")
         hopeful = met.where(F.least("one.n_left", "other.n_left") >= needed)
-        return save(hopeful.selectExpr("one.set_id AS one", "other.set_id AS other").distinct())
+        ids = hopeful.selectExpr("one.set_id AS one", "other.set_id AS other")
+        return save_result(ids.distinct())
 
 
 def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:

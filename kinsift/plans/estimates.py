@@ -11,7 +11,7 @@ from kinsift.functions.genotypes import has_copy
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
 from kinsift.operators.similarity import similar_sets
 from kinsift.plans.reports import rare_records
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store
 
 # The scores that screens put a limit on.
@@ -104,5 +104,6 @@ def approx_duplicate_samples(
     """Find people enrolled twice under different ids, by the alleles that they carry."""
     carried = Store(spark, data_dir).table("genos").where(has_copy())
     members = carried.selectExpr("sampleid AS set_id", "var_uniqueid AS item")
-    pairs = similar_sets(members, min_jaccard, min_alleles)
+    with leaving_no_scratch() as save_result:
+        pairs = save_result(similar_sets(members, min_jaccard, min_alleles)).rows
     return pairs.withColumnsRenamed({"a": "sample_a", "b": "sample_b"})

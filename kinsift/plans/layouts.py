@@ -7,6 +7,8 @@ thing to shuffle, and in cohort-wide tables most lines lose.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,10 +85,18 @@ def record_lines(delivery: ParsedDelivery) -> DataFrame:
     return delivery.good(VARIANT_FILE).withColumn("var_dbid", F.expr(family_scoped_id("rec_id")))
 
 
-def wide_records(delivery: ParsedDelivery, table: Table = schema.VARS) -> DataFrame:
-    """One row per family record, with its allele, scores, effect and segregation counts."""
+def wide_records(
+    delivery: ParsedDelivery,
+    table: Table = schema.VARS,
+    place: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
+    """One row per family record, with its allele, scores, effect and segregation counts.
+
+    ``place`` may select and move the winning lines by their ids, before their cells are read.
+    """
     optional = {name: f"nullif({VARIANT_FILE.cell(name)}, '{MISSING}')" for name in OPTIONAL_TEXT}
-    return _typed_rows(_winners(record_lines(delivery), table), VARIANT_FILE, table, **optional)
+    lines = place(_winners(record_lines(delivery), table))
+    return _typed_rows(lines, VARIANT_FILE, table, **optional)
 
 
 def pairs(delivery: ParsedDelivery) -> DataFrame:

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 # The ids of a delivery's families and samples are broadcast if there are at most this many.
 MAX_BROADCAST_IDS = 500_000
 
-Builders = dict[Table, Callable[[ParsedDelivery], DataFrame]]
+Builders = dict[Table, Callable[..., DataFrame]]
 
 
 class LoadStopped(Exception):
@@ -99,15 +99,21 @@ def add_unknown_rows(
     update: Update, table: Table, rows: DataFrame, delivery: ParsedDelivery | None = None
 ) -> Written:
     """Append the rows whose key isn't stored, creating the table if need be."""
+    unknown = unknown_rows(update, table, rows, delivery)
+    return update.append(table.name, unknown.select(*table.columns), table.lookup)
+
+
+def unknown_rows(
+    update: Update, table: Table, rows: DataFrame, delivery: ParsedDelivery | None = None
+) -> DataFrame:
+    """The rows whose key isn't stored, dealt to files as the table wants them."""
     if table.key and update.has(table.name):
         stored = update.table(table.name).select(*table.key)
         if delivery:
             stored = within_reach(stored, table, delivery)
         # Keys compress so well that Spark would take millions of them for a small table.
         rows = rows.join(stored.hint("merge"), list(table.key), "left_anti")
-    if table.filed_by:
-        rows = table.arranged(rows)
-    return update.append(table.name, rows.select(*table.columns), table.lookup)
+    return table.arranged(rows) if table.filed_by else rows
 
 
 def within_reach(stored: DataFrame, table: Table, delivery: ParsedDelivery) -> DataFrame:
@@ -200,8 +206,12 @@ def _write_tables(
     n_added: dict[str, int] = {}
 
     def write(table: Table) -> None:
-        rows = builders[table](delivery)
-        n_added[table.name] = add_unknown_rows(update, table, rows, delivery).n_rows
+        if table is schema.VARS:
+            place = partial(unknown_rows, update, table, delivery=delivery)
+            added = update.append(table.name, builders[table](delivery, place=place), table.lookup)
+        else:
+            added = add_unknown_rows(update, table, builders[table](delivery), delivery)
+        n_added[table.name] = added.n_rows
 
     def account_for_lines() -> None:
         bad = add_unknown_rows(update, schema.BAD_LINES, _tagged(delivery.bad_lines(), delivery))

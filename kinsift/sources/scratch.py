@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -91,11 +92,12 @@ _owner: ContextVar[Workspace | None] = ContextVar("owner of scratch tables", def
 
 
 @contextmanager
-def leaving_no_scratch() -> Iterator[None]:
-    """Free every table that is saved during the block, for a job whose results go to a store."""
+def leaving_no_scratch() -> Iterator[Callable[[DataFrame], Saved]]:
+    """Free every table that is saved during the block, but for those saved by what this yields."""
+    outside = copy_context()
     with Workspace() as workspace:
         workspace.callback(_owner.reset, _owner.set(workspace))
-        yield
+        yield partial(outside.run, save)
 
 
 def counted(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:

@@ -99,7 +99,7 @@ def _published_folders(source: Store, name: str, store: Store, pace: Pace) -> st
     ``store`` notes them, so that the next run can tell whether the table has only grown since.
     """
     if pace.every:
-        raise UnfollowableSourceError("a store is followed by a run that catches up after each load")
+        raise UnfollowableSourceError("to follow a store, catch up after each load")
     parts, note = source.entry(name)["parts"], f"followed folders of {name}"
     folders, followed = [part["rows"] for part in parts], store.notes.get(note, [])
     if folders[: len(followed)] != followed or any("replaces" in part for part in parts):

@@ -83,7 +83,7 @@ def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, awkward_dir,
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("lost executor")
 
-    manifest, lines = Delivery.from_tables(spark, awkward_dir)
+    manifest, lines, _ = Delivery.from_tables(spark, awkward_dir)
     flaky = Delivery(manifest, lines.mapInArrow(die_on_first_attempt, lines.schema))
     store = Store(spark, out_dir)
 
