@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and is written as Parquet to the cluster's shared
-folder before the next one starts. Run it with ``spark-submit corpus_pipeline.py <tables> <output>``.
+folder before the next one starts. Run it with ``python corpus_pipeline.py <tables> <output>``.
 """
 
 from __future__ import annotations
