@@ -67,7 +67,7 @@ FROM (
 WHERE passes AND {RARE} AND {RECESSIVE}"""
 
 CANDIDATE_CHANGES = f"""{_LATEST_RECORDS},
-judged AS (
+tested AS (
     SELECT *, unnest(['recessive', 'denovo']) AS model,
         unnest([{RARE} AND {RECESSIVE}, {RARE} AND {DE_NOVO}]) AS fits
     FROM (
@@ -78,7 +78,7 @@ judged AS (
 )
 SELECT pid, gene, var_uniqueid, model, min(side) FILTER (WHERE fits) AS change_type,
     count(DISTINCT side) = 2 AS in_both, min(gado_perc) AS gado_perc
-FROM judged LEFT JOIN genes_hpo USING (pid, gene)
+FROM tested LEFT JOIN genes_hpo USING (pid, gene)
 GROUP BY ALL HAVING count(DISTINCT side) FILTER (WHERE fits) = 1"""
 
 _IN_STUDY = "regexp_matches(pid, '[Vv][Hh][Ll]')"

@@ -1,7 +1,7 @@
 """Reading a delivery from an index file and the gzip or plain text files that it names.
 
 Tasks open exactly the named files, whatever they are called, and tell gzip by its first bytes. No
-folder is listed, and no path but that of the index passes through the driver.
+folder is listed, and the paths are never gathered in one process.
 """
 
 from __future__ import annotations

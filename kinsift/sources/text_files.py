@@ -1,7 +1,7 @@
 """Reading text files inside tasks, through Arrow's file systems.
 
 Spark's own text source hides files whose name starts with a dot or an underscore, tells compression
-by the name's ending, and needs every path on the driver. Senders' files allow none of that.
+by the name's ending, and needs all paths in one process. Senders' files allow none of that.
 """
 
 from __future__ import annotations
