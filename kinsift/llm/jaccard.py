@@ -5,9 +5,11 @@ the first ``m`` of those lie among the first ``size - a + m`` of each set. A lar
 posting lists but leaves fewer pairs to verify, and each document picks the ``m`` of least estimated
 cost (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 
-Two things keep large groups of copies from costing all their pairs. Documents that differ only in
-shingles which nobody else has are one class. And each class first tries only the most typical
-member of its posting lists; classes that are connected that way are not compared again.
+Three things keep large groups of copies from costing all their pairs. Documents that differ only in
+shingles which nobody else has are one class. Each class first tries only the most typical member of
+its posting lists, and classes that are connected that way are not compared again. Last, postings
+carry a parity sketch of their set: two sets differ in at least as many shingles as their sketches
+do in bits, which rules out most near misses on the spot (Sandes et al., "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
@@ -22,7 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.llm import parcels
-from kinsift.llm.arrays import binary_cells, bounds_of, list_cells, run_bounds, segment_sums
+from kinsift.llm.arrays import (
+    binary_cells,
+    bounds_of,
+    list_cells,
+    run_bounds,
+    segment_numbers,
+    segment_sums,
+)
 from kinsift.llm.columns import id_and_text
 from kinsift.llm.groups import frugal_workspace, with_groups
 from kinsift.llm.parcels import Buckets, unpack
@@ -43,8 +52,10 @@ _VERIFICATION_COST = 0.25
 # Frequencies travel as one byte on a logarithmic scale, on which only a frequency of 1 is 0.
 _LEVELS_PER_DOUBLING = 6
 
+_SKETCH_WORDS = 4
+
 _PROFILE = """doc_id long, checksum long, size long, class_key binary, shared array<long>,
-    matches long, typicality double"""
+    sketch array<long>, matches long, typicality double"""
 
 
 def jaccard_groups(
@@ -135,7 +146,7 @@ class _PrefixJoin:
         depth = F.greatest(probed, indexed) - n_unique
         prefix = F.posexplode(F.slice("shared", 1, depth.cast("int"))).alias("place", "shingle")
         self._postings = classes.select(
-            "node", "size", "matches", "typicality", n_unique.alias("n_unique"), prefix
+            "node", "size", "sketch", "matches", "typicality", n_unique.alias("n_unique"), prefix
         ).withColumn("place", place + F.col("n_unique"))
 
     def overlap_needed(self, size: Column, other_size: Column) -> Column:
@@ -153,8 +164,10 @@ class _PrefixJoin:
 
     def links_to_heads(self) -> DataFrame:
         """The links of each class to the most typical class of each of its posting lists."""
-        head = F.max(F.struct("typicality", "node", "size", "place")).alias("head")
-        lists = self._postings.groupBy("shingle").agg(head, F.count("*").alias("length"))
+        head = F.struct("typicality", "node", "size", "n_unique", "sketch", "place")
+        lists = self._postings.groupBy("shingle").agg(
+            F.max(head).alias("head"), F.count("*").alias("length")
+        )
         heads = self._workspace.save(lists.where("length > 1").select("shingle", "head.*")).rows
         met = self._postings.where(self._probes).alias("a").join(heads.alias("b"), "shingle")
         return self._verified(met.where("a.node != b.node"))
@@ -193,7 +206,10 @@ class _PrefixJoin:
         needed = self.overlap_needed(a_size, b_size)
         n_left = F.least(a_size - F.col("a.place"), b_size - F.col("b.place"))
         in_prefixes = met.where((F.least(a_size, b_size) >= needed) & (n_left + matches > needed))
-        counts = in_prefixes.groupBy("a.node", "b.node", matches).count()
+        flipped = (f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
+        n_apart = F.expr(" + ".join(["a.n_unique", "b.n_unique", *flipped]))
+        hopeful = in_prefixes.where(n_apart <= a_size + b_size - 2 * needed)
+        counts = hopeful.groupBy("a.node", "b.node", matches).count()
         pairs = counts.toDF("a", "b", "matches", "count").where("count >= matches")
         for end in "ab":
             sets = self._classes.select("node", "size", "copies", "shared")
@@ -210,7 +226,7 @@ def _share(size: Column, share: Fraction) -> Column:
 
 
 def _classes(profiles: DataFrame) -> DataFrame:
-    alike = ("size", "shared", "matches", "typicality")
+    alike = ("size", "shared", "sketch", "matches", "typicality")
     return (
         profiles.where("class_key IS NOT NULL")
         .groupBy("class_key")
@@ -299,15 +315,24 @@ def _describe(
             typicality[doc] = shared_levels[:prefix].sum() / (sizes[doc] - least_overlap[doc] + 1)
     is_silent = matches == 0
     values = np.concatenate([shingles[:0], *described.values()])
-    shared_cells = list_cells(values, bounds_of(np.where(is_silent, 0, n_shared)))
+    value_bounds = bounds_of(np.where(is_silent, 0, n_shared))
     return pa.table(
         {
             "doc_id": bucket["doc_id"],
             "checksum": bucket["checksum"],
             "size": sizes,
             "class_key": pa.array(keys, pa.binary()),
-            "shared": pc.if_else(is_silent, None, shared_cells),
+            "shared": pc.if_else(is_silent, None, list_cells(values, value_bounds)),
+            "sketch": pc.if_else(is_silent, None, _sketches(values, value_bounds)),
             "matches": pa.array(matches, mask=is_silent),
             "typicality": pa.array(typicality, mask=is_silent),
         }
     )
+
+
+def _sketches(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, bits of which every shingle has flipped one."""
+    words = np.zeros((len(bounds) - 1, _SKETCH_WORDS), np.int64)
+    word = (shingles >> 6) % _SKETCH_WORDS
+    np.bitwise_xor.at(words, (segment_numbers(bounds), word), 1 << (shingles & 63))
+    return list_cells(words.ravel(), np.arange(len(bounds)) * _SKETCH_WORDS)
