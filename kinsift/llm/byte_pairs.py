@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.llm.arrays import list_cells, run_bounds, small_batches, text_slices, utf8
-from kinsift.llm.chunks import TEXT_BYTES_PER_DICTIONARY, WORD_PATTERN, Chunks, as_strings
+from kinsift.llm.chunks import WORD_PATTERN, Chunks, as_strings
 from kinsift.llm.columns import constant, id_and_text, let
 from kinsift.sources.shipping import ship_library
 
 # During the fold a symbol is one character: a byte is itself, and a merged token this plus its id.
 _MERGED = 0x10000
 
+# A larger bundle repeats more of its words, but lies in the JVM as boxed numbers all at once.
+_TEXT_BYTES_PER_BUNDLE = 7 << 20
 _WORD_BYTES_PER_SEARCH = 1 << 18
 
 _BUNDLE = """words array<struct<bytes: binary, ranks: array<int>>>,
@@ -127,8 +129,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.tokens))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, TEXT_BYTES_PER_DICTIONARY):
-            yield _bundle(batch, shared.value)
+        for batch in small_batches(batches, _TEXT_BYTES_PER_BUNDLE):
+            row = _bundle(batch, shared.value)
+            # The worker now waits for the JVM, and shouldn't sit on its work space meanwhile.
+            pa.default_memory_pool().release_unused()
+            yield row
 
     def documents(encoded: Column) -> Column:
         def ids_of(doc: Column) -> Column:
