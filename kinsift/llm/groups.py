@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.operators.skew import KeySummary
 from kinsift.session import unless_set
 from kinsift.sources.scratch import Workspace, save
 
@@ -25,25 +26,40 @@ def frugal_workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield workspace
 
 
+def summarised(workspace: Workspace, summary: DataFrame, weight: str) -> KeySummary:
+    """``summary`` as a table of ``workspace``, whose joins salt the keys of great ``weight``."""
+    keys = KeySummary.of(summary, weight)
+    workspace.keep(keys.saved)
+    return keys
+
+
 def with_groups(
     members: DataFrame, classes: DataFrame, components: DataFrame, id_column: str
 ) -> DataFrame:
     """``members`` with ``n_links`` and ``component_id`` in place of their ``class_key``.
 
-    A member whose key is null is alone. ``classes`` has ``class_key``, ``node``, the smallest
-    member ``first_id`` and the ``n_links`` of each member; ``components`` has the ``component`` of
-    each ``node`` that is linked to another. The members of any other class form a group if they
-    have links, and are alone if not. The result is a table of its own.
+    A member whose key is null is alone. ``classes`` has ``class_key``, ``node``, the number of
+    ``copies``, the smallest member ``first_id`` and the ``n_links`` of each member; ``components``
+    has the ``component`` of each ``node`` that is linked to another. The members of any other class
+    form a group if they have links, and are alone if not. A large class or component is spread over
+    tasks. The result is a table of its own.
     """
     with Workspace() as workspace:
         linked = components.join(classes.select("node", "first_id"), "node")
-        smallest = workspace.save(linked.groupBy("component").agg(F.min("first_id").alias("least")))
-        by_node = components.join(smallest.rows, "component")
+        smallest = linked.groupBy("component").agg(
+            F.min("first_id").alias("least"), F.count("*").alias("n_classes")
+        )
+        by_node = summarised(workspace, smallest, "n_classes").attach(
+            components, ["component"], spread_by=["node"]
+        )
         group = F.coalesce("least", F.when(F.col("n_links") > 0, F.col("first_id")))
         by_class = classes.join(by_node, "node", "left").select(
-            "class_key", "n_links", group.alias("group")
+            "class_key", "copies", "n_links", group.alias("group")
+        )
+        classed = summarised(workspace, by_class, "copies").attach(
+            members, ["class_key"], spread_by=[id_column]
         )
-        alone, classed = members.where("class_key IS NULL"), members.join(by_class, "class_key")
+        alone = members.where("class_key IS NULL")
         grouped = classed.unionByName(alone, allowMissingColumns=True).select(
             *members.drop("class_key").columns,
             F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -33,7 +33,7 @@ from kinsift.llm.arrays import (
     segment_sums,
 )
 from kinsift.llm.columns import id_and_text
-from kinsift.llm.groups import frugal_workspace, with_groups
+from kinsift.llm.groups import frugal_workspace, summarised, with_groups
 from kinsift.llm.parcels import Buckets, unpack
 from kinsift.llm.words import Words
 from kinsift.operators.dedupe import first_per_key
@@ -166,10 +166,11 @@ class _PrefixJoin:
         """The links of each class to the most typical class of each of its posting lists."""
         head = F.struct("typicality", "node", "size", "n_unique", "sketch", "place")
         lists = self._postings.groupBy("shingle").agg(
-            F.max(head).alias("head"), F.count("*").alias("length")
+            F.max(head).alias("b"), F.count("*").alias("length")
         )
-        heads = self._workspace.save(lists.where("length > 1").select("shingle", "head.*")).rows
-        met = self._postings.where(self._probes).alias("a").join(heads.alias("b"), "shingle")
+        heads = summarised(self._workspace, lists.where("length > 1"), "length")
+        probes = self._postings.where(self._probes).alias("a")
+        met = heads.attach(probes, ["shingle"], spread_by=["node"])
         return self._verified(met.where("a.node != b.node"))
 
     def links_across(self, components: DataFrame | None) -> DataFrame:
@@ -184,8 +185,9 @@ class _PrefixJoin:
             F.sum("count").alias("n_all"),
             (F.sum("count") - F.max("count")).alias("n_others"),
         )
-        mixed = self._workspace.save(lists.where("n_others > 0")).rows
-        postings = self._workspace.save(postings.join(mixed, "shingle")).rows
+        mixed = summarised(self._workspace, lists.where("n_others > 0"), "n_all")
+        postings = mixed.attach(postings, ["shingle"], spread_by=["node"])
+        postings = self._workspace.save(postings).rows
 
         # Probes from a list's main component meet only the other postings, never each other.
         is_main, for_main = F.col("component") == F.col("main"), F.col("for_main")

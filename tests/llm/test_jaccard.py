@@ -3,10 +3,12 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from kinsift.llm import jaccard
 from kinsift.llm.jaccard import cheapest_matches, drop_near_duplicates, jaccard_groups
 from kinsift.llm.queries import near_duplicate_documents
+from kinsift.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
 from tests.llm.corpus import (
     awkward_rows,
     brute_force_groups,
@@ -54,7 +56,9 @@ def test_the_corpus_is_grouped_like_by_all_pairs(spark, corpus_dir, corpus_rows)
     assert unordered(near_duplicate_documents(spark, corpus_dir)) == unordered(wanted)
 
 
-def test_no_link_that_matters_is_skipped(spark):
+@pytest.mark.parametrize("hot_rows", [MIN_HOT_ROWS, 1], ids=["plain", "salted"])
+def test_no_link_that_matters_is_skipped(spark, configure, hot_rows):
+    configure(MIN_HOT_ROWS_SETTING, hot_rows)
     rows = crowded_corpus()
     wanted = [row[:3] for row in brute_force(rows, 3, 0.9)]
     assert unordered(jaccard_groups(documents(spark, rows), 3, 0.9)) == unordered(wanted)
