@@ -24,6 +24,12 @@ class Kind(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_IPV6_GROUP = r"(?::\p{XDigit}{1,4})"
+# A shortened address must be global, link-local or private, or slices and scopes in code would fit.
+_IPV6_NETWORK = rf"(?:[23]\p{{XDigit}}{{3}}{_IPV6_GROUP}|(?i:fe80|f[cd]\p{{XDigit}}{{2}}))"
+_STREET_WORD_BEFORE = "(?:Avenida|Calle|Paseo) "
+_STREET_WORD_AFTER = " (?:Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|Terrace)"
+_STREET_NAME = r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){0,2}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|glpat-|hf_|xox[abprs]-|sk-|[sr]k_(?:live|test)_)"
 _ASSIGNED = r"""[:=]\s?["']?"""
 _SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']?\s?"""
@@ -49,9 +55,21 @@ IDENTIFIERS = (
         r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,27}"
         r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: \d{1,3})?)",
     ),
-    Kind("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}"),
+    Kind(
+        "ipv6",
+        rf"\p{{XDigit}}{{1,4}}+{_IPV6_GROUP}{{7}}"
+        rf"|{_IPV6_NETWORK}{_IPV6_GROUP}{{0,4}}:{_IPV6_GROUP}{{1,6}}",
+    ),
     Kind("mac", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Kind("api_key", rf"{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,}}+", head=_KEY_PREFIX),
+    Kind("web_token", r"eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", head="eyJ"),
+    Kind(
+        "street",
+        rf"\d{{1,5}}+[A-Za-z]? {_STREET_NAME}{_STREET_WORD_AFTER}"
+        rf"|{_STREET_WORD_BEFORE}{_STREET_NAME},? \d{{1,4}}",
+        head=_STREET_WORD_BEFORE,
+        tail=_STREET_WORD_AFTER,
+    ),
     Kind(
         "han_name",
         r"[王李张刘陈杨黄赵吴周林佐鈴高田伊渡山中小]\p{IsHan}{0,3}?",
@@ -60,7 +78,7 @@ IDENTIFIERS = (
     Kind(
         "secret",
         r"(?=[\w+/-]{20}|[\w+/-]*\d)[\w+/-]{6,}+(?:\.[\w-]{8,}+){0,2}",
-        before=f"(?<={_ASSIGNED})(?<={_SECRET_LABEL}{_ASSIGNED})",
+        before=f"(?:(?<={_ASSIGNED})(?<={_SECRET_LABEL}{_ASSIGNED})|(?<=Bearer ))",
     ),
 )
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kinsift.llm import entities
 from kinsift.llm.columns import constant, let
+from kinsift.llm.groups import summarised
 from kinsift.sources.scratch import Workspace, save
 
 # A character is replaced from the alphabet of the first class that it belongs to.
@@ -56,7 +57,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     The same ``key`` gives an entity the same surrogate in every run, unless a collision comes or
     goes. A digest that is as good as the key stands in the query plan, so guard the event logs too.
-    The corpus is scanned once, and only the documents with a mention are shuffled.
+    The corpus is scanned once, and only the documents with a mention are shuffled. The mentions of
+    an entity that stands in most documents, such as the address in a footer, are spread over tasks.
 
     A text that is null, empty or free of personal data stays as it is, and long texts are treated
     whole. Every row gets a row, whatever its id. Other columns are kept, but for an ``n_entities``,
@@ -76,9 +78,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     with Workspace() as workspace:
         found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
         mentions = workspace.save(_with_entity(affected.select("serial", found))).rows
-        surrogates = _assign(mentions.select(*_ENTITY).distinct(), secret, workspace)
+        assigned = _assign(mentions.groupBy(*_ENTITY).count(), secret, workspace)
+        surrogates = summarised(workspace, assigned, "count")
         replacement = F.struct("place", _in_format_of_mention().alias("text"))
-        by_row = mentions.join(surrogates, _ENTITY).groupBy("serial")
+        by_row = surrogates.attach(mentions, _ENTITY, spread_by=["serial"]).groupBy("serial")
         replacements = save(by_row.agg(F.sort_array(F.collect_list(replacement)).alias("new"))).rows
 
     new_text = _interleave(F.split(text, pattern), "new.text")
