@@ -7,6 +7,7 @@ as they sum to half of (the square of the sum minus the sum of the squares).
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -30,6 +31,7 @@ from kinsift.llm.arrays import (
 )
 from kinsift.llm.words import Words
 from kinsift.operators.dedupe import first_per_key
+from kinsift.sources.filesystem import Folder
 from kinsift.sources.shipping import ship_library
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,8 @@ MAX_TRAINING_ROWS = 8000
 
 N_FACTORS = 8
 
+_MODEL_FILE = "quality_model.json"
+
 # Kinds of bytes whose shares describe a text's structure.
 _BYTE_KINDS = (
     bytes(range(ord("A"), ord("Z") + 1)),
@@ -114,6 +118,20 @@ class QualityModel:
         features = Features(*(a.to_numpy() for a in (index.offsets, index.values, value.values)))
         return cls(descend(features, rows["target"].to_numpy()), tuple(metadata))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that ``save`` wrote to ``folder``."""
+        stored = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        parameters = np.array(stored["parameters"], np.float32)
+        if len(parameters) != _N_FEATURES:
+            raise ValueError(f"the model has {len(parameters)} features, not {_N_FEATURES}")
+        return cls(parameters, tuple(stored["metadata"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model for scoring later crawls alike; one that is there already is an error."""
+        stored = {"metadata": self.metadata, "parameters": self.parameters.tolist()}
+        Folder(spark, folder).publish_text(_MODEL_FILE, json.dumps(stored))
+
     def score(self, docs: DataFrame) -> Column:
         """For each row of ``docs``, the chance that its quality is 1; nothing is shuffled.
 

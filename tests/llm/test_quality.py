@@ -61,3 +61,16 @@ def test_without_labels_all_scores_are_even(spark):
     docs = documents(spark, [(1, "text"), (2, None)])
     model = QualityModel.fit(docs, spark.createDataFrame([], LABELS))
     assert [score for score, in docs.select(model.score(docs)).collect()] == [0.5, 0.5]
+
+
+def test_a_saved_model_loads_unchanged_and_is_never_replaced(spark, tmp_path):
+    features = extract_features(pa.array(["Good words.", "bad!! bad!!"]), pa.array([[5], [6]]))
+    model = QualityModel(descend(features, np.array([1.0, 0.0])), ("n_chars",))
+    model.save(spark, f"{tmp_path}/whole")
+    loaded = QualityModel.load(spark, f"{tmp_path}/whole")
+    assert np.array_equal(loaded.parameters, model.parameters) and loaded.metadata == ("n_chars",)
+    with pytest.raises(FileExistsError):
+        model.save(spark, f"{tmp_path}/whole")
+    QualityModel(model.parameters[:10]).save(spark, f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="10 features"):
+        QualityModel.load(spark, f"{tmp_path}/other")
