@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kinsift.llm import queries
+from kinsift.llm import queries, queries_sql
 from kinsift.llm.substrings import remove_repeats
 from kinsift.session import side_by_side
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import documents, embeddings, with_clashing_columns
 
 FOREIGN_COLUMNS = {
@@ -49,6 +50,19 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert row_counts(spark, tmp_path, 0) == dict.fromkeys(queries.JOBS, 0)
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (queries.near_duplicate_documents, queries_sql.DOCUMENT_GROUPS),
+        (queries.repeated_passages, queries_sql.WORDS_LEFT_BY_REPEATS),
+        (queries.nearest_vectors, queries_sql.HIGHEST_INNER_PRODUCTS),
+    ],
+    ids=["near duplicates", "repeats", "nearest vectors"],
+)
+def test_exact_jobs_match_their_statements(spark, corpus_dir, job, statement):
+    assert_same_rows(job(spark, corpus_dir), run_sql(corpus_dir, statement))
+
+
 def test_columns_of_any_type_pass_through_python_unchanged(spark):
     docs = with_foreign_columns(documents(spark, [(1, "text"), (2, None)]).select("doc_id", "text"))
     passed = remove_repeats(docs).drop("n_words", "n_removed")
