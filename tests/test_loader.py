@@ -63,7 +63,9 @@ def test_a_load_that_dies_shows_nothing_and_resumes(spark, awkward_dir, out_dir,
     build = layouts.wide_records
     with monkeypatch.context() as broken, pytest.raises(Exception, match="lost executor"):
         failing = F.raise_error("lost executor").cast("string")
-        broken.setattr(layouts, "wide_records", lambda d: build(d).withColumn("gene", failing))
+        broken.setattr(
+            layouts, "wide_records", lambda *a, **k: build(*a, **k).withColumn("gene", failing)
+        )
         load(spark, awkward_dir, out_dir)
     assert Store(spark, out_dir).table_names() == []
     finished = set(local(out_dir).glob("data/genes*"))
