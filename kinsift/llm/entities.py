@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -32,10 +33,21 @@ _STREET_WORD_AFTER = " (?:Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|Terrace)
 _STREET_NAME = r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){0,2}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|glpat-|hf_|xox[abprs]-|sk-|[sr]k_(?:live|test)_)"
 _ASSIGNED = r"""[:=]\s?["']?"""
-_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']?\s?"""
+_SECRET_LABEL = r"""(?i:token|secret|(?:api|access|secret|private)[_-]?key)["']?\s?"""
+_PASSWORD_LABEL = r"""(?i:passw(?:or)?d|passphrase|pwd)["']?\s?"""
+_PASSWORD_CHARACTER = r"[\w+/!@#$%^&*~?.-]"
+_PHONE_LABEL = r"(?i:tel|phone|mobile|fax|telefon|teléfono)\.?:? "
+_KEY_FRAME = "-----{} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BEGIN, _KEY_END = map(_KEY_FRAME.format, ("BEGIN", "END"))
 
 # Where several shapes fit, the first counts.
 IDENTIFIERS = (
+    Kind(
+        "private_key",
+        rf"{_KEY_BEGIN}(?:(?:[^-]++|-(?!-))++{_KEY_END}|(?:\s++[A-Za-z\d+/=]{{16,}}+)++)",
+        head=_KEY_BEGIN,
+        tail=_KEY_END,
+    ),
     Kind(
         "email",
         r"[\p{L}\p{M}\p{N}._%+-]{1,128}+@(?:[\p{L}\p{N}-]{1,63}\.){1,10}[A-Za-z]{2,24}",
@@ -47,7 +59,8 @@ IDENTIFIERS = (
     Kind(
         "phone",
         r"(?=[\d(+])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+\d(?:[ ()-]{0,2}\d){8,13})",
+        r"|\+\d(?:[ ()-]{0,2}\d){8,13}|0[1-9](?:[ .]\d\d){4}"
+        r"|(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ /-])\d{3,4}[ -]?\d{3,4})",
         head=r".*?(?=(?:\d\D*){9}$)",
     ),
     Kind(
@@ -75,6 +88,17 @@ IDENTIFIERS = (
         r"[王李张刘陈杨黄赵吴周林佐鈴高田伊渡山中小]\p{IsHan}{0,3}?",
         after="(?=先生|女士|小姐|さん|様)",
     ),
+    Kind("local_phone", r"\d(?:[ .-]?\d){6,11}", before=rf"(?=\d)(?<={_PHONE_LABEL})"),
+)
+
+# Only the text around them tells that these are secrets: in a URL, or after a label.
+SECRETS = (
+    Kind("secret", r"[^\s/@]{1,128}+", before=r"(?<=:)(?<=://[^\s/:@]{0,64}:)", after="(?=@)"),
+    Kind(
+        "secret",
+        rf"(?=[\w+/-]{{20}}|{_PASSWORD_CHARACTER}*\d){_PASSWORD_CHARACTER}{{6,}}+",
+        before=f"(?<={_ASSIGNED})(?<={_PASSWORD_LABEL}{_ASSIGNED})",
+    ),
     Kind(
         "secret",
         r"(?=[\w+/-]{20}|[\w+/-]*\d)[\w+/-]{6,}+(?:\.[\w-]{8,}+){0,2}",
@@ -83,20 +107,37 @@ IDENTIFIERS = (
 )
 
 # One word of a person's name. Its tail is an ending that tells gender in Slavic and Greek surnames.
+_CAPITALISED = r"(?:Mc|Mac|O['’])?\p{Lu}\p{Ll}++"
+_CAPITALS, _ARABIC = r"\p{Lu}{2,}+", r"\p{IsArabic}{2,}+"
 NAME = Kind(
     "name",
-    r"(?:Mc|Mac|O['’])?\p{Lu}\p{Ll}++",
-    tail=r"(?<=...)(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|[oe]va?|sk[ai]|ος|ου|ης)",
+    f"(?:{_CAPITALISED}|{_CAPITALS}|{_ARABIC})",
+    tail=r"(?<=...)(?iu:(?:ов|ев|ин)а?|ск(?:ий|ая)|[oe]va?|sk[ai]|ος|ου|ης)",
 )
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Titles by the gender that they tell.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Signora Госпожа السيدة الدكتورة".split(),
+    "male": "Mr Sir Herr Monsieur Señor Sr Signor Господин السيد الدكتور".split(),
+    None: "Dr Prof".split(),
+}
+
+# Words that lead up to a name, and words within one that identify nobody.
+_INTRODUCTIONS = "[Mm]y name is|m['’]appelle|[Mm]e llamo|Name ist|(?:Author|Patient|Signed):"
+_PARTICLES = "van von der den de del della di da la dos bin ibn بن بنت".split()
+
+# Endings of surnames, by which a full name is known although its given name is in no list.
+_SURNAME_ENDINGS = """
+    ini elli etti otti ucci cchi nchi sson nson lson rson nsen rsen [^ ]{2}[dnrp]ez mann stein
+    [^ ]{3}(?:[oe]va?|sk[aiy]) wicz [oe]vi[cć] enko escu poulos oğlu [^ ]{3}(?:[ое]ва?|ск(?:ий|ая))
+""".split()
 
 # Common given names; one is only ever exchanged for another of its list.
 GIVEN_NAMES = {
     ("latin", "female"): """
         Alice Amanda Amelia Ana Angela Anna Anne Barbara Camille Carmen Carol Catherine Charlotte
         Claire Claudia Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer
-        Jessica Julia Julie Karen Katrin Laura Linda Lisa Lucía Margaret Maria María Marie Marta
+        Jessica Julia Julie Karen Katrin Laura Linda Lisa Lucía Margaret Maria Marie Marta
         Mary Michelle Monika Nancy Nathalie Olivia Patricia Petra Priya Rachel Rebecca Sabine Sandra
         Sarah Sofia Sophie Susan Ursula
         """.split(),
@@ -115,33 +156,100 @@ GIVEN_NAMES = {
         """.split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος".split(),
+    ("arabic", "female"): "خديجة زينب سارة عائشة فاطمة ليلى مريم".split(),
+    ("arabic", "male"): "إبراهيم أحمد حسين خالد طارق محمد مصطفى يوسف".split(),
 }
 
+# Letters with accents, and the same without.
+_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿćčğłńřšşžάέήίόύώё"
+_UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyyccglnrsszαεηιουωе"
+
 # Scripts without case don't put spaces around numbers, so only cased letters join a word.
 _START, _END = r"(?<![\p{Lu}\p{Ll}\p{N}_])", r"(?![\p{Lu}\p{Ll}\p{N}])"
-_IDENTIFIER = "|".join(f"{kind.before}(?:{kind.shape}){kind.after}" for kind in IDENTIFIERS)
-_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_NAME_START, _NAME_END = r"(?=[\p{Lu}\p{IsArabic}])(?<!\p{IsArabic})", rf"{_END}(?!\p{{IsArabic}})"
+_IDENTIFIER = "|".join(f"{k.before}(?:{k.shape}){k.after}" for k in (*IDENTIFIERS, *SECRETS))
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
+def _any_spelling(name: str) -> str:
+    """Matches a name with any accents."""
+    pairs = list(zip(_ACCENTED, _UNACCENTED))
+    classes = (one + "".join(a for a, plain in pairs if plain == one) for one in folded_name(name))
+    return "".join(f"[{letters}]" if len(letters) > 1 else letters for letters in classes)
+
+
+def folded_name(name: str) -> str:
+    return name.lower().translate(str.maketrans(_ACCENTED, _UNACCENTED))
+
+
+def folded(text: Column) -> Column:
+    """``text`` in lower case and without accents."""
+    return F.translate(F.lower(text), _ACCENTED, _UNACCENTED)
+
+
+def _title(titles: Sequence[str]) -> str:
+    """A title and the space after it; in capitals it needs its dot, or MS WORD would be a woman."""
+    return rf"(?:{_any_of(titles)}\.?|{_any_of(titles).upper()}\.) "
+
+
+_ALL_TITLES = [title for titles in TITLES.values() for title in titles]
+_TITLE = _title(_ALL_TITLES)
+_GIVEN_NAME = _any_of(_any_spelling(name) for names in GIVEN_NAMES.values() for name in names)
+_INITIAL = r"\p{Lu}\. "
+_NEXT_WORD = rf"[ -](?:{_INITIAL}){{0,2}}(?:{_any_of(_PARTICLES)} ){{0,2}}{NAME.shape}{_NAME_END}"
+_LEAD = rf"(?:(?:{_TITLE}){{1,3}}|(?<=[:elost] )(?<=(?:{_INTRODUCTIONS}) )(?!{_TITLE}))"
+_KNOWN_PAIR = (
+    rf"(?={NAME.shape}{_NEXT_WORD})(?:(?<given>(?iu:{_GIVEN_NAME}))(?! \k<given>{_END}){_NEXT_WORD}"
+    rf"|{_CAPITALISED} {_CAPITALISED}(?<={_any_of(_SURNAME_ENDINGS)}){_END})"
+)
+# Without capitals, nothing tells a third word of a name from the rest of the sentence.
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
-    rf"|(?<given>{_GIVEN_NAME}) (?!\k<given>{_END})){NAME.shape}(?:[ -]{NAME.shape})?"
+    rf"{_NAME_START}(?:{_LEAD}{NAME.shape}{_NAME_END}(?:{_NEXT_WORD})?"
+    rf"|{_KNOWN_PAIR}(?:(?<!\p{{IsArabic}}){_NEXT_WORD})?)(?:-{NAME.shape})?"
 )
 
+# Stands for a text's own names in a pattern.
+_NAMES = "<names>"
+
 
 def has_entity(text: Column) -> Column:
     return F.coalesce(text.rlike(f"{_START}(?:{_IDENTIFIER}|{_FULL_NAME}){_END}"), F.lit(False))
 
 
 def names_in(text: Column) -> Column:
-    """The distinct words of the names that follow a title or start with a known given name."""
+    """The distinct words of the names in a text.
+
+    A name follows a title or an introduction, starts with a known given name, or is two capitalised
+    words of which the second ends like a surname. It may hold initials and particles, which stay.
+    """
     full_names = F.regexp_extract_all(text, F.lit(f"{_START}{_FULL_NAME}{_END}"), 0)
     words = F.regexp_extract_all(F.array_join(full_names, " "), F.lit(NAME.shape), 0)
-    return F.array_except(words, F.lit(TITLES))
+    return F.array_except(words, F.lit([*_ALL_TITLES, *map(str.upper, _ALL_TITLES), *_PARTICLES]))
+
+
+def titled(text: Column, gender: str) -> Column:
+    """The distinct words that follow a title of this ``gender``."""
+    titles = f"{_title(TITLES[gender])}(?:{_title(TITLES[None])})*"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_START}{titles}({NAME.shape})"), 1))
 
 
 def mention_pattern(names: Column) -> Column:
-    """Matches the identifiers of a text, and its ``names`` also where they stand alone."""
-    alternatives = F.concat_ws("|", F.lit(_IDENTIFIER), names)
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
+    """Matches the identifiers of a text, and its ``names`` also where they stand alone.
+
+    A word that starts another proper name, like White in White House, isn't the person.
+    """
+    name = f"(?:{_NAMES}){_NAME_END}"
+    goes_on = rf"(?<={_TITLE}|(?:{_NAMES}|{_any_of(_PARTICLES)})[ -]|{_INITIAL})"
+    alone = rf"(?! (?!{name}|{_TITLE})\p{{Lu}}\p{{Ll}})"
+    people = F.replace(
+        F.lit(f"{_NAME_START}(?={name})(?:{goes_on}{name}|{name}{alone})"),
+        F.lit(_NAMES),
+        F.concat_ws("|", F.lit("(?!)"), names),
+    )
+    return F.concat(F.lit(f"{_START}(?:{_IDENTIFIER}|"), people, F.lit(f"){_END}"))
 
 
 def dissect(mention: Column) -> Column:
@@ -152,8 +260,7 @@ def dissect(mention: Column) -> Column:
         tail = F.regexp_extract(mention, f"(?:{kind.tail})$", 0) if kind.tail else F.lit("")
         return F.struct(F.lit(kind.name).alias("kind"), head.alias("head"), tail.alias("tail"))
 
-    *shaped, last = IDENTIFIERS
-    dissected = parts(last)
-    for kind in reversed((*shaped, NAME)):
+    dissected = parts(SECRETS[0])
+    for kind in reversed((*IDENTIFIERS, NAME)):
         dissected = F.when(mention.rlike(f"^(?:{kind.shape})$"), parts(kind)).otherwise(dissected)
     return dissected

@@ -1,12 +1,13 @@
 """Replacing personal data by realistic surrogates, in Spark SQL functions alone.
 
-Mentions that differ only in case or separators are one *entity*, which gets one surrogate in
-the whole corpus. Surrogates are drawn from a keyed hash, character for character: digit for digit,
-vowel for vowel, in the same script. Card numbers and IBANs get valid check digits, addresses valid
-octets, and known given names another of the same script and gender.
+Mentions that differ only in case or separators, or for names in accents, are one *entity*, which
+gets one surrogate in the whole corpus. It is drawn by a keyed hash from the values of the entity's
+format. Card numbers and IBANs get valid check digits and addresses valid octets. A known given name
+gets another of its script and gender; any other name an ending that suits its titles or its own.
 
 A drawn surrogate that equals a real entity of the corpus or another surrogate is drawn again. Where
-a format is too crowded for that to succeed, the surrogate grows by a character.
+draws keep failing, the format is crowded, and so small that it can be listed: its free values are
+then dealt out in keyed order. Only an entity for which none is left grows by a character.
 """
 
 from __future__ import annotations
@@ -14,40 +15,24 @@ from __future__ import annotations
 import hashlib
 import hmac
 import itertools
-import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinsift.llm import entities
+from kinsift.llm import entities, formats
 from kinsift.llm.columns import constant, let
+from kinsift.llm.formats import SEPARATOR, SIGNIFICANT, characters
 from kinsift.llm.groups import summarised
-from kinsift.sources.scratch import Workspace, save
-
-# A character is replaced from the alphabet of the first class that it belongs to.
-_ALPHABETS = {
-    r"\p{N}": string.digits,
-    "[aeiouà-æè-ïò-öø-ü]": "aeiou",
-    r"\p{IsLatin}": "bcdfghjklmnprstvwz",
-    "[аеёиоуыэюяії]": "аеиоуя",
-    r"\p{IsCyrillic}": "бвгджзклмнпрстфхчш",
-    "[αεηιουωάέήίόύώ]": "αεηιοω",
-    r"\p{IsGreek}": "βγδζθκλμνξπρτφχ",
-    r"\p{IsHan}": "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高郑梁谢宋唐许韩冯邓曹",
-    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねのまみむめも",
-    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノマミムメモ",
-    r"\p{IsHangul}": "김이박최정강조윤장임민서준지현우영수",
-    r"\p{IsArabic}": "ابتجحدرزسشصعفقكلمنهوي",
-    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
-    r"\p{IsDevanagari}": "कखगचजटडतदनपबमयरलवशसह",
-    r"\p{IsThai}": "กขคงจชดตทนบปพมยรลวสห",
-}
-_HEX_LETTERS = "abcdef"
-_SIGNIFICANT, _SEPARATOR = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
-
-# Draws in a surrogate's own format, and in each longer one, before it grows.
-_DRAWS_PER_FORMAT = 6
+from kinsift.operators.numbering import number_rows
+from kinsift.session import shuffle_partitions
+from kinsift.sources.scratch import Workspace, leaving_no_scratch, save
+
+# An entity's failed draws each multiply by this the number of values worth listing for it. Listing
+# thus starts in formats that are over a quarter full, and costs a few values per entity.
+_LISTED_PER_FAILURE = 4
+
+_VALUES_PER_ROW = 4096
 
 _ENTITY = ["kind", "value"]
 
@@ -55,8 +40,9 @@ _ENTITY = ["kind", "value"]
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in their ``text``, and the number of mentions in ``n_entities``.
 
-    The same ``key`` gives an entity the same surrogate in every run, unless a collision comes or
-    goes. A digest that is as good as the key stands in the query plan, so guard the event logs too.
+    The same ``key`` gives an entity the same surrogate in every run, unless a collision or a title
+    comes or goes. A digest that is as good as the key stands in the query plan, so guard the event
+    logs too; and the result reads a scratch copy of ``docs``, which ``leaving_no_scratch`` frees.
     The corpus is scanned once, and only the documents with a mention are shuffled. The mentions of
     an entity that stands in most documents, such as the address in a footer, are spread over tasks.
 
@@ -77,8 +63,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     with Workspace() as workspace:
         found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
-        mentions = workspace.save(_with_entity(affected.select("serial", found))).rows
-        assigned = _assign(mentions.groupBy(*_ENTITY).count(), secret, workspace)
+        titled = affected.withColumns({g: entities.titled(text, g) for g in ("female", "male")})
+        vote = "int(array_contains(female, mention)) - int(array_contains(male, mention)) AS gender"
+        voted = titled.select("*", found).selectExpr("serial", "place", "mention", vote)
+        mentions = workspace.save(_with_entity(voted)).rows
+        tallies = F.count("*").alias("count"), F.sum("gender").alias("gender")
+        assigned = _assign(mentions.groupBy(*_ENTITY).agg(*tallies), secret, workspace)
         surrogates = summarised(workspace, assigned, "count")
         replacement = F.struct("place", _in_format_of_mention().alias("text"))
         by_row = surrogates.attach(mentions, _ENTITY, spread_by=["serial"]).groupBy("serial")
@@ -98,8 +88,9 @@ def _with_entity(mentions: DataFrame) -> DataFrame:
     parts = mentions.select("*", F.inline(F.array(entities.dissect(F.col("mention")))))
     n_inner = F.length("mention") - F.length("head") - F.length("tail")
     body = F.substr("mention", F.length("head") + 1, n_inner)
-    plain = F.regexp_replace(F.lower(body), _SEPARATOR, "")
-    value = F.when(F.col("kind") == "ipv4", body).otherwise(plain)
+    plain, kind = F.regexp_replace(F.lower(body), SEPARATOR, ""), F.col("kind")
+    value = F.when(kind == "ipv4", body).when(kind == entities.NAME.name, entities.folded(plain))
+    value = value.otherwise(plain)
     return parts.withColumns({"body": body, "value": value}).drop("mention")
 
 
@@ -107,132 +98,117 @@ def _assign(distinct: DataFrame, secret: str, workspace: Workspace) -> DataFrame
     """A different ``surrogate`` for each of the ``distinct`` entities."""
     exchange = constant(_given_name_exchange(secret), "map<string, string>")
     given = F.when(F.col("kind") == entities.NAME.name, exchange[F.col("value")])
+    start = {"surrogate": given, "n_added": F.lit(0), "n_failed": F.lit(0)}
     n_open = F.count_if(F.col("surrogate").isNull())
-    steps = [workspace.save(distinct.withColumn("surrogate", given), n_open=n_open)]
+    steps = [workspace.save(distinct.withColumns(start), n_open=n_open)]
     listed = distinct.sparkSession.range(1, numPartitions=1).select(F.explode(F.map_keys(exchange)))
-    taken = steps[0].rows.select(F.col("value").alias("surrogate")).union(listed)
-
-    # Of all claims to a surrogate the first wins, and those that are taken already sort first.
-    claims_in_order = Window.partitionBy("surrogate").orderBy(*_ENTITY)
-    won = F.when(F.row_number().over(claims_in_order) == 1, F.col("surrogate"))
-    for attempt in itertools.count():
-        if not steps[-1].figures["n_open"]:
-            break
+    taken = steps[0].rows.select(entities.folded(F.col("value")).alias("surrogate")).union(listed)
+
+    while steps[-1].figures["n_open"]:
         waiting = steps[-1].rows.where("surrogate IS NULL")
-        claims = waiting.withColumn("surrogate", _draw(secret, attempt))
-        claims = claims.unionByName(taken, allowMissingColumns=True)
-        decided = claims.withColumn("surrogate", won).where("kind IS NOT NULL")
-        steps.append(workspace.save(decided, n_open=n_open))
+        waiting = waiting.withColumn("format", formats.format_of_entity())
+        with leaving_no_scratch() as save_result:
+            claims = _claims(waiting, taken, secret, may_list=len(steps) > 1)
+            decided = _decided(claims.drop("format"), taken)
+            steps.append(workspace.keep(save_result(decided, n_open=n_open)))
         taken = taken.union(steps[-1].rows.select("surrogate").dropna())
-    return reduce(DataFrame.union, (step.rows for step in steps)).where("surrogate IS NOT NULL")
+    assigned = reduce(DataFrame.unionByName, (step.rows for step in steps))
+    return assigned.where("surrogate IS NOT NULL").select(*_ENTITY, "count", "surrogate")
+
+
+def _claims(waiting: DataFrame, taken: DataFrame, secret: str, may_list: bool) -> DataFrame:
+    """The ``waiting`` entities with a ``surrogate`` to ask for, or null if their format is full."""
+    drawn = waiting.withColumn("surrogate", let(_keyed(secret, "n_added", "n_failed"), _draw))
+    if not may_list:
+        return drawn
+    format_key = F.xxhash64("kind", "format").alias("format_key")
+    worth_listing = F.sum(F.pow(_LISTED_PER_FAILURE, "n_failed")).alias("worth_listing")
+    n_values = F.aggregate(formats.n_symbols(), F.lit(1.0), lambda so_far, n: so_far * n)
+    sized = waiting.groupBy("kind", "format").agg(worth_listing).withColumn("n_values", n_values)
+    crowded = save(sized.where("n_values <= worth_listing").select("*", format_key))
+    if not crowded.n_rows:
+        return drawn
+
+    def in_keyed_order(rows: DataFrame) -> DataFrame:
+        return number_rows(rows, "format_key", [_keyed(secret)], "nth")
+
+    free = _all_values(crowded.rows).join(taken.toDF("value"), "value", "left_anti")
+    offers = in_keyed_order(free).selectExpr("format_key", "nth", "value AS surrogate")
+    asking = waiting.drop("surrogate").select("*", format_key)
+    asking = in_keyed_order(asking.join(crowded.rows, "format_key", "left_semi"))
+    dealt = asking.join(offers, ["format_key", "nth"], "left").select(*drawn.columns)
+    return drawn.join(crowded.rows, ["kind", "format"], "left_anti").unionByName(dealt)
+
+
+def _decided(claims: DataFrame, taken: DataFrame) -> DataFrame:
+    """Of all claims to a surrogate the first wins, and those that are taken already sort first."""
+    in_order = Window.partitionBy("surrogate").orderBy(*_ENTITY)
+    won = F.when(F.row_number().over(in_order) == 1, F.col("surrogate"))
+    rivals = claims.where("surrogate IS NOT NULL").unionByName(taken, allowMissingColumns=True)
+    tried = rivals.withColumns({"surrogate": won, "n_failed": F.col("n_failed") + 1})
+    grown = claims.withColumns({"n_added": F.col("n_added") + 1, "n_failed": F.lit(0)})
+    return tried.where("kind IS NOT NULL").union(grown.where("surrogate IS NULL"))
+
+
+def _keyed(secret: str, *more: str) -> Column:
+    """A digest of each row's entity and ``more`` columns, which takes the key to compute."""
+    parts = [F.col(name).cast("string") for name in (*more, *_ENTITY)]
+    inner = F.sha2(F.concat_ws("\0", F.lit(secret), *parts), 256)
+    return F.sha2(F.concat(F.lit(secret), inner), 256)
+
+
+def _draw(seed: Column) -> Column:
+    picks = F.transform(formats.n_symbols(), lambda n, at: F.pmod(F.xxhash64(seed, at), n))
+    return formats.spelled(picks)
+
+
+def _all_values(crowded: DataFrame) -> DataFrame:
+    """Each ``value`` of each format, from the digits of its number; a format fills many tasks."""
+    last = "bigint(n_values) - 1"
+    firsts = crowded.selectExpr("*", f"explode(sequence(0, {last}, {_VALUES_PER_ROW})) AS first")
+    numbered = firsts.repartition(shuffle_partitions(crowded.sparkSession)).selectExpr(
+        "*", f"explode(sequence(first, least(first + {_VALUES_PER_ROW - 1}, {last}))) AS number"
+    )
+    digits = """aggregate(
+        n_symbols,
+        named_struct('rest', number, 'picks', cast(array() AS array<bigint>)),
+        (so_far, n) -> named_struct(
+            'rest', so_far.rest div n, 'picks', array_append(so_far.picks, so_far.rest % n))
+    ).picks"""
+    value = formats.spelled(F.expr(digits)).alias("value")
+    return numbered.withColumn("n_symbols", formats.n_symbols()).select("format_key", "kind", value)
 
 
 def _given_name_exchange(secret: str) -> dict[str, str]:
-    """Each list of given names as one cycle in keyed order, so none stays and no two merge."""
+    """Each list of given names as one cycle in keyed order, so none stays and no two merge.
+
+    Neighbours differ in their initial, which keeps variants such as Maria and Marie apart.
+    """
     exchange = {}
     for names in entities.GIVEN_NAMES.values():
-        cycle = [name.lower() for name in names]
-        cycle.sort(key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
-        exchange |= zip(cycle, cycle[1:] + cycle[:1])
+        for attempt in itertools.count():
+            key = f"{secret} {attempt}".encode()
+            cycle = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+            steps = list(zip(cycle, cycle[1:] + cycle[:1]))
+            if all(name[0] != following[0] for name, following in steps):
+                break
+        exchange |= {entities.folded_name(name): following.lower() for name, following in steps}
     return exchange
 
 
-def _draw(secret: str, attempt: int) -> Column:
-    """A candidate surrogate for the entity of each row."""
-    kind, value, n_added = F.col("kind"), F.col("value"), attempt // _DRAWS_PER_FORMAT
-    inner = F.sha2(F.concat_ws("\0", F.lit(secret), F.lit(str(attempt)), kind, value), 256)
-
-    def finish(drawn: Column) -> Column:
-        return (
-            F.when(kind == "card", _as_card(F.left(value, F.lit(1)), drawn))
-            .when(kind == "iban", _as_iban(F.left(value, F.lit(2)), drawn))
-            .otherwise(drawn)
-        )
-
-    def draw_from(seed: Column) -> Column:
-        template = F.concat(value, F.repeat(F.right(F.lpad(value, 1, "0"), F.lit(1)), n_added))
-        others = let(_redraw(template, seed), finish)
-        return F.when(kind == "ipv4", _address(value, seed, n_added)).otherwise(others)
-
-    return let(F.sha2(F.concat(F.lit(secret), inner), 256), draw_from)
-
-
-def _redraw(template: Column, seed: Column) -> Column:
-    """For each character of ``template``, a random one of its class."""
-
-    def redrawn(character: Column, place: Column, is_hex: Column) -> Column:
-        alphabet = F.when(is_hex & (character >= "a"), _HEX_LETTERS)
-        for members, letters in _ALPHABETS.items():
-            alphabet = alphabet.when(character.rlike(members), letters)
-        return let(
-            alphabet.otherwise(string.ascii_lowercase),
-            lambda letters: F.substr(letters, _below(F.length(letters), seed, place) + 1, F.lit(1)),
-        )
-
-    characters = let(
-        template.rlike(r"^(?=.*\d)[0-9a-f]+$") | F.col("kind").isin("ipv6", "mac"),
-        lambda is_hex: F.transform(_characters(template), lambda c, at: redrawn(c, at, is_hex)),
-    )
-    return F.array_join(characters, "")
-
-
-def _address(value: Column, seed: Column, n_added: int) -> Column:
-    """Octets with as many digits as those of ``value``; then any octets; at last further ones."""
-
-    def octet(old: Column, place: Column) -> Column:
-        limits = F.array(*map(F.lit, (0, 10, 100, 256)))
-        n_digits = F.length(old)
-        low, high = (0, F.lit(256)) if n_added else (limits[n_digits - 1], limits[n_digits])
-        return (low + _below(high - low, seed, place)).cast("string")
-
-    octets = F.split(F.concat(value, F.lit(".0" * (n_added // 8))), r"\.")
-    return F.array_join(F.transform(octets, octet), ".")
-
-
-def _as_card(network: Column, drawn: Column) -> Column:
-    """``drawn`` with the ``network`` digit first and a Luhn check digit last."""
-    payload = F.concat(network, F.substr(drawn, F.lit(3)))
-
-    def term(digit: Column, place: Column) -> Column:
-        doubled = F.translate(digit, "0123456789", "0246813579")
-        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
-
-    terms = F.transform(_characters(F.reverse(payload)), term)
-    check = F.pmod(-F.aggregate(terms, F.lit(0), lambda total, one: total + one), F.lit(10))
-    return F.concat(payload, check.cast("string"))
-
-
-def _as_iban(country: Column, drawn: Column) -> Column:
-    """``drawn`` with the ``country`` first, and then check digits modulo 97."""
-    account = F.substr(drawn, F.lit(5))
-    remainder = F.aggregate(
-        F.transform(_characters(F.concat(account, country)), lambda c: F.conv(c, 36, 10)),
-        F.lit(0),
-        lambda so_far, digits: F.concat(so_far.cast("string"), digits).cast("int") % 97,
-    )
-    return F.concat(country, F.lpad((98 - remainder * 100 % 97).cast("string"), 2, "0"), account)
-
-
 def _in_format_of_mention() -> Column:
     """The ``surrogate`` with the separators, case, head and tail of the mention it replaces."""
     body, surrogate = F.col("body"), F.col("surrogate")
-    cased = F.zip_with(
-        _characters(body),
-        _characters(surrogate),
-        lambda old, new: F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new),
-    )
-    laid_out = F.concat("head", _interleave(F.split(body, _SIGNIFICANT), cased), "tail")
+
+    def cased(old: Column, new: Column) -> Column:
+        is_capital = F.coalesce(old, F.right(body, F.lit(1))).rlike(r"\p{Lu}")
+        return F.when(is_capital, F.upper(new)).otherwise(new)
+
+    letters = F.zip_with(characters(body), characters(surrogate), cased)
+    laid_out = F.concat("head", _interleave(F.split(body, SIGNIFICANT), letters), "tail")
     return F.when(F.col("kind") == "ipv4", surrogate).otherwise(laid_out)
 
 
 def _interleave(gaps: Column, fillings: Column | str) -> Column:
     pairs = F.zip_with(gaps, F.coalesce(fillings, F.array()), lambda a, b: F.concat_ws("", a, b))
     return F.array_join(pairs, "")
-
-
-def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_SIGNIFICANT), 0)
-
-
-def _below(limit: Column, seed: Column, place: Column) -> Column:
-    return F.pmod(F.xxhash64(seed, place), limit).cast("int")
