@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,7 @@ from kinsift.llm.arrays import (
     small_batches,
     text_slices,
 )
+from kinsift.llm.memory import releasing
 from kinsift.llm.words import Words
 from kinsift.operators.dedupe import first_per_key
 from kinsift.sources.filesystem import Folder
@@ -61,7 +64,9 @@ _KNOTS = np.array([0, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 1])
 _N_STATISTICS = len(_BYTE_KINDS) + 5
 _N_FEATURES = _N_HASHED + _N_STATISTICS * (len(_KNOTS) - 1) + 1
 
-_N_STEPS, _ROWS_PER_STEP, _STEP_SIZE = 250, 96, 0.03
+# Every epoch goes through all sampled rows. A small sample gets more epochs, to have enough steps.
+_MIN_EPOCHS, _MIN_STEPS = 3, 250
+_ROWS_PER_STEP, _STEP_SIZE = 96, 0.03
 
 # Hashed features are many and could memorise a small sample, so they are held back harder.
 _PENALTY = np.where(np.arange(_N_FEATURES) < _N_HASHED, 1e-2, 1e-3)[:, None].astype(np.float32)
@@ -135,13 +140,15 @@ class QualityModel:
     def score(self, docs: DataFrame) -> Column:
         """For each row of ``docs``, the chance that its quality is 1; nothing is shuffled.
 
-        A null text counts as empty, null metadata as a value of its own, and long texts count
-        whole. Equal rows get equal scores, and no other column is read.
+        A null text counts as empty, and long texts count whole. Null metadata is a value of its
+        own, which a column that ``docs`` lacks has throughout. Equal rows get equal scores, no
+        other column is read, and an empty table stays empty.
         """
         ship_library(docs.sparkSession)
         parameters = self.parameters
 
         @F.arrow_udf("double")
+        @releasing
         def chance(texts: pa.Array, tags: pa.Array) -> pa.Array:
             parts = (extract_features(texts[rows], tags[rows]) for rows in text_slices(texts))
             scores = [_sigmoid(logits(parameters, features)[0]) for features in parts]
@@ -182,12 +189,15 @@ def logits(parameters: np.ndarray, features: Features) -> tuple[np.ndarray, np.n
 
 
 def descend(features: Features, targets: np.ndarray) -> np.ndarray:
-    """Parameters of low logistic loss, found by Adam on random batches."""
+    """Parameters of low logistic loss, found by Adam in whole epochs over shuffled rows."""
     rng = np.random.default_rng(0)
     parameters = rng.normal(0, 0.01, (_N_FEATURES, 1 + N_FACTORS)).astype(np.float32)
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _N_STEPS + 1):
-        rows = rng.integers(len(targets), size=_ROWS_PER_STEP)
+    n_batches = math.ceil(len(targets) / _ROWS_PER_STEP)
+    n_epochs = max(_MIN_EPOCHS, math.ceil(_MIN_STEPS / n_batches))
+    epochs = (np.array_split(rng.permutation(len(targets)), n_batches) for _ in range(n_epochs))
+    n_steps = n_epochs * n_batches
+    for step, rows in enumerate(chain.from_iterable(epochs), start=1):
         batch = features.take(rows)
         logit, sums = logits(parameters, batch)
         row = segment_numbers(batch.bounds)
@@ -201,7 +211,7 @@ def descend(features: Features, targets: np.ndarray) -> np.ndarray:
 
         mean += 0.1 * (gradient - mean)
         spread += 0.01 * (np.square(gradient) - spread)
-        size = _STEP_SIZE * (1 - step / (_N_STEPS + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        size = _STEP_SIZE * (1 - step / (n_steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         parameters -= size * mean / (np.sqrt(spread) + 1e-4)
     return parameters
 
@@ -232,6 +242,8 @@ def _metadata_hashes(docs: DataFrame, columns: Sequence[str]) -> Column:
     """A hash for each column's value; numbers count by their sign and power of two."""
 
     def category(name: str) -> Column:
+        if name not in docs.columns:
+            return F.lit(None)
         if not isinstance(docs.schema[name].dataType, NumericType):
             return F.col(name)
         return F.signum(name) * F.rint(F.log2(1 + F.abs(F.col(name).cast("double"))))

@@ -1,8 +1,8 @@
 """Each operator applied with production settings to a folder of ``<table>.parquet``.
 
-The tables are ``documents`` (``doc_id``, ``text``, ...), ``labels`` (``doc_id``, ``quality``) and
-``embeddings`` (``vec_id``, ``embedding``, ``label``). Where an operator's output is as large as the
-corpus, the job reports digests of it.
+The tables are ``documents`` (``doc_id``, ``text``, ...), ``labels`` (``doc_id``, ``quality``),
+``embeddings`` (``vec_id``, ``embedding``, ``label``) and ``conversations`` (``conv_id``, ``turn``,
+``role``, ``text``). Where an operator's output is as large as the corpus, the job reports digests.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from kinsift.llm import bit_slices, byte_pairs, licenses, packing, token_counts
 from kinsift.llm.cap_filters import cosine_groups
 from kinsift.llm.chunks import vocabulary_path
+from kinsift.llm.fingerprints import with_fingerprints
+from kinsift.llm.hard_negatives import mine_negatives
 from kinsift.llm.jaccard import jaccard_groups
+from kinsift.llm.prefix_trie import prefix_trie
 from kinsift.llm.quality import QualityModel
 from kinsift.llm.substrings import remove_repeats
 from kinsift.llm.surrogates import pseudonymise
@@ -141,9 +144,13 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The classifier learned from the labels of all documents but the held-out fifth."""
+    """The classifier learned from the labels of all documents but the held-out fifth.
+
+    It reads the stated length ``n_chars`` as metadata, if the documents have one.
+    """
+    docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return QualityModel.fit(read_table(spark, data_dir, "documents"), labels, metadata=["n_chars"])
+    return QualityModel.fit(docs, labels, metadata=["n_chars"] * ("n_chars" in docs.columns))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +161,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, five positives of its own label with three hard negatives each."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return mine_negatives(vectors, vectors)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chunk digests, to tell how much of it a later version still contains."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_fingerprints(docs).select("doc_id", "fingerprint")
+
+
+def conversation_branchings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where conversations part or end, and the bytes that sharing their openings would save."""
+    return prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -169,4 +193,7 @@ JOBS = (
     nearest_vectors,
     pseudonymised_documents,
     quality_scores,
+    training_triples,
+    document_fingerprints,
+    conversation_branchings,
 )

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kinsift.llm.quality import Features, QualityModel, descend, extract_features, logits
-from kinsift.llm.queries import quality_scores
+from kinsift.llm.queries import quality_model, quality_scores
 from tests.llm.corpus import awkward_rows, documents, prose
 
 LABELS = "doc_id long, quality int"
@@ -74,3 +74,29 @@ def test_a_saved_model_loads_unchanged_and_is_never_replaced(spark, tmp_path):
     QualityModel(model.parameters[:10]).save(spark, f"{tmp_path}/other")
     with pytest.raises(ValueError, match="10 features"):
         QualityModel.load(spark, f"{tmp_path}/other")
+
+
+def test_every_row_of_a_large_sample_is_trained_on_equally_often(monkeypatch):
+    n_rows, taken, take = 30_000, [], Features.take
+    monkeypatch.setattr(Features, "take", lambda self, rows: taken.append(rows) or take(self, rows))
+    features = Features(np.arange(n_rows + 1), np.arange(n_rows) % 2, np.ones(n_rows, np.float32))
+    descend(features, np.arange(n_rows) % 2.0)
+    assert np.bincount(np.concatenate(taken)).tolist() == [3] * n_rows
+
+
+def test_the_job_scores_by_all_pairs_of_features_also_without_stated_lengths(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(n, prose(rng, 20) if n % 2 else "BUY!! " * n) for n in range(40)] + [(40, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    marks = spark.createDataFrame([(n, n % 2) for n in range(40)], LABELS)
+    marks.write.parquet(f"{tmp_path}/labels.parquet")
+    model = quality_model(spark, str(tmp_path))
+    for row in quality_scores(spark, str(tmp_path)).collect():
+        text = pa.array([rows[row.doc_id][1]], pa.string())
+        own = extract_features(text, pa.array([[]], pa.list_(pa.int64())))
+        terms = model.parameters[own.index].astype(float) * own.value[:, None]
+        logit = terms[:, 0].sum() + np.triu(terms[:, 1:] @ terms[:, 1:].T, 1).sum()
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-4)
+    docs = documents(spark, rows)
+    expecting_more = QualityModel(model.parameters, ("n_chars",))
+    assert docs.select(expecting_more.score(docs)).dropna().count() == len(rows)

@@ -30,7 +30,9 @@ def row_counts(spark, folder, n_rows):
     vectors = [(0, [1.0], 1), (0, [1.0], 1), (1, [0.5], None), (None, [1.0], 1), (2, None, 1)]
     marks = [(0, 1), (1, 0), (1, None), (None, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    turns = documents(spark, texts).withColumns({"conv_id": F.col("doc_id"), "turn": F.lit(0)})
     tables = {
+        "conversations": turns.withColumn("role", F.lit("user")),
         "documents": documents(spark, texts).withColumn("n_chars", F.length("text")),
         "embeddings": embeddings(spark, vectors),
         "labels": with_clashing_columns(labels).withColumn("text", F.lit("not a document")),
@@ -43,6 +45,7 @@ def row_counts(spark, folder, n_rows):
 
 def test_odd_tables_give_a_row_for_every_row(spark, tmp_path):
     expected = dict.fromkeys(queries.JOBS, 5) | {queries.nearest_vectors: 1}
+    expected |= {queries.training_triples: 0, queries.conversation_branchings: 3}
     assert row_counts(spark, tmp_path, 5) == expected
 
 
