@@ -123,7 +123,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     strings the results together. Nothing is shuffled, and memory doesn't grow with the corpus.
 
     A null or empty text has no ids. Texts of any length are encoded whole. Repeated rows and null
-    ids each get their row; other columns are ignored.
+    ids each get their row; other columns are ignored, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.tokens))

@@ -56,7 +56,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     of higher priority, and hits that lie within a longer or earlier-listed one of equal priority.
 
     A null or empty text has no words and no matches, and long texts are scanned whole. Repeated
-    rows and null ids each get their row; other columns are ignored.
+    rows and null ids each get their row; other columns are ignored. An empty table gives no rows.
     """
     table = constant(
         [rule._asdict() | {"rule": n, "regex": rule.regex} for n, rule in enumerate(rules)],

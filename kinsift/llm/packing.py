@@ -48,8 +48,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` of each piece. A null or
     empty text is the one piece ``end_id``. Repeated rows and null ids each get their pieces; other
-    columns are ignored. ``tokenizer_file`` is a file of the ``tokenizers`` library whose tokens
-    don't reach across words.
+    columns are ignored, and an empty table gives no rows. ``tokenizer_file`` is a file of the
+    ``tokenizers`` library whose tokens don't reach across words.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     ship_library(docs.sparkSession)
@@ -84,7 +84,8 @@ def pack(
 
     Pieces are dealt evenly into pools, whatever their document or source, and each pool is packed
     in one task. Pieces of equal length are placed in the order of the input. Sequence ids are
-    unique but have gaps. All other columns are kept; ones with these two names are replaced.
+    unique but have gaps. All other columns are kept; ones with these two names are replaced. An
+    empty table gives no rows.
     """
     ship_library(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")

@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``tokenizer_file`` is a byte-level BPE file of the ``tokenizers`` library, and the counts are
     that library's: nothing is added to a text, and a special string in it is one token. A null or
     empty text has no tokens. Texts of any length are counted whole. Repeated rows and null ids each
-    get their row; other columns are ignored.
+    get their row; other columns are ignored, and an empty table gives no rows.
     """
     counter = TokenCounter(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
     ship_library(docs.sparkSession)

@@ -48,3 +48,9 @@ def test_the_index_selects_what_sorting_selects(spread):
     query, row = BitSlicedIndex(rows).best(weights * 4, np.ones((17, 333), bool), 10)
     wanted = np.argsort(-(weights @ rows.T), axis=1, kind="stable")[:, :10]
     assert [sorted(row[query == n]) for n in range(17)] == np.sort(wanted).tolist()
+
+
+def test_scores_beyond_64_bits_are_refused(spark):
+    table = embeddings(spark, [(1, [3e38], 0), (2, [3e38], 0)])
+    with pytest.raises(Exception, match="could exceed 64 bits"):
+        top_k(table, table).collect()
