@@ -38,7 +38,7 @@ from kinsift.llm.parcels import Buckets, unpack
 from kinsift.llm.words import Words
 from kinsift.operators.dedupe import first_per_key
 from kinsift.operators.graph import connected_components
-from kinsift.sources.scratch import Workspace
+from kinsift.sources.scratch import Workspace, leaving_no_scratch
 
 # The most shared prefix shingles that a document may ask for; the index is that much deeper.
 MAX_MATCHES = 6
@@ -81,15 +81,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of ``jaccard_groups``, the row with the smallest ``doc_id``, with all columns.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, one stays. Such repeats are found among the ids, so only
+    they are ever sorted with their texts.
     """
     # Null ids would not join; the checksum tells them from the id that stands in.
     identity = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), "checksum"]
-    groups = _groups(docs, shingle_words, threshold, count_links=False)
-    dropped = groups.where("NOT doc_id <=> component_id").select(*identity)
+    key, stays = ["id", "checksum"], F.expr("doc_id <=> component_id").alias("stays")
+    with leaving_no_scratch() as save_result:
+        groups = _groups(docs, shingle_words, threshold, count_links=False)
+        counted = groups.groupBy(*identity, stays).count().where("count > 1 OR NOT stays")
+        surplus = save_result(counted, n_repeated=F.count_if("stays"))
     rows = docs.select("doc_id", _checksum(), F.struct("*").alias("row")).select(*identity, "row")
-    kept = rows.join(dropped, ["id", "checksum"], "left_anti")
-    return first_per_key(kept, ["id", "checksum"], ["id"]).select("row.*")
+    kept = rows.join(surplus.rows, key, "left_anti")
+    if surplus.figures["n_repeated"]:
+        repeated = rows.join(surplus.rows.where("stays"), key, "left_semi")
+        kept = kept.unionByName(first_per_key(repeated, key, ["id"]))
+    return kept.select("row.*")
 
 
 def cheapest_matches(list_lengths: np.ndarray, prefix: int, size: int) -> int:
