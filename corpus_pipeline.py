@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and is written as Parquet to the cluster's shared
-folder before the next one starts. Run it with ``python corpus_pipeline.py <tables> <output>``.
+folder before the next one starts. Run it with
+``python corpus_pipeline.py <tables> <output> --key-file <file with the surrogates' secret key>``.
 """
 
 from __future__ import annotations
 
 import argparse
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from kinsift.llm.jaccard import drop_near_duplicates
 from kinsift.llm.packing import pack
 from kinsift.llm.queries import (
     MIN_QUALITY,
+    SURROGATE_KEY_SETTING,
     quality_model,
     read_table,
     surrogate_key,
@@ -24,7 +27,7 @@ from kinsift.llm.queries import (
 from kinsift.llm.substrings import remove_repeats
 from kinsift.llm.surrogates import pseudonymise
 from kinsift.session import build_session
-from kinsift.sources.scratch import save
+from kinsift.sources.scratch import leaving_no_scratch
 
 log = logging.getLogger("kinsift.corpus_pipeline")
 
@@ -48,21 +51,27 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each passage of 20 words or more.
 
-    A document that loses all of its words goes; one that had none stays.
+    A document that loses all of its words goes; one that had none, or a null text, stays. Rows with
+    the same id are ordered by text, so a repeated row of 20 words or more goes, and rows with a
+    null id come after all others.
     """
     cut = remove_repeats(_enclosed(docs), window=20)
     return _restored(cut.where("n_removed = 0 OR n_removed < n_words"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data; every row stays, also with a null text."""
+    """Put surrogates in the place of personal data.
+
+    Every row stays, also with a null id or text, and repeated rows are changed alike.
+    """
     return _restored(pseudonymise(_enclosed(docs), surrogate_key(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every piece of every row, and its place in a sequence of 4,096.
 
-    A null or empty text is only its end mark.
+    A null or empty text is only its end mark. Repeated rows and null ids each get their pieces, and
+    pieces of equal length are placed in the order of the input.
     """
     return pack(training_pieces(docs))
 
@@ -80,11 +89,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all ``STAGES`` to the table ``documents`` in ``sf_dir``.
 
     Every stage reads whole texts and accepts an empty table, and all but the last pass on any extra
-    columns. A stage's table is freed as soon as the next one is written.
+    columns. A stage's inner tables are freed as soon as it is written, and its own table once the
+    next one is, so no copy with personal data is left behind.
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        written = save(stage(spark, docs, sf_dir))
+        with leaving_no_scratch() as save_result:
+            written = save_result(stage(spark, docs, sf_dir))
         log.info("%s: %d rows", name, written.n_rows)
         if previous:
             previous.discard()
@@ -110,10 +121,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--key-file", required=True, type=Path, help="holds the surrogates' key")
     options = parser.parse_args()
+    if not (key := options.key_file.read_text().strip()):
+        parser.error(f"{options.key_file} is empty")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+    spark = build_session("corpus pipeline", settings={SURROGATE_KEY_SETTING: key})
+    run(spark, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":
