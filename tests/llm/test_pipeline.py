@@ -1,12 +1,17 @@
 """The address in these documents is made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kinsift.llm.queries import read_table
-from kinsift.sources.scratch import save
-from tests.llm.corpus import awkward_rows, documents
+from kinsift.session import side_by_side
+from kinsift.sources.filesystem import Folder
+from kinsift.sources.scratch import save, shared_folder
+from kinsift.sources.shipping import ship_library
+from tests.llm.corpus import awkward_rows, documents, prose, unordered
 
 ADDRESS = "someone.12@mail.example.com"
 
@@ -48,6 +53,39 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, good_tex
     assert {piece.doc_id for piece in pieces} == set(final)
 
 
+def test_every_stage_takes_odd_rows_and_a_text_of_20_megabytes(spark, corpus_dir):
+    rng = random.Random(0)
+    words = prose(rng, 20_000, n_distinct=10**9).split()
+    huge = " ".join(rng.choices(words, k=1_100_000))
+    rows = [*awkward_rows(), (100, f"{huge} {ADDRESS}")]
+    docs = save(documents(spark, rows)).rows
+    assert len(huge.encode()) > 20 << 20
+
+    def run(stage):
+        result = stage(spark, docs, corpus_dir)
+        return result.columns, result.toArrow().to_pydict()
+
+    runs = [lambda stage=stage: run(stage) for _, stage in corpus_pipeline.STAGES]
+    *cleaned, (_, pieces) = side_by_side(spark, runs)
+    assert all(columns == docs.columns for columns, _ in cleaned)
+    good, unique, cut, replaced = (unordered(zip(t["doc_id"], t["text"])) for _, t in cleaned)
+    assert set(good) <= set(rows) and good.count(rows[6]) in (0, 2)
+    assert unique == unordered(set(rows)) and cut == unordered(rows)
+    [(doc_id, text)] = set(replaced) - set(rows)
+    assert (doc_id, len(replaced)) == (100, len(rows)) and text.startswith(huge)
+    firsts = [at for at, start in enumerate(pieces["start"]) if start == 0]
+    assert len(firsts) == len(rows)
+    assert sum(pieces["length"]) == sum(pieces["doc_tokens"][at] for at in firsts)
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, corpus_dir):
+    ship_library(spark)
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    pieces = corpus_pipeline.run(spark, corpus_dir)
+    assert set(shared.names()) - before == {file.split("/")[-2] for file in pieces.inputFiles()}
+
+
 def test_an_empty_corpus(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, corpus_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
