@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from kinsift.functions.quoting import quoted_name, quoted_text
 from kinsift.session import shuffle_partitions
 from kinsift.sources.scratch import NO_MARKER, counted
 from kinsift.sources.shipping import ship_library
@@ -18,6 +19,9 @@ from kinsift.sources.text_files import file_system
 
 _PLAIN_DECIMALS = "0.0" + "#" * 32
 
+# The backslash comes first, so that those of the other sequences stay single.
+_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+
 
 def write_parquet(rows: DataFrame, folder: str, lookup: Sequence[str] = ()) -> int:
     """Write ``rows`` to a new folder and return their number.
@@ -26,26 +30,37 @@ def write_parquet(rows: DataFrame, folder: str, lookup: Sequence[str] = ()) -> i
     value skips nearly all pages. That takes the place of an index and needs no shuffle.
     """
     observed, observation = counted(rows.sortWithinPartitions(*lookup) if lookup else rows)
-    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup}
-    options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    observed.write.options(**options, **NO_MARKER).parquet(folder)
+    observed.write.options(**bloom_filter_options(lookup), **NO_MARKER).parquet(folder)
     return observation.get["n_rows"]
 
 
+def bloom_filter_options(columns: Sequence[str]) -> dict[str, str]:
+    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}
+    return options | {"parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def write_delimited(
     rows: DataFrame, folder: str, separator: str = "\t", header: bool = True
 ) -> int:
     """Write ``rows`` as text files in a new folder, one per partition, and return their number.
 
     Sorted rows give files that follow each other by name. Each has its own header, and nulls are
-    empty cells. Text is quoted only where it would otherwise break the line or cell.
+    empty cells. Tab-separated text is never quoted, so that a plain split finds its lines and
+    cells: a tab, line break or backslash in a value is written as a backslash sequence. With other
+    separators, text is quoted where it would otherwise break the line or cell.
     """
     observed, observation = counted(rows)
-    cells = [_as_cell(name, data_type) for name, data_type in rows.dtypes]
+    escapes = _ESCAPES if separator == "\t" else {}
+    cells = [
+        f"{_as_cell(quoted_name(name), data_type, escapes)} AS "
+        + quoted_name(name.translate(str.maketrans(escapes)))
+        for name, data_type in rows.dtypes
+    ]
     observed.selectExpr(*cells).write.options(
         sep=separator,
         header=header,
-        extension="tsv" if separator == "\t" else "csv",
+        extension="tsv" if escapes else "csv",
+        quote="" if escapes else '"',
         nullValue="",
         emptyValue="",
         comment="\0",
@@ -96,12 +111,14 @@ def _texts_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.
             yield path, text.as_buffer()
 
 
-def _as_cell(name: str, data_type: str) -> str:
+def _as_cell(column: str, data_type: str, escapes: dict[str, str]) -> str:
     """Allele frequencies read as 0.0001, where Spark by itself would write 1.0E-4."""
-    column = "`" + name.replace("`", "``") + "`"
-    if data_type.startswith(("array", "map", "struct")):
-        return f"to_json({column}) AS {column}"
-    if data_type != "double":
-        return column
-    plain = f"format_number({column}, '{_PLAIN_DECIMALS}')"
-    return f"if(abs({column}) BETWEEN 1e-15 AND 1e-3, {plain}, string({column})) AS {column}"
+    if data_type == "double":
+        plain = f"format_number({column}, '{_PLAIN_DECIMALS}')"
+        return f"if(abs({column}) BETWEEN 1e-15 AND 1e-3, {plain}, string({column}))"
+    if data_type.startswith(("array", "map", "struct", "variant")):
+        return f"to_json({column})"
+    if data_type == "string":
+        for character, sequence in escapes.items():
+            column = f"replace({column}, char({ord(character)}), {quoted_text(sequence)})"
+    return column
