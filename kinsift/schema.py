@@ -10,19 +10,39 @@ from pyspark.sql import types as T
 
 _TYPES = {
     "string": T.StringType(),
+    "int": T.IntegerType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
     "timestamp": T.TimestampType(),
+    "variant": T.VariantType(),
 }
 
 
+@dataclass(frozen=True)
+class Filing:
+    """How a table is laid out in a searchable store; ``sources/filing.py`` explains the terms.
+
+    Rows are shelved by their ``owner``. A ``scoped_id`` is a key that starts with the owner's id.
+    Within a shelf, rows either follow a ``curve`` or lie in buckets by a ``bucket_key``. Sizes of 0
+    are chosen from the number of rows when the table is first written, and then stay.
+    """
+
+    owner: str | None = None
+    scoped_id: str | None = None
+    curve: Sequence[Sequence[str]] = ()
+    bucket_key: Sequence[str] = ()
+    n_shelves: int = 0
+    n_buckets: int = 0
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns with their SQL types, and its unique key.
 
     Its rows are dealt to files by ranges of the ``filed_by`` columns, so a search for one value
-    skips all other files. Each file is sorted by the ``lookup`` columns.
+    skips all other files. Each file is sorted by the ``lookup`` columns. In a searchable store, it
+    is laid out as ``searchable`` says instead.
     """
 
     name: str
@@ -30,6 +50,7 @@ class Table:
     key: tuple[str, ...] = ()
     lookup: tuple[str, ...] = ()
     filed_by: tuple[str, ...] = ()
+    searchable: Filing | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -149,6 +170,7 @@ GENES_HPO = Table(
     """),
     key=("pid", "gene"),
     lookup=("pid", "gene"),
+    searchable=Filing("pid", bucket_key=["pid", "gene"]),
 )
 
 # Wide layout: one row holds all that is known about a family's record.
@@ -158,6 +180,7 @@ VARS = Table(
     key=("var_dbid",),
     lookup=("consequence", "pid", "var_dbid", "var_uniqueid"),
     filed_by=("pid",),
+    searchable=Filing("pid", "var_dbid", [["pid"], ["gene"], ["consequence"], ["max_pop_af"]]),
 )
 COMPHET = Table(
     "comphet",
@@ -168,6 +191,7 @@ COMPHET = Table(
     key=("var_dbid",),
     lookup=("pid", "v1", "v2"),
     filed_by=("pid",),
+    searchable=Filing("pid", "var_dbid"),
 )
 GENOS = Table(
     "genos",
@@ -175,6 +199,7 @@ GENOS = Table(
     key=("var_uniqueid", "sampleid"),
     lookup=("var_uniqueid", "sampleid"),
     filed_by=("sampleid",),
+    searchable=Filing("sampleid", curve=[["sampleid"], ["var_uniqueid"], ["gt", "gq"]]),
 )
 GENOS_WITH_TEXT = GENOS.plus(gt_text="string", gq_text="string")
 
@@ -228,6 +253,13 @@ FILE_REPORT = Table(
     """),
 )
 
+# For each stored row that has any, the cells of its numeric columns that were no number, by column.
+NON_NUMBERS = Table(
+    "non_numbers",
+    _columns("table_name string, row_key string, pid string, cells variant"),
+    lookup=("table_name", "row_key"),
+)
+
 # Curated by hand, outside of deliveries.
 GENE_PANELS = Table("gene_panels", _columns("panel string, gene string, inheritance string"))
 VARIANT_REVIEWS = Table(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -74,12 +75,25 @@ class OwnFolder(Folder):
         self._fs.delete(self._root, True)
 
 
-def read_parquet(spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: StructType | None, *paths: str, **options: bool
+) -> DataFrame:
     """Read exactly these paths; a known ``schema`` saves the job that would infer it."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*map(without_wildcards, paths))
+    return reader.options(**options).parquet(*map(without_wildcards, paths))
 
 
 def without_wildcards(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def one_pattern(paths: Sequence[str]) -> str | None:
+    """A pattern that matches exactly these full paths; None if they lie on several file systems."""
+    system, *others = {re.match(r"[^/]*(//[^/]*)?", path)[0] for path in paths}
+    if len(paths) == 1:
+        return without_wildcards(paths[0])
+    # Hadoop takes one level of backslashes off when it cuts the pattern into its alternatives.
+    within = (without_wildcards(path[len(system) + 1 :]) for path in paths)
+    alternatives = ",".join(re.sub(r"([\\{},])", r"\\\1", path) for path in within)
+    return None if others else f"{system}/{{{alternatives}}}"

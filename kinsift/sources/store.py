@@ -6,7 +6,8 @@ see half a load, a failed job leaves the store as it was, and nothing is overwri
 A store takes one writer at a time.
 
 Once published, an export is moved to ``<store>/<its name>``, where people and tools find it after
-every run. The one that was there is kept under ``data/``, like earlier versions of tables.
+every run. The one that was there is kept in the store's archive, by default under ``data/`` like
+earlier versions of tables.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kinsift.schema import INPUT_TABLES
+from kinsift.schema import INPUT_TABLES, Filing
 from kinsift.sources.filesystem import Folder, read_parquet
+from kinsift.sources.filing import read_filed, read_shelves, write_filed
 from kinsift.sources.scratch import new_folder
 from kinsift.sources.sinks import write_parquet
 
@@ -55,11 +58,12 @@ class Store:
         """Open the store at ``root``, or a new one in the shared scratch folder."""
         self.spark = spark
         self.folder = Folder(spark, root or new_folder(spark).path)
+        self.archive = self.folder.resolve("data")
         commits = [name for name in self.folder.names("commits") if name.endswith(".json")]
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
         self.catalog: dict[str, Any] = {"tables": {}, "exports": {}, "notes": {}, "label": None}
         if self.version:
-            self.catalog = json.loads(self.folder.read_text(_commit_file(self.version)))
+            self.catalog = json.loads(self.folder.read_text(commit_file(self.version)))
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -85,6 +89,14 @@ class Store:
     def table(self, name: str, inspect: bool = False) -> DataFrame:
         return _read(self.spark, self.folder, self.entry(name, inspect))
 
+    def filing(self, name: str) -> Filing | None:
+        """How the table is laid out, if it is that of a searchable store."""
+        return _filing(self.catalog["tables"].get(name, {}))
+
+    def shelved(self, name: str) -> DataFrame:
+        """A table whose filing has shelves, with the ``shelf`` of each row."""
+        return _read(self.spark, self.folder, self.entry(name), with_shelf=True)
+
     def entry(self, name: str, inspect: bool = False) -> dict[str, Any]:
         """The schema of a table and the full paths of the folders that it consists of.
 
@@ -129,7 +141,7 @@ class Store:
         yield update
         if update.catalog != self.catalog:
             catalog = update.catalog | {"label": label}
-            self.folder.publish_text(_commit_file(self.version + 1), json.dumps(catalog))
+            self.folder.publish_text(commit_file(self.version + 1), json.dumps(catalog))
             self.version, self.catalog = self.version + 1, catalog
             self._move_exports_into_place()
 
@@ -138,7 +150,7 @@ class Store:
         for name, written_to in self.catalog["exports"].items():
             if self.folder.exists(written_to):
                 if self.folder.exists(name):
-                    self.folder.move(name, _new_path(name))
+                    self.folder.move(name, _new_path(name, self.archive))
                 self.folder.move(written_to, name)
 
 
@@ -150,7 +162,7 @@ class Update:
         self.catalog = copy.deepcopy(store.catalog)
         self.notes: dict[str, Any] = self.catalog["notes"]
         self._tables: dict[str, Any] = self.catalog["tables"]
-        self._folder = store.folder
+        self._folder, self._version = store.folder, store.version + 1
         self._receipts = label and f"pending/{store.version}-{label}"
         if not store.version:
             self.adopt(store, store.table_names())
@@ -169,9 +181,15 @@ class Update:
         """The columns that a table's files were sorted by when it was made."""
         return self._tables[name].get("lookup", [])
 
-    def n_folders(self, name: str) -> int:
-        """The number of writes that a table consists of."""
-        return len(self._tables[name]["parts"])
+    def filing(self, name: str) -> Filing | None:
+        return _filing(self._tables.get(name, {}))
+
+    def shelved(self, name: str) -> DataFrame:
+        return _read(self.spark, self._folder, self._tables[name], with_shelf=True)
+
+    def folders(self, name: str) -> list[str]:
+        """The last names of the folders that a table consists of, one for each write, in order."""
+        return [part["rows"].rpartition("/")[2] for part in self._tables[name]["parts"]]
 
     def adopt(self, source: Store, names: Iterable[str], inspect: bool = False) -> None:
         """Start tables that this store lacks as copies of those that ``source`` has.
@@ -182,25 +200,48 @@ class Update:
             if not self.has(name) and source.has(name):
                 self._tables[name] = source.entry(name, inspect)
 
-    def create(self, name: str, rows: DataFrame, lookup: Sequence[str] = ()) -> Written:
+    def create(
+        self, name: str, rows: DataFrame, lookup: Sequence[str] = (), filing: Filing | None = None
+    ) -> Written:
         if self.has(name):
             raise TableExistsError(f"{self._folder.path} already has a table {name}")
-        return self.replace(name, rows, lookup)
+        return self.replace(name, rows, lookup, filing)
 
-    def replace(self, name: str, rows: DataFrame, lookup: Sequence[str] = ()) -> Written:
-        path, written = self._write(name, rows, lookup)
-        self._tables[name] = _entry(rows.schema, path) | {"lookup": list(lookup)}
+    def replace(
+        self, name: str, rows: DataFrame, lookup: Sequence[str] = (), filing: Filing | None = None
+    ) -> Written:
+        """Write a table anew. With a ``filing``, all rows that are added later follow it too."""
+        entry = {"lookup": list(lookup), "filing": filing and asdict(filing)}
+        path, written = self._write(name, rows, lookup, entry)
+        self._tables[name] = _entry(rows.schema, path) | entry
         return written
 
-    def append(self, name: str, rows: DataFrame, lookup: Sequence[str] = ()) -> Written:
-        """Add rows to a table, creating it if need be; stored rows aren't rewritten."""
+    def rewrite(
+        self, name: str, rows: DataFrame, lookup: Sequence[str] = (), filing: Filing | None = None
+    ) -> None:
+        """``replace`` a table by the same rows, which a stream that follows it can pass over."""
+        self.replace(name, rows, lookup, filing)
+        self._tables[name]["rewritten_in"] = self._version
+
+    def append(
+        self, name: str, rows: DataFrame, lookup: Sequence[str] = (), filing: Filing | None = None
+    ) -> Written:
+        """Add rows to a table, creating it with ``filing`` if need be; nothing is rewritten."""
         if not self.has(name):
-            return self.replace(name, rows, lookup)
-        path, written = self._write(name, self._conform(name, rows), lookup)
-        if written.n_rows:
-            self._tables[name]["parts"].append({"rows": path})
+            return self.replace(name, rows, lookup, filing)
+        entry = self._tables[name]
+        path, written = self._write(name, self._conform(name, rows), lookup, entry)
+        if written.n_rows or not entry["parts"]:
+            entry["parts"].append({"rows": path})
         return written
 
+    def take_out(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Take some ``folders`` out of a table that only grew, so as to append their rows anew."""
+        entry = self._tables[name]
+        taken = [part for part, own in zip(entry["parts"], self.folders(name)) if own in folders]
+        entry["parts"] = [part for part in entry["parts"] if part not in taken]
+        return _read(self.spark, self._folder, entry | {"parts": taken})
+
     def upsert(
         self,
         name: str,
@@ -217,11 +258,11 @@ class Update:
         if not self.has(name):
             return self.replace(name, rows, lookup)
         if self._tables[name].get("key", list(key)) != list(key):
-            self.replace(name, self.table(name), lookup)
-        path, written = self._write(name, self._conform(name, rows), lookup)
+            self.replace(name, self.table(name), lookup, self.filing(name))
+        path, written = self._write(name, self._conform(name, rows), lookup, self._tables[name])
         keys_path, keys = path, written
         if replacing is not None:
-            keys_path, keys = self._write(f"{name}-keys", replacing.select(*key), ())
+            keys_path, keys = self._write(f"{name}-keys", replacing.select(*key), (), {})
         if written.n_rows or keys.n_rows:
             self._tables[name]["key"] = list(key)
             self._tables[name]["parts"].append({"rows": path, "replaces": keys_path})
@@ -257,24 +298,29 @@ class Update:
         if len(upserts) <= MAX_UPSERTS:
             return
         first = entry["parts"].index(upserts[0])
-        rows, keys = (
-            _read(self.spark, self._folder, entry | {"parts": parts})
-            for parts in (entry["parts"][first:], [{"rows": part["replaces"]} for part in upserts])
-        )
-        rows_path, _ = self._write(name, rows, lookup)
-        keys_path, _ = self._write(f"{name}-keys", keys.select(*entry["key"]).distinct(), ())
+        rows = _read(self.spark, self._folder, entry | {"parts": entry["parts"][first:]})
+        keys = _read_keys(self.spark, self._folder, entry, [part["replaces"] for part in upserts])
+        rows_path, _ = self._write(name, rows, lookup, entry)
+        keys_path, _ = self._write(f"{name}-keys", keys.distinct(), (), {})
         entry["parts"][first:] = [{"rows": rows_path, "replaces": keys_path}]
 
-    def _write(self, name: str, rows: DataFrame, lookup: Sequence[str]) -> tuple[str, Written]:
+    def _write(
+        self, name: str, rows: DataFrame, lookup: Sequence[str], entry: dict[str, Any]
+    ) -> tuple[str, Written]:
+        """Write a new folder by the filing of ``entry``, and note there the sizes that it got."""
         receipt = f"{self._receipts}/{name}.json"
         if self.has_finished(name):
-            path, n_rows = json.loads(self._folder.read_text(receipt))
+            path, n_rows, entry["filing"] = json.loads(self._folder.read_text(receipt))
         else:
             path = _new_path(name)
-            n_rows = write_parquet(rows, self._folder.resolve(path), lookup)
+            if filing := _filing(entry):
+                n_rows, filing = write_filed(rows, self._folder.resolve(path), filing, lookup)
+                entry["filing"] = asdict(filing)
+            else:
+                n_rows = write_parquet(rows, self._folder.resolve(path), lookup)
             if self._receipts:
-                self._folder.publish_text(receipt, json.dumps([path, n_rows]))
-        stored = read_parquet(self.spark, rows.schema, self._folder.resolve(path))
+                self._folder.publish_text(receipt, json.dumps([path, n_rows, entry.get("filing")]))
+        stored = _read(self.spark, self._folder, entry | _entry(rows.schema, path))
         return path, Written(stored, n_rows)
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
@@ -291,31 +337,56 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [store.table(name) for name in names]
 
 
-def _read(spark: SparkSession, folder: Folder, entry: dict[str, Any]) -> DataFrame:
-    """The union of a table's folders, each without the keys that a later upsert replaced."""
-    schema, parts = StructType.fromJson(entry["schema"]), entry["parts"]
-
-    def scan(paths: Sequence[str]) -> DataFrame:
-        return read_parquet(spark, schema, *map(folder.resolve, paths))
-
-    by_later_keys: dict[tuple[str, ...], list[str]] = {}
+def live_folders(entry: dict[str, Any]) -> dict[tuple[str, ...], list[str]]:
+    """A table's folders of rows, by the folders of the keys that later upserts replaced in them."""
+    parts, by_later_keys = entry["parts"], {}
     for position, part in enumerate(parts):
         later_keys = tuple(p["replaces"] for p in parts[position + 1 :] if "replaces" in p)
         by_later_keys.setdefault(later_keys, []).append(part["rows"])
-    live = [
-        scan(paths).join(scan(later_keys), entry["key"], "left_anti") if later_keys else scan(paths)
-        for later_keys, paths in by_later_keys.items()
-    ]
+    return by_later_keys
+
+
+def _read(
+    spark: SparkSession, folder: Folder, entry: dict[str, Any], with_shelf: bool = False
+) -> DataFrame:
+    """The union of a table's folders, each without the keys that a later upsert replaced."""
+    schema, groups = StructType.fromJson(entry["schema"]), live_folders(entry)
+
+    def scan(names: Sequence[str], later_keys: Sequence[str]) -> DataFrame:
+        paths = [folder.resolve(name) for name in names]
+        if with_shelf:
+            rows = read_shelves(spark, schema, *paths)
+        elif filing := _filing(entry):
+            # Buckets spare a join its shuffle only as long as the table is one scan.
+            rows = read_filed(spark, schema, filing if len(groups) == 1 else Filing(), *paths)
+        else:
+            rows = read_parquet(spark, schema, *paths)
+        if not later_keys:
+            return rows
+        return rows.join(_read_keys(spark, folder, entry, later_keys), entry["key"], "left_anti")
+
+    live = [scan(names, later_keys) for later_keys, names in groups.items()]
     return reduce(DataFrame.unionByName, reversed(live))
 
 
+def _read_keys(
+    spark: SparkSession, folder: Folder, entry: dict[str, Any], names: Sequence[str]
+) -> DataFrame:
+    schema, paths = StructType.fromJson(entry["schema"]), map(folder.resolve, names)
+    return read_parquet(spark, schema, *paths, recursiveFileLookup=True).select(*entry["key"])
+
+
+def _filing(entry: dict[str, Any]) -> Filing | None:
+    return Filing(**entry["filing"]) if entry.get("filing") else None
+
+
 def _entry(schema: StructType, path: str) -> dict[str, Any]:
     return {"schema": schema.jsonValue(), "parts": [{"rows": path}]}
 
 
-def _new_path(name: str) -> str:
-    return f"data/{name}-{uuid.uuid4().hex}"
+def _new_path(name: str, parent: str = "data") -> str:
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
 
 
-def _commit_file(version: int) -> str:
+def commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
