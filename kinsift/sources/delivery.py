@@ -67,7 +67,7 @@ class Delivery(NamedTuple):
     """``manifest`` has one row per index entry, and ``lines`` one per line of each file.
 
     A source that knows them gives as ``openings`` the ``file_path`` of each file that exists, empty
-    ones too, and its ``first`` line that is no comment.
+    ones too, its ``first`` line that is no comment, and the ``damage`` for which it has no lines.
     """
 
     manifest: DataFrame
@@ -134,14 +134,20 @@ class ParsedDelivery:
         return split.withColumns(named).drop("cells")
 
     def bad_lines(self) -> DataFrame:
-        return set_aside(self.lines.where("problem IS NOT NULL"), F.col("problem"))
+        """The lines with a problem, and a row without a line number for each damaged file."""
+        bad = set_aside(self.lines.where("problem IS NOT NULL"), F.col("problem"))
+        if "damage" not in self.files.columns:
+            return bad
+        damaged = self.files.where("damage IS NOT NULL")
+        unread = damaged.selectExpr("*", "NULL AS line_no", "damage AS text")
+        return bad.union(set_aside(unread, F.lit("damaged_file")))
 
     def line_counts(self, bad_lines: DataFrame) -> DataFrame:
         """Per entry and kind, how many lines are comments, header, good and bad, if any came.
 
         Counting only the few ``bad_lines`` spares another pass over the delivery.
         """
-        n_bad = bad_lines.groupBy("entry_no", "kind").agg(F.count("*").alias("n_bad"))
+        n_bad = bad_lines.groupBy("entry_no", "kind").agg(F.count("line_no").alias("n_bad"))
         files = self.files.withColumn("n_headers", F.col("header_no").isNotNull().cast("bigint"))
         return (
             files.join(n_bad, ["entry_no", "kind"], "left")
@@ -188,6 +194,7 @@ def listed_files(manifest: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFram
         "pedigree AS pid",
         f"{typed('n_all_samples', 'bigint')} AS n_all",
         f"{typed('n_affected_samples', 'bigint')} AS tot_aff",
+        "n_affected_samples AS tot_aff_text",
         f"inline(array({files}))",
     )
 
@@ -301,7 +308,7 @@ def _separate_calls(checked: DataFrame) -> DataFrame:
     )
     ids = VARIANT_FILE.split("fixed_text", ALLELE_ID_CELLS)
     return cut.selectExpr("*", f"{ids} AS cells").selectExpr(
-        *"entry_no pid tot_aff kind file_path line_no problem n_ranked".split(),
+        *"entry_no pid tot_aff tot_aff_text kind file_path line_no problem n_ranked".split(),
         f"if({VARIANT_FILE.selector} AND problem IS NULL, fixed_text, line_text) AS text",
         f"{first_cells('fixed_text', 1)} AS rec_id",
         f"concat_ws('_', {', '.join(map(VARIANT_FILE.cell, ALLELE_ID_CELLS))}) AS var_uniqueid",

@@ -2,11 +2,14 @@
 
 Tasks open exactly the named files, whatever they are called, and tell gzip by its first bytes. No
 folder is listed, and the paths are never gathered in one process.
+
+Each file is read and decompressed once, into a scratch table of lines. All parsing scans that
+table, which Spark splits freely, so the lines of one large gzip file are parsed by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -24,23 +27,24 @@ from kinsift.sources.delivery import COMMENT_PREFIX, Delivery, is_comment, liste
 from kinsift.sources.filesystem import Folder
 from kinsift.sources.scratch import Workspace
 from kinsift.sources.shipping import ship_library
-from kinsift.sources.text_files import Block, locate, probe
+from kinsift.sources.text_files import Block, DamagedFileError, locate, probe
 
 INDEX_COLUMNS = tuple(name for name in MANIFEST.columns if name != "entry_no")
 
 # A plain file is read by one task per so many bytes; gzip can't be split.
 BLOCK_BYTES = 128 << 20
 
+_N_DAMAGED_NAMED = 10
+
 _FOUND = pa.schema(
-    {
-        "file_path": pa.string(),
-        "location": pa.string(),
-        "is_gzip": pa.bool_(),
-        "size": pa.int64(),
-        "first": pa.struct({"line_no": pa.int64(), "line_text": pa.string()}),
-    }
+    {"file_path": pa.string(), "location": pa.string(), "is_gzip": pa.bool_(), "size": pa.int64()}
 )
 
+# A row is either a line, numbered within its block, or the ``summary`` of the block.
+_LINE = {"line_no": pa.int64(), "line_text": pa.string()}
+_SUMMARY = pa.struct({"n_lines": pa.int64(), "first": pa.struct(_LINE), "damage": pa.string()})
+_STAGED = pa.schema({"file_path": pa.string(), "start": pa.int64(), **_LINE, "summary": _SUMMARY})
+
 
 class InvalidIndexError(ValueError):
     """The index file can't be used as it is."""
@@ -48,11 +52,12 @@ class InvalidIndexError(ValueError):
 
 @contextmanager
 def open_delivery(
-    spark: SparkSession, index_path: str, base_dir: str | None = None
+    spark: SparkSession, index_path: str, base_dir: str | None = None, skip_damaged: bool = False
 ) -> Iterator[Delivery]:
     """The delivery that an index describes. Relative paths start at ``base_dir``, or at the index.
 
-    Its lines come straight from the files, which must not change while the block lasts.
+    A compressed file that is cut off or corrupt raises ``DamagedFileError``, which names it. With
+    ``skip_damaged`` it gives no lines at all instead, not even those before the damage.
     """
     ship_library(spark)
     index = Folder(spark, index_path).path
@@ -60,8 +65,9 @@ def open_delivery(
     with Workspace() as workspace:
         manifest = _read_index(spark, index, workspace)
         paths = listed_files(manifest).select("file_path").where("file_path != ''").distinct()
-        found, lines = _read_files(paths.repartition(shuffle_partitions(spark)), base, workspace)
-        yield Delivery(manifest, lines, found.select("file_path", "first"))
+        paths = paths.repartition(shuffle_partitions(spark))
+        openings, lines = _read_files(paths, base, workspace, skip_damaged)
+        yield Delivery(manifest, lines, openings)
 
 
 def _read_index(spark: SparkSession, index: str, workspace: Workspace) -> DataFrame:
@@ -87,8 +93,10 @@ def _read_index(spark: SparkSession, index: str, workspace: Workspace) -> DataFr
     return saved.rows.drop("cut_line")
 
 
-def _read_files(paths: DataFrame, base: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The ``paths`` that exist, with their ``first`` line that is no comment; and all lines."""
+def _read_files(
+    paths: DataFrame, base: str, workspace: Workspace, skip_damaged: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The ``paths`` that exist, with their ``first`` line and their ``damage``; and all lines."""
     found = workspace.save(
         paths.mapInArrow(partial(_probe, base), from_arrow_schema(_FOUND)), size=F.sum("size")
     )
@@ -100,13 +108,30 @@ def _read_files(paths: DataFrame, base: str, workspace: Workspace) -> tuple[Data
         *"file_path location is_gzip start".split(),
         f"if(start + {BLOCK_BYTES} <= {last}, start + {BLOCK_BYTES}, NULL) AS end",
     )
-    counted = blocks.repartition(n_tasks).mapInArrow(
-        _count_lines, blocks.withColumn("n_lines", F.col("start")).schema
+    staged = workspace.save(
+        blocks.repartition(n_tasks).mapInArrow(_read_blocks, from_arrow_schema(_STAGED)),
+        n_damaged=F.count("summary.damage"),
+        last_start=F.max("start"),
     )
-    n_up_to_here = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("start"))
-    placed = workspace.save(counted.withColumn("n_before", n_up_to_here - F.col("n_lines"))).rows
-    schema = "file_path string, line_no long, line_text string"
-    return found.rows, placed.repartition(n_tasks).mapInArrow(_read_lines, schema)
+    lines = staged.rows.where("line_no IS NOT NULL")
+    summaries = staged.rows.where("line_no IS NULL").select("file_path", "start", "summary.*")
+    if staged.figures["last_start"]:
+        n_up_to_here = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("start"))
+        summaries = summaries.withColumn("n_before", n_up_to_here - F.col("n_lines"))
+        later = summaries.where("start > 0").select("file_path", "start", "n_before")
+        lines = lines.join(workspace.save(later).rows, ["file_path", "start"], "left")
+        lines = lines.withColumn("line_no", F.expr("line_no + coalesce(n_before, 0)"))
+        first = F.col("first").withField("line_no", F.expr("first.line_no + n_before"))
+        summaries = summaries.withColumn("first", first)
+    if n_damaged := staged.figures["n_damaged"]:
+        damaged = workspace.save(summaries.select("file_path", "damage").dropna())
+        if not skip_damaged:
+            named = (row.damage for row in damaged.rows.orderBy("damage").take(_N_DAMAGED_NAMED))
+            raise DamagedFileError(f"{n_damaged} damaged: {'; '.join(named)}")
+        lines = lines.join(damaged.rows, "file_path", "left_anti")
+    first = F.min(F.when(F.col("damage").isNull(), F.col("first"))).alias("first")
+    openings = summaries.groupBy("file_path").agg(first, F.max("damage").alias("damage"))
+    return openings, lines.select("file_path", *_LINE)
 
 
 def _probe(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,36 +140,32 @@ def _probe(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for path in batch["file_path"].to_pylist():
             if found := probe(locate(base, path)):
                 file, size = found
-                rows.append(dict(file._asdict(), file_path=path, size=size, first=_first(file)))
+                rows.append(dict(file._asdict(), file_path=path, size=size))
         yield pa.RecordBatch.from_pylist(rows, _FOUND)
 
 
-def _first(file: Block) -> tuple[int, str] | None:
-    n_before = 0
-    for lines in file.lines():
-        if (at := pc.index(pc.starts_with(lines, COMMENT_PREFIX), False).as_py()) >= 0:
-            return n_before + at + 1, lines[at].as_py()
-        n_before += len(lines)
-    return None
-
-
-def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """No line's number depends on the last block of its file, so that one isn't read."""
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [sum(map(len, block.lines())) if block.end else 0 for block in _blocks(batch)]
-        yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
-
-
-def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts = batch["n_before"].to_pylist()
-        for block, path, n_before in zip(_blocks(batch), batch["file_path"], starts):
-            for lines in block.lines():
-                numbers = n_before + 1 + np.arange(len(lines))
-                columns = [pa.repeat(path, len(lines)), numbers, lines]
-                yield pa.record_batch(columns, ["file_path", "line_no", "line_text"])
-                n_before += len(lines)
-
-
-def _blocks(batch: pa.RecordBatch) -> list[Block]:
-    return [Block(**row) for row in batch.select(Block._fields).to_pylist()]
+        summaries = []
+        for row in batch.to_pylist():
+            path = row.pop("file_path")
+            summary = yield from _read_block(path, Block(**row))
+            summaries.append({"file_path": path, "start": row["start"], "summary": summary})
+        yield pa.RecordBatch.from_pylist(summaries, _STAGED)
+
+
+def _read_block(path: str, block: Block) -> Generator[pa.RecordBatch, None, dict]:
+    """Yield a block's lines, and return its summary."""
+    n_lines, first, damage = 0, None, None
+    try:
+        for lines in block.lines():
+            n = len(lines)
+            if not first:
+                at = pc.index(pc.starts_with(lines, COMMENT_PREFIX), False).as_py()
+                first = (n_lines + at + 1, lines[at].as_py()) if at >= 0 else None
+            places = [pa.repeat(path, n), pa.repeat(block.start, n), n_lines + 1 + np.arange(n)]
+            yield pa.record_batch([*places, lines, pa.nulls(n, _SUMMARY)], schema=_STAGED)
+            n_lines += n
+    except DamagedFileError as error:
+        damage = str(error)
+    return {"n_lines": n_lines, "first": first, "damage": damage}

@@ -20,6 +20,13 @@ _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<
 _GZIP_MAGIC = b"\x1f\x8b"
 _FIRST_READ, _LARGEST_READ = 1 << 16, 1 << 23
 
+# Arrow raises the same class of error for a failing disk as for these, which no retry can mend.
+_DAMAGE = re.compile("Truncated compressed stream|zlib")
+
+
+class DamagedFileError(OSError):
+    """A compressed file is cut off or corrupt."""
+
 
 class Block(NamedTuple):
     """The lines of a file that start at the bytes from ``start`` up to ``end``, or to its end."""
@@ -31,9 +38,13 @@ class Block(NamedTuple):
 
     def lines(self) -> Iterator[pa.Array]:
         """The lines in batches, without line ends, and with U+FFFD for bytes that aren't UTF-8."""
-        for content in self._whole_lines():
-            text = content.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
-            yield pc.split_pattern(pa.array([text]), "\n").values
+        try:
+            for content in self._whole_lines():
+                text = content.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
+                yield pc.split_pattern(pa.array([text]), "\n").values
+        except OSError as error:
+            kind = DamagedFileError if self.is_gzip and _DAMAGE.search(str(error)) else OSError
+            raise kind(f"{self.location}: {error}") from error
 
     def _whole_lines(self) -> Iterator[bytes]:
         # A line starts in the block if the line feed before it lies at start - 1 or later.
