@@ -95,7 +95,7 @@ variant_lines AS (
 ),
 pair_lines AS (
     SELECT entry_no, line_no, pid, tot_aff, cells[1] AS rec_id, cells[2] AS gene,
-        cells[3] AS v1, cells[4] AS v2, {integer("cells[5]")} AS num_aff
+        cells[3] AS v1, cells[4] AS v2, {integer("cells[5]")} AS num_aff, cells[5] AS num_aff_text
     FROM good WHERE kind = 'comphet_file'
 ),
 gene_lines AS (SELECT *, cells[2] AS gene FROM good WHERE kind = 'gene_file'),

@@ -3,6 +3,9 @@
 Each function takes a parsed delivery and returns one table, unwritten. Where lines compete for a
 key, the choice is made on the line's text, and only the winners are typed: the text is the smaller
 thing to shuffle, and in cohort-wide tables most lines lose.
+
+With ``as_written``, a table also gets the column ``non_numbers``: by column, the text of those
+cells that typing turned into null.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from kinsift import schema
 from kinsift.functions.cells import MISSING, NUMBER_PATTERNS, family_scoped_id, typed
 from kinsift.operators.dedupe import first_per_key
 from kinsift.operators.pairs import SIDES
+from kinsift.plans.non_numbers import lost_cells
 from kinsift.schema import Table
 from kinsift.sources.delivery import (
     GENE_FILE,
@@ -34,25 +38,27 @@ from kinsift.sources.scratch import save
 OPTIONAL_TEXT = ("aa_change", "known_ids", "reg_id", "sup_comphet_mum", "sup_comphet_dad")
 
 
-def families(manifest: DataFrame) -> DataFrame:
+def families(manifest: DataFrame, as_written: bool = False) -> DataFrame:
     """One row per pedigree, from its first entry, whether or not its files arrived."""
+    cells = {"n_all": "n_all_samples", "n_affected": "n_affected_samples"}
+    counts = {name: typed(cell, "bigint") for name, cell in cells.items()}
     return first_per_key(manifest, ["pedigree"], ["entry_no"]).selectExpr(
         "pedigree AS pid",
-        f"{typed('n_all_samples', 'bigint')} AS n_all",
-        f"{typed('n_affected_samples', 'bigint')} AS n_affected",
+        *(f"{count} AS {name}" for name, count in counts.items()),
+        *[lost_cells(cells, counts)] * as_written,
     )
 
 
-def samples(delivery: ParsedDelivery) -> DataFrame:
+def samples(delivery: ParsedDelivery, as_written: bool = False) -> DataFrame:
     """People and their parents, under the family id that the pedigree line itself gives."""
     lines = delivery.good(PEDIGREE_FILE, "pid", "sample_id")
-    return _typed_rows(_winners(lines, schema.SAMPLES), PEDIGREE_FILE, schema.SAMPLES)
+    return _typed_rows(_winners(lines, schema.SAMPLES), PEDIGREE_FILE, schema.SAMPLES, as_written)
 
 
-def genes(delivery: ParsedDelivery) -> DataFrame:
+def genes(delivery: ParsedDelivery, as_written: bool = False) -> DataFrame:
     """Cohort-wide gene scores, from the first family that mentions each gene."""
     lines = delivery.good(GENE_FILE, "gene")
-    return _typed_rows(_winners(lines, schema.GENES), GENE_FILE, schema.GENES)
+    return _typed_rows(_winners(lines, schema.GENES), GENE_FILE, schema.GENES, as_written)
 
 
 def rank_percentiles(delivery: ParsedDelivery) -> DataFrame:
@@ -72,12 +78,12 @@ def rank_percentiles(delivery: ParsedDelivery) -> DataFrame:
     )
 
 
-def family_gene_scores(delivery: ParsedDelivery) -> DataFrame:
+def family_gene_scores(delivery: ParsedDelivery, as_written: bool = False) -> DataFrame:
     """How well each gene fits a family's symptoms, with the percentile from the same entry."""
     winners = _winners(delivery.good(GENE_FILE, "gene"), schema.GENES_HPO)
     percentiles = rank_percentiles(delivery).select("entry_no", "gene", "gado_perc")
     ranked = winners.join(percentiles, ["entry_no", "gene"], "left")
-    return _typed_rows(ranked, GENE_FILE, schema.GENES_HPO)
+    return _typed_rows(ranked, GENE_FILE, schema.GENES_HPO, as_written)
 
 
 def record_lines(delivery: ParsedDelivery) -> DataFrame:
@@ -89,6 +95,7 @@ def wide_records(
     delivery: ParsedDelivery,
     table: Table = schema.VARS,
     place: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    as_written: bool = False,
 ) -> DataFrame:
     """One row per family record, with its allele, scores, effect and segregation counts.
 
@@ -96,15 +103,16 @@ def wide_records(
     """
     optional = {name: f"nullif({VARIANT_FILE.cell(name)}, '{MISSING}')" for name in OPTIONAL_TEXT}
     lines = place(_winners(record_lines(delivery), table))
-    return _typed_rows(lines, VARIANT_FILE, table, **optional)
+    return _typed_rows(lines, VARIANT_FILE, table, as_written, **optional)
 
 
-def pairs(delivery: ParsedDelivery) -> DataFrame:
+def pairs(delivery: ParsedDelivery, as_written: bool = False) -> DataFrame:
     """Compound-heterozygous pairs, with their own and their members' ids scoped by family."""
     lines = delivery.good(PAIR_FILE, "rec_id")
     lines = lines.withColumn("var_dbid", F.expr(family_scoped_id("rec_id")))
     members = {side: family_scoped_id(PAIR_FILE.cell(side)) for side in SIDES}
-    return _typed_rows(_winners(lines, schema.COMPHET), PAIR_FILE, schema.COMPHET, **members)
+    winners = _winners(lines, schema.COMPHET)
+    return _typed_rows(winners, PAIR_FILE, schema.COMPHET, as_written, **members)
 
 
 def genotypes(delivery: ParsedDelivery, with_text: bool = False) -> DataFrame:
@@ -204,7 +212,9 @@ def _winners(lines: DataFrame, table: Table) -> DataFrame:
     return first_per_key(lines, table.key, LOAD_ORDER)
 
 
-def _typed_rows(lines: DataFrame, kind: Kind, table: Table, **expressions: str) -> DataFrame:
+def _typed_rows(
+    lines: DataFrame, kind: Kind, table: Table, as_written: bool = False, **expressions: str
+) -> DataFrame:
     """The columns of ``table``: given expressions, else cells, else the lines' own columns.
 
     All numbers of one type are read in one loop. Spelled out cell by cell, the generated code grows
@@ -218,9 +228,14 @@ def _typed_rows(lines: DataFrame, kind: Kind, table: Table, **expressions: str)
             number = typed("cell", data_type)
             arrays.append(f"transform(array({cells}), cell -> {number}) AS {data_type}s")
             sources |= {name: f"get({data_type}s, {at})" for at, name in enumerate(numbers)}
-    sources |= expressions
+    sources = {name: (sources | expressions).get(name, name) for name in table.columns}
+    columns = [f"{source} AS {name}" for name, source in sources.items()]
+    if as_written:
+        texts = {name: kind.cell(name) for name in names} | {"tot_aff": "tot_aff_text"}
+        numeric = [name for name in texts if table.columns.get(name) in NUMBER_PATTERNS]
+        columns.append(lost_cells({name: texts[name] for name in numeric}, sources))
     return (
         lines.selectExpr("*", f"{kind.split('text', names)} AS cells")
         .selectExpr("*", *arrays)
-        .selectExpr(*[f"{sources.get(name, name)} AS {name}" for name in table.columns])
+        .selectExpr(*columns)
     )

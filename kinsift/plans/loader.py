@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from kinsift import schema
 from kinsift.functions.cells import possible_pids
 from kinsift.functions.genotypes import copies_as_written
-from kinsift.plans import layouts
-from kinsift.schema import LAYOUTS, Table
+from kinsift.plans import layouts, non_numbers
+from kinsift.schema import LAYOUTS, NON_NUMBERS, Filing, Table
 from kinsift.session import side_by_side
 from kinsift.sources.delivery import Delivery, ParsedDelivery
 from kinsift.sources.files import open_delivery
+from kinsift.sources.filing import beside
 from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store, Update, Written
 
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 # The ids of a delivery's families and samples are broadcast if there are at most this many.
 MAX_BROADCAST_IDS = 500_000
 
+# The note of a store whose tables are filed for lookups, appends and joins.
+SEARCHABLE = "searchable"
+
 Builders = dict[Table, Callable[..., DataFrame]]
 
 
@@ -49,12 +53,20 @@ def load_files(
     genotypes: bool = False,
     base_dir: str | None = None,
     genotype_text: bool = False,
+    searchable: bool = False,
+    keep_non_numbers: bool = False,
+    skip_damaged: bool = False,
 ) -> Store:
-    """Load the families of an index file into the store at ``out_dir``, creating it if need be."""
+    """Load the families of an index file into the store at ``out_dir``, creating it if need be.
+
+    A damaged file stops the load, unless ``skip_damaged`` sets it aside whole in ``bad_lines``. The
+    other options are those of ``load_delivery``.
+    """
     store = Store(spark, out_dir)
-    _check_layout(store, layout, genotypes or genotype_text)
-    with open_delivery(spark, index_path, base_dir) as delivery:
-        load_delivery(delivery, store, layout, genotypes, genotype_text=genotype_text)
+    _check_layout(store, layout, genotypes or genotype_text, searchable or keep_non_numbers)
+    with open_delivery(spark, index_path, base_dir, skip_damaged) as delivery:
+        options = (genotype_text, searchable, keep_non_numbers)
+        load_delivery(delivery, store, layout, genotypes, None, *options)
     return store
 
 
@@ -66,6 +78,8 @@ def load_delivery(
     genotypes: bool = False,
     max_tables: int | None = None,
     genotype_text: bool = False,
+    searchable: bool = False,
+    keep_non_numbers: bool = False,
 ) -> LoadResult:
     """Add the delivery's rows with unknown keys to every table, and publish all tables together.
 
@@ -73,21 +87,31 @@ def load_delivery(
     ``bad_lines``; ``file_report`` counts the lines of each family's files and marks absent ones.
     ``genotype_text`` stores the genotypes, and beside their numbers the cells as written.
 
+    Two options are for wide stores, and hold for all later loads too. A new ``searchable`` store
+    serves many kinds of lookup, checks a delivery's keys on few of its files, and is ranked without
+    shuffling ``genes_hpo``. ``keep_non_numbers`` keeps the text that stands in numeric columns.
+
     A load that dies publishes nothing. Started again on the same delivery, it takes over the tables
     that it had finished. ``max_tables`` stops it on purpose after so many further tables, raising
     ``LoadStopped``, which lets a long load be spread over several maintenance windows.
     """
     genotypes = genotypes or genotype_text
-    _check_layout(store, layout, genotypes)
+    keep_non_numbers = keep_non_numbers or store.has(NON_NUMBERS.name)
+    _check_layout(store, layout, genotypes, searchable or keep_non_numbers)
+    if searchable and store.has(schema.VARS.name) and not store.notes.get(SEARCHABLE):
+        raise ValueError(f"{store.folder.path} isn't searchable; compact_store can make it so")
     parsed = delivery.parse()
     if parsed.n_absent_files:
         log.warning("%d listed files are absent; see file_report", parsed.n_absent_files)
     options = "-genotypes" * genotypes + "-text" * genotype_text
+    options += "-searchable" * searchable + "-cells" * keep_non_numbers
     label = f"load-{layout}{options}-{parsed.fingerprint}"
     n_added: dict[str, int] = {}
     if store.label != label:
         with parsed.staged() as staged, store.update(label) as update:
-            builders = _builders(staged, layout, genotypes, genotype_text)
+            if searchable:
+                update.notes[SEARCHABLE] = True
+            builders = _builders(staged, layout, genotypes, genotype_text, keep_non_numbers)
             n_added = _write_tables(staged, update, builders, max_tables)
             update.notes["layout"] = layout
     log.info("version %d of %s: added %s", store.version, store.folder.path, n_added)
@@ -99,21 +123,24 @@ def add_unknown_rows(
     update: Update, table: Table, rows: DataFrame, delivery: ParsedDelivery | None = None
 ) -> Written:
     """Append the rows whose key isn't stored, creating the table if need be."""
-    unknown = unknown_rows(update, table, rows, delivery)
-    return update.append(table.name, unknown.select(*table.columns), table.lookup)
+    return _append(update, table, unknown_rows(update, table, rows, delivery))
 
 
 def unknown_rows(
     update: Update, table: Table, rows: DataFrame, delivery: ParsedDelivery | None = None
 ) -> DataFrame:
     """The rows whose key isn't stored, dealt to files as the table wants them."""
+    filing = _filing_of(update, table)
     if table.key and update.has(table.name):
-        stored = update.table(table.name).select(*table.key)
+        if filing and filing.owner:
+            stored = beside(update.shelved(table.name), filing, rows).select(*table.key)
+        else:
+            stored = update.table(table.name).select(*table.key)
         if delivery:
             stored = within_reach(stored, table, delivery)
         # Keys compress so well that Spark would take millions of them for a small table.
         rows = rows.join(stored.hint("merge"), list(table.key), "left_anti")
-    return table.arranged(rows) if table.filed_by else rows
+    return table.arranged(rows) if table.filed_by and not filing else rows
 
 
 def within_reach(stored: DataFrame, table: Table, delivery: ParsedDelivery) -> DataFrame:
@@ -157,32 +184,47 @@ def calls_as_written(store: Store) -> DataFrame:
     return store.table("genos").withColumn("copies", copies_as_written()).drop("gt", "gq")
 
 
-def _check_layout(store: Store, layout: str, genotypes: bool) -> None:
+def _filing_of(update: Update, table: Table) -> Filing | None:
+    """The filing that a table has, or that it gets if this update creates it."""
+    if update.has(table.name):
+        return update.filing(table.name)
+    return table.searchable if update.notes.get(SEARCHABLE) else None
+
+
+def _append(update: Update, table: Table, rows: DataFrame) -> Written:
+    if rows.columns != list(table.columns):
+        rows = rows.select(*table.columns)
+    return update.append(table.name, rows, table.lookup, _filing_of(update, table))
+
+
+def _check_layout(store: Store, layout: str, genotypes: bool, must_be_wide: bool) -> None:
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout}")
     if genotypes and schema.GENOS not in LAYOUTS[layout]:
         raise ValueError(f"the {layout} layout holds no genotypes")
+    if must_be_wide and layout != "wide":
+        raise ValueError("only a wide store can be searchable or keep its non-numbers")
     if (stored := store.notes.get("layout", layout)) != layout:
         raise ValueError(f"{store.folder.path} has the {stored} layout, not the {layout} one")
 
 
 def _builders(
-    delivery: ParsedDelivery, layout: str, genotypes: bool, genotype_text: bool
+    delivery: ParsedDelivery, layout: str, genotypes: bool, genotype_text: bool, as_written: bool
 ) -> Builders:
     """The tables to be written, each with the function that builds its rows."""
     builders: Builders = {
-        schema.VARS: layouts.wide_records,
+        schema.VARS: partial(layouts.wide_records, as_written=as_written),
         schema.SPLIT_CALLS: layouts.split_calls,
         schema.SPLIT_SCORES: layouts.split_scores,
         schema.ALLELES: layouts.alleles,
         schema.CONSEQUENCE: layouts.consequences,
-        schema.COMPHET: layouts.pairs,
+        schema.COMPHET: partial(layouts.pairs, as_written=as_written),
         schema.GENOS: layouts.genotypes,
         schema.GENOS_WITH_TEXT: partial(layouts.genotypes, with_text=True),
-        schema.GENES_HPO: layouts.family_gene_scores,
-        schema.GENES: layouts.genes,
-        schema.SAMPLES: layouts.samples,
-        schema.FAMILIES: lambda parsed: layouts.families(parsed.manifest),
+        schema.GENES_HPO: partial(layouts.family_gene_scores, as_written=as_written),
+        schema.GENES: partial(layouts.genes, as_written=as_written),
+        schema.SAMPLES: partial(layouts.samples, as_written=as_written),
+        schema.FAMILIES: lambda parsed: layouts.families(parsed.manifest, as_written),
     }
     tables = [table for table in LAYOUTS[layout] if genotypes or table is not schema.GENOS]
     if genotype_text:
@@ -204,14 +246,14 @@ def _write_tables(
     is_new = delivery.fingerprint not in loaded
     tables = [table for table in builders if table.key or is_new]
     n_added: dict[str, int] = {}
+    with_cells: dict[Table, DataFrame] = {}
 
     def write(table: Table) -> None:
-        if table is schema.VARS:
-            place = partial(unknown_rows, update, table, delivery=delivery)
-            added = update.append(table.name, builders[table](delivery, place=place), table.lookup)
-        else:
-            added = add_unknown_rows(update, table, builders[table](delivery), delivery)
-        n_added[table.name] = added.n_rows
+        place, build = partial(unknown_rows, update, table, delivery=delivery), builders[table]
+        rows = build(delivery, place=place) if table is schema.VARS else place(build(delivery))
+        if non_numbers.COLUMN in rows.columns:
+            rows = with_cells[table] = save(rows).rows
+        n_added[table.name] = _append(update, table, rows).n_rows
 
     def account_for_lines() -> None:
         bad = add_unknown_rows(update, schema.BAD_LINES, _tagged(delivery.bad_lines(), delivery))
@@ -228,6 +270,8 @@ def _write_tables(
         loaded.append(delivery.fingerprint)
         writes.append(account_for_lines)
     side_by_side(update.spark, writes)
+    if with_cells:
+        _append(update, NON_NUMBERS, non_numbers.side_rows(with_cells))
     return n_added
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinsift import schema
 from kinsift.plans import layouts
 from kinsift.plans.loader import LoadStopped, add_unknown_rows, load_delivery
+from kinsift.plans.non_numbers import kept_cells
 from kinsift.schema import Table
 from kinsift.session import side_by_side
 from kinsift.sources.delivery import (
@@ -37,6 +38,15 @@ def load_wide_store_with_genotypes(
     return _load_store(spark, data_dir, out_dir, "wide", genotypes=True).table(schema.GENOS.name)
 
 
+def load_keeping_non_numbers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load a wide store that keeps the text of numeric cells which are no number; list these."""
+    store = Store(spark, out_dir)
+    load_delivery(Delivery.from_tables(spark, data_dir), store, keep_non_numbers=True)
+    return kept_cells(store)
+
+
 def load_split_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, genotypes: bool = False
 ) -> DataFrame:

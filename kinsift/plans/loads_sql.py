@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from kinsift.plans.common_sql import PARSED_DELIVERY, double, first_of, integer
-from kinsift.schema import ALLELE_CELLS, SEGREGATION_CELLS, VARS
+from kinsift.schema import ALLELE_CELLS, SCORES, SEGREGATION_CELLS, VARIANT_CELLS, VARS
 
 _ALLELE_COLUMNS = ", ".join(ALLELE_CELLS)
 
@@ -94,3 +94,80 @@ SELECT * EXCLUDE (entry_no, turn, line_no) FROM (
 
 PAIR_MEMBERS = f"""{_WITH_RESOLVED_PAIRS}
 SELECT DISTINCT pair_id AS var_dbid, gene, unnest(members) AS single_var FROM resolved"""
+
+
+def _non_numbers(table: str, rows: str, key: str, **cells: tuple[str, str]) -> str:
+    """``cells`` has the type and the text of each numeric column."""
+    readers = {"bigint": integer, "double": double}
+    are_lost = ", ".join(f"{readers[kind](text)} IS NULL" for kind, text in cells.values())
+    return f"""
+    SELECT '{table}' AS table_name, {key} AS row_key, unnest({list(cells)}) AS column_name,
+        unnest([{", ".join(text for _, text in cells.values())}]) AS cell_text,
+        unnest([{are_lost}]) AS is_lost
+    FROM {rows}"""
+
+
+def _cell(place: int, data_type: str = "double", unless_missing: bool = True) -> tuple[str, str]:
+    return data_type, f"nullif(cells[{place}], 'NA')" if unless_missing else f"cells[{place}]"
+
+
+_AFFECTED = ("bigint", "n_affected_samples")
+_RECORD_NUMBERS = {
+    name: _cell(place, data_type, name in ("max_pop_af", "closest_gene_dist", *SCORES))
+    for place, (name, data_type) in enumerate(VARIANT_CELLS.items(), start=1)
+    if data_type != "string"
+}
+_PAIR_ID = "pid || '_' || rec_id"
+_CELLS_BY_TABLE = (
+    _non_numbers(
+        "vars",
+        "(SELECT var_dbid, fixed AS cells, entry_no FROM loaded_records) NATURAL JOIN manifest",
+        "var_dbid",
+        tot_aff=_AFFECTED,
+        **_RECORD_NUMBERS,
+    ),
+    _non_numbers(
+        "comphet",
+        f"(FROM pair_lines {first_of(_PAIR_ID)}) JOIN manifest USING (entry_no)",
+        _PAIR_ID,
+        tot_aff=_AFFECTED,
+        num_aff=("bigint", "num_aff_text"),
+    ),
+    _non_numbers(
+        "genes",
+        f"(FROM gene_lines {first_of('gene')})",
+        "gene",
+        pli_exac=_cell(8),
+        pli_gnomad=_cell(9),
+        max_transcript_length=_cell(10, "bigint"),
+        gdi_score=_cell(11),
+        gdi_phred=_cell(12),
+        eds=_cell(13),
+        rvis=_cell(14),
+    ),
+    _non_numbers(
+        "genes_hpo",
+        f"(FROM gene_lines {first_of('pid, gene')})",
+        "pid || chr(9) || gene",
+        gado_zscore=_cell(3),
+        exomiser_gene_pheno_score=_cell(4),
+    ),
+    _non_numbers(
+        "samples",
+        f"(FROM people_lines {first_of('pid, sample_id')})",
+        "pid || chr(9) || sample_id",
+        sex=("bigint", "cells[5]"),
+        affected=("bigint", "cells[6]"),
+    ),
+    _non_numbers(
+        "families",
+        f"(FROM manifest {first_of('pedigree', 'entry_no')})",
+        "pedigree",
+        n_all=("bigint", "n_all_samples"),
+        n_affected=_AFFECTED,
+    ),
+)
+
+NON_NUMBERS = f"""{PARSED_DELIVERY}
+SELECT * EXCLUDE is_lost FROM ({" UNION ALL ".join(_CELLS_BY_TABLE)})
+WHERE is_lost AND cell_text IS NOT NULL"""

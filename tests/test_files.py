@@ -3,13 +3,14 @@ import zipfile
 
 import pytest
 from pyspark import SparkFiles
+from pyspark.sql import functions as F
 
 from kinsift.plans.loader import calls_as_written, family_row_counts, load_files
 from kinsift.schema import VARIANT_CELLS
 from kinsift.sources import files
 from kinsift.sources.files import INDEX_COLUMNS, InvalidIndexError, open_delivery
 from kinsift.sources.shipping import ship_library
-from kinsift.sources.text_files import Block
+from kinsift.sources.text_files import Block, DamagedFileError
 from tests.compare import rows_of
 from tests.made_up import variant_file
 
@@ -104,6 +105,47 @@ def test_lines_keep_their_numbers_across_blocks(spark, tmp_path, monkeypatch):
     assert pedigrees == list(names)
 
 
+def test_a_gzip_file_is_read_once_and_then_parsed_by_several_tasks(spark, tmp_path, configure):
+    configure("parquet.block.size", 50_000)
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    write(tmp_path / "ranks.gz", ["title", *(f"x\tgene {n}\t{n}" for n in range(40_000))])
+    index = write(tmp_path / "index", index_lines({"pedigree": "A", "gado_file": "ranks.gz"}))
+    with open_delivery(spark, index) as delivery:
+        write(tmp_path / "ranks.gz", ["never read"])
+        by_task = delivery.parse().lines.groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) >= 4 and sum(n for _, n in by_task) == 40_000
+
+
+def test_a_header_beyond_the_first_block_is_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "BLOCK_BYTES", 100)
+    write(tmp_path / "ranks", [*["# a comment"] * 30, "title", *["x\tgene\t1"] * 30])
+    index = write(tmp_path / "index", index_lines({"pedigree": "A", "gado_file": "ranks"}))
+    with open_delivery(spark, index) as delivery:
+        assert delivery.openings.select("first.*").collect() == [(31, "title")]
+
+
+def test_a_damaged_file_is_named_and_can_be_set_aside_whole(spark, tmp_path, out_dir):
+    names = ("whole.gz", "cut.gz", "garbled.gz")
+    for name in names:
+        write(tmp_path / name, (f"{name}\tperson {n}\t0\t0\t1\t2" for n in range(20_000)))
+    # Deliberately corrupted, far enough in for many lines to be readable.
+    whole = (tmp_path / "cut.gz").read_bytes()
+    (tmp_path / "cut.gz").write_bytes(whole[:-2000])
+    (tmp_path / "garbled.gz").write_bytes(whole[:-2000] + bytes(1000) + whole[-1000:])
+    entries = [{"pedigree": name, "pedigree_file": name} for name in names]
+    index = write(tmp_path / "index", index_lines(*entries))
+
+    with pytest.raises(DamagedFileError, match="2 damaged: .*/cut.gz: .*/garbled.gz: "):
+        load_files(spark, index, out_dir)
+    store = load_files(spark, index, out_dir, skip_damaged=True)
+
+    assert rows_of(store.table("samples").groupBy("pid").count()) == [("whole.gz", 20_000)]
+    set_aside = store.table("bad_lines").select("file_path", "line_no", "reason")
+    assert rows_of(set_aside) == [(name, None, "damaged_file") for name in names[1:]]
+    report = store.table("file_report").where("file_path = 'cut.gz'")
+    assert rows_of(report.select("is_absent", "n_good", "n_bad")) == [(False, 0, 0)]
+
+
 def test_an_index_without_entries_gives_an_empty_store(spark, tmp_path, out_dir):
     store = load_files(spark, write(tmp_path / "index.tsv", index_lines()), out_dir, "split")
     assert store.table("vars_scores").count() == 0
