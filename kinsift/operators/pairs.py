@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinsift.operators import bloom
+from kinsift.operators.bloom import BloomFilter
+from kinsift.sources.scratch import save
+
 SIDES = ("v1", "v2")
 
 
@@ -16,6 +20,23 @@ def with_both_members(pairs: DataFrame, records: DataFrame) -> DataFrame:
     return kept.select(*pairs.columns)
 
 
+def around_hits(pairs: DataFrame, records: DataFrame, is_hit: Column) -> list[DataFrame]:
+    """Both tables without nearly all rows that have nothing to do with a pair that has a hit.
+
+    A Bloom filter of the hits picks the hopeful pairs, and one of their members picks the records.
+    Neither table is shuffled for this, and the joins that follow weed out what passed by chance.
+    Where there are too many keys for a filter, that table stays whole.
+    """
+    with save(records.where(is_hit).select("var_dbid")) as hits:
+        if hits.n_rows > bloom.MAX_KEYS:
+            return [pairs, records]
+        hopeful = save(BloomFilter.of(hits.rows, hits.n_rows).keep(pairs, *SIDES))
+    if (n_members := len(SIDES) * hopeful.n_rows) <= bloom.MAX_KEYS:
+        members = BloomFilter.of(hopeful.rows.select(each_member()), n_members)
+        records = members.keep(records, "var_dbid")
+    return [hopeful.rows, records]
+
+
 def describe_members(
     pairs: DataFrame, records: DataFrame, how: str = "inner", **traits: Column
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.arguments import one_or_many
 from kinsift.functions import genotypes as G
 from kinsift.functions import predicates as P
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, DEVELOPMENTAL_GENES, Limits
@@ -28,6 +29,7 @@ from kinsift.plans.screening import (
     RANKED_GENE,
     RECESSIVE,
     REGULATORY_SV,
+    SCREENS,
     SITE,
     SPAN,
     SPLICE,
@@ -37,7 +39,8 @@ from kinsift.plans.screening import (
 )
 from kinsift.schema import COMPHET, VARS
 from kinsift.session import side_by_side
-from kinsift.sources.scratch import Workspace
+from kinsift.sources.filesystem import Folder
+from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store, Update, read_tables
 
 RARE_RECORDS, RARE_PAIRS = "rare_vars", "comphet_rare"
@@ -62,7 +65,7 @@ def write_rare_tables(update: Update, cohort: Cohort, replace: bool = False) ->
 
 def panel_de_novo_records(cohort: Cohort, genes: Sequence[str] = DEVELOPMENTAL_GENES) -> DataFrame:
     """Rare de novo records of any consequence in one of ``genes``."""
-    test = F.col("gene").isin(*genes) & P.is_presumed_de_novo(cohort.limits)
+    test = F.col("gene").isin(one_or_many(genes)) & P.is_presumed_de_novo(cohort.limits)
     columns = (*RANKED_GENE, *SITE, *EFFECT, *FREQUENCIES, *HARM_SCORES)
     columns += ("remm_score", "sup_dnm", "het_aff", "tot_aff", "n_all")
     return screening.record_report(cohort, test, columns, trios_only=True)
@@ -141,6 +144,7 @@ def splice_pairs(
     return _publish_pairs(SPLICE, cohort, Store(spark, out_dir)).drop("both_hits")
 
 
+@leaving_no_scratch()
 def double_splice_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -255,6 +259,20 @@ def regulatory_sv_screen(
     return _run_screen(REGULATORY_SV, cohort, Store(spark, out_dir), SPAN)
 
 
+@leaving_no_scratch()
+def all_screen_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Store the pair tables of all screens in one pruned pass; list the pairs by screen."""
+    cohort = Cohort.read(spark, data_dir, limits)
+    flagged = save(screening.flag_pairs(SCREENS, cohort, always_prune=True)).rows
+    with Store(spark, out_dir).update() as update:
+        writes = [partial(screening.publish_pairs, update, screen, flagged) for screen in SCREENS]
+        tables = zip(SCREENS, side_by_side(spark, writes))
+    listings = [pairs.select(F.lit(screen.name).alias("screen"), "*") for screen, pairs in tables]
+    return reduce(DataFrame.union, listings)
+
+
 def x_linked_recessive_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -289,19 +307,28 @@ def x_linked_recessive_report(
 
 
 def publish_report_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Export all eleven reports into one folder under their customary names; list their rows."""
-    cohort = Cohort.read(spark, data_dir, limits)
+    """Export all eleven reports into one folder under their customary names; list their rows.
+
+    No row of an earlier export stays in the folder. These are kept in ``archive_dir``, on the same
+    file system, which by default is the folder's name followed by ``-superseded``.
+    """
+    cohort, store = Cohort.read(spark, data_dir, limits), Store(spark, out_dir)
+    store.archive = Folder(spark, archive_dir or f"{store.folder.path}-superseded").path
     builders = {PANEL_FILE: panel_de_novo_records} | {
         f"{prefix}_{kind.label}_vars.tsv": partial(kind.build, screen)
         for screen, prefix in FILE_PREFIXES.items()
         for kind in screening.report_kinds(screen)
     }
-    with Store(spark, out_dir).update() as update, Workspace() as workspace:
+    with store.update() as update, leaving_no_scratch() as save_result:
 
         def export(name: str) -> DataFrame:
-            report = workspace.save(builders[name](cohort)).rows
+            report = save(builders[name](cohort)).rows
             screening.export_report(update, name, report)
             return report.withColumn("export_name", F.lit(name))
 
@@ -309,20 +336,24 @@ def publish_report_files(
         shown = ("pid", "gado_perc", "var_dbid", "gene", *SITE, "consequence")
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), exported)
         rows = rows.select("export_name", *shown)
-        listing = number_rows(rows, "export_name", screening.report_order(rows), "row_no")
+        numbered = number_rows(rows, "export_name", screening.report_order(rows), "row_no")
+        listing = save_result(numbered).rows
     return listing.select("export_name", "row_no", *shown).withColumnRenamed("var_dbid", "pair_id")
 
 
+@leaving_no_scratch()
 def _publish(kind: ReportKind, screen: Screen, cohort: Cohort, store: Store) -> DataFrame:
     with store.update() as update:
         return kind.publish(update, screen, cohort).rows
 
 
+@leaving_no_scratch()
 def _publish_pairs(screen: Screen, cohort: Cohort, store: Store) -> DataFrame:
     with store.update() as update:
         return screening.publish_pairs(update, screen, screening.flag_pairs([screen], cohort))
 
 
+@leaving_no_scratch()
 def _run_screen(screen: Screen, cohort: Cohort, store: Store, place: Sequence[str]) -> DataFrame:
     """Run one screen, and list the distinct variants of each of its reports."""
     with store.update() as update:

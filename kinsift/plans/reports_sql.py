@@ -140,6 +140,39 @@ REGULATORY_SV_CANDIDATES = _screen(
     comphet=REGULATORY_SV_CODING_MEMBERS,
 )
 
+PAIRS_BY_SCREEN = f"""
+SELECT 'splice' AS screen, * FROM ({_SPLICE_PAIRS})
+UNION ALL SELECT 'exonic_sv', * FROM ({EXONIC_SV_PAIRS})
+UNION ALL SELECT 'regulatory_sv', * FROM ({_REGULATORY_SV_PAIRS})"""
+
+_RECORD_REPORTS = {
+    "splice_recessive_report": SPLICE_RECESSIVE,
+    "splice_denovo_report": SPLICE_DE_NOVO,
+    "exonic_sv_recessive_report": EXONIC_SV_RECESSIVE,
+    "exonic_sv_denovo_report": EXONIC_SV_DE_NOVO,
+    "regulatory_sv_recessive_report": REGULATORY_SV_RECESSIVE,
+    "regulatory_sv_denovo_report": REGULATORY_SV_DE_NOVO,
+    "denovo_panel_report": PANEL_DE_NOVO_RECORDS,
+}
+RECORDS_BY_REPORT = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, pid, gene, gado_perc, {_SITE}, consequence FROM ({report})"
+    for name, report in _RECORD_REPORTS.items()
+)
+
+DAMAGING_PAIR_MEMBERS = f"""
+WITH classed AS (
+    SELECT *, CASE WHEN {_SPLICE_MEMBER} THEN 'splice' WHEN {EXONIC_SV} THEN 'exonic_sv'
+        WHEN {REGULATORY_SV} THEN 'regulatory_sv' WHEN {_SV_PARTNER} THEN 'coding' END AS class
+    FROM vars WHERE {RARE}
+)
+SELECT p.var_dbid AS pair_id, own AS member_id, p.pid, p.gene, gado_perc, m.class AS member_class,
+    partner.class AS partner_class, m.var_uniqueid, m.var_type, m.consequence, m.aa_change,
+    m.cadd_phredscore, m.max_pop_af, m.cohort_af, p.tot_aff, n_all
+FROM (SELECT *, v1 AS own, v2 AS other FROM comphet UNION SELECT *, v2, v1 FROM comphet) p
+JOIN families USING (pid) JOIN genes_hpo USING (pid, gene)
+JOIN classed m ON m.var_dbid = own JOIN classed partner ON partner.var_dbid = other
+WHERE num_aff = p.tot_aff AND m.class IS NOT NULL AND partner.class IS NOT NULL"""
+
 X_LINKED_RECESSIVE = f"""
 SELECT var_dbid, son.sample_id, v.pid, son.mother_id, gene, gado_perc, v.var_uniqueid, var_type,
     consequence, aa_change, max_pop_af, cohort_af, cadd_phredscore, his.gt, his.gq,

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from kinsift.functions import predicates as P
 from kinsift.functions import vocabulary as terms
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
+from kinsift.inspection import estimated_bytes
 from kinsift.operators.pairs import (
+    around_hits,
     both,
     describe_members,
     described_members,
@@ -42,6 +44,10 @@ FREQUENCIES = ("max_pop_af", "cohort_af", "cohort_het", "cohort_hom")
 HARM_SCORES = ("spliceai_snp_spliceai_max", "spliceai_indel_spliceai_max", "cadd_phredscore")
 CARRIERS = ("het_aff", "het_unaff", "tot_aff", "n_all")
 
+# Smaller tables of pairs are joined as they are, which is faster than the two jobs that prune them.
+PRUNE_ABOVE_SETTING = "spark.kinsift.prunePairsAboveBytes"
+PRUNE_ABOVE_BYTES = 64 << 20
+
 
 class Cohort(NamedTuple):
     """The wide-layout tables that screens read, and the limits to apply to them."""
@@ -67,6 +73,15 @@ class Cohort(NamedTuple):
         """The cohort without the records that fail ``test``."""
         return self._replace(records=self.records.where(test))
 
+    def around(self, is_hit: Column, always: bool = False) -> Cohort:
+        """The cohort pruned to about the rare pairs with a hit that all affected members carry."""
+        limit = self.pairs.sparkSession.conf.get(PRUNE_ABOVE_SETTING, str(PRUNE_ABOVE_BYTES))
+        if not always and estimated_bytes(self.pairs) <= int(limit):
+            return self
+        carried = self.pairs.where(P.all_affected_carry_pair())
+        pairs, records = around_hits(carried, self.rare_records(), is_hit)
+        return self._replace(pairs=pairs, records=records)
+
 
 @dataclass(frozen=True)
 class Screen:
@@ -127,14 +142,17 @@ def record_report(
     """The distinct rare records that pass ``test``, with family size and the gene's percentile.
 
     Both lookups have unique keys, so repeats can be dropped before the joins. That shuffles by the
-    whole row, and leaves adaptive execution free to split a large family in either join.
+    whole row, and leaves adaptive execution free to split a large family in either join. Gene
+    scores that lie in buckets aren't shuffled, and those that have ``n_all`` need no other join.
     """
     own_columns = [name for name in columns if name not in ("gado_perc", "n_all")]
     records = cohort.rare_records().where(test).select(*own_columns).distinct()
-    families = cohort.families
+    if "n_all" not in cohort.gene_scores.columns:
+        records = records.join(cohort.families, "pid")
+    ranked = records.join(cohort.gene_scores, ["pid", "gene"])
     if trios_only:
-        families = families.where(P.is_trio_or_larger(cohort.limits))
-    return records.join(families, "pid").join(cohort.gene_scores, ["pid", "gene"]).select(*columns)
+        ranked = ranked.where(P.is_trio_or_larger(cohort.limits))
+    return ranked.select(*columns)
 
 
 def recessive_report(screen: Screen, cohort: Cohort) -> DataFrame:
@@ -148,7 +166,7 @@ def de_novo_report(screen: Screen, cohort: Cohort) -> DataFrame:
     return record_report(cohort, test, columns, trios_only=True)
 
 
-def flag_pairs(screens: Sequence[Screen], cohort: Cohort) -> DataFrame:
+def flag_pairs(screens: Sequence[Screen], cohort: Cohort, always_prune: bool = False) -> DataFrame:
     """The rare pairs that all affected members carry and that any of ``screens`` has a hit in.
 
     Each member is marked as hit and as coding for every screen, at the cost of two joins in all.
@@ -157,6 +175,8 @@ def flag_pairs(screens: Sequence[Screen], cohort: Cohort) -> DataFrame:
     for screen in screens:
         tests[f"{screen.name}_hit"] = screen.is_pair_hit(cohort.limits)
         tests[f"{screen.name}_coding"] = P.has_consequence(screen.coding_partners)
+    is_hit = reduce(or_, [tests[f"{screen.name}_hit"] for screen in screens])
+    cohort = cohort.around(is_hit, always_prune)
     carried = cohort.pairs.where(P.all_affected_carry_pair())
     has_hit = reduce(or_, [either(f"{screen.name}_hit") for screen in screens])
     return flag_members(carried, cohort.rare_records(), **tests).where(has_hit)
@@ -177,7 +197,7 @@ def coding_pair_report(screen: Screen, cohort: Cohort, pairs: DataFrame | None =
     hit, coding = screen.is_pair_hit(cohort.limits), P.has_consequence(screen.coding_partners)
     cohort = cohort.only(hit | coding)
     if pairs is None:
-        pairs = _with_members(cohort, screen.member_columns, hit=hit, coding=coding)
+        pairs = _with_members(cohort.around(hit), screen.member_columns, hit=hit, coding=coding)
         mixed = pairs.where("(v1_hit AND v2_coding) OR (v2_hit AND v1_coding)")
         members = described_members(mixed, "record")
     else:
@@ -293,7 +313,7 @@ def _with_members(cohort: Cohort, columns: Sequence[str], **tests: Column) -> Da
 def _member_report(
     cohort: Cohort, members: DataFrame, member_columns: Sequence[str], *family_columns: str
 ) -> DataFrame:
-    return members.join(cohort.gene_scores, ["pid", "gene"]).select(
+    return members.join(cohort.gene_scores.select(*RANKED_GENE), ["pid", "gene"]).select(
         *RANKED_GENE, "var_dbid", *member_columns, "num_aff", "tot_aff", *family_columns
     )
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kinsift.operators.skew import MIN_HOT_ROWS_SETTING
+from kinsift.plans.screening import PRUNE_ABOVE_SETTING
 from kinsift.session import build_session
 from tests import made_up
 
@@ -50,6 +51,11 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure(MIN_HOT_ROWS_SETTING, 1)
 
 
+@pytest.fixture
+def with_pruned_pairs(configure: Callable[[str, object], None]) -> None:
+    configure(PRUNE_ABOVE_SETTING, 0)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

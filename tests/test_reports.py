@@ -3,7 +3,7 @@ import pytest
 from kinsift.functions.vocabulary import Limits
 from kinsift.plans import extracts, reports
 from kinsift.sources.store import Store, TableExistsError
-from tests.compare import exported, exported_lines, local, rows_of
+from tests.compare import exported, exported_lines, files_under, local, rows_of
 from tests.made_up import call, record
 
 RECESSIVE_SPLICE = {"sup_rec": 1, "hom_unaff": 0, "spliceai_snp_spliceai_max": 0.6}
@@ -43,6 +43,26 @@ def test_an_export_is_ranked_and_shows_values_as_they_are(spark, tables, out_dir
     ]
 
 
+def test_tabs_and_line_breaks_in_values_add_no_cells_or_lines(spark, tables, out_dir):
+    written = {"a\tb\r\nc": r"a\tb\r\nc", r"a\tb": r"a\\tb", '"quoted"\n': r'"quoted"\n'}
+    records = [record("A", text, aa_change=text, **RECESSIVE_SPLICE) for text in written]
+    reports.splice_recessive_report(spark, cohort_of(tables, records), out_dir)
+    header, *lines = exported_lines(f"{out_dir}/splice_recessive_report")
+    assert list(map(len, lines)) == [len(header)] * 3
+    assert {line[header.index("aa_change")] for line in lines} == set(written.values())
+
+
+def test_publishing_again_leaves_no_earlier_row_in_the_folder(spark, tables, empty_dir, out_dir):
+    def holds_row(folder):
+        return any(b"EARLIER" in content for content in files_under(folder).values())
+
+    data = cohort_of(tables, [record("EARLIER", "v1", **RECESSIVE_SPLICE)])
+    assert reports.publish_report_files(spark, data, out_dir).count() == 1 and holds_row(out_dir)
+    assert reports.publish_report_files(spark, empty_dir, out_dir).count() == 0
+    assert len(list(local(out_dir).glob("*.tsv"))) == 11 and not holds_row(out_dir)
+    assert holds_row(f"{out_dir}-superseded")
+
+
 def test_a_rerun_replaces_table_and_export_even_by_nothing(spark, tables, out_dir):
     data = cohort_of(tables, [record("A", "v1", **RECESSIVE_SPLICE)])
     assert reports.splice_recessive_report(spark, data, out_dir).count() == 1
