@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.arguments import one_or_many
 from kinsift.functions.cells import MISSING, split_cells, typed
 from kinsift.functions.genotypes import UNKNOWN_PARENT
 from kinsift.operators.pairs import SIDES, each_member
@@ -219,7 +220,7 @@ def allele_annotation_conflicts(
     A minimum, maximum and count per allele find the conflicts; only the records of those alleles
     are then counted by distinct value.
     """
-    records = Store(spark, data_dir).table("vars")
+    records, columns = Store(spark, data_dir).table("vars"), one_or_many(columns)
     disagree = " OR ".join(
         f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))" for name in columns
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.arguments import one_or_many
 from kinsift.functions.genotypes import has_copy
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
 from kinsift.operators.similarity import similar_sets
@@ -60,7 +61,7 @@ def approx_score_quantiles(
     summaries = [
         f"struct('{name}' AS score_name, count({name}) AS n_values, "
         f"approx_percentile({name}, array(0.5d, 0.9d, 0.99d), {_QUANTILE_ACCURACY}) AS p)"
-        for name in scores
+        for name in one_or_many(scores)
     ]
     return (
         Store(spark, data_dir)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.arguments import one_or_many
 from kinsift.functions.cells import MISSING
 from kinsift.functions.genotypes import AFFECTED, MIN_QUALITY, UNAFFECTED, is_carrier
 from kinsift.functions.predicates import has_consequence, is_rare
@@ -29,6 +30,7 @@ def write_clustered(
     update: Update, table: Table, rows: DataFrame, lookup: Sequence[str]
 ) -> DataFrame:
     """Rewrite a table so that each value of the ``lookup`` columns lies in the fewest files."""
+    lookup = one_or_many(lookup)
     return update.replace(table.name, table.arranged(rows, lookup), lookup).rows
 
 

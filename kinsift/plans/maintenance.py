@@ -6,21 +6,24 @@ Each works on the store at ``out_dir``. Tables that it lacks start as copies of
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift import schema
+from kinsift.arguments import one_or_many
 from kinsift.functions import predicates as P
+from kinsift.functions.quoting import quoted_name
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
 from kinsift.operators.dedupe import first_per_key
-from kinsift.plans import layouts, reports, screening
-from kinsift.plans.loader import load_delivery
+from kinsift.plans import layouts, non_numbers, reports, screening
+from kinsift.plans.loader import SEARCHABLE, load_delivery
 from kinsift.plans.screening import SCREENS, Cohort
 from kinsift.session import side_by_side
 from kinsift.sources.delivery import (
@@ -34,6 +37,8 @@ from kinsift.sources.delivery import (
 from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store, Update
 
+log = logging.getLogger(__name__)
+
 # Per table, the columns in which an empty string can only mean that the value is missing.
 BLANKABLE = {
     "vars": (
@@ -60,10 +65,18 @@ _OFFERED = {
 
 _LOGGED_COLUMNS = ("var_uniqueid", "max_pop_af", "cadd_phredscore")
 RECORD_CHANGES, _LAST_REPLACEMENT = "record_changes", "last replacement"
+_KEPT_NOTES = ("layout", "deliveries", SEARCHABLE)
 
 # Records of which the first per family wins, whatever other families' ids they collide with.
 _FAMILY_RECORDS = replace(schema.VARS, key=("pid", "rec_id"))
 
+# The tables of all layouts that name alleles or cohort-wide pairs, each with its column.
+_ALLELE_COLUMNS = dict.fromkeys(
+    (schema.VARS, schema.SPLIT_CALLS, schema.SPLIT_SCORES, schema.VARIANT_REVIEWS), "var_uniqueid"
+) | dict.fromkeys(
+    (schema.SEGREGATION, schema.ALLELES, schema.CONSEQUENCE, schema.PAIR_MEMBERS), "var_dbid"
+)
+
 
 def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
     """The store at ``out_dir``, given a copy of each wide table that only ``data_dir`` has."""
@@ -87,12 +100,13 @@ def null_markers(update: Update, table: schema.Table, markers: Sequence[str]) ->
 
     All columns are repaired in one rewrite, and a table without any marker isn't rewritten at all.
     """
-    rows = update.table(table.name)
+    rows, markers = update.table(table.name), one_or_many(markers)
     text = [name for name in BLANKABLE[table.name] if (name, "string") in rows.dtypes]
     has_marker = reduce(or_, [F.col(name).isin(*markers) for name in text], F.lit(False))
     if text and not rows.where(has_marker).isEmpty():
         lookup = [name for name in table.lookup if name in rows.columns]
-        update.replace(table.name, rows.replace(dict.fromkeys(markers), subset=text), lookup)
+        repaired = rows.replace(dict.fromkeys(markers), subset=text)
+        update.replace(table.name, repaired, lookup, update.filing(table.name))
 
 
 def latest_entries(parsed: ParsedDelivery) -> tuple[DataFrame, ParsedDelivery]:
@@ -124,6 +138,8 @@ def replace_families(delivery: Delivery, store: Store) -> DataFrame:
                     for table, rows in ((schema.VARS, records), (schema.COMPHET, pairs))
                 ],
             )
+            if update.has(schema.NON_NUMBERS.name):
+                _replace_non_numbers(update, current, chosen)
             tags = {"delivery": F.lit(parsed.fingerprint), "version": F.lit(store.version + 1)}
             update.append(RECORD_CHANGES, _record_changes(old, new.rows).withColumns(tags))
             update.notes[_LAST_REPLACEMENT] = {"occasion": occasion, "version": store.version + 1}
@@ -155,6 +171,19 @@ def append_delivery_to_store(
     return merged.groupBy("table_name").agg(*[F.max(name).alias(name) for name in columns])
 
 
+def append_to_searchable_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge a delivery into a searchable copy of the store; return row counts per table.
+
+    The first run makes that copy. From then on, a merge opens only the shelves of its own families.
+    """
+    store = working_copy(spark, data_dir, out_dir)
+    if not store.notes.get(SEARCHABLE):
+        compact_store(spark, store.folder.path, store.folder.path, searchable=True)
+    return append_delivery_to_store(spark, data_dir, store.folder.path)
+
+
 def replace_redelivered_families(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -182,22 +211,29 @@ def null_blank_cells(
     )
 
 
-def compact_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, searchable: bool = False
+) -> DataFrame:
     """Rewrite a store's tables into evenly sized, sorted files; return the size of each.
 
     Worth running after many small deliveries, replacements or batches of a stream, each of which
     leaves its own files. ``out_dir`` may be ``data_dir`` itself; another gets all tables and notes.
+    A wide store can be made ``searchable``; one that is stays so, with shelves for its new size.
     """
     source, store = Store(spark, data_dir), Store(spark, out_dir)
-    notes = source.notes | store.notes
+    notes = source.notes | store.notes | ({SEARCHABLE: True} if searchable else {})
+    if searchable and notes.get("layout", "wide") != "wide":
+        raise ValueError("only a wide store can be searchable")
     known = {table.name: table for table in schema.LAYOUTS[notes.get("layout", "wide")]}
 
     def rewrite(name: str) -> None:
         rows, table = update.table(name), known.get(name, schema.Table(name, {}))
         lookup = update.lookup(name) or table.lookup
         order = table.filed_by if table.filed_by and tuple(lookup) == table.lookup else lookup
-        arranged = table.arranged(rows, order) if order else rows.hint("rebalance")
-        update.replace(name, arranged, lookup)
+        filing = (notes.get(SEARCHABLE) and table.searchable) or update.filing(name)
+        if not filing:
+            rows = table.arranged(rows, order) if order else rows.hint("rebalance")
+        update.rewrite(name, rows, lookup, filing)
 
     with store.update() as update:
         update.adopt(source, source.table_names() if source.version else known)
@@ -252,33 +288,34 @@ def withdraw_families(
 ) -> DataFrame:
     """Copy a store without the families ``pids``, or else a whole study; count what is removed.
 
-    Reviews of alleles that only these families held go too, as they could identify them. The copy
-    shares no file with its source, and has none of its reports or logs. It must be a new store,
-    since earlier versions would keep the rows, unless there is nothing left to remove from it.
+    Reviews of alleles that only these families held go too, as they could identify them. For the
+    same reason, the cohort-wide tables of a split or normalized store keep only the alleles that a
+    remaining family holds. The copy has the layout and all columns of its source, but shares no
+    file with it, and has none of its reports or logs. It must be a new store, since earlier
+    versions would keep the rows, unless there is nothing left to remove from it.
     """
     store = Store(spark, out_dir)
     source = store if store.version else Store(spark, data_dir)
-    tables = (*schema.WIDE_TABLES, schema.VARIANT_REVIEWS)
-    before = {table: source.table(table.name) for table in tables if source.has(table.name)}
-    is_named = P.in_study(study) if pids is None else F.col("pid").isin(list(pids))
-    stays = ~F.coalesce(is_named, F.lit(False))
-    after = {t: rows.where(stays) if "pid" in t.columns else rows for t, rows in before.items()}
-    if (reviews := before.get(schema.VARIANT_REVIEWS)) is not None:
-        holders = before[schema.VARS].groupBy("var_uniqueid").agg(F.bool_or(stays).alias("stays"))
-        private = save(holders.where("NOT stays")).rows
-        others = reviews.join(private, "var_uniqueid", "left_anti")
-        after[schema.VARIANT_REVIEWS] = others.select(*reviews.columns)
+    layout = schema.LAYOUTS[source.notes.get("layout", "wide")]
+    tables = (*layout, schema.NON_NUMBERS, schema.VARIANT_REVIEWS)
+    before = {t: source.table(t.name, inspect=True) for t in tables if source.has(t.name)}
+    is_named = P.in_study(study) if pids is None else F.col("pid").isin(one_or_many(pids))
+    after = _without_families(before, stays=~F.coalesce(is_named, F.lit(False)))
 
     def account(table: schema.Table) -> tuple[str, int, int, int]:
         n_before, rows = before[table].count(), after[table]
+        filing = source.filing(table.name)
         if not store.version:
-            n_after = update.create(table.name, rows, table.lookup).n_rows
+            n_after = update.create(table.name, rows, table.lookup, filing).n_rows
         elif (n_after := rows.count()) < n_before:
             raise ValueError(f"{store.folder.path} would keep the rows in its earlier versions")
         return table.name, n_before, n_before - n_after, n_after
 
     with store.update() as update:
         counts = side_by_side(spark, [partial(account, table) for table in before])
+        update.notes |= {n: source.notes[n] for n in _KEPT_NOTES if n in source.notes}
+    if not any(n_removed for _, _, n_removed, _ in counts):
+        log.warning("no row of %s belongs to a withdrawn family", source.folder.path)
     columns = ["table_name", "n_before", "n_removed", "n_after"]
     return spark.createDataFrame(pa.table(list(zip(*counts)), columns))
 
@@ -309,6 +346,7 @@ def delivery_to_recessive_candidates(
     )
 
 
+@leaving_no_scratch()
 def refresh_reports(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
     """Rebuild a wide store's rare tables, reports and exports, and publish them as one version."""
     with store.update() as update:
@@ -335,6 +373,39 @@ def refresh_store_and_all_reports(
     return counts.withColumn("is_exported", F.col("table_name").isin(*store.export_names()))
 
 
+def _replace_non_numbers(update: Update, current: ParsedDelivery, chosen: DataFrame) -> None:
+    cells = non_numbers.side_rows(
+        {
+            schema.VARS: layouts.wide_records(current, _FAMILY_RECORDS, as_written=True),
+            schema.COMPHET: layouts.pairs(current, as_written=True),
+        }
+    )
+    replaced = chosen.selectExpr("explode(array('vars', 'comphet')) AS table_name", "pid")
+    side = schema.NON_NUMBERS
+    update.upsert(side.name, cells, replaced.columns, side.lookup, replacing=replaced)
+
+
+def _without_families(
+    tables: Mapping[schema.Table, DataFrame], stays: Column
+) -> dict[schema.Table, DataFrame]:
+    """``tables`` with the families that stay, and without what only the others told of alleles."""
+    kept = {t: rows.where(stays) if "pid" in t.columns else rows for t, rows in tables.items()}
+    about_alleles = {table: column for table, column in _ALLELE_COLUMNS.items() if table in tables}
+    holders = [table for table in about_alleles if "pid" in table.columns]
+    if not holders or len(about_alleles) == 1:
+        return kept
+    by_allele = tables[holders[0]].groupBy(about_alleles.pop(holders[0]))
+    held = save(by_allele.agg(F.bool_or(stays))).rows
+    for table, column in about_alleles.items():
+        rows, alleles = tables[table], held.toDF(column, "stays")
+        if table is schema.VARIANT_REVIEWS:
+            others = rows.join(alleles.where("NOT stays"), column, "left_anti")
+        else:
+            others = rows.join(alleles.where("stays"), column, "left_semi")
+        kept[table] = others.select(*map(quoted_name, rows.columns))
+    return kept
+
+
 def _record_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     key = ["pid", "rec_id"]
 

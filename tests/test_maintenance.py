@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kinsift.plans import extracts, loader, loads, maintenance, maintenance_sql, reports_sql
+from kinsift.sources.delivery import Delivery
 from kinsift.sources.store import Store
 from tests.compare import assert_same_rows, exported, file_ranges, files_under, rows_of, run_sql
 from tests.made_up import entry, file_lines, pair, record, variant_file, write_table
@@ -121,6 +122,38 @@ def test_withdrawn_families_are_in_no_file_of_the_copy(spark, tables, out_dir):
         maintenance.withdraw_families(spark, data, out_dir, pids=["B"])
 
 
+def test_a_withdrawal_keeps_columns_that_the_library_does_not_know(spark, tmp_path, out_dir):
+    rows = [record(pid, "v1", remark=f"about {pid}") for pid in ("GONE", "B")]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "vars.parquet")
+    maintenance.withdraw_families(spark, str(tmp_path), out_dir, pids="GONE")
+    assert Store(spark, out_dir).table("vars").toArrow().to_pylist() == rows[1:]
+
+
+@pytest.mark.parametrize(
+    "options",
+    [{"layout": "split"}, {"layout": "normalized"}, {"searchable": True, "keep_non_numbers": True}],
+    ids=["split", "normalized", "searchable"],
+)
+def test_a_withdrawal_leaves_a_whole_store_of_any_layout(spark, tables, out_dir, tmp_path, options):
+    lines = []
+    for nth, own in enumerate(["private", "other"]):
+        cells = [{"rec_id": f"v{n}", "chr": name} for n, name in enumerate(["shared", own])]
+        lines += file_lines(f"{nth}/variant_file", variant_file(cells))
+        lines += file_lines(f"{nth}/comphet_file", ["title", "c\tVHL\tv0\tv1\t1"])
+    data = tables(manifest=[entry(0, "GONE"), entry(1, "B")], file_lines=lines)
+    source = Store(spark, str(tmp_path / "source"))
+    loader.load_delivery(Delivery.from_tables(spark, data), source, **options)
+
+    counts = rows_of(maintenance.withdraw_families(spark, source.folder.path, out_dir, ["GONE"]))
+
+    copy, logs = Store(spark, out_dir), {"bad_lines", "file_report", "unresolved_pairs"}
+    assert set(copy.table_names()) == set(source.table_names()) - logs
+    assert copy.notes == source.notes and copy.filing("vars") == source.filing("vars")
+    assert all(bool(n_before) == bool(n_removed) == bool(n) for _, n_before, n_removed, n in counts)
+    stored = str([copy.table(name).toJSON().collect() for name, _, _, n in counts if n])
+    assert "shared" in stored and "GONE" not in stored and "private" not in stored
+
+
 def test_blank_scores_held_as_text_become_null(spark, tmp_path, out_dir):
     text = ["", " ", "NA", "1.5"]
     columns = "var_dbid pid aa_change sup_comphet_mum sup_comphet_dad max_pop_af".split()
