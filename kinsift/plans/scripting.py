@@ -7,29 +7,37 @@ the shell commands ``.output``, ``.mode`` and ``.headers`` shape its exports.
 A join without an equality between its sides, such as ``ON id = v1 OR id = v2``, compares all rows
 with all rows, and is refused. The view ``pair_members`` has a pair's ``var_dbid`` once with each
 ``member_id``, and joins any table of pairs to their records by equalities alone.
+
+Every script may call the screens' tests by name, such as ``is_rare(max_pop_af, cohort_af)``, and
+the table functions ``pairs_by_member()`` and ``members_of(v1, v2)``: see ``screen_functions.sql``.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from contextlib import suppress
+from collections.abc import Sequence
 from functools import partial
-from importlib import resources
+from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
+from kinsift.inspection import compares_all_pairs
 from kinsift.operators.pairs import each_member
 from kinsift.plans import script_text
+from kinsift.plans.sql_access import SCRIPTS, functions_for
+from kinsift.session import new_session
 from kinsift.sources.filesystem import Folder
 from kinsift.sources.scratch import new_folder
 from kinsift.sources.sinks import write_delimited
 from kinsift.sources.store import Store, TableExistsError, Update, Written
 
-EXAMPLE_SCRIPT = resources.files("kinsift.plans") / "scripts" / "loss_of_function_workup.sql"
+EXAMPLE_SCRIPT = SCRIPTS / "loss_of_function_workup.sql"
+DAMAGING_PAIRS_SCRIPT = SCRIPTS / "damaging_pairs.sql"
+SPLICE_PAIRS_SCRIPT = SCRIPTS / "splice_coding_pairs.sql"
 
 # Scripts for SQLite stores call these columns and tables by the names on the right.
 SQLITE_COLUMNS = {"start_pos": "start", "end_pos": "end", "ref_allele": "ref", "alt_allele": "alt"}
@@ -57,6 +65,7 @@ def run_report_script(
     script_path: str | None = None,
     sqlite: bool = False,
     allow_all_pairs: bool = False,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Run a SQL script, by default a bundled example; list the tables and exports that it made.
 
@@ -64,23 +73,72 @@ def run_report_script(
     one, and changes only ``out_dir``. ``sqlite`` is for scripts that were written for SQLite; even
     then ``5 / 2`` is 2.5, and ``5 div 2`` is 2. ``allow_all_pairs`` lets any join run as written.
     """
-    script = EXAMPLE_SCRIPT.read_text()
-    if script_path:
-        script = Folder(spark, script_path).read_text(".")
-    session = _private_session(spark)
+    script = _text_of(spark, script_path, EXAMPLE_SCRIPT)
+    out_dir = out_dir or new_folder(spark).path
+    made = run_script(spark, script, data_dir, out_dir, limits, sqlite, allow_all_pairs)
+    listing = [{"name": name, "kind": kind, "n_rows": n} for (name, kind), n in made.items()]
+    columns = pa.schema({"name": pa.string(), "kind": pa.string(), "n_rows": pa.int64()})
+    return spark.createDataFrame(pa.Table.from_pylist(listing, columns))
+
+
+def scripted_pair_screen(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    script_path: str | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Run a screen that is a SQL script, by default for pairs of any two damaging variants.
+
+    Returns the last table that the script makes.
+    """
+    script = _text_of(spark, script_path, DAMAGING_PAIRS_SCRIPT)
+    return _last_table(spark, script, data_dir, out_dir, limits)
+
+
+def scripted_splice_pair_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Report pairs of a splice-disturbing and a coding variant by the bundled script."""
+    return _last_table(spark, SPLICE_PAIRS_SCRIPT.read_text(), data_dir, out_dir, limits)
+
+
+def run_script(
+    spark: SparkSession,
+    script: str,
+    data_dir: str,
+    out_dir: str,
+    limits: Limits = DEFAULT_LIMITS,
+    sqlite: bool = False,
+    allow_all_pairs: bool = False,
+) -> dict[tuple[str, str], int]:
+    """Run a script's text in a session of its own; return the rows of what it made, in order."""
+    session, functions = new_session(spark), functions_for(script, limits)
     source = Store(session, data_dir)
-    with Store(session, out_dir or new_folder(spark).path).update() as update:
-        named = [name for name in source.table_names() if _names(script, name)]
+    with Store(session, out_dir).update() as update:
+        named = [name for name in source.table_names() if _names([script, *functions], name)]
         borrowed = [name for name in named if not update.has(name)]
         update.adopt(source, borrowed)
-        made = _ScriptRun(update, sqlite, allow_all_pairs).run(script)
+        made = _ScriptRun(update, sqlite, allow_all_pairs).run(script, functions)
         # A table that was only read isn't kept, or later scripts would see it as it is today.
         for name in borrowed:
             if update.has(name) and (name, "table") not in made:
                 update.drop(name)
-    listing = [{"name": name, "kind": kind, "n_rows": n} for (name, kind), n in made.items()]
-    columns = pa.schema({"name": pa.string(), "kind": pa.string(), "n_rows": pa.int64()})
-    return spark.createDataFrame(pa.Table.from_pylist(listing, columns))
+    return made
+
+
+def _text_of(spark: SparkSession, script_path: str | None, bundled: Traversable) -> str:
+    return Folder(spark, script_path).read_text(".") if script_path else bundled.read_text()
+
+
+def _last_table(
+    spark: SparkSession, script: str, data_dir: str, out_dir: str | None, limits: Limits
+) -> DataFrame:
+    out_dir = out_dir or new_folder(spark).path
+    made = run_script(spark, script, data_dir, out_dir, limits)
+    if not (tables := [name for name, kind in made if kind == "table"]):
+        raise ValueError("the script made no table")
+    return Store(spark, out_dir).table(tables[-1])
 
 
 class _ScriptRun:
@@ -95,10 +153,12 @@ class _ScriptRun:
         self.created: dict[str, Written] = {}
         self.unsaved: set[str] = set()
 
-    def run(self, script: str) -> dict[tuple[str, str], int]:
+    def run(self, script: str, functions: Sequence[str]) -> dict[tuple[str, str], int]:
         for name in self.update.table_names():
-            if _names(script, name):
+            if _names([script, *functions], name):
                 self._expose(name)
+        for definition in functions:
+            self.spark.sql(definition)
         forms = {
             _NO_EFFECT: lambda: None,
             r"\.mode\s+(tabs|csv|list)": self._set_mode,
@@ -107,6 +167,7 @@ class _ScriptRun:
             r"DROP\s+TABLE\s+(IF\s+EXISTS\s+)?(\w+)": self._drop,
             r"CREATE\s+TABLE\s+(IF\s+NOT\s+EXISTS\s+)?(\w+)\s+AS\b(.*)": self._create,
             r"CREATE\s+TEMP\w*\s+(?:TABLE|VIEW)\s+(\w+)\s+AS\b(.*)": self._view,
+            r"(CREATE\s+(?:OR\s+REPLACE\s+)?TEMPORARY\s+FUNCTION\b.*\bRETURN\b.*)": self.spark.sql,
             r"INSERT\s+INTO\s+(\w+)\s+((?:SELECT|WITH|VALUES)\b.*)": self._insert,
             r"UPDATE\s+(\w+)\s+SET\b(.*)": self._change,
             r"DELETE\s+FROM\s+(\w+)(?:\s+WHERE\b(.*))?": self._delete,
@@ -202,8 +263,7 @@ class _ScriptRun:
 
     def _checked(self, rows: DataFrame, what: str) -> DataFrame:
         """``rows``, unless Spark's plan for them compares all pairs of rows."""
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        if re.search("CartesianProduct|BroadcastNestedLoopJoin", plan) and not self.allow_all_pairs:
+        if not self.allow_all_pairs and compares_all_pairs(rows):
             raise AllPairsJoinError(
                 f"a join has no equality between its sides; go through the view {PAIR_MEMBERS}, "
                 f"or set allow_all_pairs if one side is tiny: {what.strip()}"
@@ -234,6 +294,9 @@ class _ScriptRun:
 
     def _expose(self, name: str) -> None:
         rows = self.update.table(name)
+        if self.made.get((name, "table")) in (0, 1):
+            # This lets the plan show that a join with a table of totals is harmless.
+            rows = rows.limit(1)
         if self.sqlite:
             rows = rows.withColumnsRenamed(SQLITE_COLUMNS)
             rows.createOrReplaceTempView(SQLITE_TABLES.get(name, name))
@@ -243,18 +306,7 @@ class _ScriptRun:
             members.createOrReplaceTempView(PAIR_MEMBERS)
 
 
-def _names(script: str, table: str) -> bool:
-    """Whether the script may name the table; others aren't opened."""
+def _names(texts: Sequence[str], table: str) -> bool:
+    """Whether a script or its functions may name the table; others aren't opened."""
     other_name = PAIR_MEMBERS if table == "comphet" else SQLITE_TABLES.get(table)
-    return not {table, other_name}.isdisjoint(re.findall(r"\w+", script.lower()))
-
-
-def _private_session(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, in which a script's views disturb nobody else's."""
-    session = spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if session.conf.get(setting, None) != value:
-            # Settings of the whole application can't be set per session, and need not be.
-            with suppress(AnalysisException):
-                session.conf.set(setting, value)
-    return session
+    return not {table, other_name}.isdisjoint(re.findall(r"\w+", " ".join(texts).lower()))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -32,6 +33,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which shares no view or function with ``spark``."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if session.conf.get(setting, None) != value:
+            # Settings of the whole application can't be set per session, and need not be.
+            with suppress(AnalysisException):
+                session.conf.set(setting, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
