@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import io
+import os
 import threading
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -28,3 +31,20 @@ def ship_library(spark: SparkSession) -> None:
         folder = new_folder(spark)
         folder.publish_bytes(_ARCHIVE, content.getvalue())
         context.addPyFile(folder.resolve(_ARCHIVE))
+
+
+@contextmanager
+def library_on_path(spark: SparkSession) -> Iterator[None]:
+    """Let what is registered during the block find the library through ``PYTHONPATH`` too.
+
+    Spark plans a streaming source in a process beside its driver, which ignores shipped files.
+    """
+    context = spark.sparkContext
+    with _lock:
+        usual = context.environment
+        paths = filter(None, [usual.get("PYTHONPATH"), str(_PACKAGE.parent)])
+        context.environment = usual | {"PYTHONPATH": os.pathsep.join(paths)}
+        try:
+            yield
+        finally:
+            context.environment = usual

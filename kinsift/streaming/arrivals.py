@@ -51,7 +51,7 @@ def stream_family_readiness(
     source, store = Store(spark, data_dir), Store(spark, out_dir)
     manifest = source.table("manifest")
     per_file = (
-        read_stream(source, FILE_LINES, store, pace)
+        read_stream(source, FILE_LINES, pace)
         .groupBy("file_path")
         .agg(F.count("*").alias("n_lines"), F.max("written_at").alias("last_written"))
     )
@@ -72,7 +72,7 @@ def stream_daily_file_volume(
     manifest = source.table("manifest")
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(written_at) / 86400)))")
     per_file_day = (
-        read_stream(source, FILE_LINES, store, pace)
+        read_stream(source, FILE_LINES, pace)
         .groupBy(utc_day.alias("written_on"), "file_path")
         .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line_text") + 1).alias("n_bytes"))
     )

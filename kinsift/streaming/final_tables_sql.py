@@ -48,3 +48,5 @@ RARE_PAIRS = f"""
 WITH rare AS (SELECT * FROM vars WHERE {RARE})
 SELECT comphet.*, a.consequence AS v1_consequence, b.consequence AS v2_consequence
 FROM comphet JOIN rare a ON a.var_dbid = v1 JOIN rare b ON b.var_dbid = v2"""
+
+RARE_RECORDS = f"SELECT *, 0 AS load_no FROM vars WHERE {RARE}"

@@ -35,7 +35,7 @@ def stream_load_variants(
 ) -> DataFrame:
     """Keep the wide ``vars`` table current as lines arrive; return the records' main columns."""
     source, store = Store(spark, data_dir), Store(spark, out_dir)
-    lines = read_stream(source, FILE_LINES, store, pace).where(~is_comment()).drop("written_at")
+    lines = read_stream(source, FILE_LINES, pace).where(~is_comment()).drop("written_at")
     run_stream("load_variants", lines, store, partial(merge_lines, source.table("manifest")), pace)
     return store.table(RECORDS.name).select(
         *"var_dbid entry_no line_no var_uniqueid pid tot_aff gene consequence".split(),

@@ -1,4 +1,4 @@
-"""Keeping alerts, allele counts and rare pairs current as rows reach the cohort's tables."""
+"""Keeping rare records and pairs, alerts and allele counts current as rows reach the cohort."""
 
 from __future__ import annotations
 
@@ -6,30 +6,60 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kinsift.functions import genotypes as G
 from kinsift.functions import predicates as P
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, SEVERE, Limits
 from kinsift.operators.pairs import SIDES, describe_members, each_member
 from kinsift.plans.genetics import PERSON, affection
+from kinsift.plans.reports import RARE_RECORDS
 from kinsift.schema import COMPHET, GENOS, VARS
 from kinsift.session import side_by_side
 from kinsift.sources.scratch import save
-from kinsift.sources.store import Store, Update
-from kinsift.streaming.runner import CATCH_UP, Pace, as_table, read_stream, run_stream
+from kinsift.sources.store import Store, Update, read_tables
+from kinsift.streaming.runner import CATCH_UP, Pace, as_table, read_stream, run_stream, start_stream
+from kinsift.streaming.store_source import LOAD_NO
 
 ALERTS = "denovo_alerts"
 ALLELE_COUNTS = "allele_counts"
 RARE_PAIRS, WAITING_PAIRS, SEEN_RECORDS = "rare_pairs", "waiting_pairs", "seen_records"
 
-# The batches' folders of seen records are merged into one when there are this many.
+_RARITY = ("max_pop_af", "cohort_af", "consequence")
+_SEGREGATION = ("tot_aff", "sup_dnm", "het_aff", "het_unaff", "hom_unaff", "cohort_het")
+
+# The batches' folders of seen records are merged into one when there are this many. A merged folder
+# is left to compact_store, so that the stream writes no record more than twice.
 MAX_SEEN_FOLDERS = 64
+_UNMERGED = "unmerged folders of seen records"
 _N_SHELVES = 4096
 
 # Stateful streams run without adaptive execution, so each person's calls are always spread.
 _SALTS_PER_PERSON = 32
 
 
+def stream_rare_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Keep the table of rare records current, each with the number of the load that brought it."""
+    store = Store(spark, out_dir)
+    rare = _rare_records(Store(spark, data_dir), pace, limits)
+    run_stream(RARE_RECORDS, rare, store, _add_rare_records, pace)
+    return store.table(RARE_RECORDS)
+
+
+def follow_rare_records(
+    source: Store, store: Store, pace: Pace, limits: Limits = DEFAULT_LIMITS
+) -> StreamingQuery:
+    """Start ``stream_rare_records`` beside other work, such as the loads that it follows."""
+    rare = _rare_records(source, pace, limits)
+    return start_stream(RARE_RECORDS, rare, store, _add_rare_records, pace)
+
+
 def stream_denovo_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -40,13 +70,16 @@ def stream_denovo_alerts(
 ) -> DataFrame:
     """Raise one alert per severe de novo allele in a gene that fits the family's symptoms."""
     source, store = Store(spark, data_dir), Store(spark, out_dir)
-    families = source.table("families").where(P.is_trio_or_larger(limits))
-    fitting = source.table("genes_hpo").where(F.col("gado_perc") >= min_fit)
     subject = ["pid", "gene", "var_uniqueid"]
     is_suspect = P.is_rare(limits) & P.is_presumed_de_novo(limits) & P.has_consequence(SEVERE)
-    suspects = read_stream(source, VARS, store, pace).where(is_suspect).select(subject)
+    needed = VARS.only(*subject, *_RARITY, *_SEGREGATION)
+    records = read_stream(source, needed, pace, rereads_store=True)
+    suspects = records.where(is_suspect).select(subject)
 
     def apply(update: Update, new: DataFrame) -> None:
+        families, gene_scores = read_tables(spark, data_dir, "families", "genes_hpo")
+        families = families.where(P.is_trio_or_larger(limits))
+        fitting = gene_scores.where(F.col("gado_perc") >= min_fit)
         alerts = as_table(spark, new).join(families, "pid").join(fitting, ["pid", "gene"])
         update.append(ALERTS, alerts.select(*subject, "gado_perc", "n_all"))
 
@@ -64,7 +97,7 @@ def stream_allele_counts(
     status = F.coalesce("affected", F.lit(0))
     is_unknown = ~status.isin(G.AFFECTED, G.UNAFFECTED)
     counts = (
-        read_stream(source, GENOS, store, pace)
+        read_stream(source, GENOS, pace)
         .where(G.is_usable())
         .withColumn("salt", F.pmod(F.hash("var_uniqueid"), F.lit(_SALTS_PER_PERSON)))
         .join(people, [*PERSON, "salt"], "left")
@@ -99,9 +132,9 @@ def stream_rare_pairs(
     """
     source, store = Store(spark, data_dir), Store(spark, out_dir)
     is_rare = F.coalesce(P.is_rare(limits), F.lit(False)).alias("is_rare")
-    records = read_stream(source, VARS, store, pace)
+    records = read_stream(source, VARS.only("var_dbid", *_RARITY), pace, rereads_store=True)
     records = records.select("var_dbid", F.struct(is_rare, "consequence").alias("record"))
-    pairs = read_stream(source, COMPHET, store, pace)
+    pairs = read_stream(source, COMPHET, pace, rereads_store=True)
     arrivals = pairs.unionByName(records, allowMissingColumns=True)
     run_stream(RARE_PAIRS, arrivals, store, _match_pairs, pace)
     return store.table(RARE_PAIRS)
@@ -114,6 +147,16 @@ def earlier_members(seen: DataFrame, ids: DataFrame) -> DataFrame:
     return on_shelves.join(shelves.rows, "var_dbid", "left_semi")
 
 
+def _rare_records(source: Store, pace: Pace, limits: Limits) -> DataFrame:
+    """Files that land in a plain folder belong to no load, like rows stored before the first."""
+    records = read_stream(source, VARS.plus(**{LOAD_NO: "int"}), pace, rereads_store=True)
+    return records.where(P.is_rare(limits)).fillna(0, LOAD_NO)
+
+
+def _add_rare_records(update: Update, batch: DataFrame) -> None:
+    update.append(RARE_RECORDS, batch, VARS.lookup)
+
+
 def _shelf() -> Column:
     """One of a fixed number of groups of record ids; those of a family share one."""
     return F.pmod(F.xxhash64(F.regexp_replace("var_dbid", "_[^_]*$", "")), F.lit(_N_SHELVES))
@@ -130,28 +173,48 @@ def _match_pairs(update: Update, batch: DataFrame) -> None:
         named = pairs.select(each_member().alias("var_dbid")).distinct()
         missing = named.join(records, "var_dbid", "left_anti")
         known = records.unionByName(earlier_members(update.table(SEEN_RECORDS), missing))
-        met = describe_members(update.table(WAITING_PAIRS), records, "left", new=F.col("record"))
-        members = [F.coalesce(f"{v}_record", f"{v}_new").alias(f"{v}_record") for v in SIDES]
-        waiting.append(met.select(*COMPHET.columns, *members))
+        if folders := _awaiting(update.table(WAITING_PAIRS), records):
+            woken = update.take_out(WAITING_PAIRS, folders)
+            met = describe_members(woken, records, "left", new=F.col("record"))
+            members = [F.coalesce(f"{v}_record", f"{v}_new").alias(f"{v}_record") for v in SIDES]
+            waiting.append(met.select(*COMPHET.columns, *members, F.lit(False).alias("is_new")))
     described = describe_members(pairs, known, "left", record=F.col("record"))
+    described = described.withColumn("is_new", F.lit(True))
 
     are_rare = F.expr("v1_record.is_rare AND v2_record.is_rare")
     everything = reduce(DataFrame.unionByName, waiting, described)
     hopeful = save(everything.where(F.coalesce(are_rare, F.lit(True)))).rows
     consequences = [f"{side}_record.consequence AS {side}_consequence" for side in SIDES]
     complete = hopeful.where(are_rare).selectExpr(*COMPHET.columns, *consequences)
+
+    def keep_waiting() -> None:
+        # Pairs that have long waited in vain stay apart, or every batch would write them again.
+        for age in ["is_new", *["NOT is_new"] * len(waiting)]:
+            update.append(WAITING_PAIRS, hopeful.where(are_rare.isNull()).where(age).drop("is_new"))
+
     side_by_side(
         update.spark,
         [
             partial(update.append, RARE_PAIRS, complete, COMPHET.lookup),
-            partial(update.replace, WAITING_PAIRS, hopeful.where(are_rare.isNull())),
+            keep_waiting,
             partial(_shelve, update, records),
         ],
     )
 
 
+def _awaiting(waiting: DataFrame, records: DataFrame) -> list[str]:
+    """The folders in which a pair waits for one of ``records``; only these are written again."""
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
+    wanted = waiting.select(folder, each_member().alias("var_dbid"))
+    found = wanted.join(records, "var_dbid", "left_semi").select("folder").distinct()
+    return [row.folder for row in found.collect()]
+
+
 def _shelve(update: Update, records: DataFrame) -> None:
-    write, order = update.append, ["shelf", "var_dbid"]
-    if update.has(SEEN_RECORDS) and update.n_folders(SEEN_RECORDS) >= MAX_SEEN_FOLDERS:
-        write, records = update.replace, records.unionByName(update.table(SEEN_RECORDS))
-    write(SEEN_RECORDS, records.repartitionByRange(*order), order)
+    order = ["shelf", "var_dbid"]
+    before = update.folders(SEEN_RECORDS) if update.has(SEEN_RECORDS) else []
+    small = [folder for folder in update.notes.get(_UNMERGED, []) if folder in before]
+    if is_due := len(small) >= MAX_SEEN_FOLDERS:
+        records = records.unionByName(update.take_out(SEEN_RECORDS, small))
+    update.append(SEEN_RECORDS, records.repartitionByRange(*order), order)
+    update.notes[_UNMERGED] = [] if is_due else small + update.folders(SEEN_RECORDS)[len(before) :]

@@ -6,18 +6,24 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kinsift.schema import Table
 from kinsift.session import unless_set
 from kinsift.sources.filesystem import read_parquet, without_wildcards
 from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store, Update
+from kinsift.streaming.store_source import UnfollowableSourceError, follow
 
 # State grows with the cohort, so it is kept on disk rather than on the heap.
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Without this, catching up with a Python source would end after the one batch that a crash left.
+_CATCH_UP_SETTING = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,18 +36,20 @@ class Pace:
 CATCH_UP = Pace()
 
 
-class UnfollowableSourceError(ValueError):
-    """A stream over this source would lose or double rows."""
-
+def read_stream(source: Store, table: Table, pace: Pace, rereads_store: bool = False) -> DataFrame:
+    """The columns of ``table`` in ``source`` as a stream.
 
-def read_stream(source: Store, table: Table, store: Store, pace: Pace) -> DataFrame:
-    """A table of ``source`` as a stream, for a job that keeps its results in ``store``."""
-    # The path is a pattern, so that it may match a single file, a folder or nothing yet.
-    pattern = f"{without_wildcards(source.folder.path)}/{table.name}.{{parquet}}"
+    A load changes all tables of a store. So only a job that joins with no other table, or that
+    ``rereads_store`` for each batch, may keep running on one.
+    """
     if source.version:
-        pattern = _published_folders(source, table.name, store, pace)
-    elif not source.folder.exists("."):
+        if pace.every and not rereads_store:
+            raise UnfollowableSourceError("this job follows a store by catching up after each load")
+        return follow(source, table)
+    if not source.folder.exists("."):
         raise UnfollowableSourceError(f"{source.folder.path} doesn't exist")
+    # The path is a pattern, so that it may match a single file, a folder or nothing yet.
+    pattern = f"{without_wildcards(source.folder.path)}/{table.name}.{{parquet}}"
     return (
         source.spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", pace.files_per_batch)
@@ -55,20 +63,20 @@ def as_table(spark: SparkSession, batch: DataFrame) -> DataFrame:
     return read_parquet(spark, batch.schema, save(batch).folder.path)
 
 
-def run_stream(
+def start_stream(
     name: str,
     stream: DataFrame,
     store: Store,
     apply: Callable[[Update, DataFrame], object],
     pace: Pace,
     output_mode: str = "append",
-) -> None:
+) -> StreamingQuery:
     """Call ``apply`` on each batch, and publish what it changes as one version of the store.
 
     The batch's number is published with its changes. If Spark offers a batch again after a crash,
     it is either in the store whole, and is skipped, or not at all.
     """
-    progress, checkpoint = f"last batch of {name}", f"streams/{name}"
+    progress, checkpoint = _progress_note(name), f"streams/{name}"
     if store.notes.get(progress, -1) >= 0 and not store.folder.exists(checkpoint):
         raise UnfollowableSourceError(f"{store.folder.path} has {name}, but not its checkpoint")
 
@@ -83,31 +91,35 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
-    with unless_set(store.spark, _PROVIDER_SETTING, _ROCKSDB):
-        query = writer.start(checkpointLocation=store.folder.resolve(checkpoint))
-    query.awaitTermination()
-    if progress not in store.notes:
+    with (
+        unless_set(store.spark, _PROVIDER_SETTING, _ROCKSDB),
+        unless_set(store.spark, _CATCH_UP_SETTING, "true"),
+    ):
+        return writer.start(checkpointLocation=store.folder.resolve(checkpoint))
+
+
+def run_stream(
+    name: str,
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[Update, DataFrame], object],
+    pace: Pace,
+    output_mode: str = "append",
+) -> None:
+    """``start_stream``, and wait until it ends."""
+    try:
+        start_stream(name, stream, store, apply, pace, output_mode).awaitTermination()
+    except StreamingQueryException as error:
+        # A source runs in a process of its own, so its refusal arrives as text.
+        if refusal := re.search(f"{UnfollowableSourceError.__name__}: (.*)", str(error)):
+            raise UnfollowableSourceError(refusal[1]) from error
+        raise
+    if (progress := _progress_note(name)) not in store.notes:
         # No file has landed yet; an empty batch still gives readers the job's tables.
         with leaving_no_scratch(), store.update() as update:
             apply(update, store.spark.createDataFrame([], stream.schema))
             update.notes[progress] = -1
 
 
-def _published_folders(source: Store, name: str, store: Store, pace: Pace) -> str:
-    """One pattern for the folders that loads have added to a table; unpublished ones stay out.
-
-    ``store`` notes them, so that the next run can tell whether the table has only grown since.
-    """
-    if pace.every:
-        raise UnfollowableSourceError("to follow a store, catch up after each load")
-    parts, note = source.entry(name)["parts"], f"followed folders of {name}"
-    folders, followed = [part["rows"] for part in parts], store.notes.get(note, [])
-    if folders[: len(followed)] != followed or any("replaces" in part for part in parts):
-        raise UnfollowableSourceError(
-            f"rows of {name} were replaced or rewritten; follow a compacted store into a new folder"
-        )
-    [system] = {re.match(r"[^/]*(//[^/]*)?", folder)[0] for folder in folders}
-    with store.update() as update:
-        update.notes[note] = folders
-    paths = (without_wildcards(folder[len(system) + 1 :]).replace(",", r"\,") for folder in folders)
-    return f"{system}/{{{','.join(paths)}}}"
+def _progress_note(name: str) -> str:
+    return f"last batch of {name}"

@@ -1,22 +1,23 @@
 """Streams end with the batch result, whatever the order, the batches and the crashes."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kinsift.plans.common_sql import PARSED_DELIVERY
-from kinsift.plans.loader import load_delivery
+from kinsift.plans.loader import LoadStopped, load_delivery
 from kinsift.plans.maintenance import compact_store, working_copy
-from kinsift.schema import WIDE_TABLES
+from kinsift.schema import VARS, WIDE_TABLES
 from kinsift.sources.delivery import Delivery
 from kinsift.sources.filesystem import Folder
 from kinsift.sources.store import Store
 from kinsift.streaming import arrivals, ingest, monitors
 from kinsift.streaming import final_tables_sql as final
 from kinsift.streaming.runner import Pace, UnfollowableSourceError
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, local, rows_of, run_sql
 from tests.made_up import awkward_cohort, entry, file_lines, pair, record, variant_file, write_table
 
 STREAMS = [
@@ -120,10 +121,62 @@ def test_monitors_follow_the_loads_of_a_store(spark, cohort_dir, out_dir, tmp_pa
         assert_same_rows(catch_up(job), expected)
 
     compact_store(spark, out_dir, out_dir)
+    unchanged = run_sql(tmp_path, final.CARRIER_COUNTS)
+    assert_same_rows(catch_up(monitors.stream_allele_counts), unchanged)
+    with Store(spark, out_dir).update() as update:
+        update.replace("genos", update.table("genos").where("gt = 1"))
     with pytest.raises(UnfollowableSourceError, match="rewritten"):
         catch_up(monitors.stream_allele_counts)
 
 
+def test_a_running_follower_sees_each_load_once_across_a_restart(spark, tables, out_dir, tmp_path):
+    cohort = working_copy(spark, tables(vars=[record("A", "stored")]), out_dir)
+    results = Store(spark, str(tmp_path / "results"))
+
+    def load(*rec_ids, **options):
+        cells = [{"rec_id": name, "max_pop_af": 0, "cohort_af": len(name) - 1} for name in rec_ids]
+        lines = file_lines("1/variant_file", variant_file(cells))
+        delivery = Delivery.from_tables(spark, tables(manifest=[entry(1, "A")], file_lines=lines))
+        load_delivery(delivery, Store(spark, out_dir), **options)
+
+    follower = monitors.follow_rare_records(cohort, results, Pace(every="200 milliseconds"))
+    try:
+        load("a", "common")
+        with pytest.raises(LoadStopped):
+            load("x", max_tables=1)
+        load("a", "b")
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
+    seen = [("a", 1), ("b", 2), ("stored", 0)]
+    assert rows_of(results.table("rare_vars").select("rec_id", "load_no")) == seen
+
+    compact_store(spark, out_dir, out_dir, searchable=True)
+    load("c")
+    final_table = monitors.stream_rare_records(spark, out_dir, results.folder.path)
+    assert rows_of(final_table.select("rec_id", "load_no")) == sorted([*seen, ("c", 3)])
+    assert final_table.columns == [*VARS.columns, "load_no"]
+    with pytest.raises(UnfollowableSourceError, match="catching up"):
+        monitors.stream_allele_counts(spark, out_dir, pace=Pace(every="1 second"))
+
+
+def test_no_batch_writes_the_history_of_the_rare_pairs_again(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(monitors, "MAX_SEEN_FOLDERS", 1)
+    land(tmp_path, "comphet", [pair("A", "in vain", "v0", "never")])
+    land(tmp_path, "comphet", [pair("A", "at last", "v0", "v3")])
+    for n in range(4):
+        land(tmp_path, "vars", [record("A", f"v{n}")])
+    found = monitors.stream_rare_pairs(spark, str(tmp_path), out_dir, Pace(files_per_batch=1))
+    assert rows_of(found.select("var_dbid")) == [("A_at last",)]
+
+    def written(table):
+        files = local(out_dir).glob(f"data/{table}-*/*.parquet")
+        return Counter(name for f in files for name in pq.read_table(f)["var_dbid"].to_pylist())
+
+    assert sorted(written(monitors.SEEN_RECORDS).values()) == [1, 1, 2, 2]
+    assert written(monitors.WAITING_PAIRS)["A_in vain"] <= 2
+
+
 def test_a_source_that_does_not_exist_gives_no_false_all_clear(spark, tmp_path):
     with pytest.raises(UnfollowableSourceError, match="doesn't exist"):
         monitors.stream_rare_pairs(spark, str(tmp_path / "mistyped"))
