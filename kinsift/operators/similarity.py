@@ -1,24 +1,44 @@
-"""Finding all pairs of nearly equal sets through their rarest items."""
+"""Finding the pairs of nearly equal sets, where even unrelated sets have a third in common.
+
+Each set gets a MinHash signature, and sets that agree in all places of any *band* of it meet. Bands
+grow longer and more numerous with the number of sets, so that a set meets about as many unrelated
+ones as it has bands, while a pair on the threshold still meets in one. The work thus grows with
+about the 1.4th power of the sets. No bucket is capped, and every pair found is counted exactly.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.operators.numbering import number_rows
 from kinsift.operators.skew import KeySummary, tiled_self_join
 from kinsift.sources.scratch import Saved, leaving_no_scratch, save
+from kinsift.sources.shipping import ship_library
+
+N_PLACES = 1024
+
+# The similarity of the alleles that two unrelated people carry.
+BACKGROUND = 1 / 3
 
-# Keeps a bound that should be a whole number from being rounded up to the next.
-_ROUNDING = 1e-6
+# A pair is expected in this many bands even if its signatures fall a margin short of the threshold.
+_EXPECTED_BANDS, _BAND_MARGIN = 7, 0.04
+
+# A sketch has a bit per place, and its estimate a standard error of some 0.02.
+_SKETCH_MARGIN = 0.15
 
 
 def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
-    """All pairs ``a < b`` of sets with ``jaccard >= min_jaccard``, and their ``n_shared`` items.
+    """The pairs ``a < b`` of sets with ``jaccard >= min_jaccard``, and their ``n_shared`` items.
 
     ``members`` has one row per ``set_id`` and ``item``; it is read several times. Equal sets are
     found by a fingerprint and only one of them is searched for, so a flood of copies costs no
-    comparisons.
+    comparisons, and none is ever missed. Of the pairs right on the threshold, about one in a
+    thousand is, and fewer above it.
     """
     sets = _with_representatives(members, min_size)
     distinct = sets.where("set_id = representative")
@@ -40,23 +60,81 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
 
 
 def candidate_pairs(members: DataFrame, min_jaccard: float) -> Saved:
-    """Pairs ``one < other`` that include all similar ones; ``members`` have their set's ``size``.
+    """The pairs ``one < other`` that share a band, and whose sketches don't rule them out."""
+    with leaving_no_scratch() as save_result:
+        signed = signatures(members, min_jaccard)
+        pairs = banded_pairs(signed)
+        for end in ("one", "other"):
+            pairs = pairs.join(signed.select("set_id", "sketch").toDF(end, f"{end}_sketch"), end)
+        words = (f"bit_count(one_sketch[{n}] ^ other_sketch[{n}])" for n in range(N_PLACES // 64))
+        estimate = 1 - 2 * F.expr(" + ".join(words)) / N_PLACES
+        hopeful = pairs.where(estimate >= min_jaccard - _SKETCH_MARGIN)
+        return save_result(hopeful.select("one", "other"))
+
 
-    With items ordered from rare to common, the first item that two similar sets share comes early
-    in both, since enough shared ones must follow it (Xiao et al., "Efficient similarity joins for
-    near duplicate detection", 2008). So the items that everyone has never bring two sets together.
+def signatures(members: DataFrame, min_jaccard: float) -> DataFrame:
+    """The keys of each set's ``bands``, and its ``sketch``.
+
+    One hash deals the items to places, and each place keeps its least (Li, Owen and Zhang, "One
+    permutation hashing", 2012). So an item is hashed once, and no set is ever gathered whole.
     """
-    with leaving_no_scratch() as save_result:
-        holders = KeySummary.of(members.groupBy("item").count(), "count")
-        counted = holders.attach(members, ["item"], spread_by=["set_id"])
-        ranked = number_rows(counted, "set_id", [F.desc("count"), "item"], "n_left")
-        is_early = F.col("n_left") >= _at_least(F.col("size") * min_jaccard)
-        prefixes = save(ranked.where(is_early & (F.col("count") > 1))).rows
-        needed = _at_least(F.expr("one.size + other.size") * (min_jaccard / (1 + min_jaccard)))
-        met = tiled_self_join(prefixes, ["item"], "set_id").where("one.set_id != other.set_id")
-        hopeful = met.where(F.least("one.n_left", "other.n_left") >= needed)
-        ids = hopeful.selectExpr("one.set_id AS one", "other.set_id AS other")
-        return save_result(ids.distinct())
+    hashed = members.select("set_id", F.xxhash64("item").alias("hash"))
+    least = hashed.groupBy("set_id", F.pmod("hash", F.lit(N_PLACES))).min("hash")
+    minima = save(least.groupBy("set_id").agg(F.collect_list("min(hash)").alias("minima")))
+    places, weights = _bands(minima.n_rows, min_jaccard)
+    ship_library(members.sparkSession)
+
+    @F.arrow_udf("bands array<long>, sketch array<long>")
+    def sign(lists: pa.Array) -> pa.Array:
+        bands, sketches = [], []
+        for own in lists:
+            signature = _filled(own.values.to_numpy().view(np.uint64))
+            bands.append((signature[places] * weights).sum(axis=1).view(np.int64))
+            sketches.append(np.packbits(signature * _tables()[1] >> 63).view(np.int64))
+        columns = [pa.array(values, pa.list_(pa.int64())) for values in (bands, sketches)]
+        return pa.StructArray.from_arrays(columns, ["bands", "sketch"])
+
+    signed = minima.rows.select("set_id", sign("minima").alias("signed"))
+    return save(signed.select("set_id", "signed.*")).rows
+
+
+def banded_pairs(signed: DataFrame) -> DataFrame:
+    """The distinct pairs ``one < other`` of ``signatures`` that share a band."""
+    postings = signed.select("set_id", F.explode("bands").alias("band"))
+    met = tiled_self_join(postings, ["band"], "set_id").where("one.set_id != other.set_id")
+    return met.selectExpr("one.set_id AS one", "other.set_id AS other").distinct()
+
+
+def _bands(n_sets: int, min_jaccard: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each band and their weights; a last weight of 0 makes a band shorter."""
+    length = math.log(9 * max(n_sets, 1)) / -math.log(min(BACKGROUND, min_jaccard / 2))
+    n_bands = math.ceil(_EXPECTED_BANDS / ((1 - _BAND_MARGIN) * min_jaccard) ** length)
+    rng, shape = np.random.default_rng(0), (n_bands, math.ceil(length))
+    weights = rng.integers(1 << 64, size=shape, dtype=np.uint64) | 1
+    if length > 1:
+        weights[: int(-length % 1 * n_bands), -1] = 0
+    return rng.integers(N_PLACES, size=shape), weights
+
+
+def _filled(minima: np.ndarray) -> np.ndarray:
+    """The signature, in which each empty place borrows from the first full one in its own order.
+
+    Two sets then still agree in a place as often as they are similar (Shrivastava, "Optimal
+    densification for fast and accurate minwise hashing", 2017).
+    """
+    signature, full = np.zeros(N_PLACES, np.uint64), (minima % N_PLACES).astype(np.intp)
+    if len(full) < N_PLACES:
+        signature = minima[_tables()[0][full].argmin(axis=0)]
+    signature[full] = minima
+    return signature
+
+
+@cache
+def _tables() -> tuple[np.ndarray, np.ndarray]:
+    """In each column an order of the places; and for each place a factor that picks its bit."""
+    rng = np.random.default_rng(1)
+    orders = rng.random((N_PLACES, N_PLACES)).argsort(axis=0).astype(np.int16)
+    return orders, rng.integers(1 << 64, size=N_PLACES, dtype=np.uint64) | 1
 
 
 def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
@@ -74,10 +152,6 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
     return KeySummary.of(equal, "n_copies").attach(prints, content, spread_by=["set_id"])
 
 
-def _at_least(bound: Column) -> Column:
-    return F.ceil(bound - _ROUNDING)
-
-
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """``n_shared`` for each candidate pair; only the members of candidates are shuffled."""
     involved = candidates.selectExpr("explode(array(one, other)) AS set_id").distinct()

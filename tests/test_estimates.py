@@ -2,13 +2,14 @@
 
 import bisect
 import itertools
+import math
 import random
 
 import pyarrow as pa
 import pytest
 
 from kinsift.operators import skew
-from kinsift.operators.similarity import candidate_pairs
+from kinsift.operators.similarity import banded_pairs, candidate_pairs, signatures
 from kinsift.plans import estimates
 from kinsift.plans.common_sql import RARE
 from tests.compare import rows_of, run_sql
@@ -94,3 +95,19 @@ def test_common_alleles_do_not_make_candidates_grow_faster_than_samples(spark):
         assert found >= {(10 * n, n_people + n) for n in range(n_people // 10)}
         n_candidates.append(len(found))
     assert n_candidates[1] <= 2.3 * n_candidates[0]
+
+
+def test_with_few_rare_alleles_a_small_and_falling_share_of_all_pairs_meets(spark):
+    """Made-up people have 95 of 185 common alleles and 5 of their own: a similarity of a third."""
+    rng, shares = random.Random(0), []
+    for n_people in (300, 600, 1200):
+        own = (range(1000 + 5 * n, 1005 + 5 * n) for n in range(n_people))
+        sets = [[*rng.sample(range(185), 95), *rare] for rare in own]
+        on_the_limit = {(n, n_people + n // 3) for n in range(0, n_people, 3)}
+        sets += [rng.sample(held, 70) for held in sets[::3]]
+        rows = [(n, item) for n, held in enumerate(sets) for item in held]
+        members = spark.createDataFrame(pa.table(list(zip(*rows)), ["set_id", "item"]))
+        met = set(rows_of(banded_pairs(signatures(members, 0.7))))
+        assert len(met & on_the_limit) >= 0.99 * len(on_the_limit)
+        shares.append(len(met) / math.comb(len(sets), 2))
+    assert shares[0] < 0.06 and all(b < 0.8 * a for a, b in itertools.pairwise(shares)), shares
