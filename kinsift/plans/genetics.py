@@ -138,6 +138,49 @@ def pair_phase_by_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     ).fillna("unknown", ["v1_origin", "v2_origin", "phase"])
 
 
+def trio_compound_het_genes(
+    spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Find the genes in which an affected child got a rare allele from each parent.
+
+    ``n_unlisted`` counts the combinations that the sender's pairs lack. It is the product of the
+    two lists' sizes less the listed ones, so the combinations themselves are never formed.
+    """
+    tables = read_tables(spark, data_dir, "vars", "genos", "samples", "comphet", "genes_hpo")
+    records, calls, people, pairs, gene_scores = tables
+    family_gene, child_gene = ["pid", "gene"], ["pid", "sample_id", "gene"]
+    parents = {"paternal": "father", "maternal": "mother"}
+    by_origin = [f"if({who} > 0, var_uniqueid, NULL) AS {name}" for name, who in parents.items()]
+    rare = records.where(P.is_rare(limits)).select(*FAMILY_ALLELE, "gene").distinct()
+    inherited = save(
+        trio_genotypes(calls, trios(people).where(F.col("affected") == G.AFFECTED))
+        .where("child = 1 AND (father > 0) != (mother > 0)")
+        .join(rare, FAMILY_ALLELE)
+        .selectExpr(*child_gene, *by_origin)
+    ).rows
+    lists = [F.sort_array(F.collect_list(parent)).alias(f"{parent}_alleles") for parent in parents]
+    n_combinations = F.size("paternal_alleles").cast("long") * F.size("maternal_alleles")
+    genes = save(inherited.groupBy(*child_gene).agg(*lists).where(n_combinations > 0)).rows
+
+    nearby = pairs.join(genes, family_gene, "left_semi")
+    either_way = "stack(2, v1_allele, v2_allele, v2_allele, v1_allele) AS (paternal, maternal)"
+    n_listed = (
+        describe_members(nearby, records, allele=F.col("var_uniqueid"))
+        .selectExpr(*family_gene, either_way)
+        .distinct()
+        .join(inherited.drop("maternal"), [*family_gene, "paternal"])
+        .join(inherited, [*child_gene, "maternal"], "left_semi")
+        .groupBy(*child_gene)
+        .count()
+    )
+    n_unlisted = (n_combinations - F.coalesce("count", F.lit(0))).alias("n_unlisted")
+    return (
+        genes.join(n_listed, child_gene, "left")
+        .join(gene_scores, family_gene, "left")
+        .select(*child_gene, "gado_perc", "paternal_alleles", "maternal_alleles", n_unlisted)
+    )
+
+
 def sample_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute per-sample figures that give away poor or contaminated samples."""
     calls = Store(spark, data_dir).table("genos")

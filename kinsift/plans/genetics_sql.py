@@ -166,3 +166,24 @@ numbered AS (
 SELECT pid, sampleid, chr, min(start_pos) AS run_start, max(start_pos) AS run_end,
     count(*) AS n_sites
 FROM numbered GROUP BY pid, sampleid, chr, run HAVING n_sites >= 3"""
+
+COMPOUND_HET_GENES = f"""{_WITH_TRIO_SITES},
+inherited AS (
+    SELECT DISTINCT pid, sample_id, gene, var_uniqueid, father, mother
+    FROM sites JOIN vars USING (pid, var_uniqueid) WHERE affected = 2 AND child = 1 AND {RARE}
+),
+listed AS (
+    SELECT DISTINCT p.pid, p.gene, list_sort([a.var_uniqueid, b.var_uniqueid]) AS alleles,
+        true AS found
+    FROM comphet p JOIN vars a ON a.var_dbid = v1 JOIN vars b ON b.var_dbid = v2
+),
+combined AS (
+    SELECT pid, sample_id, gene, his.var_uniqueid AS paternal, hers.var_uniqueid AS maternal,
+        list_sort([paternal, maternal]) AS alleles
+    FROM inherited his JOIN inherited hers USING (pid, sample_id, gene)
+    WHERE his.father > 0 AND his.mother = 0 AND hers.mother > 0 AND hers.father = 0
+)
+SELECT pid, sample_id, gene, gado_perc, list_sort(list(DISTINCT paternal)) AS paternal_alleles,
+    list_sort(list(DISTINCT maternal)) AS maternal_alleles, count(*) - count(found) AS n_unlisted
+FROM combined LEFT JOIN listed USING (pid, gene, alleles) LEFT JOIN genes_hpo USING (pid, gene)
+GROUP BY ALL"""

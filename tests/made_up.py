@@ -158,6 +158,12 @@ def _awkward_store(rng: random.Random) -> dict[str, list[dict]]:
         allele = {"var_uniqueid": on_x, "chr": "chrX", "hom_unaff": 0}
         records += [record("A", f"x{nth}{gene}", gene=gene, **allele) for gene in ("VHL", "DSP")]
         calls += [call("A", "mum", on_x, gt, gq), call("A", "son", on_x, 2)]
+    trio = ("kid", "pa", "ma")
+    people.append(person("a", *trio, affected=2))
+    for nth, copies in enumerate(["110", "101", "120"]):
+        records.append(record("a", f"t{nth}", var_uniqueid=f"chr7_{nth}_A_G"))
+        calls += [call("a", who, f"chr7_{nth}_A_G", int(gt)) for who, gt in zip(trio, copies)]
+    pairs.append(pair("a", "of the trio", "t1", "t0"))
     fits = (None, 0.0, 0.5, 0.9, 0.9, 1.0)
     return {
         "vars": records,
