@@ -17,15 +17,18 @@ from kinsift.models import ancestry, phenotypes, scoring
 from kinsift.plans import (
     audits,
     candidates,
+    colocated,
     estimates,
     extracts,
     genetics,
     layout_queries,
     loads,
+    lookups,
     maintenance,
     relatedness,
     reports,
     scripting,
+    sql_access,
 )
 from kinsift.plans.loader import load_files
 from kinsift.schema import LAYOUTS
@@ -37,10 +40,19 @@ from kinsift.streaming.runner import Pace
 _JOB_MODULES = (
     *(loads, layout_queries, maintenance, audits, reports, candidates, scripting, extracts),
     *(genetics, relatedness, estimates, scoring, ancestry, phenotypes, ingest, arrivals, monitors),
+    *(lookups, colocated, sql_access),
 )
 
 # Job arguments that are made of several settings.
-_COMPOUND_ARGUMENTS = {"limits": Limits, "pace": Pace}
+_COMPOUND_ARGUMENTS = {"limits": Limits, "pace": Pace, "lookups": lookups.Lookups}
+
+_LOAD_SWITCHES = {
+    "genotypes": "also store a call per sample",
+    "genotype_text": "and its cells as written",
+    "searchable": "file a new store for lookups, small deliveries and joins",
+    "keep_non_numbers": "keep the text that stands in numeric columns",
+    "skip_damaged": "set a cut or corrupt gzip file aside instead of stopping",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,12 +80,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("kinsift").setLevel(logging.INFO)
     spark = build_session(f"kinsift {options.command}")
     if options.command == "load":
-        how = (options.layout, options.genotypes, options.base, options.genotype_text)
-        _describe(load_files(spark, options.index, options.out, *how))
+        how = {name: getattr(options, name) for name in ("layout", *_LOAD_SWITCHES)}
+        _describe(load_files(spark, options.index, options.out, base_dir=options.base, **how))
     elif options.command == "show":
         _describe(Store(spark, options.store))
+    elif options.command == "sql":
+        sql_access.query_store(spark, options.store, options.query).show(options.rows, truncate=40)
     else:
-        settings = dict(map(_setting, options.set))
+        settings = dict(assignment.partition("=")[::2] for assignment in options.set)
         _run(spark, options.job, options.data, options.out, settings).show(truncate=40)
         if options.out:
             _describe(Store(spark, options.out))
@@ -87,15 +101,20 @@ def _describe(store: Store) -> None:
 
 
 def _run(
-    spark: SparkSession, name: str, data_dir: str, out_dir: str | None, settings: dict[str, Any]
+    spark: SparkSession, name: str, data_dir: str, out_dir: str | None, texts: dict[str, str]
 ) -> DataFrame:
     """Run a job. If it writes nothing itself, its result is kept in ``out_dir`` under its name."""
     job = jobs()[name]
     parameters = inspect.signature(job).parameters
+    texts, settings = dict(texts), {}
     for argument, kind in _COMPOUND_ARGUMENTS.items():
-        if argument in parameters:
-            names = [field.name for field in dataclasses.fields(kind) if field.name in settings]
-            settings[argument] = kind(**{name: settings.pop(name) for name in names})
+        given = [field for field in dataclasses.fields(kind) if field.name in texts]
+        if argument in parameters and given:
+            values = {field.name: _value(texts.pop(field.name), field.type) for field in given}
+            settings[argument] = kind(**values)
+    if unknown := texts.keys() - parameters.keys():
+        raise TypeError(f"{name} takes no {', '.join(sorted(unknown))}")
+    settings |= {key: _value(text, parameters[key].annotation) for key, text in texts.items()}
     if "out_dir" in parameters:
         return job(spark, data_dir, out_dir=out_dir, **settings)
     result = job(spark, data_dir, **settings)
@@ -105,12 +124,15 @@ def _run(
         return update.replace(name, result).rows
 
 
-def _setting(assignment: str) -> tuple[str, Any]:
-    name, _, value = assignment.partition("=")
+def _value(text: str, annotation: str) -> Any:
+    """A setting read as JSON; where text is expected, an id such as 1001 or null stays text."""
     try:
-        return name, json.loads(value)
+        value = json.loads(text)
     except json.JSONDecodeError:
-        return name, value
+        return text
+    if "str" not in annotation or isinstance(value, str):
+        return value
+    return list(map(str, value)) if isinstance(value, list) and "Sequence" in annotation else text
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -120,12 +142,17 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", help="list a store's tables, and where its exports are")
     show.add_argument("store")
 
+    sql = commands.add_parser("sql", help="query a store's tables by name")
+    sql.add_argument("store")
+    sql.add_argument("query", help="Spark SQL, which may call the screens' tests")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     load = commands.add_parser("load", help="load the files that an index names into a store")
     load.add_argument("index", help="tab-separated index with one line per family")
     load.add_argument("out", help="folder of the store, which may exist already")
     load.add_argument("--layout", choices=LAYOUTS, default="wide")
-    load.add_argument("--genotypes", action="store_true", help="also store a call per sample")
-    load.add_argument("--genotype-text", action="store_true", help="and its cells as written")
+    for name, meaning in _LOAD_SWITCHES.items():
+        load.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
     load.add_argument("--base", help="where relative paths start (default: the index's folder)")
 
     run = commands.add_parser("run", help="run a job and show the start of its result")
@@ -137,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="an argument of the job, a screen limit or a stream's pace; JSON or plain text",
+        help="an argument of the job, a screen limit, a lookup or a stream's pace; lists as JSON",
     )
     return parser
 

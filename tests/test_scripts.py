@@ -102,7 +102,7 @@ def test_an_export_keeps_the_order_in_which_its_table_was_made(spark, out_dir, r
         .output ../ranked.txt
         SELECT * FROM ranked;""")
     ids = [line.split("|")[0] for file in exported(f"{out_dir}/_._ranked.txt") for [line] in file]
-    assert len(ids) == 1506 and ids == sorted(ids, reverse=True)
+    assert len(ids) == 1509 and ids == sorted(ids, reverse=True)
 
 
 def test_scripts_build_on_each_other_and_a_failed_one_leaves_nothing(spark, out_dir, run):
@@ -131,6 +131,7 @@ def test_a_later_script_sees_the_source_as_it_is_then(spark, tables, out_dir, tm
         "comphet p LEFT JOIN vars v ON v.var_dbid IN (p.v1, p.v2)",
         "vars v, comphet p WHERE v.var_dbid IN (p.v1, p.v2)",
         "comphet p WHERE EXISTS (SELECT 1 FROM vars v WHERE v.var_dbid IN (p.v1, p.v2))",
+        "families p WHERE n_all < (SELECT count(*) FROM comphet, vars v WHERE v.var_dbid > v1)",
     ],
 )
 def test_a_join_of_all_pairs_is_refused_however_it_is_spelled(run, as_if_large, tables_joined):
@@ -138,6 +139,15 @@ def test_a_join_of_all_pairs_is_refused_however_it_is_spelled(run, as_if_large,
         run(f"SELECT p.pid FROM {tables_joined}")
 
 
+def test_a_join_with_a_single_row_runs_and_text_is_not_taken_for_a_plan(run, as_if_large):
+    made = run("""
+        CREATE TEMPORARY FUNCTION share(part BIGINT, whole BIGINT) RETURN part / whole;
+        CREATE TABLE total AS SELECT sum(n_all) AS n FROM families WHERE pid <> 'CartesianProduct';
+        CREATE TABLE shares AS SELECT pid, share(n_all, n) AS part FROM families, total;
+        SELECT pid, n FROM families, (SELECT count(*) AS n FROM vars);""")
+    assert rows_of(made) == [("result", "export", 8), ("shares", "table", 8), ("total", "table", 1)]
+
+
 def test_the_view_of_pair_members_takes_the_place_of_such_a_join(spark, awkward_dir, out_dir, run):
     listed = "SELECT p.var_dbid, v.gene FROM {} p JOIN vars v ON v.var_dbid {}"
     run(f"CREATE TABLE members AS {listed.format('pair_members', '= p.member_id')}")
@@ -168,3 +178,19 @@ def test_the_command_line_passes_limits_and_keeps_the_result(spark, tables, out_
     assert Store(spark, out_dir).table("rare_records").count() == 1
     cli.main(["jobs"])
     assert "splice_screen\n    Write all tables" in capsys.readouterr().out
+
+
+def test_the_command_line_takes_one_plain_value_for_a_list(spark, tables, out_dir, tmp_path):
+    new = {"sup_dnm": 1, "het_unaff": 0, "hom_unaff": 0, "cohort_het": 1}
+    pids = ("KINDRED_1", "1001", "K")
+    data = tables(
+        vars=[record(pid, "v1", **new) for pid in pids],
+        families=[{"pid": pid, "n_all": 3} for pid in pids],
+        genes_hpo=[{"pid": pid, "gene": "VHL"} for pid in pids],
+    )
+    cli.main(["run", "denovo_panel_report", data, "--out", out_dir, "--set", "genes=VHL"])
+    assert Store(spark, out_dir).table("denovo_panel_report").count() == 3
+    for pid in pids[:2]:
+        copy = str(tmp_path / pid)
+        cli.main(["run", "withdraw_families", data, "--out", copy, "--set", f"pids={pid}"])
+        assert {row.pid for row in Store(spark, copy).table("vars").collect()} == set(pids) - {pid}
