@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from kinsift.llm.memory import release_memory
+
 Texts = pa.Array | pa.ChunkedArray
 
 # Work arrays take some twenty times the size of the text that they describe.
@@ -48,10 +50,11 @@ def text_slices(texts: Texts, n_bytes: int = TEXT_BYTES_PER_SLICE) -> Iterator[s
 def small_batches(
     batches: Iterable[pa.RecordBatch], n_bytes: int = TEXT_BYTES_PER_SLICE
 ) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut by the size of their ``text`` column."""
+    """``batches`` cut by the size of their ``text`` column; work space is freed after each."""
     for batch in batches:
         for rows in text_slices(batch["text"], n_bytes):
             yield batch[rows]
+        release_memory()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

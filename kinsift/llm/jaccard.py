@@ -268,7 +268,7 @@ def _profiles(docs: DataFrame, shingle_words: int, similarity: Fraction) -> Data
         return _describe(bucket, shingles.view(np.int64), levels, bounds, similarity)
 
     asked = buckets.ask(count, "bucket long, shard long, prints binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(_levels, "bucket long, shard long, levels binary")
+    answers = parcels.answer(asked, _levels, "bucket long, shard long, levels binary")
     return buckets.receive(answers, describe, _PROFILE)
 
 

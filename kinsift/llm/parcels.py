@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinsift.llm.arrays import binary_cells, run_bounds, utf8
+from kinsift.llm.memory import releasing
 from kinsift.session import shuffle_partitions
 from kinsift.sources.shipping import ship_library
 
@@ -50,7 +51,7 @@ class Buckets:
 
     def ask(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``step`` to each bucket."""
-        return self.rows.groupBy("bucket").applyInArrow(lambda docs: step(docs), schema)
+        return self.rows.groupBy("bucket").applyInArrow(releasing(step), schema)
 
     def receive(
         self,
@@ -64,7 +65,12 @@ class Buckets:
             return step(docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]), parcels)
 
         together = self.rows.groupBy("bucket").cogroup(answers.groupBy("bucket"))
-        return together.applyInArrow(in_order, schema)
+        return together.applyInArrow(releasing(in_order), schema)
+
+
+def answer(asked: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``step`` to the parcels of each shard."""
+    return asked.groupBy("shard").applyInArrow(releasing(step), schema)
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:

@@ -160,11 +160,11 @@ def _with_repeats(
         return ", ".join(f"{name} binary" for name in names)
 
     probes = buckets.ask(probe, f"bucket long, shard long, {cells('prints', 'flags')}")
-    anchors = probes.groupBy("shard").applyInArrow(_anchors, f"bucket long, {cells('keys')}")
+    anchors = parcels.answer(probes, _anchors, f"bucket long, {cells('keys')}")
     asked = cells("prints", "is_repeated", "doc_id", "text_at", "at")
     extended = buckets.receive(anchors, extend, f"bucket long, shard long, {asked}")
     answered = cells("at", "is_source", "source_id", "source_start")
-    sources = extended.groupBy("shard").applyInArrow(_earliest_places, f"bucket long, {answered}")
+    sources = parcels.answer(extended, _earliest_places, f"bucket long, {answered}")
     return buckets.receive(sources, chain, schema)
 
 
