@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -30,8 +30,8 @@ class Filing:
 
     owner: str | None = None
     scoped_id: str | None = None
-    curve: Sequence[Sequence[str]] = ()
-    bucket_key: Sequence[str] = ()
+    curve: list[list[str]] = field(default_factory=list)
+    bucket_key: list[str] = field(default_factory=list)
     n_shelves: int = 0
     n_buckets: int = 0
 
