@@ -4,6 +4,10 @@ A filter is a direction, and holds the unit vectors whose inner product with it
 The directions are the words of random product codes, so a vector finds all of its filters among
 billions by looking at a few hundred sub-words (Becker, Ducas, Gama and Laarhoven, "New directions
 in nearest neighbor searching", 2016). Vectors that share a filter are compared exactly.
+
+A cloud of near copies would meet in all pairs, in each of its filters. So the vectors of a crowded
+filter that lie within half the angle of a link from their mean form a *ball*. By the triangle
+inequality any two of them are linked, and they are only compared with vectors outside of it.
 """
 
 from __future__ import annotations
@@ -15,12 +19,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.llm.arrays import list_cells, run_bounds
-from kinsift.llm.columns import is_finite_vector
-from kinsift.llm.groups import frugal_workspace, with_groups
+from kinsift.llm.columns import is_finite_vector, let
+from kinsift.llm.groups import frugal_workspace, summarised, with_groups
 from kinsift.llm.words import scramble
 from kinsift.operators.graph import connected_components
 from kinsift.session import shuffle_partitions
@@ -39,6 +43,9 @@ _ROWS_PER_POOL = 20_000
 # A cap is at least this many times as wide as the angle of a link, or links would rarely fit in.
 _CAP_WIDTH = 3
 
+# A ball is narrower by this much in cosine, so that no rounding error can make a link.
+_BALL_MARGIN = 1e-9
+
 
 def cosine_groups(
     vectors: DataFrame,
@@ -50,9 +57,10 @@ def cosine_groups(
     """``vec_id``, ``n_links`` and ``component_id``, the smallest id that links lead to.
 
     Rows are compared if their ``within`` values are equal and their vectors are of one length. No
-    link has a cosine below ``threshold``; more ``n_codes`` miss fewer links above it. Counting the
-    links of a group of different but similar vectors takes matrix products of the square of its
-    size, spread over tasks; no pairs leave a task, and exact copies are compared only once.
+    link has a cosine below ``threshold``; more ``n_codes`` miss fewer links above it. Exact and
+    near copies cost no comparisons among themselves. Counting the links of a cloud that is wider
+    than a link takes matrix products of the square of its size, spread over tasks; no pairs leave
+    a task.
 
     A row with a null ``within`` value, or whose vector is null, zero, or has a null or non-finite
     component, has no links. Every row gets a row, and repeated rows are copies. A row with a null
@@ -87,7 +95,13 @@ def cosine_groups(
     added = {"node": F.monotonically_increasing_id(), "filters": filters_of("scope", "embedding")}
     with frugal_workspace(vectors.sparkSession) as workspace:
         classes = workspace.save(distinct.withColumns(added)).rows
-        found = workspace.save(_compare(classes, threshold, tile_side, workspace)).rows
+        if (in_balls := _balls(classes, threshold, tile_side, workspace)) is not None:
+            compared = classes.join(in_balls.selectExpr("node", "root AS ball"), "node", "left")
+            found = _compare(compared, threshold, tile_side, workspace).unionByName(in_balls)
+        else:
+            compared = classes.withColumn("ball", F.lit(None))
+            found = _compare(compared, threshold, tile_side, workspace)
+        found = workspace.save(found).rows
         to_roots = found.selectExpr("node AS a", "root AS b")
         components = workspace.keep(connected_components(to_roots, point_to_hubs=True)).rows
         partners = found.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
@@ -167,30 +181,80 @@ def _filters(
     return list_cells(keys[order], np.searchsorted(owner[order], np.arange(len(scopes) + 1)))
 
 
+def _balls(
+    classes: DataFrame, threshold: float, side: int, workspace: Workspace
+) -> DataFrame | None:
+    """Each ``node`` in a ball, its ``n_partners`` there and the ball's ``root``, if any."""
+    postings = classes.select("node", F.explode("filters").alias("filter"))
+    sizes = postings.groupBy("filter").count().where(F.col("count") > side)
+    if not (crowded := summarised(workspace, sizes, "count")).saved.n_rows:
+        return None
+    fullest = F.max(F.struct("count", "filter"))["filter"].alias("filter")
+    chosen = crowded.attach(postings, ["filter"], ["node"]).groupBy("node").agg(fullest)
+    cloud, unit = ["scope", "filter"], _direction(F.col("embedding").cast("array<double>"))
+    vectors = classes.join(chosen, "node").select(*cloud, "node", "copies", unit.alias("unit"))
+    vectors = workspace.save(vectors).rows
+
+    parts = vectors.select(*cloud, F.posexplode("unit").alias("axis", "part"))
+    sums = parts.groupBy(*cloud, "axis").agg(F.sum("part").alias("total"), F.count("*").alias("n"))
+    totals = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("totals")
+    means = sums.groupBy(*cloud, "n").agg(totals).withColumn("mean", _direction(F.col("totals")))
+    around = summarised(workspace, means, "n").attach(vectors, cloud, ["node"])
+    least_cosine = math.sqrt((1 + threshold) / 2) + _BALL_MARGIN
+    inside = around.where(_dot(F.col("unit"), F.col("mean")).between(least_cosine, 2))
+    members = workspace.save(inside.select(*cloud, "node", "copies")).rows
+    balls = members.groupBy(*cloud).agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    counted = summarised(workspace, balls, "n").attach(members, cloud, ["node"])
+    return counted.selectExpr("node", "n - copies AS n_partners", "root")
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _direction(vector: Column) -> Column:
+    length = F.sqrt(_dot(vector, vector))
+    return let(length, lambda divisor: F.transform(vector, lambda x: F.try_divide(x, divisor)))
+
+
 def _compare(classes: DataFrame, threshold: float, side: int, workspace: Workspace) -> DataFrame:
     """Per tile in which a ``node`` has links, their ``n_partners`` and a connected ``root``."""
-    postings = classes.select("node", F.explode("filters").alias("filter"))
-    members = [F.count("*").alias("size"), F.min("node"), F.bit_xor(F.xxhash64("node"))]
-    sized = postings.groupBy("filter").agg(*members).toDF("filter", "size", "first", "checksum")
+    classes = classes.withColumn("ball", F.coalesce("ball", "node"))
+    postings = classes.select("node", "ball", F.explode("filters").alias("filter"))
+    by_ball = postings.groupBy("filter", "ball").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("checksum")
+    )
+    sized = by_ball.groupBy("filter").agg(
+        F.sum("n").alias("size"),
+        F.max(F.struct("n", "ball")).alias("main"),
+        F.bit_xor("checksum").alias("checksum"),
+    )
     # Of filters with the same members only the smallest can be the first that a pair shares.
-    crowded = sized.where("size > 1").groupBy("size", "first", "checksum").min("filter")
-    crowded = crowded.select(F.col("min(filter)").alias("filter"), "size")
-    n_blocks = F.ceil(F.col("size") / side)
-    shared = workspace.save(crowded, n_placed=F.sum(F.col("size") * n_blocks))
+    mixed = sized.where("size > main.n").groupBy("size", "main", "checksum").min("filter")
+    # A filter's main ball has the last blocks, which meet only the others.
+    n_apart = F.expr(f"if(size > {side} AND main.n > 1, main.n, 0)")
+    n_first, n_last = F.ceil((F.col("size") - n_apart) / side), F.ceil(n_apart / side)
+    n_placed = F.col("size") * n_first + (F.col("size") - n_apart) * n_last
+    mixed = mixed.withColumnRenamed("min(filter)", "filter").drop("checksum")
+    shared = workspace.save(mixed, n_placed=F.sum(n_placed))
 
     n_tasks = shuffle_partitions(classes.sparkSession)
     n_pools = max(4 * n_tasks, (shared.figures["n_placed"] or 0) // _ROWS_PER_POOL)
-    block, partner = F.col("block"), F.col("partner")
+    block, partner, lot = F.col("block"), F.col("partner"), F.xxhash64("node")
+    is_apart = (n_apart > 0) & (F.col("ball") == F.col("main.ball"))
+    own_block = F.when(is_apart, n_first + F.pmod(lot, n_last)).otherwise(F.pmod(lot, n_first))
+    n_partners = n_first + F.when(is_apart, 0).otherwise(n_last)
     tile = {"low": F.least(block, partner), "high": F.greatest(block, partner)}
     placed = (
-        postings.join(shared.rows, "filter")
+        postings.drop("ball")
+        .join(shared.rows, "filter")
         .join(classes, "node")
         .withColumn("earlier", F.filter("filters", lambda other: other < F.col("filter")))
-        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumn("block", own_block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns(tile)
         .withColumn("pool", F.pmod(F.xxhash64("filter", *tile), F.lit(n_pools)))
-        .select("pool", "filter", "scope", *tile, "block", "node", "copies", "embedding", "earlier")
+        .select(*"pool filter scope low high block node ball copies embedding earlier".split())
     )
 
     def compare_pool(pool: pa.Table) -> pa.Table:
@@ -205,6 +269,7 @@ def _compare_tiles(pool: pa.Table, threshold: float) -> Iterator[np.ndarray]:
     tile = ["filter", "scope", "low", "high"]
     pool = pool.sort_by([(name, "ascending") for name in [*tile, "block"]])
     node, copies, block = (pool[name].to_numpy() for name in ("node", "copies", "block"))
+    ball = pool["ball"].to_numpy()
     embeddings, earlier = pool["embedding"].combine_chunks(), pool["earlier"].combine_chunks()
     bounds = run_bounds(*(pool[name].to_numpy() for name in tile)).tolist()
     is_diagonal = pc.equal(pool["low"], pool["high"]).to_numpy()
@@ -219,8 +284,8 @@ def _compare_tiles(pool: pa.Table, threshold: float) -> Iterator[np.ndarray]:
             b = b + n_low
         if not len(a):
             continue
-        # A pair counts only in the first filter that it shares.
-        is_new = ~_share_a_filter(earlier[start:end])[a, b]
+        # A pair counts only in the first filter that it shares, and not if its ball has counted it.
+        is_new = ~_share_a_filter(earlier[start:end])[a, b] & (ball[start + a] != ball[start + b])
         a, b, weight = a[is_new], b[is_new], copies[start:end]
         n_partners = np.bincount(a, weight[b], n) + np.bincount(b, weight[a], n)
         roots = node[start + _roots(n, a, b)]

@@ -7,6 +7,7 @@ import pytest
 
 from kinsift.llm.cap_filters import ProductCode, codes_needed, cosine_groups
 from kinsift.llm.queries import near_duplicate_vectors
+from kinsift.sources.scratch import Workspace
 from tests.llm.corpus import brute_force_groups, embeddings, unordered
 
 
@@ -59,6 +60,23 @@ def test_a_crowd_in_many_tiles_copies_and_odd_rows(spark):
     assert unordered(found) == unordered(brute_force(rows, 0.98))
 
 
+def test_a_cloud_of_near_copies_is_shipped_in_proportion_to_its_size(spark, monkeypatch):
+    saved, save = [], Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda *a, **k: saved.append(save(*a, **k)) or saved[-1])
+    for size in (500, 1000):
+        rng = np.random.default_rng(0)
+        centre = unit(rng.standard_normal((1, 64)))
+        fringe = [at_cosine(rng, centre[[0] * 6], cosine) for cosine in (0.99, 0.981, 0.97)]
+        vectors = np.concatenate([*fringe, at_cosine(rng, centre[[0] * size], 0.998)]).tolist()
+        # The codes follow the number of rows, so exact copies give both clouds the same filters.
+        vectors += [vectors[-1]] * (1001 - size)
+        rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)]
+        found = cosine_groups(embeddings(spark, rows), tile_side=32)
+        assert unordered(found) == unordered(brute_force(rows, 0.98))
+    small, large = (table.figures["n_placed"] for table in saved if "n_placed" in table.figures)
+    assert large < 2.5 * small
+
+
 @pytest.mark.parametrize("dimension, n_rivals", [(3, 10**6), (64, 100), (64, 10**9), (384, 10**7)])
 def test_pairs_right_on_the_threshold_share_a_filter(dimension, n_rivals):
     rng, found = np.random.default_rng(1), set()
