@@ -57,6 +57,14 @@ def flag_members(pairs: DataFrame, records: DataFrame, **tests: Column) -> DataF
     return describe_members(pairs, records, **flags)
 
 
+def flag_described(pairs: DataFrame, trait: str, **tests: Column) -> DataFrame:
+    """``flag_members`` without a join, for pairs that have their members in a struct ``trait``."""
+    for side in SIDES:
+        flags = [F.coalesce(test, F.lit(False)).alias(f"{side}_{n}") for n, test in tests.items()]
+        pairs = pairs.select("*", f"{side}_{trait}.*").select(*pairs.columns, *flags)
+    return pairs
+
+
 def either(flag: str) -> Column:
     return F.col(f"v1_{flag}") | F.col(f"v2_{flag}")
 

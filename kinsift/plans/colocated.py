@@ -1,8 +1,9 @@
 """Screening without any shuffle, for analysts who rerun the reports with one limit after another.
 
-The rare records and each family's gene scores are written once into the same buckets by family and
-gene, the scores with their family's size beside them. A record report then drops its repeats and
-joins within each bucket. The gene is part of the key, so a large family still fills all buckets.
+Three tables are written once into the same buckets by family and gene: the rare records, the rare
+pairs with what reports tell of their members, and the gene scores with their family's size. A
+report then filters, drops its repeats and joins within each bucket. The gene is part of the key, so
+a large family still fills all buckets.
 """
 
 from __future__ import annotations
@@ -14,58 +15,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
+from kinsift.plans import screening
 from kinsift.plans.reports import panel_de_novo_records
-from kinsift.plans.screening import (
-    DE_NOVO,
-    RANKED_GENE,
-    RECESSIVE,
-    SCREENS,
-    SITE,
-    Cohort,
-    publish_report,
-)
+from kinsift.plans.screening import RANKED_GENE, SCREENS, SITE, SPLICE, Cohort
 from kinsift.schema import Filing
 from kinsift.session import side_by_side
 from kinsift.sources.store import Store, Update
 
-RECORDS, FAMILY_GENES = "bucketed_rare_vars", "bucketed_family_genes"
+RECORDS, PAIRS, FAMILY_GENES = "bucketed_rare_vars", "bucketed_rare_pairs", "bucketed_family_genes"
 BY_FAMILY_AND_GENE = Filing(bucket_key=["pid", "gene"])
 
+# All that any screen tests or shows of a pair's member.
+_MEMBER_COLUMNS = (*SPLICE.member_columns, "var_type")
+
 _MADE_FROM = "bucketed tables made from"
 
 
 def colocate(update: Update, source: Store, limits: Limits = DEFAULT_LIMITS) -> Cohort:
     """The cohort of ``source`` on bucketed tables, which are written unless they are current.
 
-    They are if they came from this version of the store, under the same limits of rarity. A plain
-    folder has no versions, so its tables are always written anew.
+    They are if they came from the same folders, under the same limits of rarity. The files of a
+    plain folder can change at any time, so its tables are always written anew.
     """
     cohort = Cohort.of(source, limits)
-    rarity = [limits.population_frequency, limits.cohort_frequency]
-    origin = [source.folder.path, source.version, *rarity]
+    folders = [source.entry(name)["parts"] for name in screening.COHORT_TABLES]
+    origin = [folders, limits.population_frequency, limits.cohort_frequency]
     if not source.version or update.notes.get(_MADE_FROM) != origin:
-        update.replace(RECORDS, cohort.rare_records(), filing=BY_FAMILY_AND_GENE)
-        same_buckets = replace(BY_FAMILY_AND_GENE, n_buckets=update.filing(RECORDS).n_buckets)
-        sized = cohort.gene_scores.join(cohort.families, "pid")
-        update.replace(FAMILY_GENES, sized, filing=same_buckets)
+        records = update.replace(RECORDS, cohort.rare_records(), filing=BY_FAMILY_AND_GENE).rows
+        families = cohort.families.withColumn("has_family", F.lit(True))
+        others = {
+            PAIRS: screening.with_members(cohort._replace(records=records), _MEMBER_COLUMNS),
+            FAMILY_GENES: cohort.gene_scores.join(families, "pid", "left"),
+        }
+        alike = replace(BY_FAMILY_AND_GENE, n_buckets=update.filing(RECORDS).n_buckets)
+        writes = [partial(update.replace, *table, filing=alike) for table in others.items()]
+        side_by_side(update.spark, writes)
         update.notes[_MADE_FROM] = origin
-    return cohort._replace(records=update.table(RECORDS), gene_scores=update.table(FAMILY_GENES))
+    records, pairs, gene_scores = map(update.table, (RECORDS, PAIRS, FAMILY_GENES))
+    return cohort._replace(records=records, pairs=pairs, gene_scores=gene_scores)
 
 
-def record_reports(cohort: Cohort) -> dict[str, DataFrame]:
-    """Every screen's recessive and de novo report, and that of the gene panel, by name."""
-    kinds = [(kind, screen) for screen in SCREENS for kind in (RECESSIVE, DE_NOVO)]
+def all_reports(cohort: Cohort) -> dict[str, DataFrame]:
+    """Every report of every screen, and that of the gene panel, by name."""
+    kinds = [(kind, screen) for screen in SCREENS for kind in screening.report_kinds(screen)]
     reports = {kind.name(screen): kind.build(screen, cohort) for kind, screen in kinds}
     return reports | {"denovo_panel_report": panel_de_novo_records(cohort)}
 
 
-def colocated_record_reports(
+def colocated_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Publish all recessive and de novo reports from bucketed tables; list their variants."""
+    """Publish all eleven reports from tables that are bucketed alike; list their variants."""
     with Store(spark, out_dir).update() as update:
-        reports = record_reports(colocate(update, Store(spark, data_dir), limits))
-        writes = [partial(publish_report, update, *report) for report in reports.items()]
+        reports = all_reports(colocate(update, Store(spark, data_dir), limits))
+        writes = [partial(screening.publish_report, update, *report) for report in reports.items()]
         published = side_by_side(spark, writes)
     listings = [
         report.rows.select(F.lit(name).alias("report"), *RANKED_GENE, *SITE, "consequence")

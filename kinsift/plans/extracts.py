@@ -168,12 +168,17 @@ def export_family_variant_files(
 def _clustered_copies(
     source: Store, store: Store, record_lookup: Sequence[str], call_lookup: Sequence[str]
 ) -> list[DataFrame]:
+    """Records and calls arranged for these lookups; a searchable store needs no copy for them."""
+
+    def arranged(table: Table, lookup: Sequence[str]) -> DataFrame:
+        rows, filing = source.table(table.name), source.filing(table.name)
+        if filing and one_or_many(lookup) in filing.curve:
+            return rows
+        return write_clustered(update, table, rows, lookup)
+
     with store.update() as update:
-        writes = [
-            partial(write_clustered, update, table, source.table(table.name), lookup)
-            for table, lookup in ((VARS, record_lookup), (GENOS, call_lookup))
-        ]
-        return side_by_side(store.spark, writes)
+        both = [partial(arranged, VARS, record_lookup), partial(arranged, GENOS, call_lookup)]
+        return side_by_side(store.spark, both)
 
 
 def _genotype_cells(calls: DataFrame, families: DataFrame) -> DataFrame:

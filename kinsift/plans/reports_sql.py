@@ -145,18 +145,22 @@ SELECT 'splice' AS screen, * FROM ({_SPLICE_PAIRS})
 UNION ALL SELECT 'exonic_sv', * FROM ({EXONIC_SV_PAIRS})
 UNION ALL SELECT 'regulatory_sv', * FROM ({_REGULATORY_SV_PAIRS})"""
 
-_RECORD_REPORTS = {
+_REPORTS_BY_NAME = {
     "splice_recessive_report": SPLICE_RECESSIVE,
     "splice_denovo_report": SPLICE_DE_NOVO,
     "exonic_sv_recessive_report": EXONIC_SV_RECESSIVE,
     "exonic_sv_denovo_report": EXONIC_SV_DE_NOVO,
     "regulatory_sv_recessive_report": REGULATORY_SV_RECESSIVE,
     "regulatory_sv_denovo_report": REGULATORY_SV_DE_NOVO,
+    "splice_coding_pair_report": SPLICE_CODING_MEMBERS,
+    "exonic_sv_coding_pair_report": EXONIC_SV_CODING_MEMBERS,
+    "regulatory_sv_coding_pair_report": REGULATORY_SV_CODING_MEMBERS,
+    "double_exonic_sv_pair_report": DOUBLE_EXONIC_SV_MEMBERS,
     "denovo_panel_report": PANEL_DE_NOVO_RECORDS,
 }
-RECORDS_BY_REPORT = " UNION ALL ".join(
+VARIANTS_BY_REPORT = " UNION ALL ".join(
     f"SELECT '{name}' AS report, pid, gene, gado_perc, {_SITE}, consequence FROM ({report})"
-    for name, report in _RECORD_REPORTS.items()
+    for name, report in _REPORTS_BY_NAME.items()
 )
 
 DAMAGING_PAIR_MEMBERS = f"""

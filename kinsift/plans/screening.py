@@ -26,6 +26,7 @@ from kinsift.operators.pairs import (
     describe_members,
     described_members,
     either,
+    flag_described,
     flag_members,
     member_rows,
 )
@@ -44,13 +45,19 @@ FREQUENCIES = ("max_pop_af", "cohort_af", "cohort_het", "cohort_hom")
 HARM_SCORES = ("spliceai_snp_spliceai_max", "spliceai_indel_spliceai_max", "cadd_phredscore")
 CARRIERS = ("het_aff", "het_unaff", "tot_aff", "n_all")
 
-# Smaller tables of pairs are joined as they are, which is faster than the two jobs that prune them.
-PRUNE_ABOVE_SETTING = "spark.kinsift.prunePairsAboveBytes"
-PRUNE_ABOVE_BYTES = 64 << 20
+COHORT_TABLES = ("vars", "comphet", "families", "genes_hpo")
+
+# Fewer bytes of records are joined with the pairs as they are, which is faster than pruning them.
+PRUNE_ABOVE_SETTING = "spark.kinsift.pruneAboveBytes"
+PRUNE_ABOVE_BYTES = 256 << 20
 
 
 class Cohort(NamedTuple):
-    """The wide-layout tables that screens read, and the limits to apply to them."""
+    """The wide-layout tables that screens read, and the limits to apply to them.
+
+    Two joins may have been done beforehand: ``gene_scores`` may have ``has_family`` and ``n_all``,
+    and ``pairs`` their members as ``with_members`` gives them.
+    """
 
     records: DataFrame
     pairs: DataFrame
@@ -64,7 +71,17 @@ class Cohort(NamedTuple):
 
     @classmethod
     def of(cls, store: Store, limits: Limits = DEFAULT_LIMITS) -> Cohort:
-        return cls(*map(store.table, ("vars", "comphet", "families", "genes_hpo")), limits)
+        return cls(*map(store.table, COHORT_TABLES), limits)
+
+    @property
+    def knows_members(self) -> bool:
+        return "v1_record" in self.pairs.columns
+
+    def ranked(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose family and gene are known, with ``n_all`` and the gene's scores."""
+        if "n_all" not in self.gene_scores.columns:
+            return rows.join(self.families, "pid").join(self.gene_scores, ["pid", "gene"])
+        return rows.join(self.gene_scores.where("has_family"), ["pid", "gene"])
 
     def rare_records(self) -> DataFrame:
         return self.records.where(P.is_rare(self.limits))
@@ -76,7 +93,7 @@ class Cohort(NamedTuple):
     def around(self, is_hit: Column, always: bool = False) -> Cohort:
         """The cohort pruned to about the rare pairs with a hit that all affected members carry."""
         limit = self.pairs.sparkSession.conf.get(PRUNE_ABOVE_SETTING, str(PRUNE_ABOVE_BYTES))
-        if not always and estimated_bytes(self.pairs) <= int(limit):
+        if self.knows_members or not (always or estimated_bytes(self.records) > int(limit)):
             return self
         carried = self.pairs.where(P.all_affected_carry_pair())
         pairs, records = around_hits(carried, self.rare_records(), is_hit)
@@ -143,13 +160,11 @@ def record_report(
 
     Both lookups have unique keys, so repeats can be dropped before the joins. That shuffles by the
     whole row, and leaves adaptive execution free to split a large family in either join. Gene
-    scores that lie in buckets aren't shuffled, and those that have ``n_all`` need no other join.
+    scores that lie in buckets aren't shuffled at all.
     """
     own_columns = [name for name in columns if name not in ("gado_perc", "n_all")]
     records = cohort.rare_records().where(test).select(*own_columns).distinct()
-    if "n_all" not in cohort.gene_scores.columns:
-        records = records.join(cohort.families, "pid")
-    ranked = records.join(cohort.gene_scores, ["pid", "gene"])
+    ranked = cohort.ranked(records)
     if trios_only:
         ranked = ranked.where(P.is_trio_or_larger(cohort.limits))
     return ranked.select(*columns)
@@ -197,13 +212,12 @@ def coding_pair_report(screen: Screen, cohort: Cohort, pairs: DataFrame | None =
     hit, coding = screen.is_pair_hit(cohort.limits), P.has_consequence(screen.coding_partners)
     cohort = cohort.only(hit | coding)
     if pairs is None:
-        pairs = _with_members(cohort.around(hit), screen.member_columns, hit=hit, coding=coding)
+        pairs = with_members(cohort.around(hit), screen.member_columns, hit=hit, coding=coding)
         mixed = pairs.where("(v1_hit AND v2_coding) OR (v2_hit AND v1_coding)")
         members = described_members(mixed, "record")
     else:
         members = member_rows(pairs.where("with_coding"), cohort.rare_records())
-    in_families = members.join(cohort.families, "pid")
-    return _member_report(cohort, in_families, screen.member_columns, "n_all")
+    return _member_report(cohort.ranked(members), screen.member_columns, "n_all")
 
 
 def double_hit_pairs(screen: Screen, cohort: Cohort) -> DataFrame:
@@ -214,12 +228,14 @@ def double_hit_pairs(screen: Screen, cohort: Cohort) -> DataFrame:
 
 def double_hit_report(screen: Screen, cohort: Cohort, pairs: DataFrame | None = None) -> DataFrame:
     """The distinct members of each pair of two hits, from ``hit_pairs`` if at hand."""
-    hits = cohort.only(screen.is_pair_hit(cohort.limits))
+    hits = cohort.only(hit := screen.is_pair_hit(cohort.limits))
     if pairs is None:
-        members = described_members(_with_members(hits, screen.double_hit_columns), "record")
+        pairs = with_members(hits, screen.double_hit_columns, hit=hit).where(both("hit"))
+        members = described_members(pairs, "record")
     else:
         members = member_rows(pairs.where("both_hits"), hits.rare_records())
-    return _member_report(cohort, members, screen.double_hit_columns)
+    scored = members.join(cohort.gene_scores, ["pid", "gene"])
+    return _member_report(scored, screen.double_hit_columns)
 
 
 def report_order(rows: DataFrame) -> list[Column]:
@@ -304,18 +320,16 @@ def run_screens(update: Update, screens: Sequence[Screen], cohort: Cohort) -> No
     side_by_side(update.spark, [publish_all_pair_outputs, *record_reports])
 
 
-def _with_members(cohort: Cohort, columns: Sequence[str], **tests: Column) -> DataFrame:
+def with_members(cohort: Cohort, columns: Sequence[str], **tests: Column) -> DataFrame:
     """The rare pairs that all affected carry, with each member's ``columns`` as a ``record``."""
+    if cohort.knows_members:
+        return flag_described(cohort.pairs, "record", **tests)
     carried = cohort.pairs.where(P.all_affected_carry_pair())
     return describe_members(carried, cohort.rare_records(), record=F.struct(*columns), **tests)
 
 
-def _member_report(
-    cohort: Cohort, members: DataFrame, member_columns: Sequence[str], *family_columns: str
-) -> DataFrame:
-    return members.join(cohort.gene_scores.select(*RANKED_GENE), ["pid", "gene"]).select(
-        *RANKED_GENE, "var_dbid", *member_columns, "num_aff", "tot_aff", *family_columns
-    )
+def _member_report(members: DataFrame, columns: Sequence[str], *family_columns: str) -> DataFrame:
+    return members.select(*RANKED_GENE, "var_dbid", *columns, "num_aff", "tot_aff", *family_columns)
 
 
 def _write_pairs(update: Update, screen: Screen, flagged: DataFrame) -> DataFrame:

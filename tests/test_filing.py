@@ -10,7 +10,15 @@ from kinsift.functions.hilbert import hilbert_index
 from kinsift.functions.ranks import rank_among
 from kinsift.functions.vocabulary import Limits
 from kinsift.inspection import plan_nodes
-from kinsift.plans import colocated, lookups, maintenance, reports_sql, screening
+from kinsift.plans import (
+    colocated,
+    extracts,
+    extracts_sql,
+    lookups,
+    maintenance,
+    reports_sql,
+    screening,
+)
 from kinsift.plans.loader import load_delivery
 from kinsift.plans.screening import SPLICE, Cohort
 from kinsift.schema import GENOS, VARIANT_CELLS, VARS, WIDE_TABLES
@@ -89,6 +97,16 @@ def test_a_family_or_sample_is_read_from_its_own_shelf(spark, cohort_dir, search
     assert len(searchable.table("vars").inputFiles()) >= 8
 
 
+def test_lookup_jobs_copy_nothing_of_a_searchable_store(spark, cohort_dir, searchable, out_dir):
+    for job, statement in {
+        extracts.clustered_carrier_lookup: extracts_sql.GENE_CARRIERS,
+        extracts.gene_knockout_lookup: extracts_sql.GENE_KNOCKOUTS,
+    }.items():
+        found = job(spark, searchable.folder.path, out_dir)
+        assert_same_rows(found, run_sql(cohort_dir, statement))
+    assert not local(out_dir).exists()
+
+
 def test_reports_rank_their_records_without_shuffling_the_gene_scores(
     spark, cohort_dir, searchable, as_if_large
 ):
@@ -110,7 +128,7 @@ def test_colocated_reports_shuffle_nothing_and_spread_a_large_family(
     store = Store(spark, out_dir)
     with store.update() as update:
         cohort = colocated.colocate(update, searchable)
-    assert not any(map(shuffled_columns, colocated.record_reports(cohort).values()))
+    assert not any(map(shuffled_columns, colocated.all_reports(cohort).values()))
     ranked = screening.record_report(cohort, F.lit(True), ["pid", "gene", "var_dbid"])
     tasks = ranked.withColumn("task", F.spark_partition_id()).groupBy("pid")
     assert max(tasks.agg(F.count("*"), F.count_distinct("task")).drop("pid").collect())[1] >= 4
