@@ -65,7 +65,7 @@ _OFFERED = {
 
 _LOGGED_COLUMNS = ("var_uniqueid", "max_pop_af", "cadd_phredscore")
 RECORD_CHANGES, _LAST_REPLACEMENT = "record_changes", "last replacement"
-_KEPT_NOTES = ("layout", "deliveries", SEARCHABLE)
+_KEPT_NOTES = ("layout", SEARCHABLE)
 
 # Records of which the first per family wins, whatever other families' ids they collide with.
 _FAMILY_RECORDS = replace(schema.VARS, key=("pid", "rec_id"))
@@ -176,7 +176,8 @@ def append_to_searchable_store(
 ) -> DataFrame:
     """Merge a delivery into a searchable copy of the store; return row counts per table.
 
-    The first run makes that copy. From then on, a merge opens only the shelves of its own families.
+    The first run makes that copy. A delivery's keys are then sought only on the shelves of its own
+    families and samples; it is the counts that go over all files.
     """
     store = working_copy(spark, data_dir, out_dir)
     if not store.notes.get(SEARCHABLE):

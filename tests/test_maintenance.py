@@ -148,7 +148,8 @@ def test_a_withdrawal_leaves_a_whole_store_of_any_layout(spark, tables, out_dir,
 
     copy, logs = Store(spark, out_dir), {"bad_lines", "file_report", "unresolved_pairs"}
     assert set(copy.table_names()) == set(source.table_names()) - logs
-    assert copy.notes == source.notes and copy.filing("vars") == source.filing("vars")
+    assert copy.notes == {name: note for name, note in source.notes.items() if name != "deliveries"}
+    assert copy.filing("vars") == source.filing("vars")
     assert all(bool(n_before) == bool(n_removed) == bool(n) for _, n_before, n_removed, n in counts)
     stored = str([copy.table(name).toJSON().collect() for name, _, _, n in counts if n])
     assert "shared" in stored and "GONE" not in stored and "private" not in stored
