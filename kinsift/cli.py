@@ -33,6 +33,7 @@ from kinsift.plans import (
 from kinsift.plans.loader import load_files
 from kinsift.schema import LAYOUTS
 from kinsift.session import build_session
+from kinsift.sources import catalog
 from kinsift.sources.store import Store
 from kinsift.streaming import arrivals, ingest, monitors
 from kinsift.streaming.runner import Pace
@@ -84,6 +85,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         _describe(load_files(spark, options.index, options.out, base_dir=options.base, **how))
     elif options.command == "show":
         _describe(Store(spark, options.store))
+    elif options.command == "register":
+        _describe(catalog.register(spark, options.store, options.database))
+    elif options.command == "views":
+        print(catalog.duckdb_views(spark, options.store))
     elif options.command == "sql":
         sql_access.query_store(spark, options.store, options.query).show(options.rows, truncate=40)
     else:
@@ -146,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("store")
     sql.add_argument("query", help="Spark SQL, which may call the screens' tests")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    register = commands.add_parser("register", help="enter a store's tables in the metastore")
+    register.add_argument("store")
+    register.add_argument("database", help="name of a new database")
+    views = commands.add_parser("views", help="print a script that opens a store in DuckDB")
+    views.add_argument("store")
 
     load = commands.add_parser("load", help="load the files that an index names into a store")
     load.add_argument("index", help="tab-separated index with one line per family")

@@ -1,16 +1,20 @@
-"""Giving a store's tables names in Spark's catalog, so that plain SQL can query them.
+"""Giving a store's tables names in Spark's catalog or in DuckDB, so that plain SQL can query them.
 
-Both ways copy no rows, and show one version: a load that finishes later changes none of the tables.
+No way copies rows, and each shows one version: a load that finishes later changes no table.
 """
 
 from __future__ import annotations
 
+import glob
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from kinsift.functions.quoting import quoted_name
 from kinsift.schema import Filing
 from kinsift.sources.filing import declare_table
+from kinsift.sources.filesystem import Folder
 from kinsift.sources.store import Store, live_folders
 
 
@@ -36,6 +40,32 @@ def register(spark: SparkSession, store_dir: str, database: str) -> Store:
     return store
 
 
+def duckdb_views(spark: SparkSession, store_dir: str) -> str:
+    """A script that makes each table a view in DuckDB, for analysts who work without a cluster."""
+    store = _opened(spark, store_dir)
+
+    def names(columns: Sequence[str]) -> str:
+        return ", ".join('"' + column.replace('"', '""') + '"' for column in columns)
+
+    def files(path: str) -> str:
+        within = "" if Folder(spark, path).is_file() else "/**/*.parquet"
+        return "'" + glob.escape(path.removeprefix("file:")).replace("'", "''") + within + "'"
+
+    def scan(paths: Sequence[str]) -> str:
+        return f"read_parquet([{', '.join(map(files, paths))}], union_by_name = true)"
+
+    def view(name: str) -> str:
+        entry, selections = store.entry(name, inspect=True), []
+        columns = names(StructType.fromJson(entry["schema"]).names)
+        for later_keys, folders in live_folders(entry).items():
+            selections.append(f"SELECT {columns} FROM {scan(folders)}")
+            if later_keys:
+                selections[-1] += f" ANTI JOIN {scan(later_keys)} k USING ({names(entry['key'])})"
+        return f"CREATE OR REPLACE VIEW {names([name])} AS {' UNION ALL '.join(selections)};"
+
+    return "\n".join(map(view, store.table_names()))
+
+
 def _register_table(store: Store, database: str, name: str) -> None:
     entry, filing = store.entry(name, inspect=True), store.filing(name)
     schema = StructType.fromJson(entry["schema"])

@@ -27,6 +27,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_file(self, name: str = ".") -> bool:
+        return self._fs.getFileStatus(self._child(name)).isFile()
+
     def names(self, name: str = ".") -> list[str]:
         """The names of the entries in the subfolder ``name``."""
         return sorted(status.getPath().getName() for status in self._list(name))

@@ -2,6 +2,7 @@
 
 import re
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from kinsift.plans import loads, maintenance, non_numbers, scripting
 from kinsift.plans.sql_access import query_store, screen_functions
 from kinsift.schema import VARIANT_CELLS, Filing
 from kinsift.session import new_session
-from kinsift.sources.catalog import attach, register
+from kinsift.sources.catalog import attach, duckdb_views, register
 from kinsift.sources.store import Store
 from tests.compare import assert_same_rows, exported_lines, files_under, rows_of, run_sql
 from tests.made_up import entry, file_lines, variant_file
 
+GROWN = [("new", "2"), ("new", "3"), ("old", "1"), ("old", "2")]
+STORED = {"grown": GROWN, "bucketed": GROWN, "changed": GROWN[:3]}
+
 
 def labelled(spark, label, *ids):
     return spark.createDataFrame([(label, str(n)) for n in ids], "label string, pid string")
@@ -39,8 +43,7 @@ def store(spark, tmp_path):
 
 
 def assert_shows_the_store(session, prefix=""):
-    grown = [("new", "2"), ("new", "3"), ("old", "1"), ("old", "2")]
-    for name, rows in {"grown": grown, "bucketed": grown, "changed": grown[:3]}.items():
+    for name, rows in STORED.items():
         assert rows_of(session.sql(f"SELECT * FROM {prefix}{name}")) == rows
 
 
@@ -70,6 +73,14 @@ def test_a_registered_database_serves_other_sessions_and_owns_no_file(spark, sto
     assert files_under(store.folder.path) == files
 
 
+def test_duckdb_opens_a_store_or_a_plain_folder_by_its_views(spark, store, awkward_dir):
+    with duckdb.connect() as connection:
+        for folder in (store.folder.path, awkward_dir):
+            connection.execute(duckdb_views(spark, folder))
+        assert {name: sorted(connection.table(name).fetchall()) for name in STORED} == STORED
+        assert len(connection.table("families").fetchall()) == 8
+
+
 def test_each_function_is_the_test_that_the_screens_use(spark, awkward_dir):
     limits = Limits(population_frequency=1e-05, min_splice_score=0.5, max_cohort_carriers=1)
     classes = F.when(P.only_disturbs_splicing(limits), "splice").when(P.is_exonic_sv(), "exonic_sv")
