@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order, the batches and the crashes."""
 
+import os
 import random
 from collections import Counter
 
@@ -18,7 +19,16 @@ from kinsift.streaming import arrivals, ingest, monitors
 from kinsift.streaming import final_tables_sql as final
 from kinsift.streaming.runner import Pace, UnfollowableSourceError
 from tests.compare import assert_same_rows, local, rows_of, run_sql
-from tests.made_up import awkward_cohort, entry, file_lines, pair, record, variant_file, write_table
+from tests.made_up import (
+    START,
+    awkward_cohort,
+    entry,
+    file_lines,
+    pair,
+    record,
+    variant_file,
+    write_table,
+)
 
 STREAMS = [
     (ingest.stream_load_variants, ["file_lines"], final.LOADED_RECORDS),
@@ -32,7 +42,9 @@ STREAMS = [
 
 def land(folder, table, rows):
     files = folder / f"{table}.parquet"
-    write_table(files / f"{len(list(files.glob('*')))}.parquet", table, rows)
+    nth = len(list(files.glob("*")))
+    write_table(files / f"{nth}.parquet", table, rows)
+    os.utime(files / f"{nth}.parquet", (START.timestamp() + nth,) * 2)
 
 
 @pytest.mark.parametrize("job, streamed, statement", STREAMS, ids=[s[0].__name__ for s in STREAMS])
