@@ -27,6 +27,7 @@ from kinsift.llm.columns import is_finite_vector, let
 from kinsift.llm.groups import frugal_workspace, summarised, with_groups
 from kinsift.llm.words import scramble
 from kinsift.operators.graph import connected_components
+from kinsift.operators.skew import KeySummary
 from kinsift.session import shuffle_partitions
 from kinsift.sources.scratch import Workspace
 from kinsift.sources.shipping import ship_library
@@ -95,13 +96,10 @@ def cosine_groups(
     added = {"node": F.monotonically_increasing_id(), "filters": filters_of("scope", "embedding")}
     with frugal_workspace(vectors.sparkSession) as workspace:
         classes = workspace.save(distinct.withColumns(added)).rows
-        if (in_balls := _balls(classes, threshold, tile_side, workspace)) is not None:
-            compared = classes.join(in_balls.selectExpr("node", "root AS ball"), "node", "left")
-            found = _compare(compared, threshold, tile_side, workspace).unionByName(in_balls)
-        else:
-            compared = classes.withColumn("ball", F.lit(None))
-            found = _compare(compared, threshold, tile_side, workspace)
-        found = workspace.save(found).rows
+        shared = summarised(workspace, _shared_filters(classes), "size")
+        balls = _balls(classes, shared, threshold, tile_side, workspace)
+        compared = _compare(classes, shared, balls, threshold, tile_side, workspace)
+        found = workspace.save(compared.unionByName(balls)).rows
         to_roots = found.selectExpr("node AS a", "root AS b")
         components = workspace.keep(connected_components(to_roots, point_to_hubs=True)).rows
         partners = found.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
@@ -181,16 +179,28 @@ def _filters(
     return list_cells(keys[order], np.searchsorted(owner[order], np.arange(len(scopes) + 1)))
 
 
+def _postings(classes: DataFrame, *columns: str) -> DataFrame:
+    return classes.select("node", *columns, F.explode("filters").alias("filter"))
+
+
+def _shared_filters(classes: DataFrame) -> DataFrame:
+    """The ``size`` of each ``filter`` that holds a pair."""
+    members = [F.count("*").alias("size"), F.min("node"), F.bit_xor(F.xxhash64("node"))]
+    sized = _postings(classes).groupBy("filter").agg(*members)
+    # Of filters with the same members only the smallest can be the first that a pair shares.
+    distinct = sized.where("size > 1").groupBy(sized.columns[1:]).min("filter")
+    return distinct.select(F.col("min(filter)").alias("filter"), "size")
+
+
 def _balls(
-    classes: DataFrame, threshold: float, side: int, workspace: Workspace
-) -> DataFrame | None:
-    """Each ``node`` in a ball, its ``n_partners`` there and the ball's ``root``, if any."""
-    postings = classes.select("node", F.explode("filters").alias("filter"))
-    sizes = postings.groupBy("filter").count().where(F.col("count") > side)
-    if not (crowded := summarised(workspace, sizes, "count")).saved.n_rows:
-        return None
-    fullest = F.max(F.struct("count", "filter"))["filter"].alias("filter")
-    chosen = crowded.attach(postings, ["filter"], ["node"]).groupBy("node").agg(fullest)
+    classes: DataFrame, shared: KeySummary, threshold: float, side: int, workspace: Workspace
+) -> DataFrame:
+    """Each ``node`` that lies in a ball, with its ``n_partners`` there and the ball's ``root``."""
+    if (shared.saved.figures["heaviest"] or 0) <= side:
+        return classes.selectExpr("node", "copies AS n_partners", "node AS root").where("false")
+    crowded = shared.attach(_postings(classes), ["filter"], ["node"]).where(F.col("size") > side)
+    fullest = F.max(F.struct("size", "filter"))["filter"]
+    chosen = crowded.groupBy("node").agg(fullest.alias("filter"))
     cloud, unit = ["scope", "filter"], _direction(F.col("embedding").cast("array<double>"))
     vectors = classes.join(chosen, "node").select(*cloud, "node", "copies", unit.alias("unit"))
     vectors = workspace.save(vectors).rows
@@ -217,38 +227,36 @@ def _direction(vector: Column) -> Column:
     return let(length, lambda divisor: F.transform(vector, lambda x: F.try_divide(x, divisor)))
 
 
-def _compare(classes: DataFrame, threshold: float, side: int, workspace: Workspace) -> DataFrame:
+def _compare(
+    classes: DataFrame,
+    shared: KeySummary,
+    balls: DataFrame,
+    threshold: float,
+    side: int,
+    workspace: Workspace,
+) -> DataFrame:
     """Per tile in which a ``node`` has links, their ``n_partners`` and a connected ``root``."""
-    classes = classes.withColumn("ball", F.coalesce("ball", "node"))
-    postings = classes.select("node", "ball", F.explode("filters").alias("filter"))
-    by_ball = postings.groupBy("filter", "ball").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("checksum")
-    )
-    sized = by_ball.groupBy("filter").agg(
-        F.sum("n").alias("size"),
-        F.max(F.struct("n", "ball")).alias("main"),
-        F.bit_xor("checksum").alias("checksum"),
-    )
-    # Of filters with the same members only the smallest can be the first that a pair shares.
-    mixed = sized.where("size > main.n").groupBy("size", "main", "checksum").min("filter")
-    # A filter's main ball has the last blocks, which meet only the others.
-    n_apart = F.expr(f"if(size > {side} AND main.n > 1, main.n, 0)")
-    n_first, n_last = F.ceil((F.col("size") - n_apart) / side), F.ceil(n_apart / side)
-    n_placed = F.col("size") * n_first + (F.col("size") - n_apart) * n_last
-    mixed = mixed.withColumnRenamed("min(filter)", "filter").drop("checksum")
-    shared = workspace.save(mixed, n_placed=F.sum(n_placed))
+    postings = _postings(classes)
+    classes = classes.join(balls.selectExpr("node", "root AS ball"), "node", "left")
+    in_balls = _postings(classes.where("ball IS NOT NULL"), "ball")
+    shares = in_balls.groupBy("filter", "ball").count()
+    mains = shares.groupBy("filter").agg(F.max(F.struct("count", "ball")).alias("main"))
+    # A crowded filter's main ball has the last blocks, which meet only the others.
+    size, n_apart = F.col("size"), F.expr(f"if(size > {side}, coalesce(main.count, 0), 0)")
+    n_first, n_last = F.ceil((size - n_apart) / side), F.ceil(n_apart / side)
+    mixed = shared.saved.rows.join(mains, "filter", "left").where("NOT size <=> main.count")
+    tiled = workspace.save(mixed, n_placed=F.sum(size * n_first + (size - n_apart) * n_last))
 
     n_tasks = shuffle_partitions(classes.sparkSession)
-    n_pools = max(4 * n_tasks, (shared.figures["n_placed"] or 0) // _ROWS_PER_POOL)
+    n_pools = max(4 * n_tasks, (tiled.figures["n_placed"] or 0) // _ROWS_PER_POOL)
     block, partner, lot = F.col("block"), F.col("partner"), F.xxhash64("node")
     is_apart = (n_apart > 0) & (F.col("ball") == F.col("main.ball"))
     own_block = F.when(is_apart, n_first + F.pmod(lot, n_last)).otherwise(F.pmod(lot, n_first))
     n_partners = n_first + F.when(is_apart, 0).otherwise(n_last)
     tile = {"low": F.least(block, partner), "high": F.greatest(block, partner)}
     placed = (
-        postings.drop("ball")
-        .join(shared.rows, "filter")
-        .join(classes, "node")
+        postings.join(tiled.rows, "filter")
+        .join(classes.withColumn("ball", F.coalesce("ball", "node")), "node")
         .withColumn("earlier", F.filter("filters", lambda other: other < F.col("filter")))
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
