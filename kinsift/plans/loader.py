@@ -18,7 +18,6 @@ from kinsift.schema import LAYOUTS, NON_NUMBERS, Filing, Table
 from kinsift.session import side_by_side
 from kinsift.sources.delivery import Delivery, ParsedDelivery
 from kinsift.sources.files import open_delivery
-from kinsift.sources.filing import beside
 from kinsift.sources.scratch import leaving_no_scratch, save
 from kinsift.sources.store import Store, Update, Written
 
@@ -132,10 +131,7 @@ def unknown_rows(
     """The rows whose key isn't stored, dealt to files as the table wants them."""
     filing = _filing_of(update, table)
     if table.key and update.has(table.name):
-        if filing and filing.owner:
-            stored = beside(update.shelved(table.name), filing, rows).select(*table.key)
-        else:
-            stored = update.table(table.name).select(*table.key)
+        stored = update.near(table.name, rows, table.key).select(*table.key)
         if delivery:
             stored = within_reach(stored, table, delivery)
         # Keys compress so well that Spark would take millions of them for a small table.

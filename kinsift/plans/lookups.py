@@ -19,7 +19,6 @@ from kinsift.functions.genotypes import MIN_QUALITY
 from kinsift.plans.loader import load_delivery
 from kinsift.schema import GENOS, VARS
 from kinsift.sources.delivery import Delivery
-from kinsift.sources.filing import of_owner
 from kinsift.sources.store import Store
 
 _RECORD_COLUMNS = ("var_dbid AS item", "var_uniqueid", "pid", "gene", "consequence", "max_pop_af")
@@ -123,6 +122,5 @@ def load_searchable_store(
 
 
 def _owned_by(store: Store, name: str, column: str, owner: str) -> DataFrame:
-    if (filing := store.filing(name)) and filing.owner == column:
-        return of_owner(store.shelved(name), filing, owner)
-    return store.table(name).where(F.col(column) == owner)
+    wanted = store.spark.range(1, numPartitions=1).withColumn(column, F.lit(owner))
+    return store.near(name, wanted, [column]).where(F.col(column) == owner)

@@ -7,7 +7,7 @@ Each works on the store at ``out_dir``. Tables that it lacks start as copies of
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
@@ -82,7 +82,7 @@ def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None) -> Sto
     """The store at ``out_dir``, given a copy of each wide table that only ``data_dir`` has."""
     store = Store(spark, out_dir)
     with store.update() as update:
-        update.adopt(Store(spark, data_dir), [table.name for table in schema.WIDE_TABLES])
+        _adopt_cohort(update, Store(spark, data_dir))
     return store
 
 
@@ -176,8 +176,8 @@ def append_to_searchable_store(
 ) -> DataFrame:
     """Merge a delivery into a searchable copy of the store; return row counts per table.
 
-    The first run makes that copy. A delivery's keys are then sought only on the shelves of its own
-    families and samples; it is the counts that go over all files.
+    The first run rewrites a store that isn't searchable yet. A delivery's keys are then sought only
+    on the shelves of its own families and samples; it is the counts that go over all files.
     """
     store = working_copy(spark, data_dir, out_dir)
     if not store.notes.get(SEARCHABLE):
@@ -203,8 +203,7 @@ def null_blank_cells(
     source, store = Store(spark, data_dir), Store(spark, out_dir)
     tables = [schema.INPUT_TABLES[name] for name in BLANKABLE]
     with store.update() as update:
-        update.adopt(source, BLANKABLE, inspect=True)
-        update.adopt(source, [table.name for table in schema.WIDE_TABLES])
+        _adopt_cohort(update, source, inspected=BLANKABLE)
         side_by_side(spark, [partial(null_markers, update, table, markers) for table in tables])
     return store.table("vars").select(
         *"var_dbid pid aa_change sup_comphet_mum sup_comphet_dad".split(),
@@ -374,6 +373,16 @@ def refresh_store_and_all_reports(
     return counts.withColumn("is_exported", F.col("table_name").isin(*store.export_names()))
 
 
+def _adopt_cohort(update: Update, source: Store, inspected: Iterable[str] = ()) -> None:
+    """Copy the wide tables. A copy of the records stays searchable and keeps its non-numbers."""
+    if not update.has(schema.VARS.name):
+        update.adopt(source, [schema.NON_NUMBERS.name])
+        if source.notes.get(SEARCHABLE):
+            update.notes[SEARCHABLE] = True
+    update.adopt(source, inspected, inspect=True)
+    update.adopt(source, [table.name for table in schema.WIDE_TABLES])
+
+
 def _replace_non_numbers(update: Update, current: ParsedDelivery, chosen: DataFrame) -> None:
     cells = non_numbers.side_rows(
         {

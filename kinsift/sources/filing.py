@@ -3,7 +3,7 @@
 Three things can be combined, and each is plain Parquet as Spark writes it:
 
 - *Shelves* are partition folders by a hash of the row's owner, its family or sample. A lookup of
-  one owner, or the check of a delivery's keys, opens only that owner's folder.
+  one owner, or the check of a delivery's keys, lists and opens only that owner's folder.
 - Within a shelf, rows follow a Hilbert *curve* through several columns. The least and greatest
   values that Parquet keeps for files and pages then serve a search by any one of them.
 - *Buckets* are files by a hash of a join key, so that joins on it never shuffle the table.
@@ -19,13 +19,13 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from kinsift.functions.cells import possible_pids
 from kinsift.functions.hilbert import curve_position
 from kinsift.functions.quoting import quoted_name, quoted_text
 from kinsift.schema import Filing
-from kinsift.sources.filesystem import one_pattern, read_parquet
+from kinsift.sources.filesystem import Folder, one_pattern, read_parquet
 from kinsift.sources.scratch import save
 from kinsift.sources.sinks import bloom_filter_options
 
@@ -81,11 +81,14 @@ def read_filed(spark: SparkSession, schema: StructType, filing: Filing, *paths:
         return spark.table(name)
 
 
-def read_shelves(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
-    """The rows of these folders with their ``shelf``, a filter on which skips all other folders."""
-    shelved = StructType([*schema, StructField(SHELF, IntegerType())])
-    # Each write has its own folder of shelves, which Spark would take for conflicting tables.
-    return read_parquet(spark, shelved, *paths, ignoreInvalidPartitionPaths=True)
+def read_shelves(
+    spark: SparkSession, schema: StructType, shelves: Sequence[int], *paths: str
+) -> DataFrame:
+    """The rows on some ``shelves`` of these folders; the other shelves aren't even listed."""
+    names = [f"{SHELF}={shelf}" for shelf in shelves]
+    folders = [Folder(spark, path) for path in paths]
+    present = [folder.resolve(name) for folder in folders for name in names if folder.exists(name)]
+    return read_parquet(spark, schema, *present, recursiveFileLookup=True)
 
 
 def declare_table(
@@ -104,22 +107,21 @@ def declare_table(
     )
 
 
-def of_owner(shelved: DataFrame, filing: Filing, owner: str) -> DataFrame:
-    """The rows of one family or sample, read only from the shelves that can hold them."""
-    is_near = F.col(SHELF).isin(_shelf_of(F.lit(owner), filing), F.lit(STRAYS))
-    return shelved.where(is_near & (F.col(filing.owner) == owner)).drop(SHELF)
+def shelves_near(wanted: DataFrame, key: Sequence[str], filing: Filing | None) -> list[int] | None:
+    """The shelves where a row with the ``key`` of a ``wanted`` one could be; None for anywhere.
 
-
-def beside(shelved: DataFrame, filing: Filing, offered: DataFrame) -> DataFrame:
-    """The rows on those shelves where any key of the ``offered`` rows could be stored.
-
-    Their few numbers are worked out first, and become a partition filter. Left to prune by a join,
-    Spark gives up without a word when the plan of the offered rows is as long as a load's.
+    Their few numbers are worked out before the table is read. Left to prune by a join, Spark lists
+    all files first, and gives up without a word when the wanted rows' plan is as long as a load's.
     """
-    owners = F.expr(possible_pids(filing.scoped_id)) if filing.scoped_id else F.array(filing.owner)
-    reach = F.array_append(F.transform(owners, lambda owner: _shelf_of(owner, filing)), STRAYS)
-    [shelves] = offered.select(F.explode(reach).alias(SHELF)).agg(F.collect_set(SHELF)).first()
-    return shelved.where(F.col(SHELF).isin(shelves)).drop(SHELF)
+    if filing and filing.owner in key:
+        owners = F.array(filing.owner)
+    elif filing and filing.scoped_id in key:
+        owners = F.expr(possible_pids(filing.scoped_id))
+    else:
+        return None
+    reach = F.explode(F.transform(owners, lambda owner: _shelf_of(owner, filing)))
+    [shelves] = wanted.select(reach.alias(SHELF)).agg(F.collect_set(SHELF)).first()
+    return [STRAYS, *sorted(shelves)]
 
 
 def _shelf_of(owner: Column, filing: Filing) -> Column:

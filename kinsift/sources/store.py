@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from kinsift.schema import INPUT_TABLES, Filing
 from kinsift.sources.filesystem import Folder, read_parquet
-from kinsift.sources.filing import read_filed, read_shelves, write_filed
+from kinsift.sources.filing import read_filed, read_shelves, shelves_near, write_filed
 from kinsift.sources.scratch import new_folder
 from kinsift.sources.sinks import write_parquet
 
@@ -93,9 +93,13 @@ class Store:
         """How the table is laid out, if it is that of a searchable store."""
         return _filing(self.catalog["tables"].get(name, {}))
 
-    def shelved(self, name: str) -> DataFrame:
-        """A table whose filing has shelves, with the ``shelf`` of each row."""
-        return _read(self.spark, self.folder, self.entry(name), with_shelf=True)
+    def near(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A part of a table that has all rows with the ``key`` of a ``wanted`` one, among others.
+
+        It is the whole table unless the key tells which shelves these rows are on.
+        """
+        shelves = shelves_near(wanted, key, self.filing(name))
+        return _read(self.spark, self.folder, self.entry(name), shelves)
 
     def entry(self, name: str, inspect: bool = False) -> dict[str, Any]:
         """The schema of a table and the full paths of the folders that it consists of.
@@ -184,8 +188,9 @@ class Update:
     def filing(self, name: str) -> Filing | None:
         return _filing(self._tables.get(name, {}))
 
-    def shelved(self, name: str) -> DataFrame:
-        return _read(self.spark, self._folder, self._tables[name], with_shelf=True)
+    def near(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        shelves = shelves_near(wanted, key, self.filing(name))
+        return _read(self.spark, self._folder, self._tables[name], shelves)
 
     def folders(self, name: str) -> list[str]:
         """The last names of the folders that a table consists of, one for each write, in order."""
@@ -347,15 +352,15 @@ def live_folders(entry: dict[str, Any]) -> dict[tuple[str, ...], list[str]]:
 
 
 def _read(
-    spark: SparkSession, folder: Folder, entry: dict[str, Any], with_shelf: bool = False
+    spark: SparkSession, folder: Folder, entry: dict[str, Any], shelves: list[int] | None = None
 ) -> DataFrame:
     """The union of a table's folders, each without the keys that a later upsert replaced."""
     schema, groups = StructType.fromJson(entry["schema"]), live_folders(entry)
 
     def scan(names: Sequence[str], later_keys: Sequence[str]) -> DataFrame:
         paths = [folder.resolve(name) for name in names]
-        if with_shelf:
-            rows = read_shelves(spark, schema, *paths)
+        if shelves:
+            rows = read_shelves(spark, schema, shelves, *paths)
         elif filing := _filing(entry):
             # Buckets spare a join its shuffle only as long as the table is one scan.
             rows = read_filed(spark, schema, filing if len(groups) == 1 else Filing(), *paths)

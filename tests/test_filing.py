@@ -95,6 +95,7 @@ def test_a_family_or_sample_is_read_from_its_own_shelf(spark, cohort_dir, search
         assert_same_rows(look_up(searchable, owner), look_up(plain, owner))
         # The border between two writing tasks may run through the shelf.
         assert files_opened(look_up(searchable, owner)) in (1, 2)
+        assert len(look_up(searchable, owner).inputFiles()) in (1, 2)
     assert len(searchable.table("vars").inputFiles()) >= 8
 
 
@@ -190,6 +191,25 @@ def test_keys_are_found_on_the_shelves_of_other_families_and_among_strays(spark,
     assert [lookups.records_of_family(store, pid).count() for pid in "AB"] == [11, 1]
 
 
+def test_a_copy_stays_searchable_and_keeps_its_non_numbers_without_a_rewrite(
+    spark, tables, out_dir
+):
+    def delivery_of(pid):
+        lines = variant_file([{"rec_id": "r", "cadd_phredscore": f"{pid},0.4"}])
+        return tables(manifest=[entry(1, pid)], file_lines=file_lines("1/variant_file", lines))
+
+    source = Store(spark)
+    first, second = (Delivery.from_tables(spark, delivery_of(pid)) for pid in "AB")
+    load_delivery(first, source, searchable=True, keep_non_numbers=True)
+    assert lookups.records_of_family(source, "B").count() == 0
+
+    copy = maintenance.working_copy(spark, source.folder.path, out_dir)
+    load_delivery(second, copy, searchable=True)
+    assert set(source.table("vars").inputFiles()) < set(copy.table("vars").inputFiles())
+    cells = copy.table("non_numbers").where("table_name = 'vars'")
+    assert rows_of(cells.select("pid").distinct()) == [("A",), ("B",)]
+
+
 def test_only_a_new_wide_store_can_be_loaded_as_searchable(spark, empty_dir, out_dir):
     delivery = Delivery.from_tables(spark, empty_dir)
     with pytest.raises(ValueError, match="only a wide store"):
