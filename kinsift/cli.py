@@ -17,6 +17,7 @@ from kinsift.models import ancestry, phenotypes, scoring
 from kinsift.plans import (
     audits,
     candidates,
+    casework,
     colocated,
     estimates,
     extracts,
@@ -41,7 +42,7 @@ from kinsift.streaming.runner import Pace
 _JOB_MODULES = (
     *(loads, layout_queries, maintenance, audits, reports, candidates, scripting, extracts),
     *(genetics, relatedness, estimates, scoring, ancestry, phenotypes, ingest, arrivals, monitors),
-    *(lookups, colocated, sql_access),
+    *(lookups, colocated, casework, sql_access),
 )
 
 # Job arguments that are made of several settings.
@@ -85,6 +86,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         _describe(load_files(spark, options.index, options.out, base_dir=options.base, **how))
     elif options.command == "show":
         _describe(Store(spark, options.store))
+    elif options.command == "report":
+        target = Store(spark, options.out)
+        casework.report_on_families(Store(spark, options.store), target, options.family)
+        _describe(target)
     elif options.command == "register":
         _describe(catalog.register(spark, options.store, options.database))
     elif options.command == "views":
@@ -165,6 +170,11 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
     load.add_argument("--base", help="where relative paths start (default: the index's folder)")
 
+    report = commands.add_parser("report", help="publish all reports for some families")
+    report.add_argument("store")
+    report.add_argument("out", help="folder of the store to write to")
+    report.add_argument("family", nargs="+")
+
     run = commands.add_parser("run", help="run a job and show the start of its result")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data", help="a store, or a folder of <table>.parquet")

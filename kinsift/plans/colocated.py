@@ -62,16 +62,20 @@ def all_reports(cohort: Cohort) -> dict[str, DataFrame]:
     return reports | {"denovo_panel_report": panel_de_novo_records(cohort)}
 
 
+def publish_all(update: Update, cohort: Cohort, prefix: str = "") -> DataFrame:
+    """Publish ``all_reports``, with ``prefix`` before their names; list their variants."""
+    reports, publish = all_reports(cohort), partial(screening.publish_report, update)
+    writes = [partial(publish, prefix + name, rows) for name, rows in reports.items()]
+    listings = [
+        report.rows.select(F.lit(name).alias("report"), *RANKED_GENE, *SITE, "consequence")
+        for name, report in zip(reports, side_by_side(update.spark, writes))
+    ]
+    return reduce(DataFrame.union, listings)
+
+
 def colocated_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Publish all eleven reports from tables that are bucketed alike; list their variants."""
     with Store(spark, out_dir).update() as update:
-        reports = all_reports(colocate(update, Store(spark, data_dir), limits))
-        writes = [partial(screening.publish_report, update, *report) for report in reports.items()]
-        published = side_by_side(spark, writes)
-    listings = [
-        report.rows.select(F.lit(name).alias("report"), *RANKED_GENE, *SITE, "consequence")
-        for name, report in zip(reports, published)
-    ]
-    return reduce(DataFrame.union, listings)
+        return publish_all(update, colocate(update, Store(spark, data_dir), limits))
