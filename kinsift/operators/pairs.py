@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinsift.operators import bloom
 from kinsift.operators.bloom import BloomFilter
+from kinsift.operators.joins import shuffled_if_many
 from kinsift.sources.scratch import save
 
 SIDES = ("v1", "v2")
@@ -34,7 +35,7 @@ def around_hits(pairs: DataFrame, records: DataFrame, is_hit: Column) -> list[Da
     if (n_members := len(SIDES) * hopeful.n_rows) <= bloom.MAX_KEYS:
         members = BloomFilter.of(hopeful.rows.select(each_member()), n_members)
         records = members.keep(records, "var_dbid")
-    return [hopeful.rows, records]
+    return [shuffled_if_many(hopeful.rows, hopeful.n_rows), records]
 
 
 def describe_members(

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from kinsift.arguments import one_or_many
 from kinsift.functions import predicates as P
 from kinsift.functions.vocabulary import DEFAULT_LIMITS, Limits
-from kinsift.operators.pairs import each_member
+from kinsift.operators.joins import broadcast_if
+from kinsift.operators.pairs import SIDES, each_member
 from kinsift.plans.colocated import publish_all
-from kinsift.plans.loader import load_delivery
+from kinsift.plans.loader import MAX_BROADCAST_IDS, load_delivery
 from kinsift.plans.maintenance import working_copy
 from kinsift.plans.screening import Cohort
 from kinsift.schema import COMPHET, FAMILIES, GENES_HPO, GENOS, VARS
@@ -34,17 +35,24 @@ def cohort_of(store: Store, families: DataFrame, limits: Limits = DEFAULT_LIMITS
     A pair may name a record of another family, so its members are sought by their ids too. Such a
     record shows only within that pair, since the cut has no gene scores of its family.
     """
-    wanted, is_rare = save(families.select("pid").distinct()).rows, P.is_rare(limits)
+    wanted, is_rare = save(families.select("pid").distinct()), P.is_rare(limits)
+    pids = _ids(wanted.rows, wanted.n_rows)
 
     def own(name: str) -> DataFrame:
-        return store.near(name, wanted, ["pid"]).join(wanted, "pid", "left_semi")
-
-    pairs = save(own(COMPHET.name).where(P.all_affected_carry_pair())).rows
-    members = pairs.select(each_member().alias("var_dbid"))
-    others = store.near(VARS.name, members, VARS.key).join(wanted, "pid", "left_anti")
-    records = own(VARS.name).unionByName(others.join(members, "var_dbid", "left_semi"))
+        return store.near(name, wanted.rows, ["pid"]).join(pids, "pid", "left_semi")
+
+    pairs = save(own(COMPHET.name).where(P.all_affected_carry_pair()))
+    members = pairs.rows.select(each_member().alias("var_dbid"))
+    others = store.near(VARS.name, members, VARS.key).where(is_rare).join(pids, "pid", "left_anti")
+    # Members are many but seldom foreign, so they are matched with ids and not with whole records.
+    named = _ids(members, len(SIDES) * pairs.n_rows)
+    foreign = save(others.select("var_dbid").join(named, "var_dbid", "left_semi"))
+    records = own(VARS.name).where(is_rare)
+    if foreign.n_rows:
+        borrowed = others.join(_ids(foreign.rows, foreign.n_rows), "var_dbid", "left_semi")
+        records = records.unionByName(borrowed)
     sizes, gene_scores = (save(own(table.name)).rows for table in (FAMILIES, GENES_HPO))
-    return Cohort(save(records.where(is_rare)).rows, pairs, sizes, gene_scores, limits)
+    return Cohort(save(records).rows, pairs.rows, sizes, gene_scores, limits)
 
 
 @leaving_no_scratch()
@@ -74,3 +82,7 @@ def delivered_family_reports(
     store, delivery = working_copy(spark, data_dir, out_dir), Delivery.from_tables(spark, data_dir)
     load_delivery(delivery, store, genotypes=store.has(GENOS.name))
     return publish_cases(store, store, delivery.manifest.selectExpr("pedigree AS pid"), limits)
+
+
+def _ids(rows: DataFrame, n_rows: int) -> DataFrame:
+    return broadcast_if(n_rows <= MAX_BROADCAST_IDS, rows)

@@ -64,7 +64,8 @@ def all_reports(cohort: Cohort) -> dict[str, DataFrame]:
 
 def publish_all(update: Update, cohort: Cohort, prefix: str = "") -> DataFrame:
     """Publish ``all_reports``, with ``prefix`` before their names; list their variants."""
-    reports, publish = all_reports(cohort), partial(screening.publish_report, update)
+    reports = all_reports(cohort.for_many_reports())
+    publish = partial(screening.publish_report, update)
     writes = [partial(publish, prefix + name, rows) for name, rows in reports.items()]
     listings = [
         report.rows.select(F.lit(name).alias("report"), *RANKED_GENE, *SITE, "consequence")

@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from kinsift.inspection import plan_nodes
 from kinsift.operators.skew import MIN_HOT_ROWS_SETTING
 from kinsift.plans.screening import PRUNE_ABOVE_SETTING
 from kinsift.session import build_session
@@ -56,6 +57,20 @@ def with_pruned_pairs(configure: Callable[[str, object], None]) -> None:
     configure(PRUNE_ABOVE_SETTING, 0)
 
 
+@pytest.fixture
+def broadcasts(monkeypatch: pytest.MonkeyPatch) -> list[set[str]]:
+    """Fills with the columns of each broadcast that is planned for a table being written."""
+    planned, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        sent = (node for node in plan_nodes(writer._df) if node.nodeName() == "BroadcastExchange")
+        planned.extend([set(node.schema().fieldNames()) for node in sent])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return planned
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -3,6 +3,7 @@
 import pytest
 
 from kinsift.cli import main
+from kinsift.operators import joins
 from kinsift.plans import casework, maintenance
 from kinsift.plans.reports_sql import VARIANTS_BY_REPORT
 from kinsift.sources.store import Store
@@ -50,6 +51,15 @@ def test_a_family_is_reported_from_its_own_shelf(spark, tables, tmp_path):
     }
 
 
+def test_long_tables_in_small_files_are_not_broadcast(spark, awkward_dir, broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(casework, "MAX_BROADCAST_IDS", 2)
+    found = casework.report_on_families(Store(spark, awkward_dir), Store(spark), ["A_1", "#7"])
+    assert broadcasts and all(columns == {"pid"} for columns in broadcasts)
+    expected = run_sql(awkward_dir, f"FROM ({VARIANTS_BY_REPORT}) WHERE pid IN ('A_1', '#7')")
+    assert_same_rows(found, expected)
+
+
 def test_a_mistyped_family_is_refused(spark, awkward_dir, out_dir):
     with pytest.raises(ValueError, match="has no family nobody$"):
         casework.report_on_families(Store(spark, awkward_dir), Store(spark, out_dir), "nobody")
