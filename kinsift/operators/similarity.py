@@ -1,27 +1,38 @@
 """Finding the pairs of nearly equal sets, where even unrelated sets have a third in common.
 
-Each set gets a MinHash signature, and sets that agree in all places of any *band* of it meet. Bands
-grow longer and more numerous with the number of sets, so that a set meets about as many unrelated
-ones as it has bands, while a pair on the threshold still meets in one. The work thus grows with
-about the 1.4th power of the sets. No bucket is capped, and every pair found is counted exactly.
+Sets that share a *rare* item meet through it. That misses no pair, and its work grows in step with
+the input. Two similar sets that share no such item must both be *ordinary*: made up mostly of
+common items. Only these get a MinHash signature, and meet if they agree in all places of any *band*
+of it. Bands grow longer and more numerous with the number of such sets, so that a set meets about
+as many unrelated ones as it has bands, while a pair on the threshold still meets in one. This part
+grows with about the 1.4th power of the ordinary sets. No bucket is capped, and every pair found is
+counted exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinsift.operators.joins import broadcast_if, shuffled_if_many
 from kinsift.operators.skew import KeySummary, tiled_self_join
 from kinsift.sources.scratch import Saved, leaving_no_scratch, save
 from kinsift.sources.shipping import ship_library
 
 N_PLACES = 1024
 
+# An item that more sets hold is common. This decides how a pair is sought, and leaves none out.
+MAX_RARE_HOLDERS = 32
+
+# A list of sets or items is broadcast if it has at most this many.
+_MAX_BROADCAST_IDS = 500_000
+
 # The similarity of the alleles that two unrelated people carry.
 BACKGROUND = 1 / 3
 
@@ -37,13 +48,14 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
 
     ``members`` has one row per ``set_id`` and ``item``; it is read several times. Equal sets are
     found by a fingerprint and only one of them is searched for, so a flood of copies costs no
-    comparisons, and none is ever missed. Of the pairs right on the threshold, about one in a
-    thousand is, and fewer above it.
+    comparisons, and none is ever missed. Of the pairs of ordinary sets right on the threshold,
+    about one in a thousand is, and fewer above it. All other pairs are found.
     """
     sets = _with_representatives(members, min_size)
     distinct = sets.where("set_id = representative")
-    sized = members.join(distinct.select("set_id", "size"), "set_id")
-    candidates = candidate_pairs(sized, min_jaccard).rows
+    with leaving_no_scratch() as save_result:
+        sized = save(members.join(_listed(distinct.select("set_id", "size")), "set_id")).rows
+        candidates = save_result(candidate_pairs(sized, min_jaccard).rows).rows
     copies = distinct.where("n_copies > 1").select("set_id", "representative", "size")
 
     matches = _overlaps(candidates, members).union(copies)
@@ -60,16 +72,18 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1) -> D
 
 
 def candidate_pairs(members: DataFrame, min_jaccard: float) -> Saved:
-    """The pairs ``one < other`` that share a band, and whose sketches don't rule them out."""
+    """The pairs ``one < other`` that may be similar; ``members`` also have their set's ``size``."""
     with leaving_no_scratch() as save_result:
-        signed = signatures(members, min_jaccard)
-        pairs = banded_pairs(signed)
-        for end in ("one", "other"):
-            pairs = pairs.join(signed.select("set_id", "sketch").toDF(end, f"{end}_sketch"), end)
-        words = (f"bit_count(one_sketch[{n}] ^ other_sketch[{n}])" for n in range(N_PLACES // 64))
-        estimate = 1 - 2 * F.expr(" + ".join(words)) / N_PLACES
-        hopeful = pairs.where(estimate >= min_jaccard - _SKETCH_MARGIN)
-        return save_result(hopeful.select("one", "other"))
+        holders = members.groupBy("item").count()
+        common = _listed(holders.where(F.col("count") > MAX_RARE_HOLDERS).select("item"))
+        marked = members.join(common.withColumn("is_common", F.lit(True)), "item", "left")
+        counts = marked.groupBy("set_id", "size").agg(F.count("is_common").alias("n_common"))
+        sets = save(counts.withColumn("is_ordinary", F.expr("n_common / size") >= min_jaccard))
+        pairs = _pairs_by_rare_items(members.join(common, "item", "left_anti"), sets, min_jaccard)
+        if not (ordinary := sets.rows.where("is_ordinary").select("set_id")).isEmpty():
+            held = members.join(_listed(ordinary), "set_id", "left_semi")
+            pairs = pairs.union(_pairs_by_bands(held, min_jaccard))
+        return save_result(pairs)
 
 
 def signatures(members: DataFrame, min_jaccard: float) -> DataFrame:
@@ -84,27 +98,71 @@ def signatures(members: DataFrame, min_jaccard: float) -> DataFrame:
     places, weights = _bands(minima.n_rows, min_jaccard)
     ship_library(members.sparkSession)
 
-    @F.arrow_udf("bands array<long>, sketch array<long>")
-    def sign(lists: pa.Array) -> pa.Array:
-        bands, sketches = [], []
-        for own in lists:
-            signature = _filled(own.values.to_numpy().view(np.uint64))
-            bands.append((signature[places] * weights).sum(axis=1).view(np.int64))
-            sketches.append(np.packbits(signature * _tables()[1] >> 63).view(np.int64))
-        columns = [pa.array(values, pa.list_(pa.int64())) for values in (bands, sketches)]
-        return pa.StructArray.from_arrays(columns, ["bands", "sketch"])
+    def each_signature(lists: pa.Array) -> Iterator[np.ndarray]:
+        return (_filled(own.values.to_numpy().view(np.uint64)) for own in lists)
+
+    @F.arrow_udf("array<long>")
+    def bands(lists: pa.Array) -> pa.Array:
+        keys = ((signature[places] * weights).sum(axis=1) for signature in each_signature(lists))
+        return pa.array([own.view(np.int64) for own in keys], pa.list_(pa.int64()))
 
-    signed = minima.rows.select("set_id", sign("minima").alias("signed"))
-    return save(signed.select("set_id", "signed.*")).rows
+    @F.arrow_udf("array<long>")
+    def sketch(lists: pa.Array) -> pa.Array:
+        bits = (np.packbits(signature * _tables()[1] >> 63) for signature in each_signature(lists))
+        return pa.array([own.view(np.int64) for own in bits], pa.list_(pa.int64()))
+
+    signed = minima.rows.withColumns({"bands": bands("minima"), "sketch": sketch("minima")})
+    return signed.drop("minima")
 
 
 def banded_pairs(signed: DataFrame) -> DataFrame:
-    """The distinct pairs ``one < other`` of ``signatures`` that share a band."""
-    postings = signed.select("set_id", F.explode("bands").alias("band"))
-    met = tiled_self_join(postings, ["band"], "set_id").where("one.set_id != other.set_id")
+    """The distinct pairs ``one < other`` of ``signatures`` that share a band.
+
+    The keys are shuffled once, and only those that several sets have are ever written.
+    """
+    # For a plain explode, Spark would work out the keys twice: first to see that there are any.
+    postings = signed.select("set_id", F.explode_outer("bands").alias("band"))
+    counted = postings.withColumn("n_sets", F.count("*").over(Window.partitionBy("band")))
+    shared = save(counted.where("n_sets > 1").drop("n_sets")).rows
+    met = tiled_self_join(shared, ["band"], "set_id").where("one.set_id != other.set_id")
     return met.selectExpr("one.set_id AS one", "other.set_id AS other").distinct()
 
 
+def _pairs_by_rare_items(rare: DataFrame, sets: Saved, min_jaccard: float) -> DataFrame:
+    """The pairs, but for those of two ordinary sets, that share enough ``rare`` items.
+
+    Enough are as many as make the sets similar if their common items agree as far as they can.
+    """
+    one, other = (rare.select("set_id", "item").toDF(end, "item") for end in ("one", "other"))
+    met = one.join(other.hint("merge"), "item").where("one < other")
+    pairs = met.groupBy("one", "other").agg(F.count("*").alias("n_rare"))
+    for end in ("one", "other"):
+        described = sets.rows.select("set_id", F.struct("size", "n_common", "is_ordinary"))
+        are_few = sets.n_rows <= _MAX_BROADCAST_IDS
+        pairs = pairs.join(broadcast_if(are_few, described.toDF(end, f"{end}_set")), end)
+    most_shared = F.expr("n_rare + least(one_set.n_common, other_set.n_common)")
+    least_union = F.greatest(F.expr("one_set.size + other_set.size") - most_shared, F.lit(1))
+    hopeful = pairs.where(most_shared / least_union >= min_jaccard)
+    return hopeful.where("NOT (one_set.is_ordinary AND other_set.is_ordinary)")[["one", "other"]]
+
+
+def _pairs_by_bands(members: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs that share a band, and whose sketches don't rule them out."""
+    signed = signatures(members, min_jaccard)
+    pairs, sketches = banded_pairs(signed), save(signed.select("set_id", "sketch")).rows
+    for end in ("one", "other"):
+        pairs = pairs.join(sketches.toDF(end, f"{end}_sketch"), end)
+    words = (f"bit_count(one_sketch[{n}] ^ other_sketch[{n}])" for n in range(N_PLACES // 64))
+    estimate = 1 - 2 * F.expr(" + ".join(words)) / N_PLACES
+    return pairs.where(estimate >= min_jaccard - _SKETCH_MARGIN).select("one", "other")
+
+
+def _listed(ids: DataFrame) -> DataFrame:
+    """A list of sets or items, saved for a join that never broadcasts the members."""
+    saved = save(ids)
+    return broadcast_if(saved.n_rows <= _MAX_BROADCAST_IDS, saved.rows)
+
+
 def _bands(n_sets: int, min_jaccard: float) -> tuple[np.ndarray, np.ndarray]:
     """The places of each band and their weights; a last weight of 0 makes a band shorter."""
     length = math.log(9 * max(n_sets, 1)) / -math.log(min(BACKGROUND, min_jaccard / 2))
@@ -155,7 +213,8 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """``n_shared`` for each candidate pair; only the members of candidates are shuffled."""
     involved = candidates.selectExpr("explode(array(one, other)) AS set_id").distinct()
-    items = save(members.join(involved, "set_id", "left_semi")).rows
+    saved = save(members.join(_listed(involved), "set_id", "left_semi"))
+    items = shuffled_if_many(saved.rows, saved.n_rows)
     return (
         candidates.join(items.toDF("one", "item"), "one")
         .join(items.toDF("other", "item"), ["other", "item"])

@@ -8,7 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from kinsift.operators import skew
+from kinsift.operators import similarity, skew
 from kinsift.operators.similarity import banded_pairs, candidate_pairs, signatures
 from kinsift.plans import estimates
 from kinsift.plans.common_sql import RARE
@@ -82,6 +82,27 @@ def test_duplicate_samples_on_the_limit_and_in_crowds(spark, tables, as_if_large
     assert_duplicates_found(spark, tables(genos=[*calls, call("A", "small0", "absent", 0)]))
 
 
+def test_only_samples_of_mostly_common_alleles_get_bands(spark, tables, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_SIDE", 4)
+    rng, signed = random.Random(2), set()
+    ordinary = {f"crowd{n}": [*rng.sample(range(32), 30), 100 + n] for n in range(45)}
+    ordinary |= {"part": [*range(14), *range(200, 206)]}
+    others = {"near_part": [*range(13), *range(200, 207)]}
+    for n in range(1, 30):
+        others[f"on{n}a"] = [*range(7), *range(1000 * n, 1000 * n + 10)]
+        others[f"on{n}b"] = [*range(7), *range(1000 * n + 3, 1000 * n + 13)]
+
+    def watched(members, min_jaccard):
+        signed.update(row.set_id for row in members.collect())
+        return signatures(members, min_jaccard)
+
+    monkeypatch.setattr(similarity, "signatures", watched)
+    sets = ordinary | others
+    calls = [call("A", name, f"allele{n}", 1) for name, held in sets.items() for n in held]
+    assert_duplicates_found(spark, tables(genos=calls))
+    assert signed == set(ordinary)
+
+
 def test_common_alleles_do_not_make_candidates_grow_faster_than_samples(spark):
     """Any two made-up people have a similarity near a third, and every tenth is there twice."""
     rng, n_candidates = random.Random(0), []
