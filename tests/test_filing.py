@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from kinsift.functions import hilbert
 from kinsift.functions.hilbert import hilbert_index
 from kinsift.functions.ranks import rank_among
 from kinsift.functions.vocabulary import Limits
@@ -21,7 +22,8 @@ from kinsift.plans import (
 )
 from kinsift.plans.loader import load_delivery
 from kinsift.plans.screening import SPLICE, Cohort
-from kinsift.schema import GENOS, VARIANT_CELLS, VARS, WIDE_TABLES
+from kinsift.schema import GENOS, VARIANT_CELLS, VARS, WIDE_TABLES, Filing
+from kinsift.sources import filing
 from kinsift.sources.delivery import Delivery
 from kinsift.sources.filing import ROWS_PER_FILE_SETTING
 from kinsift.sources.store import Store
@@ -66,6 +68,44 @@ def test_a_rank_counts_the_bounds_below_a_value(spark):
     assert [rank for rank, in ranks.collect()] == [0, 0, 0, 1, 4, 4, 5]
 
 
+def test_many_rows_get_the_same_places_on_the_curve_without_interpreted_loops(spark, monkeypatch):
+    n_rows, dimensions = 25_000, [["text"], ["score"], ["gt", "gq"], ["id"]]
+    rows = spark.range(n_rows).selectExpr(
+        "id",
+        "elt(int(1 + id % 5), NULL, '', 'é', 'Z', '🧬') || hash(id) % 90 AS text",
+        "array(NULL, double('nan'), double('inf'), -0d, 0d, hash(id) / 7)[int(id % 6)] AS score",
+        "nullif(hash(id, 1) % 3, -2) AS gt",
+        "nullif(hash(id, 2) % 20, 0) AS gq",
+    )
+    batched = rows.select("id", hilbert.curve_position(rows, n_rows, dimensions).alias("place"))
+    assert not any("lambdafunction" in node.toString() for node in plan_nodes(batched))
+    monkeypatch.setattr(hilbert, "MIN_BATCHED_ROWS", n_rows + 1)
+    in_sql = rows.select("id", hilbert.curve_position(rows, n_rows, dimensions).alias("place"))
+    assert rows_of(batched) == rows_of(in_sql)
+
+
+def test_tasks_write_even_stretches_of_the_curve_even_at_one_crowded_place(
+    spark, out_dir, monkeypatch
+):
+    monkeypatch.setattr(filing, "MIN_STRETCH_ROWS", 100)
+    rows = spark.range(8000).selectExpr("id", "greatest(id, 3999) AS score", "'A' AS pid")
+    with Store(spark, out_dir).update() as update:
+        stored = update.create("scores", rows, ["id"], Filing("pid", curve=[["score"]])).rows
+    files = stored.groupBy(F.input_file_name()).agg(F.count("*"), F.max("score") - F.min("score"))
+    sizes = [row[1:] for row in files.collect()]
+    assert len(sizes) == 8 and all(700 < n < 1300 and span < 1400 for n, span in sizes)
+    assert_same_rows(stored, rows)
+
+
+def test_a_stored_table_is_filed_without_a_scratch_copy(spark, awkward_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(filing, "save", lambda _: pytest.fail("the table was copied"))
+    calls = Store(spark, awkward_dir).table(GENOS.name)
+    with Store(spark, out_dir).update() as update:
+        written = update.create(GENOS.name, calls, GENOS.lookup, GENOS.searchable)
+    assert written.n_rows == calls.count()
+    assert_same_rows(written.rows, calls)
+
+
 @pytest.mark.parametrize("table", [VARS, GENOS], ids=lambda table: table.name)
 def test_one_copy_lets_a_lookup_by_any_column_of_its_curve_skip_most_files(
     spark, cohort_dir, out_dir, configure, table
