@@ -34,7 +34,10 @@ MAX_SEEN_FOLDERS = 64
 _UNMERGED = "unmerged folders of seen records"
 _N_SHELVES = 4096
 
-# Stateful streams run without adaptive execution, so each person's calls are always spread.
+# The affection status of at most this many people is broadcast.
+MAX_BROADCAST_PEOPLE = 500_000
+
+# Stateful streams run without adaptive execution, so a shuffle always spreads each person's calls.
 _SALTS_PER_PERSON = 32
 
 
@@ -92,15 +95,11 @@ def stream_allele_counts(
 ) -> DataFrame:
     """Keep carrier counts per allele by affection status, writing only the alleles that change."""
     source, store = Store(spark, data_dir), Store(spark, out_dir)
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_PERSON - 1)))
-    people = affection(source.table("samples")).withColumn("salt", every_salt)
+    calls = read_stream(source, GENOS, pace).where(G.is_usable())
     status = F.coalesce("affected", F.lit(0))
     is_unknown = ~status.isin(G.AFFECTED, G.UNAFFECTED)
     counts = (
-        read_stream(source, GENOS, pace)
-        .where(G.is_usable())
-        .withColumn("salt", F.pmod(F.hash("var_uniqueid"), F.lit(_SALTS_PER_PERSON)))
-        .join(people, [*PERSON, "salt"], "left")
+        with_affection(calls, source.table("samples"))
         .groupBy("var_uniqueid")
         .agg(
             F.count("*").alias("n_called"),
@@ -118,6 +117,20 @@ def stream_allele_counts(
     return store.table(ALLELE_COUNTS)
 
 
+def with_affection(calls: DataFrame, samples: DataFrame) -> DataFrame:
+    """``calls``, which may be a stream, each with ``affected`` of its person if that is known.
+
+    People are repeated for each salt only in a sorted join, where no task has to hold them all.
+    """
+    people = affection(samples)
+    if people.count() <= MAX_BROADCAST_PEOPLE:
+        return calls.join(F.broadcast(people), list(PERSON), "left")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_PERSON - 1)))
+    repeated = people.withColumn("salt", every_salt).hint("merge")
+    salted = calls.withColumn("salt", F.pmod(F.hash("var_uniqueid"), F.lit(_SALTS_PER_PERSON)))
+    return salted.join(repeated, [*PERSON, "salt"], "left").drop("salt")
+
+
 def stream_rare_pairs(
     spark: SparkSession,
     data_dir: str,

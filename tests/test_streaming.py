@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kinsift.inspection import plan_nodes
 from kinsift.plans.common_sql import PARSED_DELIVERY
 from kinsift.plans.loader import LoadStopped, load_delivery
 from kinsift.plans.maintenance import compact_store, working_copy
@@ -101,6 +102,20 @@ def test_a_late_header_withdraws_records_and_lets_displaced_lines_win(spark, tmp
     assert winners == [[("A_1_v", 2)], [("A_1_v", 1)], [("A_1_v", 2)]]
 
 
+@pytest.mark.parametrize("most, n_broadcasts", [(monitors.MAX_BROADCAST_PEOPLE, 1), (1, 0)])
+def test_people_are_broadcast_once_each_or_not_at_all(
+    spark, awkward_dir, monkeypatch, most, n_broadcasts
+):
+    monkeypatch.setattr(monitors, "MAX_BROADCAST_PEOPLE", most)
+    calls, samples = map(Store(spark, awkward_dir).table, ["genos", "samples"])
+    (joined := monitors.with_affection(calls, samples)).toArrow()
+    sent = (node for node in plan_nodes(joined) if node.nodeName() == "BroadcastExchange")
+    n_sent = [node.metrics().apply("numOutputRows").value() for node in sent]
+    assert n_sent == [samples.count()] * n_broadcasts
+    counts = monitors.stream_allele_counts(spark, awkward_dir)
+    assert_same_rows(counts, run_sql(awkward_dir, final.CARRIER_COUNTS))
+
+
 def test_only_undecided_pairs_keep_waiting(spark, tmp_path, out_dir):
     land(tmp_path, "comphet", [pair("A", "c1", "v1", "late"), pair("A", "c2", "common", "late")])
     land(tmp_path, "vars", [record("A", "v1"), record("A", "common", max_pop_af=None)])
