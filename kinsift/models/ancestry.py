@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.genotypes import has_copy
+from kinsift.operators.joins import broadcast_if
 from kinsift.sources.scratch import Saved, Workspace, save
 from kinsift.sources.store import Store
 
@@ -24,6 +25,9 @@ _MAX_STEPS = 200
 # An axis with less than this share of the leading one's variance is rounding noise.
 _NOISE = 1e-12
 
+# A broadcast passes through the driver in every step, so it is kept to about a megabyte.
+_MAX_BROADCAST_ROWS = 10_000
+
 
 class AxesUnsettledError(ArithmeticError):
     """The leading variances kept moving, so the axes can't be trusted."""
@@ -46,37 +50,39 @@ def genotype_principal_components(
             .drop("p")
         )
         if markers.n_rows:
-            entries = workspace.save(_entries(carried, markers.rows)).rows
-            projected = _project(entries, samples.rows, markers.rows)
+            entries = workspace.save(_entries(carried, markers)).rows
+            projected = _project(entries, samples, markers)
         else:
             projected = save(samples.rows.withColumns(dict.fromkeys(COMPONENTS, F.lit(0.0)))).rows
     return projected.selectExpr("sampleid", f"{markers.n_rows}L AS n_markers", *COMPONENTS)
 
 
-def _entries(carried: DataFrame, markers: DataFrame) -> DataFrame:
+def _entries(carried: DataFrame, markers: Saved) -> DataFrame:
     """The non-zero cells of the scaled but uncentred matrix."""
-    entries = carried.join(markers, "var_uniqueid").withColumn("value", F.expr("gt / spread"))
+    entries = carried.join(_one_per(markers, markers.rows), "var_uniqueid")
+    entries = entries.withColumn("value", F.expr("gt / spread"))
     return entries.drop("pid", "gt", "gq", "spread", "centre")
 
 
-def _project(entries: DataFrame, samples: DataFrame, markers: DataFrame) -> DataFrame:
+def _project(entries: DataFrame, samples: Saved, markers: Saved) -> DataFrame:
     """Subspace iteration: multiply a block of axes by the matrix and by its transpose, as joins.
 
     Both sides of the matrix stay distributed; only products of the block with itself are gathered.
     """
     start = F.expr(f"transform(sequence(1, {_BLOCK}), axis -> xxhash64(var_uniqueid, axis) / 1e19)")
-    axes, previous, scores = markers.withColumn("block", start), np.zeros(1), None
+    axes, previous, scores = markers.rows.withColumn("block", start), np.zeros(1), None
     for _ in range(_MAX_STEPS):
         with _save_block(axes, offset=_sums("centre")) as loadings:
             if scores:
                 scores.discard()
-            uncentred = entries.join(loadings.rows, "var_uniqueid").groupBy("sampleid")
+            weighted = entries.join(_one_per(markers, loadings.rows), "var_uniqueid")
+            uncentred = weighted.groupBy("sampleid").agg(_sums("value").alias("block"))
             centred = [
                 F.coalesce(F.col("block")[axis], F.lit(0.0)) - offset
                 for axis, offset in enumerate(loadings.figures["offset"])
             ]
             scores = _save_block(
-                samples.join(uncentred.agg(_sums("value").alias("block")), "sampleid", "left")
+                samples.rows.join(_one_per(samples, uncentred), "sampleid", "left")
                 .withColumn("block", F.array(*centred))
             )
         variances, rotation = _leading_axes(loadings.figures["gram"], scores.figures["gram"])
@@ -85,11 +91,12 @@ def _project(entries: DataFrame, samples: DataFrame, markers: DataFrame) -> Data
             break
         previous = leading
         balanced = rotation / np.where(variances > 0, variances, np.inf)
+        rotated = scores.rows.withColumn("block", _times(balanced))
         axes = (
-            entries.join(scores.rows.withColumn("block", _times(balanced)), "sampleid")
+            entries.join(_one_per(samples, rotated), "sampleid")
             .groupBy("var_uniqueid")
             .agg(_sums("value").alias("block"))
-            .join(markers, "var_uniqueid")
+            .join(_one_per(markers, markers.rows), "var_uniqueid")
         )
     else:
         raise AxesUnsettledError(f"the principal axes were still moving after {_MAX_STEPS} steps")
@@ -99,6 +106,11 @@ def _project(entries: DataFrame, samples: DataFrame, markers: DataFrame) -> Data
     )
 
 
+def _one_per(keys: Saved, rows: DataFrame) -> DataFrame:
+    """The side of a join that has at most one of its ``rows`` for each of ``keys``."""
+    return broadcast_if(keys.n_rows <= _MAX_BROADCAST_ROWS, rows)
+
+
 def _leading_axes(axes_gram: list, scores_gram: list) -> tuple[np.ndarray, np.ndarray]:
     """The best orthonormal axes within the block, as mixtures of it, and their sums of squares."""
     lengths, directions = np.linalg.eigh(np.array(axes_gram))

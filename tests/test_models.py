@@ -112,6 +112,17 @@ def test_components_that_do_not_exist_are_zero(spark, tables, genotypes):
     assert_principal_components(spark, tables(genos=calls))
 
 
+@pytest.mark.parametrize("n_markers, broadcast_keys", [(4, {"var_uniqueid"}), (8, set())])
+def test_only_few_markers_pass_through_the_driver(
+    spark, tables, broadcasts, monkeypatch, n_markers, broadcast_keys
+):
+    monkeypatch.setattr(ancestry, "_MAX_BROADCAST_ROWS", 5)
+    genotypes = np.random.default_rng(0).integers(3, size=(20, n_markers))
+    calls = [call("A", f"s{s}", f"allele{m}", int(gt)) for (s, m), gt in np.ndenumerate(genotypes)]
+    assert_principal_components(spark, tables(genos=calls))
+    assert set().union(*broadcasts) & {"sampleid", "var_uniqueid"} == broadcast_keys
+
+
 def test_axes_that_do_not_settle_are_not_returned(spark, cohort_dir, monkeypatch):
     monkeypatch.setattr(ancestry, "_MAX_STEPS", 1)
     with pytest.raises(ancestry.AxesUnsettledError):
