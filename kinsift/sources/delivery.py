@@ -163,8 +163,11 @@ class ParsedDelivery:
 
     @contextmanager
     def staged(self) -> Iterator[ParsedDelivery]:
-        """Parse once into a scratch table by kind, for jobs that build many tables from it."""
-        with save(self.lines, partition_by=["kind"]) as saved:
+        """Parse once into a scratch table by kind, for jobs that build many tables from it.
+
+        Bad lines get folders of their own, so listing them reads none of the good ones.
+        """
+        with save(self.lines, partition_by=["kind", "problem"]) as saved:
             yield replace(self, lines=saved.rows)
 
 

@@ -3,10 +3,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from kinsift.inspection import plan_nodes
 from kinsift.plans import layout_queries, layout_queries_sql, layouts, loads, loads_sql
 from kinsift.plans.loader import LoadStopped, load_delivery
 from kinsift.schema import VARIANT_CELLS
-from kinsift.sources.delivery import Delivery
+from kinsift.sources.delivery import VARIANT_FILE, Delivery
 from kinsift.sources.store import Store
 from tests.compare import assert_same_rows, files_under, local, rows_of, run_sql
 from tests.made_up import entry, file_lines, variant_file
@@ -125,6 +126,24 @@ def test_genotype_text_and_single_score_rows_on_request(spark, tables):
     assert rows_of(layouts.split_scores(parsed, one_per_allele=True).select("linsight")) == [(0.1,)]
 
 
+def test_listing_bad_lines_reads_no_good_one(spark, tables):
+    # Made up for the test: lines that are cut short, empty, null or repeated among good ones.
+    texts = variant_file([{"rec_id": f"v{n}"} for n in range(20)]) + ["cut\tshort", "", None]
+    lines = file_lines("1/variant_file", texts)
+    manifest = [entry(1, "A"), entry(2, None, variant_file="1/variant_file")]
+    data = tables(manifest=manifest, file_lines=lines + lines[-4:])
+    parsed = Delivery.from_tables(spark, data).parse()
+
+    with parsed.staged() as staged:
+        bad = staged.bad_lines()
+        n_bad = len(bad.collect())
+        [scan] = (node for node in plan_nodes(bad) if node.nodeName().startswith("Scan parquet"))
+        assert scan.metrics().apply("numOutputRows").value() == n_bad == 8
+        assert_same_rows(bad, parsed.bad_lines())
+        assert_same_rows(layouts.split_scores(staged), layouts.split_scores(parsed))
+        assert staged.good(VARIANT_FILE).count() == 42
+
+
 def test_exact_halves_of_a_percentile_go_up(spark, tables):
     ranks = {"a": 1, "b": 17, "c": "NA", "d": 3} | {f"filler{n}": 16 for n in range(11)}
     lines = ["title", "x\td\t9", *[f"x\t{gene}\t{rank}" for gene, rank in ranks.items()], "x\tcut"]
