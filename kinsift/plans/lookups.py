@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.arguments import one_or_many
 from kinsift.functions.genotypes import MIN_QUALITY
+from kinsift.functions.predicates import each_passed
 from kinsift.plans.loader import load_delivery
 from kinsift.schema import GENOS, VARS
 from kinsift.sources.delivery import Delivery
@@ -66,17 +68,24 @@ def calls_of_alleles(calls: DataFrame, records: DataFrame) -> DataFrame:
     return nearby.join(records, "var_uniqueid", "left_semi")
 
 
+def record_tests(lookups: Lookups) -> dict[str, Column]:
+    """By name, the lookups that are filters on the records of all shelves."""
+    tests = {}
+    if lookups.gene is not None:
+        tests["gene"] = F.col("gene") == lookups.gene
+    if lookups.consequence is not None:
+        tests["consequence"] = F.col("consequence") == lookups.consequence
+    if lookups.frequency is not None:
+        tests["frequency"] = F.col("max_pop_af") < lookups.frequency
+    return tests
+
+
 def search(store: Store, lookups: Lookups) -> dict[str, DataFrame]:
     """By the name of each lookup, the whole rows of ``vars`` or ``genos`` that it finds."""
     records, found = store.table(VARS.name), {}
     if lookups.family is not None:
         found["family"] = records_of_family(store, lookups.family)
-    if lookups.gene is not None:
-        found["gene"] = records.where(F.col("gene") == lookups.gene)
-    if lookups.consequence is not None:
-        found["consequence"] = records.where(F.col("consequence") == lookups.consequence)
-    if lookups.frequency is not None:
-        found["frequency"] = records.where(F.col("max_pop_af") < lookups.frequency)
+    found |= {name: records.where(test) for name, test in record_tests(lookups).items()}
     if lookups.genotype is not None:
         is_called = (F.col("gt") == lookups.genotype) & (F.col("gq") >= lookups.min_quality)
         found["genotype"] = store.table(GENOS.name).where(is_called)
@@ -93,15 +102,21 @@ def search(store: Store, lookups: Lookups) -> dict[str, DataFrame]:
 def search_store(spark: SparkSession, data_dir: str, lookups: Lookups = SPOT_CHECKS) -> DataFrame:
     """Look up records by family, gene, consequence or frequency, and calls in three more ways.
 
-    There is a row for each ``lookup`` and ``item`` found: a record's id or a call's sample.
+    There is a row for each ``lookup`` and ``item`` found: a record's id or a call's sample. The
+    ``record_tests`` share one scan, which skips the files and pages that all of them rule out.
     """
-    store = Store(spark, data_dir)
+    store, tests = Store(spark, data_dir), record_tests(lookups)
     unasked = store.table(VARS.name).where("false")
     no_call = ("bigint(NULL) AS gt", "bigint(NULL) AS gq")
     listings = [unasked.selectExpr("'' AS lookup", *_RECORD_COLUMNS, *no_call)]
+    if tests:
+        matches = store.table(VARS.name).where(reduce(or_, tests.values()))
+        labelled = matches.withColumn("lookup", each_passed(tests))
+        listings.append(labelled.selectExpr("lookup", *_RECORD_COLUMNS))
     for name, rows in search(store, lookups).items():
-        columns = _CALL_COLUMNS if "sampleid" in rows.columns else _RECORD_COLUMNS
-        listings.append(rows.selectExpr(f"'{name}' AS lookup", *columns))
+        if name not in tests:
+            columns = _CALL_COLUMNS if "sampleid" in rows.columns else _RECORD_COLUMNS
+            listings.append(rows.selectExpr(f"'{name}' AS lookup", *columns))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listings)
 
 

@@ -1,6 +1,7 @@
 """Searchable stores: what their lookups, appends and joins don't have to read or shuffle."""
 
 import itertools
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -139,6 +140,27 @@ def test_a_family_or_sample_is_read_from_its_own_shelf(spark, cohort_dir, search
     assert len(searchable.table("vars").inputFiles()) >= 8
 
 
+def test_lookups_of_records_share_a_scan_and_each_lists_all_its_matches(spark, tables):
+    records = [
+        *[record("A", "all", max_pop_af=0.0)] * 2,
+        record("A", "unknown", gene=None, consequence=None, max_pop_af=None),
+        record("A", "rarest", gene=None, consequence=None, max_pop_af=0.0),
+        record(None, "gene", var_dbid=None, consequence="stop_gained", max_pop_af=None),
+    ]
+    wanted = lookups.Lookups(gene="VHL", consequence="missense_variant", frequency=1e-5, alleles=[])
+    found = lookups.search_store(spark, tables(vars=records), wanted)
+
+    assert Counter((row.lookup, row.item) for row in found.collect()) == {
+        ("gene", "A_all"): 2,
+        ("gene", None): 1,
+        ("consequence", "A_all"): 2,
+        ("frequency", "A_all"): 2,
+        ("frequency", "A_rarest"): 1,
+    }
+    [scan] = (node for node in plan_nodes(found) if node.nodeName().startswith("Scan parquet"))
+    assert "LessThan(max_pop_af" in scan.metadata().apply("PushedFilters")
+
+
 def test_lookup_jobs_copy_nothing_of_a_searchable_store(spark, cohort_dir, searchable, out_dir):
     for job, statement in {
         extracts.clustered_carrier_lookup: extracts_sql.GENE_CARRIERS,
