publish_report_files: shortlist the cohort once for all eleven reports

Symptom: Each of the eleven reports scanned all records and gene scores, and each of the four pair reports joined all pairs with the records anew.
Evidence: On 99,977 records, 63,478 pairs and 47,631 gene scores, the job read 1,936,909 rows to export 7,614, and its plans held 8 sort-merge joins and 37 exchanges.
Fix: The candidate records, the pairs that have a hit, with their members, and the gene scores that these need are saved once. The same report builders then run on these short tables, which are kept from broadcasts if they grow long.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 723 -> 631 s, shuffle 1.76 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.02 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 118 -> 119 MB; at 6 GB of input CPU 1935 -> 1470 s, shuffle 10.29 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 17.72 -> 5.79 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 340 -> 277 MB; with hot keys, at 1 GB of input CPU 785 -> 616 s, shuffle 1.75 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 0.98 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 118 -> 119 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.arguments import one_or_many
@@ -65,7 +65,7 @@ def write_rare_tables(update: Update, cohort: Cohort, replace: bool = False) ->
 
 def panel_de_novo_records(cohort: Cohort, genes: Sequence[str] = DEVELOPMENTAL_GENES) -> DataFrame:
     """Rare de novo records of any consequence in one of ``genes``."""
-    test = F.col("gene").isin(one_or_many(genes)) & P.is_presumed_de_novo(cohort.limits)
+    test = _is_panel_de_novo(cohort.limits, genes)
     columns = (*RANKED_GENE, *SITE, *EFFECT, *FREQUENCIES, *HARM_SCORES)
     columns += ("remm_score", "sup_dnm", "het_aff", "tot_aff", "n_all")
     return screening.record_report(cohort, test, columns, trios_only=True)
@@ -326,9 +326,10 @@ def publish_report_files(
         for kind in screening.report_kinds(screen)
     }
     with store.update() as update, leaving_no_scratch() as save_result:
+        shortlist = screening.shortlisted(cohort, also=_is_panel_de_novo(limits))
 
         def export(name: str) -> DataFrame:
-            report = save(builders[name](cohort)).rows
+            report = save(builders[name](shortlist)).rows
             screening.export_report(update, name, report)
             return report.withColumn("export_name", F.lit(name))
 
@@ -341,6 +342,10 @@ def publish_report_files(
     return listing.select("export_name", "row_no", *shown).withColumnRenamed("var_dbid", "pair_id")
 
 
+def _is_panel_de_novo(limits: Limits, genes: Sequence[str] = DEVELOPMENTAL_GENES) -> Column:
+    return F.col("gene").isin(one_or_many(genes)) & P.is_presumed_de_novo(limits)
+
+
 @leaving_no_scratch()
 def _publish(kind: ReportKind, screen: Screen, cohort: Cohort, store: Store) -> DataFrame:
     with store.update() as update:

@@ -46,6 +46,11 @@ FREQUENCIES = ("max_pop_af", "cohort_af", "cohort_het", "cohort_hom")
 HARM_SCORES = ("spliceai_snp_spliceai_max", "spliceai_indel_spliceai_max", "cadd_phredscore")
 CARRIERS = ("het_aff", "het_unaff", "tot_aff", "n_all")
 
+# All that the exported reports test or show of a pair's member, and of a record by itself.
+_MEMBER_COLUMNS = (*SPAN, *EFFECT, *HARM_SCORES, *FREQUENCIES, "var_type")
+_SEGREGATION = ("tot_aff", "het_aff", "hom_aff", "het_unaff", "hom_unaff", "sup_rec", "sup_dnm")
+_RECORD_COLUMNS = ("pid", "gene", *_MEMBER_COLUMNS, "remm_score", *_SEGREGATION)
+
 COHORT_TABLES = ("vars", "comphet", "families", "genes_hpo")
 
 # Fewer bytes of records are joined with the pairs as they are, which is faster than pruning them.
@@ -336,6 +341,42 @@ def with_members(cohort: Cohort, columns: Sequence[str], **tests: Column) -> Dat
     return describe_members(carried, cohort.rare_records(), record=F.struct(*columns), **tests)
 
 
+def shortlisted(cohort: Cohort, also: Column) -> Cohort:
+    """The cohort cut down to what the reports of ``SCREENS`` can show, in scratch tables.
+
+    Records that pass ``also`` are kept too. The pairs know their members, so all reports together
+    cost one join of pairs and records, and one pass over the gene scores.
+    """
+    saves = [
+        lambda: save(_reportable_records(cohort, also)),
+        lambda: save(_reportable_pairs(cohort)),
+    ]
+    records, pairs = side_by_side(cohort.records.sparkSession, saves)
+    genes = records.rows.select("pid", "gene").union(pairs.rows.select("pid", "gene")).distinct()
+    genes = shuffled_if_many(genes, records.n_rows + pairs.n_rows)
+    scores = save(cohort.gene_scores.select(*RANKED_GENE).join(genes, ["pid", "gene"], "left_semi"))
+    records, pairs, scores = (shuffled_if_many(t.rows, t.n_rows) for t in (records, pairs, scores))
+    return cohort._replace(records=records, pairs=pairs, gene_scores=scores)
+
+
+def _reportable_records(cohort: Cohort, also: Column) -> DataFrame:
+    """The rare records that are recessive or de novo candidates of a screen, or pass ``also``."""
+    tests = [
+        screen.is_candidate(cohort.limits) & (P.is_recessive() | screen.is_de_novo(cohort.limits))
+        for screen in SCREENS
+    ]
+    return cohort.rare_records().where(reduce(or_, tests, also)).select(*_RECORD_COLUMNS)
+
+
+def _reportable_pairs(cohort: Cohort) -> DataFrame:
+    """The pairs of a hit with another hit or a coding variant, as ``with_members`` gives them."""
+    is_hit = reduce(or_, [screen.is_pair_hit(cohort.limits) for screen in SCREENS])
+    is_coding = P.has_consequence(sorted({term for s in SCREENS for term in s.coding_partners}))
+    pruned = cohort.only(is_hit | is_coding).around(is_hit)
+    pairs = with_members(pruned, _MEMBER_COLUMNS, hit=is_hit)
+    return pairs.where(either("hit")).drop("v1_hit", "v2_hit")
+
+
 def _member_report(members: DataFrame, columns: Sequence[str], *family_columns: str) -> DataFrame:
     return members.select(*RANKED_GENE, "var_dbid", *columns, "num_aff", "tot_aff", *family_columns)
 

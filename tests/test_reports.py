@@ -1,10 +1,13 @@
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from kinsift.functions.vocabulary import Limits
-from kinsift.plans import extracts, reports
+from kinsift.plans import colocated, extracts, reports, screening
+from kinsift.plans.screening import COHORT_TABLES, Cohort
 from kinsift.sources.store import Store, TableExistsError
-from tests.compare import exported, exported_lines, files_under, local, rows_of
-from tests.made_up import call, record
+from tests.compare import assert_same_rows, exported, exported_lines, files_under, local, rows_of
+from tests.made_up import call, pair, record
 
 RECESSIVE_SPLICE = {"sup_rec": 1, "hom_unaff": 0, "spliceai_snp_spliceai_max": 0.6}
 
@@ -155,3 +158,50 @@ def test_all_reports_lie_under_their_customary_names(spark, awkward_dir, out_dir
         listed = sorted(row[1:] for row in listing if row[0] == folder.name)
         shown = [(line[0], line[1], line[header.index("consequence")]) for line in lines]
         assert shown == [(row[1], row[4], row[-1]) for row in listed]
+
+
+def test_all_reports_share_their_passes_over_the_cohort(spark, cohort_dir, out_dir, monkeypatch):
+    passes, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        files = " ".join(writer._df.inputFiles())
+        passes.extend([name for name in COHORT_TABLES if f"/{name}.parquet" in files])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    reports.publish_report_files(spark, cohort_dir, out_dir)
+    assert [passes.count(name) for name in ("vars", "comphet", "genes_hpo")] == [2, 1, 1]
+
+
+@pytest.mark.parametrize("prune_above", [0, screening.PRUNE_ABOVE_BYTES])
+def test_a_shortlist_changes_no_report_on_null_or_repeated_keys(
+    spark, tables, configure, prune_above
+):
+    configure(screening.PRUNE_ABOVE_SETTING, prune_above)
+    carriers = {"sup_rec": 1, "sup_dnm": 1, "hom_unaff": 0, "het_unaff": 0, "cohort_het": 1}
+    kinds = {
+        "splice": {"consequence": "intron_variant", "spliceai_snp_spliceai_max": 0.9},
+        "exonic": {"consequence": "exonic_sv", "var_type": "DEL"},
+        "distant": {"consequence": "enhancer_variant", "var_type": "DUP"},
+        "coding": {"gene": "DSP"},
+        "unknown": {"consequence": None, "var_type": None, "gene": None},
+    }
+    pids = ("once", "twice", "unlisted", None)
+    records = [record(pid, name, **own, **carriers) for pid in pids for name, own in kinds.items()]
+    pairs = [pair(pid, v1 + v2, v1, v2) for pid in pids for v1 in kinds for v2 in kinds]
+    odd_pairs = [pair("once", "lone", "exonic", "coding") | {name: None} for name in ("v2", "gene")]
+    rows = {
+        "vars": [*records, record("once", "exonic", start_pos=7)],
+        "comphet": pairs + odd_pairs,
+        "families": [{"pid": pid, "n_all": 3} for pid in pids if pid != "unlisted"],
+        "genes_hpo": [{"pid": pid, "gene": gene} for pid in pids for gene in ("VHL", "DSP", None)],
+    }
+    doubled = {name: own + [r for r in own if r["pid"] == "twice"] for name, own in rows.items()}
+    cohort = Cohort.read(spark, tables(**doubled))
+
+    shortlist = screening.shortlisted(cohort, also=F.col("gene") == "DSP")
+
+    expected = colocated.all_reports(cohort)
+    for name, report in colocated.all_reports(shortlist).items():
+        assert not report.isEmpty(), name
+        assert_same_rows(report, expected[name])
