@@ -98,6 +98,23 @@ def test_tasks_write_even_stretches_of_the_curve_even_at_one_crowded_place(
     assert_same_rows(stored, rows)
 
 
+def test_one_pass_finds_both_the_curve_and_its_borders(spark, monkeypatch):
+    monkeypatch.setattr(filing, "MIN_STRETCH_ROWS", 100)
+    n_rows, n_read = 2 * hilbert.SAMPLE_ROWS, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(n_rows).selectExpr("nullif(id % 5000, 7) AS key", "nullif(id % 9, 0) AS gq")
+    watched = rows.mapInArrow(count_rows, rows.schema)
+    dealt = filing._along_curve(watched, n_rows, Filing(curve=[["gq"]]), ["key"], n_rows)
+    assert n_read.value == n_rows
+    assert "ArrowEvalPython" in {node.nodeName() for node in plan_nodes(dealt)}
+    assert_same_rows(dealt.drop("_position"), rows)
+
+
 def test_a_stored_table_is_filed_without_a_scratch_copy(spark, awkward_dir, out_dir, monkeypatch):
     monkeypatch.setattr(filing, "save", lambda _: pytest.fail("the table was copied"))
     calls = Store(spark, awkward_dir).table(GENOS.name)
